@@ -88,7 +88,8 @@ def cluster_kmeans(
     if points.isEmpty():
         return assign_clusters(points, np.zeros((k, 0)), column)
     vectors = points.select(array_to_vector(F.col(column)).alias("features"))
-    model = KMeans(k=k, maxIter=max_iter, seed=seed).fit(vectors)
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=k, maxIter=max_iter, seed=seed, solver="row").fit(vectors)
     return assign_clusters(points, np.array(model.clusterCenters()), column)
 
 

@@ -1,5 +1,6 @@
 """Jobs that check raw inputs and turn them into typed tables."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +65,11 @@ def read_code_lists(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def read_signals(
-    spark: SparkSession, source: Source, output: str | None = None, *, layouts=LAYOUTS
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    layouts: Sequence[str] = LAYOUTS,
 ) -> DataFrame:
     """Usable EEG windows, packed once for each layout; the others go to `rejected_windows`."""
     packed = [signal_layout(F.col("samples"), layout).alias(layout) for layout in layouts]

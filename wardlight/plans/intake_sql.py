@@ -19,11 +19,9 @@ FROM code_lists WHERE trim(entry, ' ') <> '' GROUP BY 1, 2"""
 _SAMPLES = ", ".join(f"x{position}" for position in range(1, 179))
 
 COMPLETE_SIGNALS = f"""
-SELECT * FROM (
-    SELECT window_id, split, CASE WHEN y BETWEEN 1 AND 5 THEN y - 1 END AS label,
-           CAST([{_SAMPLES}] AS FLOAT[]) AS flat
-    FROM eeg_windows)
-WHERE list_count(flat) = 178"""
+SELECT window_id, split, CASE WHEN y BETWEEN 1 AND 5 THEN y - 1 END AS label,
+       CAST([{_SAMPLES}] AS FLOAT[]) AS flat
+FROM eeg_windows WHERE COLUMNS('^x[0-9]+$') IS NOT NULL"""
 
 SIGNAL_LAYOUTS = f"""
 SELECT *, [flat] AS channel_first, list_transform(flat, lambda x: [x]) AS time_major

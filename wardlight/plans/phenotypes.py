@@ -3,10 +3,12 @@
 Each takes other `criteria` on request. By default the rule uses the source's own code lists.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.operators import cohorts, phenotype
-from wardlight.operators.criteria import TYPE_2_DIABETES, Criteria
+from wardlight.operators.criteria import TYPE_2_DIABETES, Criteria, LabRule
 from wardlight.operators.phenotype import match_codes
 from wardlight.plans import inputs
 from wardlight.plans.inputs import clinical_facts, listed_criteria
@@ -23,7 +25,7 @@ def match_diagnosis_codes(
 
 
 def flag_abnormal_labs(
-    spark: SparkSession, source: Source, *, rules=TYPE_2_DIABETES.lab_rules
+    spark: SparkSession, source: Source, *, rules: Sequence[LabRule] = TYPE_2_DIABETES.lab_rules
 ) -> DataFrame:
     """Every numeric lab result, flagged as abnormal or not by its test's threshold."""
     return phenotype.flag_abnormal_labs(inputs.labs(spark, source), rules)

@@ -1,5 +1,7 @@
 """Jobs that fit, apply and judge logistic mortality models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,7 +115,7 @@ def train_ensemble(
 
 
 def tune_logistic_penalty(
-    spark: SparkSession, source: Source, *, penalties=(0.0001, 0.001, 0.01, 0.1)
+    spark: SparkSession, source: Source, *, penalties: Sequence[float] = (0.0001, 0.001, 0.01, 0.1)
 ) -> DataFrame:
     """Compare penalties by training objective, testing loss and testing ROC area.
 

@@ -7,13 +7,16 @@ def _layer(name: str, rows: str, floor: str) -> str:
     return f"""
 SELECT window_id, split, label, model_no,
        list(greatest(bias + list_dot_product(weights, units), {floor}) ORDER BY unit) AS units
-FROM ({rows}) JOIN (FROM model_weights WHERE model = 'mlp' AND layer = '{name}') USING (model_no)
+FROM ({rows}) JOIN (
+    SELECT model_no, unit, bias, [coalesce(w, 0) FOR w IN weights] AS weights
+    FROM model_weights WHERE model = 'mlp' AND layer = '{name}'
+) USING (model_no)
 GROUP BY window_id, split, label, model_no"""
 
 
 def _outputs(states: str) -> str:
     samples = f"""
-SELECT window_id, split, label, [coalesce(x::DOUBLE, 0) FOR x IN flat] AS units,
+SELECT window_id, split, label, CAST(flat AS DOUBLE[]) AS units,
        unnest((SELECT {states} FROM model_weights WHERE model = 'mlp')) AS model_no
 FROM ({COMPLETE_SIGNALS})"""
     hidden = _layer("dense2", _layer("dense1", samples, "0"), "0")
