@@ -43,7 +43,7 @@ def test_principal_components_match_numpy(spark, request, tables):
 def test_a_space_too_wide_for_its_scatter_matrix_gives_the_same_axes(spark, monkeypatch):
     monkeypatch.setattr(reduction, "MAX_COVARIANCE_WIDTH", 0)
     rng = np.random.default_rng(1)
-    matrix = rng.poisson(rng.gamma(0.3, size=(80, 2)) @ rng.gamma(1, size=(2, 60))) * 1.0
+    matrix = rng.poisson(rng.gamma(0.3, size=(80, 2)) @ rng.gamma(1, size=(2, 99))) * 1.0
     rows = [(p, "lab", f"{f:02}", matrix[p, f]) for p, f in np.argwhere(matrix).tolist()]
     _, _, matrix = brute_force.feature_matrix(rows)
     coords = [row[1] for row in rows_of(reduction.pca_project(frame(spark, FEATURES, rows), k=2))]

@@ -40,7 +40,26 @@ def test_the_profile_exports_six_summaries_and_leaves_its_views(spark, source, t
     for name, line in exports.items():
         assert text_lines(tmp_path / name) == [line]
     assert_rows(spark.sql("SELECT DISTINCT patient_id FROM alive_events"), [(1,), (3,)])
-    assert spark.table("clinical_events").count() == len(EVENTS)
+    assert spark.table("events").count() == len(EVENTS)
+
+
+def test_publishing_again_replaces_the_tables_and_leaves_their_files(spark, source, tmp_path):
+    profiles.cohort_event_views(spark, source, database="clinic")
+    assert_rows(spark.table("clinic.dead_events"), rows_of(spark.table("dead_events")))
+
+    (tmp_path / "clinical_events.csv").write_text('7,LAB1,"open,2010-01-02,3.5\n,LAB1,,,\n')
+    (tmp_path / "mortality.csv").write_text(",2011-03-04,1\n")
+    profiles.cohort_event_views(spark, str(tmp_path), database="clinic")
+    assert_rows(spark.table("clinic.alive_events"), [(7, "LAB1", day("2010-01-02"))])
+    assert run_sql(source, "FROM clinical_events").num_rows == len(EVENTS)
+
+
+def test_a_table_that_owns_its_files_is_never_replaced(spark, source):
+    spark.sql("CREATE DATABASE ward")
+    spark.range(3).write.saveAsTable("ward.events")
+    with pytest.raises(ValueError, match="not an external table"):
+        profiles.cohort_event_views(spark, source, database="ward")
+    assert spark.table("ward.events").count() == 3
 
 
 def test_every_stage_of_the_mortality_features_is_written(spark, source, tmp_path):

@@ -70,7 +70,8 @@ def test_zero_similarities_are_listed_only_on_request(spark):
 
 
 def test_zeros_fill_the_list_of_similar_patients_in_id_order(spark):
-    graph = population(spark, FIVE_PATIENTS)
+    patient_ids, sets = population(spark, FIVE_PATIENTS)
+    graph = patient_ids, sets.selectExpr("patient_id", "explode(concepts)")
     ranked = similarity.similar_patients_jaccard(*graph, seed_patient=1)
     assert_rows(ranked, [(3, 2, 1.0, 1), (2, 1, 1 / 3, 2), (4, 0, 0.0, 3), (5, 0, 0.0, 4)])
     ranked = similarity.similar_patients_jaccard(*graph, seed_patient=4, k=2)

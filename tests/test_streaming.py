@@ -25,8 +25,8 @@ from wardlight.plans import (
     mortality_sql,
     phenotypes_sql,
     profiles_sql,
-    seizures_sql,
     streams,
+    streams_sql,
 )
 from wardlight.sources.schemas import SCHEMAS
 from wardlight.streaming.upserts import UpsertTable
@@ -69,16 +69,6 @@ def few_state_partitions(spark):
         yield
 
 
-LATEST_LABS = f"""
-    SELECT patient_id, concept AS test_name, record_time, lab_value
-    FROM ({intake_sql.GRAPH_RECORDS}) WHERE kind = 'lab'
-    QUALIFY row_number() OVER (
-        PARTITION BY patient_id, concept ORDER BY record_time DESC NULLS LAST, lab_value DESC) = 1"""
-SEIZURE_SCORES = f"""
-    SELECT window_id, probabilities[1] AS seizure_probability, prediction = 0 AS is_seizure
-    FROM ({seizures_sql.FEED_FORWARD_SCORES})"""
-
-
 @pytest.mark.parametrize(
     "job, feeds, sql",
     [
@@ -88,8 +78,8 @@ SEIZURE_SCORES = f"""
             ["encounter_dx", "lab_results", "medication_orders"],
             phenotypes_sql.PHENOTYPE_LABELS,
         ),
-        (streams.upsert_latest_labs, ["lab_results"], LATEST_LABS),
-        (streams.stream_seizure_scores, ["eeg_windows"], SEIZURE_SCORES),
+        (streams.upsert_latest_labs, ["lab_results"], streams_sql.LATEST_LABS),
+        (streams.stream_seizure_scores, ["eeg_windows"], streams_sql.SEIZURE_SCORES),
     ],
     ids=["histories", "phenotype", "latest labs", "seizure scores"],
 )

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.scores import arg_max
-from wardlight.support.batches import sum_batches, to_lists, to_matrix
-from wardlight.support.scratch import cached
+from wardlight.support.batches import resident, sum_batches, to_lists, to_matrix
 from wardlight.support.sizing import collect_bounded
 
 N_CLUSTERS = 3
@@ -61,8 +60,8 @@ class Centres:
         """The inverse of `to_table`."""
         table = collect_bounded(stored, MAX_MODEL_VALUES, "centre coordinates")
         table = table.sort_by([("cluster", "ascending"), ("idx", "ascending")])
-        shape = (len(table["cluster"].unique()), -1)
-        weights = table["weight"].to_numpy().reshape(shape)[:, 0]
+        shape = len(table["cluster"].unique()), len(table["idx"].unique())
+        weights = table["weight"].to_numpy()[table["idx"].to_numpy() == 0]
         return cls(table["centre"].to_numpy().reshape(shape), weights)
 
 
@@ -159,7 +158,7 @@ def cluster_gmm(
     """
     width = _width(points, column)
     mixture = _Mixture(np.full(k, 1 / k), np.zeros((k, width)), np.stack([np.eye(width)] * k))
-    with cached(points.select(column)) as vectors:
+    with resident(points.select(column)) as vectors:
         if width:
             mixture = _fit_mixture(vectors, mixture, max_iter, seed)
 

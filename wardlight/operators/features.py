@@ -97,8 +97,8 @@ def encode_features(
     keys: Sequence[str] = FEATURE_KEYS,
     keep_unknown: bool = False,
 ) -> DataFrame:
-    """Replace names with the vocabulary's columns. Unknown names are dropped or get a null idx."""
-    return lookup_join(features, vocabulary, keys, "left" if keep_unknown else "inner").drop(*keys)
+    """Add the vocabulary's columns. Features that it lacks are dropped, or get a null `idx`."""
+    return lookup_join(features, vocabulary, keys, "left" if keep_unknown else "inner")
 
 
 def fit_count_vocabulary(counts: DataFrame) -> DataFrame:

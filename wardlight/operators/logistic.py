@@ -5,19 +5,26 @@ over the samples adds up every model's loss and gradient. MLlib would scan the d
 model, and gives no weight to a feature that is constant, which without an intercept is wrong.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.scores import array_mean, sigmoid
 from wardlight.operators.descent import Descent
 from wardlight.operators.sampling import BAGGING_RATIO, N_MODELS, SAMPLING_SEED, drawing_members
-from wardlight.support.batches import SparseRows, sparse_rows, sum_batches, to_lists
-from wardlight.support.scratch import cached
+from wardlight.support.batches import (
+    SparseRows,
+    map_batches,
+    resident,
+    sparse_rows,
+    sum_batches,
+    to_lists,
+)
 from wardlight.support.sizing import collect_bounded
 
 PENALTY = 0.001
@@ -117,7 +124,13 @@ def score_logistic(samples: DataFrame, models: LogisticModels, model_id: int = 1
 
 def feature_counts(samples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The ascending indices that occur in the samples, and the number of samples with each."""
-    counts = samples.select(F.explode("indices").alias("idx")).groupBy("idx").count()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(batch["indices"].flatten().value_counts().flatten(), ["idx", "n"])
+
+    partial_counts = map_batches(samples, count, "idx int, n bigint")
+    counts = partial_counts.groupBy("idx").agg(F.sum("n").alias("count"))
     table = collect_bounded(counts, max_features, "distinct features").sort_by("idx")
     return table["idx"].to_numpy(), table["count"].to_numpy()
 
@@ -155,7 +168,7 @@ def _fit(samples: DataFrame, members: Column, penalties: Sequence[float], tolera
     if min(penalties) <= 0:
         raise ValueError("the penalty must be positive, or the best weights may be infinite")
     columns = ["label", "indices", "feature_values", members.alias("members")]
-    with cached(samples.select(*columns)) as marked:
+    with resident(samples.select(*columns)) as marked:
         indices, _ = feature_counts(marked, MAX_WEIGHTS // len(penalties))
         searches = [Descent(np.zeros(len(indices)), 2 * mu, tolerance) for mu in penalties]
         for _ in range(MAX_PASSES):
@@ -179,6 +192,5 @@ def _fit(samples: DataFrame, members: Column, penalties: Sequence[float], tolera
 def _known_features(indices: pa.Array, values: pa.Array, known: np.ndarray) -> SparseRows:
     """Samples with each index replaced by its place in `known`, and other features left out."""
     rows = sparse_rows(indices, values)
-    places = np.searchsorted(known, rows.columns)
-    found = np.append(known, -1)[places] == rows.columns
-    return SparseRows(rows.n_rows, rows.rows[found], places[found], rows.values[found])
+    places = pc.index_in(rows.columns, pa.array(known, pa.int64())).fill_null(-1).to_numpy()
+    return rows._replace(columns=places.astype(np.intp)).only(places >= 0)

@@ -41,8 +41,8 @@ def close_pairs(sets: DataFrame, threshold: float = CLOSE_SIMILARITY) -> DataFra
     def keyed(least_shared: float) -> DataFrame:
         n_keys = f"int(size - ceil({least_shared}D * size - {_SLACK}) + 1)"
         return described.selectExpr(
-            "* EXCEPT (concepts)", f"posexplode(slice(concepts, 1, {n_keys})) AS (skipped, key)"
-        )
+            "* EXCEPT (concepts)", f"posexplode(slice(concepts, 1, {n_keys})) AS (place, key)"
+        ).selectExpr("*", "size - place AS most_shared")
 
     smaller, larger = keyed(2 * threshold / (1 + threshold)), keyed(threshold)
     return _verified(_candidates(smaller, larger, threshold), sets, threshold)
@@ -76,7 +76,9 @@ def approx_close_pairs(
         return to_lists(keys.view(np.int64).T)
 
     signed = _described(sets).withColumn("keys", band_keys("concepts")).drop("concepts")
-    keyed = materialize(signed).selectExpr("* EXCEPT (keys)", "0 AS skipped", "explode(keys) AS key")
+    keyed = materialize(signed).selectExpr(
+        "* EXCEPT (keys)", "posexplode(keys) AS (place, key)", "size AS most_shared"
+    )
     return _verified(_candidates(keyed, keyed, threshold), sets, threshold)
 
 
@@ -105,21 +107,23 @@ def _scramble(values: np.ndarray) -> np.ndarray:
 
 
 def _described(sets: DataFrame) -> DataFrame:
-    """Add each set's size and digest, in which every concept flips one of 256 bits."""
+    """Add each set's size, fingerprint and digest, in which a concept flips one of 256 bits."""
     words = [
         f"aggregate(concepts, 0L, (bits, c) -> if(c % {len(_DIGEST_WORDS)} = {word},"
         f" bits ^ shiftleft(1L, int(c DIV {len(_DIGEST_WORDS)} % 64)), bits)) AS digest{word}"
         for word in _DIGEST_WORDS
     ]
-    occupied = sets.where("size(concepts) > 0")
-    return occupied.selectExpr("patient_id", "concepts", "size(concepts) AS size", *words)
+    return sets.where("size(concepts) > 0").selectExpr(
+        "patient_id", "concepts", "size(concepts) AS size", "xxhash64(concepts) AS fingerprint", *words
+    )
 
 
 def _candidates(smaller: DataFrame, larger: DataFrame, threshold: float) -> DataFrame:
     """The distinct pairs that share a key and that sizes and digests cannot rule out.
 
     The patients of a crowded key are hashed into groups, and each pair of groups is a join key of
-    its own, so the work of one key is spread over the cluster and nobody is left out.
+    its own, so the work of one key is spread over the cluster and nobody is left out. Equal sets
+    share all their keys, so they pass only on the first.
     """
     n_groups = F.ceil(F.count("*") / GROUP_PATIENTS).cast("int").alias("n_groups")
     crowded = reusable(larger.groupBy("key").agg(n_groups).where("n_groups > 1"))
@@ -137,8 +141,9 @@ def _candidates(smaller: DataFrame, larger: DataFrame, threshold: float) -> Data
     plausible = F.expr(f"""
         a.key = b.key AND a.own_group = b.other_group AND a.other_group = b.own_group
         AND (a.size < b.size OR a.size = b.size AND a.patient_id < b.patient_id)
-        AND least(a.size - a.skipped, b.size - b.skipped) >= {needed}
-        AND (a.size + b.size - ({unshared})) / 2 >= {needed}""")
+        AND least(a.most_shared, b.most_shared) >= {needed}
+        AND (a.size + b.size - ({unshared})) / 2 >= {needed}
+        AND (a.place = 0 OR a.fingerprint != b.fingerprint)""")
     met = grouped(smaller).alias("a").join(grouped(larger).alias("b").hint("merge"), plausible)
     return met.selectExpr(
         "least(a.patient_id, b.patient_id) AS src", "greatest(a.patient_id, b.patient_id) AS dst"

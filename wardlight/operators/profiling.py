@@ -38,11 +38,11 @@ def dead_events(events: DataFrame, mortality: DataFrame) -> DataFrame:
 
 
 def register_cohort_views(events: DataFrame, mortality: DataFrame) -> None:
-    """Make `clinical_events`, `mortality`, `alive_events` and `dead_events` available to SQL.
+    """Make `events`, `mortality`, `alive_events` and `dead_events` available to SQL.
 
     Registering again replaces the definitions; the files behind them are never touched.
     """
-    events.createOrReplaceTempView("clinical_events")
+    events.createOrReplaceTempView("events")
     mortality.createOrReplaceTempView("mortality")
     alive_events(events, mortality).createOrReplaceTempView("alive_events")
     dead_events(events, mortality).createOrReplaceTempView("dead_events")

@@ -13,8 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.operators.features import FEATURE_KEYS, assemble_vectors, encode_features
-from wardlight.support.batches import pieces, sparse_rows, sum_batches, to_lists, to_matrix
-from wardlight.support.scratch import cached
+from wardlight.support.batches import (
+    pieces,
+    resident,
+    sparse_rows,
+    sum_batches,
+    to_lists,
+    to_matrix,
+)
 from wardlight.support.sizing import collect_bounded
 
 N_COMPONENTS = 10
@@ -135,7 +141,7 @@ def fit_axes(vectors: DataFrame, space: FeatureSpace, k: int = N_COMPONENTS) ->
     if width <= MAX_COVARIANCE_WIDTH:
         axes = _leading_axes(sum_batches(entries, scatter, (width, width)).dot, width, k)
     else:
-        with cached(entries):
+        with resident(entries) as entries:
             axes = _leading_axes(scatter_times, width, k)
     signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(k)])
     return replace(space, axes=axes * signs)
@@ -177,7 +183,7 @@ def _leading_axes(times: Callable[[np.ndarray], np.ndarray], width: int, k: int)
     Each pass extends a small basis with what the current best axes still fail to explain.
     """
     block, kept = 2 * k, 8 * k
-    if width <= kept + block:
+    if width <= 4 * (kept + block):
         return np.linalg.eigh(times(np.eye(width))).eigenvectors[:, ::-1][:, :k]
     basis = np.linalg.qr(np.random.default_rng(0).standard_normal((width, block))).Q
     image = times(basis)

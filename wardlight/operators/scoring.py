@@ -71,42 +71,39 @@ def load_visit_model(model_weights: DataFrame) -> tuple[TrainedNetwork, DataFram
     )
 
 
-def signal_outputs(load_model: Callable[[], Predict]) -> Column:
-    """A model's raw outputs for the `samples` column.
+def signal_outputs(loaders: Sequence[Callable[[], Predict]]) -> Column:
+    """Each model's raw outputs for the `samples` column, which is sent to Python only once.
 
-    `load_model` runs once per task and returns a function from a windows × samples matrix to a
+    A loader runs once per task and returns a function from a windows × samples matrix to a
     windows × classes matrix, so any framework's model can be used.
     """
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("array<array<double>>")
     def outputs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        predict = load_model()
+        models = [load() for load in loaders]
         for batch in batches:
-            # Filling up the last slice keeps a window's arithmetic the same wherever it falls.
-            slices = (
-                np.resize(signals, (SIGNALS_AT_ONCE, signals.shape[1]))
-                for signals in map(to_matrix, pieces(batch, SIGNALS_AT_ONCE))
-            )
-            results = np.concatenate([predict(signals) for signals in slices], dtype=np.float64)
-            yield to_lists(results[: len(batch)])
+            results = []
+            for signals in map(to_matrix, pieces(batch, SIGNALS_AT_ONCE)):
+                # Filling up the last slice keeps a window's arithmetic the same wherever it falls.
+                filled = np.resize(signals, (SIGNALS_AT_ONCE, signals.shape[1]))
+                results.append(np.stack([model(filled) for model in models], axis=1))
+            yield to_lists(np.concatenate(results, dtype=np.float64)[: len(batch)])
 
     return outputs("samples")
 
 
 def score_signals(signals: DataFrame, load_model: Callable[[], Predict]) -> DataFrame:
     """Replace `samples` with a model's `outputs`, its `prediction` and its `probabilities`."""
-    scored = signals.withColumn("outputs", signal_outputs(load_model)).drop("samples")
+    scored = signals.withColumn("outputs", signal_outputs([load_model])[0]).drop("samples")
     outputs = F.col("outputs")
     return scored.withColumns({"prediction": arg_max(outputs), "probabilities": softmax(outputs)})
 
 
 def compare_on_signals(signals: DataFrame, models: Mapping[object, Predict], key: str) -> DataFrame:
-    """The `outputs` of several models, one row per window and `key`, from one scan of the windows."""
-    results = [
-        F.struct(F.lit(name).alias(key), signal_outputs(lambda model=model: model).alias("outputs"))
-        for name, model in models.items()
-    ]
-    return signals.select("*", F.inline(F.array(*results))).drop("samples")
+    """The `outputs` of several models, one row per window and `key`, from one scan."""
+    outputs = signal_outputs([lambda model=model: model for model in models.values()])
+    each = signals.select("*", F.posexplode(outputs).alias(key, "outputs")).drop("samples")
+    return each.withColumn(key, F.get(F.lit(list(models)), F.col(key)))
 
 
 def to_histories(visits: pa.Array) -> Histories:
@@ -114,7 +111,7 @@ def to_histories(visits: pa.Array) -> Histories:
     lengths, codes = list_parts(visits)
     listed = sparse_rows(codes)
     _, once = np.unique(listed.rows << 32 | listed.columns, return_index=True)
-    return Histories(lengths, listed._make([listed.n_rows, *(part[once] for part in listed[1:])]))
+    return Histories(lengths, listed.only(once))
 
 
 def score_visit_sequences(

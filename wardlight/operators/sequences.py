@@ -66,6 +66,15 @@ def encode_visits(
     return joined.withColumn("codes", F.coalesce("codes", F.array()))
 
 
+def visit_timeline(encoded: DataFrame) -> DataFrame:
+    """Add each visit's `visit_no` in its history, from 0, and that history's `n_visits`.
+
+    This holds what `visit_sequences` does, but a history may span many tasks and be of any length.
+    """
+    numbered = number_rows(encoded, list(map(F.expr, VISIT_ORDER)), ["patient_id"])
+    return numbered.withColumnsRenamed({"position": "visit_no", "n_rows": "n_visits"})
+
+
 def visit_sequences(encoded: DataFrame) -> DataFrame:
     """One row per patient: `split`, `label` and `visits`, the code lists in time order."""
     history = F.expr(f"sort_array(collect_list(struct({', '.join(VISIT_ORDER)}, codes))).codes")

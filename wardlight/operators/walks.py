@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators.similarity import N_SIMILAR
-from wardlight.support.batches import sparse_rows, sum_batches
+from wardlight.support.batches import resident, sparse_rows, sum_batches
 from wardlight.support.ordering import top_rows
-from wardlight.support.scratch import cached, materialize
+from wardlight.support.scratch import materialize
 from wardlight.support.skew import lookup_join
 
 WALK_STEPS = 100
@@ -117,7 +117,7 @@ def _walk_by_broadcast(
 
         return sum_batches(linked, through_patients, (n_concepts,))
 
-    with cached(graph.where("size(concepts) > 0").select("concepts", "restart")) as linked:
+    with resident(graph.where("size(concepts) > 0").select("concepts", "restart")) as linked:
         degrees, seeded = sum_batches(linked, first_step, (n_concepts, 2)).T
         degrees = np.maximum(degrees, 1)
         shares = (_concept_mass(hop, seeded, degrees, schedule, tolerance) / degrees)[:, None]

@@ -34,16 +34,17 @@ def patient_similarity(
     output = output_folder(spark, output)
     patient_ids, sets = _population(spark, source)
     seed = _registered_seed(patient_ids, seed_patient)
+    links = sets.selectExpr("patient_id", "explode(concepts) AS concept")
 
-    def ranking(measure: str, rank) -> DataFrame:
-        stored = save_artifact(rank(patient_ids, sets, seed), f"{output}/similar_by_{measure}")
+    def places(measure: str, ranking: DataFrame) -> DataFrame:
+        stored = save_artifact(ranking, f"{output}/similar_by_{measure}")
         return stored.selectExpr("patient_id", f"place AS {measure}_place")
 
     findings = run_together(
         spark,
         [
-            lambda: ranking("jaccard", similarity.similar_patients_jaccard),
-            lambda: ranking("walk", walks.similar_patients_walk),
+            lambda: places("jaccard", similarity.similar_patients_jaccard(patient_ids, links, seed)),
+            lambda: places("walk", walks.similar_patients_walk(patient_ids, sets, seed)),
             lambda: power_iteration.cluster_patients_pic(patient_ids, sets),
         ],
     )
@@ -76,9 +77,10 @@ def similar_patients_jaccard(
     spark: SparkSession, source: Source, *, seed_patient: int = SEED_PATIENT, k: int = N_SIMILAR
 ) -> DataFrame:
     """The patients whose concepts overlap most with one patient's."""
-    patient_ids, sets = _population(spark, source)
+    patient_ids = registered_ids(read_table(spark, source, "patients"))
+    links = materialize(graph.concept_links(intake.clean_graph_inputs(spark, source)))
     seed = _registered_seed(patient_ids, seed_patient)
-    return similarity.similar_patients_jaccard(patient_ids, sets, seed, k)
+    return similarity.similar_patients_jaccard(patient_ids, links, seed, k)
 
 
 def all_pairs_jaccard(

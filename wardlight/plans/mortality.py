@@ -11,11 +11,11 @@ from wardlight.operators.observation import OBSERVATION_DAYS, PREDICTION_DAYS
 from wardlight.operators.sampling import SAMPLING_SEED, TEST_FRACTION
 from wardlight.plans.inputs import events_and_deaths
 from wardlight.sources.artifacts import save_artifact
-from wardlight.sources.delimited import read_export, write_sorted
+from wardlight.sources.delimited import in_total_order, read_export, write_delimited, write_sorted
 from wardlight.sources.svmlight import SPLITS, svmlight_line, write_lines
 from wardlight.sources.tables import Source, read_table
 from wardlight.support.concurrency import run_together
-from wardlight.support.scratch import materialize, output_folder, reusable
+from wardlight.support.scratch import cached, materialize, output_folder, reusable
 
 _EXPORTED = ["patient_id", "event_id", "value", "label", "days_before_index"]
 _WINDOW_ORDER = ["patient_id", "event_id", "days_before_index"]
@@ -36,7 +36,7 @@ def mortality_features(
 
     The lines go to `samples` in patient order and to `training` and `testing`; `vocabulary` tells
     the code of each index. With `export_stages` every step on the way is also written as sorted
-    text for auditing, which sorts all events twice and is best turned off for routine large runs.
+    text for auditing, which sorts all events and is best turned off for routine large runs.
     Each run replaces all the folders, so a stopped run is simply run again.
     """
     output = output_folder(spark, output)
@@ -50,24 +50,18 @@ def mortality_features(
     )
     samples = materialize(sampling.train_test_split(lines, "patient_id", test_fraction, seed))
 
+    numbering = vocabulary.select("idx", "event_id")
     writes = [
         partial(write_lines, samples.orderBy("patient_id"), f"{output}/samples"),
-        partial(write_sorted, vocabulary.select("idx", "event_id"), f"{output}/vocabulary", ["idx"], " "),
+        partial(write_sorted, numbering, f"{output}/vocabulary", ["idx"], " "),
+        *[
+            partial(write_lines, samples.where(F.col("split") == split), f"{output}/{split}")
+            for split in SPLITS
+        ],
     ]
-    for split in SPLITS:
-        writes.append(partial(write_lines, samples.where(F.col("split") == split), f"{output}/{split}"))
     if export_stages:
-        by_code, by_index = ["patient_id", "event_id"], ["patient_id", "idx"]
-        stages = {
-            "alive_events": (indexed.where("label = 0"), by_code),
-            "dead_events": (indexed.where("label = 1"), by_code),
-            "window_events": (windowed, _WINDOW_ORDER),
-            "counted_features": (counts.drop("label"), by_code),
-            "encoded_features": (scaled.select(*by_index, "n_events"), by_index),
-            "scaled_features": (scaled.select(*by_index, "value"), by_index),
-        }
-        for name, (rows, order) in stages.items():
-            writes.append(partial(write_sorted, rows, f"{output}/{name}", order))
+        writes.append(partial(_export_events, indexed, window_days, output))
+        writes.append(partial(_export_features, scaled, output))
     run_together(spark, writes)
     return samples
 
@@ -163,3 +157,30 @@ def store_vocabulary(counts: DataFrame, output: str | None) -> DataFrame:
     """Fit indices and maxima to event counts, store them as `event_vocabulary` and reload them."""
     path = f"{output_folder(counts.sparkSession, output)}/event_vocabulary"
     return save_artifact(fit_count_vocabulary(counts), path)
+
+
+def _export_events(indexed: DataFrame, window_days: int, output: str) -> None:
+    with cached(in_total_order(indexed, _WINDOW_ORDER)) as ordered:
+        _write_stages(
+            output,
+            alive_events=ordered.where("label = 0"),
+            dead_events=ordered.where("label = 1"),
+            window_events=observation.observation_window(ordered, window_days),
+        )
+
+
+def _export_features(scaled: DataFrame, output: str) -> None:
+    # Indices follow the order of the codes, so one sort serves all three.
+    features = scaled.select("patient_id", "event_id", "idx", "n_events", "value")
+    with cached(features.orderBy("patient_id", "idx")) as ordered:
+        _write_stages(
+            output,
+            counted_features=ordered.select("patient_id", "event_id", "n_events"),
+            encoded_features=ordered.select("patient_id", "idx", "n_events"),
+            scaled_features=ordered.select("patient_id", "idx", "value"),
+        )
+
+
+def _write_stages(output: str, **stages: DataFrame) -> None:
+    for name, rows in stages.items():
+        write_delimited(rows, f"{output}/{name}")

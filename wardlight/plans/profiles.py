@@ -9,6 +9,7 @@ from wardlight.functions.text import lower
 from wardlight.operators import profiling
 from wardlight.plans.inputs import events_and_deaths
 from wardlight.sources.artifacts import save_artifact
+from wardlight.sources.catalog import publish_cohort_tables
 from wardlight.sources.delimited import write_delimited
 from wardlight.sources.tables import Source
 from wardlight.support.concurrency import run_together
@@ -63,9 +64,16 @@ def cohort_profile_report(
     return report
 
 
-def cohort_event_views(spark: SparkSession, source: Source) -> DataFrame:
-    """Register the two tables and the alive and dead views, and read both views in plain SQL."""
+def cohort_event_views(
+    spark: SparkSession, source: Source, *, database: str | None = None
+) -> DataFrame:
+    """Register the two tables and the alive and dead views, and read both views in plain SQL.
+
+    They last as long as the session. With a `database` they are also published in the catalog.
+    """
     profiling.register_cohort_views(*events_and_deaths(spark, source))
+    if database is not None:
+        publish_cohort_tables(spark, source, database)
     return spark.sql("""
         SELECT 'alive' AS cohort, * FROM alive_events
         UNION ALL

@@ -81,7 +81,8 @@ def bagging_samples(
     lines = read_table(spark, source, "svm_lines").where("split = 'training'")
     lines = lines.select("line_id", strip_white_space("line").alias("line")).where("line != ''")
     drawn = sampling.bagging_samples(lines, "line_id", n_models, ratio, seed)
-    keyed = drawn.select(F.concat_ws("\t", "model_id", "line").alias("line"))
+    one_line = F.regexp_replace("line", r"[\r\n]", " ")
+    keyed = drawn.select(F.concat_ws("\t", "model_id", one_line).alias("line"))
     write_lines(keyed, f"{output_folder(spark, output)}/draws")
     return drawn
 

@@ -36,6 +36,15 @@ def sequence_datasets(
     return save_artifact(histories, f"{output}/sequences", ["split"])
 
 
+def visit_timeline(spark: SparkSession, source: Source) -> DataFrame:
+    """The visit histories as one numbered row per visit, for those too long to fit in one row."""
+    visits, categories = _study(spark, source)
+    encoded = sequences.encode_visits(visits, categories, sequences.fit_code_map(visits, categories))
+    return sequences.visit_timeline(encoded).select(
+        "patient_id", "split", "label", "visit_no", "n_visits", "encounter_id", "ts", "codes"
+    )
+
+
 def diagnosis_code_map(spark: SparkSession, source: Source) -> DataFrame:
     """The number that stands for each diagnosis category of the training split in a visit."""
     return sequences.fit_code_map(*_study(spark, source))

@@ -11,14 +11,20 @@ SELECT category, CAST(row_number() OVER (ORDER BY category) - 1 AS INT) AS idx
 FROM ({DIAGNOSIS_CATEGORIES}) JOIN ({_STUDY_VISITS}) USING (encounter_id)
 WHERE split = 'train' AND category IS NOT NULL GROUP BY category"""
 
-VISIT_SEQUENCES = f"""
+VISIT_TIMELINE = f"""
 SELECT patient_id, split, label,
-       list(coalesce(codes, []) ORDER BY ts NULLS LAST, encounter_id) AS visits
+       row_number() OVER (PARTITION BY patient_id ORDER BY ts NULLS LAST, encounter_id) - 1
+           AS visit_no,
+       count(*) OVER (PARTITION BY patient_id) AS n_visits,
+       encounter_id, ts, coalesce(codes, []) AS codes
 FROM ({_STUDY_VISITS}) LEFT JOIN (
     SELECT encounter_id, list(idx ORDER BY seq_num NULLS LAST, idx) AS codes
     FROM ({DIAGNOSIS_CATEGORIES}) JOIN ({CODE_MAP}) USING (category) GROUP BY encounter_id
-) USING (encounter_id)
-GROUP BY patient_id, split, label"""
+) USING (encounter_id)"""
+
+VISIT_SEQUENCES = f"""
+SELECT patient_id, split, label, list(codes ORDER BY visit_no) AS visits
+FROM ({VISIT_TIMELINE}) GROUP BY patient_id, split, label"""
 
 SEQUENCE_DIMENSIONS = f"""
 SELECT split, count(*) AS n_patients, count(*) FILTER (label = 1) AS n_dead,

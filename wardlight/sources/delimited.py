@@ -1,5 +1,6 @@
 """Delimited text in and out: raw event feeds, headed CSV extracts and sorted exports."""
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 from pathlib import PurePosixPath
@@ -23,7 +24,7 @@ def read_delimited(
     Every separator ends a field and quotes are ordinary characters. Surplus fields are ignored,
     and a field that is missing, empty or not of its type is null, so no line is ever lost.
     """
-    fields = F.split("value", rf"\Q{sep}\E", len(schema) + 1).alias("fields")
+    fields = F.split("value", re.escape(sep), len(schema) + 1).alias("fields")
     typed = [
         parse_field(F.get("fields", place), column.dataType).alias(column.name)
         for place, column in enumerate(schema)
@@ -65,20 +66,23 @@ def file_stem(path: str) -> str:
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False) -> None:
     """Replace the folder at `path` with delimited text, quoting only the fields that need it."""
-    df.write.mode("overwrite").options(sep=sep, header=header, **_CSV_DIALECT).csv(path)
+    df.write.csv(path, "overwrite", sep=sep, header=header, lineSep="\n", **_CSV_DIALECT)
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read back a headerless folder written by `write_delimited` or `write_sorted`."""
-    reader = spark.read.schema(schema)
-    return reader.options(sep=sep, multiLine=True, mode="FAILFAST", **_CSV_DIALECT).csv(path)
+    reader = spark.read.options(sep=sep, lineSep="\n", multiLine=True, **_CSV_DIALECT)
+    return reader.csv(path, schema, mode="FAILFAST")
+
+
+def in_total_order(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Sort ascending. Ties go by input split, so a huge run of equal keys spans several tasks."""
+    return df.withColumn("_split", F.spark_partition_id()).orderBy(*order_by, "_split").drop("_split")
 
 
 def write_sorted(df: DataFrame, path: str, order_by: Sequence[str], sep: str = ",") -> None:
     """Write delimited text that is in ascending order when its files are read in name order."""
-    # Ties are ordered by input split, so a huge run of equal keys can span several files.
-    ordered = df.withColumn("_split", F.spark_partition_id()).orderBy(*order_by, "_split")
-    write_delimited(ordered.drop("_split"), path, sep)
+    write_delimited(in_total_order(df, order_by), path, sep)
 
 
 def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder: str) -> None:

@@ -1,22 +1,25 @@
 """Labelled sparse samples as text: `label idx:value idx:value ...`.
 
 Indices start at 0 by default, which Spark's own libsvm reader refuses, and one bad line must not
-stop a load, so lines are checked and cut up with built-in string functions.
+stop a load. Lines are cut up with Arrow's string kernels, which is several times faster than with
+Spark's regular expressions.
 """
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.parsing import DECIMAL_NUMBER, matches_whole
-from wardlight.functions.text import WHITE_SPACE, strip_white_space
+from wardlight.functions.parsing import DECIMAL_NUMBER
+from wardlight.functions.text import WHITE_SPACE
 from wardlight.support.files import exists
 
 SPLITS = ("training", "testing")
 
-# Possessive repeats keep the match linear, and off the call stack, however long the line is.
-_LINE = rf"[01](?:[{WHITE_SPACE}]++\d++:{DECIMAL_NUMBER})*+"
+_LINE = rf"^[01](?:[{WHITE_SPACE}]+\d+:{DECIMAL_NUMBER})*$"
 
 
 def read_sample_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,35 +47,13 @@ def parse_svmlight(lines: DataFrame, index_base: int = 0) -> DataFrame:
     pairs with strictly ascending 32-bit indices and finite values, and 'malformed' otherwise. The
     other three columns are null unless it is 'ok'.
     """
-    kept = [name for name in lines.columns if name != "line"]
-    text = strip_white_space("line")
-    parts = F.struct(
-        F.substring(text, 1, 1).try_cast("int").alias("label"),
-        F.regexp_extract_all(text, F.lit(r"\s(\d++)")).try_cast("array<int>").alias("indices"),
-        F.regexp_extract_all(text, F.lit(r":(\S++)")).try_cast("array<double>").alias("values"),
-    )
-    # Filters stop at a generator; pushed further they would parse the line again for each test.
-    parsed = lines.select(
-        *kept,
-        (F.coalesce(text, F.lit("")) == "").alias("is_blank"),
-        F.inline(F.array(F.when(matches_whole(text, _LINE), parts))),
-    )
-    status = F.expr(f"""
-        CASE WHEN is_blank THEN 'blank'
-             WHEN size(indices) = 0 THEN 'ok'
-             WHEN indices = array_distinct(sort_array(indices))
-              AND get(indices, 0) >= {index_base:d}
-              AND greatest(array_max(values), -array_min(values)) < double('inf') THEN 'ok'
-             ELSE 'malformed' END""")
-    shifted = F.transform("indices", lambda idx: idx - index_base)
-    is_ok = F.col("status") == "ok"
-    return parsed.withColumn("status", status).select(
-        *kept,
-        "status",
-        F.when(is_ok, F.col("label")).alias("label"),
-        F.when(is_ok, shifted if index_base else F.col("indices")).alias("indices"),
-        F.when(is_ok, F.col("values")).alias("feature_values"),
-    )
+
+    @F.arrow_udf("status string, label int, indices array<int>, feature_values array<double>")
+    def parse(text: pa.Array) -> pa.Array:
+        return _parse_lines(text, index_base)
+
+    # Filters stop at a generator; pushed further they would have each line parsed a second time.
+    return lines.select("*", F.inline(F.array(parse("line")))).drop("line")
 
 
 def valid_samples(lines: DataFrame, index_base: int = 0) -> DataFrame:
@@ -98,3 +79,29 @@ def write_lines(lines: DataFrame, path: str) -> None:
 def write_svmlight(samples: DataFrame, path: str, index_base: int = 0) -> None:
     """Write labelled vectors without their ids; `index_base=1` suits other libsvm readers."""
     write_lines(samples.select(svmlight_line(index_base).alias("line")), path)
+
+
+def _parse_lines(lines: pa.Array, index_base: int) -> pa.StructArray:
+    text = pc.ascii_trim(lines.fill_null(""), WHITE_SPACE)
+    well_formed = pc.match_substring_regex(text, _LINE)
+    tokens = pc.ascii_split_whitespace(pc.if_else(well_formed, text, "0"))
+    pairs = pc.list_slice(tokens, 1)
+    numbers = pc.split_pattern(pairs.flatten(), ":").flatten().cast(pa.float64()).to_numpy()
+    indices, values = numbers[::2] - index_base, numbers[1::2]
+
+    owners = pairs.value_parent_indices().to_numpy()
+    is_sound = (indices >= 0) & (indices < 2**31) & np.isfinite(values)
+    is_sound[1:] &= (indices[1:] > indices[:-1]) | (owners[1:] != owners[:-1])
+    is_bad = ~well_formed.to_numpy(zero_copy_only=False)
+    is_bad[owners[~is_sound]] = True
+
+    def lists(elements: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pairs.offsets, elements, mask=pa.array(is_bad))
+
+    fields = {
+        "status": pc.if_else(pc.equal(text, ""), "blank", pc.if_else(is_bad, "malformed", "ok")),
+        "label": pc.if_else(is_bad, None, pc.list_element(tokens, 0).cast(pa.int32())),
+        "indices": lists(np.where(is_sound, indices, 0).astype(np.int32)),
+        "feature_values": lists(values),
+    }
+    return pa.StructArray.from_arrays(fields.values(), fields)

@@ -17,7 +17,7 @@ from wardlight.sources.artifacts import save_artifact
 from wardlight.sources.svmlight import valid_samples
 from wardlight.streaming.arrivals import start
 from wardlight.streaming.upserts import stored_batches
-from wardlight.support.scratch import cached
+from wardlight.support.batches import resident
 from wardlight.support.sizing import collect_bounded
 
 PASSES_PER_BATCH = 4
@@ -69,8 +69,8 @@ def follow_logistic(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         before = current_weights(spark, folder, batch_id - 1)
-        samples = valid_samples(batch.select("line")).withColumn("members", F.lit([1]))
-        with cached(samples):
+        marked = valid_samples(batch.select("line")).withColumn("members", F.lit([1]))
+        with resident(marked) as samples:
             model = _learn(samples, collect_bounded(before, MAX_WEIGHTS, "weights"), mu)
         _store(spark.createDataFrame(model, _ONLINE_SCHEMA), f"{folder}/weights", batch_id)
 

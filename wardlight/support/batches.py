@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -9,12 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.support.sizing import is_small
+from wardlight.support.scratch import cached
+from wardlight.support.sizing import input_bytes, small_input_bytes
 
 SLAB_VALUES = 65_536
 TREE_BRANCHES = 64
 MAX_UNMERGED_BYTES = 128 * 1024 * 1024
 
+_PACKED = "packed_batch"
 _SLAB_SCHEMA = "slab int, total binary"
 
 
@@ -34,6 +37,10 @@ class SparseRows(NamedTuple):
         """The transpose of these rows times an n_rows × k matrix, as a width × k matrix."""
         return self._product(self.rows, matrix, self.columns, width)
 
+    def only(self, entries: np.ndarray) -> "SparseRows":
+        """The same rows with just the entries that a mask or a list of places selects."""
+        return self._make([self.n_rows, *(part[entries] for part in self[1:])])
+
     def dense(self, width: int, dtype=np.float64) -> np.ndarray:
         """The rows written out in full, absent values as 0."""
         matrix = np.zeros((self.n_rows, width), dtype)
@@ -71,10 +78,12 @@ def to_matrix(lists: pa.Array, dtype=np.float64) -> np.ndarray:
     return elements.to_numpy().astype(dtype, copy=False).reshape(len(lengths), width)
 
 
-def to_lists(matrix: np.ndarray) -> pa.Array:
-    """A matrix as a column with one list per row."""
-    n_rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+def to_lists(array: np.ndarray) -> pa.Array:
+    """An array as a column with one list, or list of lists, per row."""
+    n_rows, width, *rest = array.shape
+    elements = array.reshape(n_rows * width, *rest)
+    offsets = np.arange(n_rows + 1, dtype=np.int32) * width
+    return pa.ListArray.from_arrays(offsets, to_lists(elements) if rest else elements)
 
 
 def pieces(batch, n_rows: int) -> Iterator:
@@ -82,6 +91,37 @@ def pieces(batch, n_rows: int) -> Iterator:
     return (batch.slice(start, n_rows) for start in range(0, len(batch), n_rows))
 
 
+@contextmanager
+def resident(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache `df` as ready-made Arrow batches, so that a fit does not convert its rows every pass.
+
+    The result can only be read through `map_batches`, `sum_batches` and `sum_tasks`.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema) as writer:
+                writer.write_batch(batch)
+            yield pa.record_batch({_PACKED: [sink.getvalue().to_pybytes()]})
+
+    with cached(df.mapInArrow(pack, f"{_PACKED} binary")) as packed:
+        yield packed
+
+
+def map_batches(df: DataFrame, transform: Callable[[Iterator], Iterable], schema: str) -> DataFrame:
+    """`mapInArrow` over the non-empty batches of a plain or `resident` table."""
+    is_packed = df.columns == [_PACKED]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if is_packed:
+            streams = (pa.ipc.open_stream(row.as_buffer()) for rows in batches for row in rows[0])
+            batches = (batch for stream in streams for batch in stream)
+        yield from transform(batch for batch in batches if batch.num_rows)
+
+    return df.mapInArrow(run, schema)
+
+
 def sum_batches(
     df: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
@@ -97,24 +137,24 @@ def sum_tasks(
     """Add up one array of the given shape per task, which `summarise` makes from its batches.
 
     The arrays are cut into slabs and merged by a two-level shuffle, so one array comes back however
-    many tasks there were. A small input has so few tasks that their arrays are fetched directly.
+    many tasks there were. If a few tasks can do the work, their arrays are fetched directly.
     """
     size = math.prod(shape)
 
     def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.ravel(summarise(batch for batch in batches if batch.num_rows))
+        total = np.ravel(summarise(batches))
         starts = range(0, size, SLAB_VALUES) if total.any() else ()
         return _slab_batches({start: total[start : start + SLAB_VALUES] for start in starts})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _slab_batches(_add_slabs(batches))
 
-    if is_small(df):
-        max_tasks = max(1, MAX_UNMERGED_BYTES // max(1, 8 * size))
-        slabs = df.coalesce(max_tasks).mapInArrow(task_total, _SLAB_SCHEMA)
+    direct_tasks = max(1, min(TREE_BRANCHES, MAX_UNMERGED_BYTES // max(1, 8 * size)))
+    if input_bytes(df) < direct_tasks * small_input_bytes(df.sparkSession):
+        slabs = map_batches(df.coalesce(direct_tasks), task_total, _SLAB_SCHEMA)
     else:
         slabs = (
-            df.mapInArrow(task_total, _SLAB_SCHEMA)
+            map_batches(df, task_total, _SLAB_SCHEMA)
             .withColumn("branch", F.spark_partition_id() % TREE_BRANCHES)
             .repartition("slab", "branch")
             .mapInArrow(merge, _SLAB_SCHEMA)

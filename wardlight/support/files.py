@@ -15,6 +15,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system, so that it means the same from anywhere."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

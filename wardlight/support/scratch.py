@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight.support.files import qualified
 from wardlight.support.sizing import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -22,10 +23,10 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting unset; it gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
+        current = context.getCheckpointDir()
+        if current is None or (configured and not current.startswith(qualified(spark, configured))):
             context.setCheckpointDir(configured or _temporary_folder(context.master))
         return context.getCheckpointDir()
 

@@ -6,7 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_SETTING = "spark.wardlight.smallInputSize"
-DEFAULT_SMALL_INPUT = "32m"
+DEFAULT_SMALL_INPUT = "8m"
+
+# Below this much input per core, a scan is likely to have fewer splits than there are cores.
+BYTES_PER_CORE = 64 * 1024 * 1024
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -50,9 +53,8 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> pa.Table:
 
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Deal a small input to all cores before a costly step; a large one has splits enough."""
-    if not is_small(df):
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if input_bytes(df) < cores * BYTES_PER_CORE else df
 
 
 def _to_bytes(size: str) -> int:
