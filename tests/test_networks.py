@@ -8,8 +8,8 @@ import pytest
 
 from tests import brute_force
 from tests.awkward import awkward_tables, random_models
-from tests.helpers import assert_rows, frame, rows_of, run_sql, settings, text_lines, write_tables
-from wardlight.operators import scoring
+from tests.helpers import assert_rows, frame, rows_of, run_sql, text_lines, write_tables
+from wardlight.operators import long_histories, scoring
 from wardlight.operators.networks import SIGNAL_NETWORKS, Layer, visit_network
 from wardlight.operators.training import Schedule, train_signal_classifier
 from wardlight.plans import intake_sql, seizures, visits, visits_sql
@@ -78,10 +78,11 @@ def test_a_missing_or_misshapen_layer_fails(spark):
             load(rows)
 
 
-@pytest.mark.parametrize("batch_rows", ["3", "10000"])
-def test_visit_risks_match_plain_loops_however_visits_are_batched(
-    spark, odd_tables, tmp_path, batch_rows
+@pytest.mark.parametrize("segment_visits", [20, 1000])
+def test_visit_risks_match_plain_loops_however_long_histories_are_cut(
+    spark, odd_tables, tmp_path, monkeypatch, segment_visits
 ):
+    monkeypatch.setattr(long_histories, "SEGMENT_VISITS", segment_visits)
     models = random_models()
     codes = [row[4] for row in sorted(models, key=lambda row: row[3]) if row[2] == "codes"]
     layers = brute_force.stored_layers(models, "lstm")
@@ -96,8 +97,8 @@ def test_visit_risks_match_plain_loops_however_visits_are_batched(
         inputs = [[code is not None and code in visit for code in codes] for visit in history]
         expected.append((patient, len(history), brute_force.visit_risk(layers, inputs)))
 
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
-        assert_rows(visits.score_visit_sequences(spark, odd_tables, str(tmp_path)), expected)
+    assert max(n_visits for _, n_visits, _ in expected) > 60
+    assert_rows(visits.score_visit_sequences(spark, odd_tables, str(tmp_path)), expected)
     written = spark.read.csv(str(tmp_path / "predictions"), "SUBJECT_ID long, MORTALITY double", header=True)
     assert_rows(written, [(patient, risk) for patient, _, risk in expected])
 

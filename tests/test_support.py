@@ -36,6 +36,14 @@ def test_a_hot_key_is_dealt_to_several_tasks(spark, as_if_large):
     assert sum(row.key == 8 for row in tasks) == 1
 
 
+def test_a_hot_key_within_a_single_split_is_dealt_by_its_rows(spark, as_if_large):
+    facts = spark.range(0, 3000, numPartitions=1).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_join(facts, spark.range(3000).toDF("key"), "key")
+        sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in sizes) < 750
+
+
 def test_only_tables_of_a_known_small_size_are_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9).where("id < 5"))

@@ -115,9 +115,9 @@ def registered_ids(patients: DataFrame) -> DataFrame:
     return patients.selectExpr("subject_id AS patient_id")
 
 
-def of_registered(rows: DataFrame, patients: DataFrame) -> DataFrame:
-    """The rows whose patient is in the register."""
-    return lookup_join(rows, registered_ids(patients), "patient_id")
+def of_registered(summaries: DataFrame, patients: DataFrame) -> DataFrame:
+    """The rows of an already aggregated table whose patient is in the register."""
+    return summaries.join(registered_ids(patients), "patient_id")
 
 
 def clean_graph_inputs(
@@ -128,4 +128,8 @@ def clean_graph_inputs(
     orders: DataFrame,
 ) -> DataFrame:
     """The `concept_records` of registered patients, from which the patient graph is built."""
-    return of_registered(concept_records(encounters, encounter_dx, results, orders), patients)
+    members = patients.selectExpr("subject_id AS member_id")
+    encounters, results, orders = (
+        lookup_join(feed, members, "member_id", "left_semi") for feed in (encounters, results, orders)
+    )
+    return concept_records(encounters, encounter_dx, results, orders)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.operators.cleaning import of_registered
 from wardlight.support.ordering import number_rows
 from wardlight.support.scratch import materialize, reusable
 from wardlight.support.skew import lookup_join
@@ -13,7 +14,6 @@ from wardlight.support.skew import lookup_join
 CONCEPT_KINDS = ("lab", "medication", "diagnosis")
 
 _CONCEPT = ["kind", "concept"]
-_DETAILS = ["record_time", "lab_value", "seq_num"]
 
 
 def latest_record(facts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -47,14 +47,16 @@ def graph_vertices(patients: DataFrame, records: DataFrame) -> DataFrame:
 
 def latest_links(records: DataFrame) -> DataFrame:
     """The latest record of each patient and concept."""
-    return latest_record(records, ["patient_id", *_CONCEPT], _DETAILS)
+    order = ["record_time", "lab_value", "seq_num"]
+    return latest_record(records, ["patient_id", *_CONCEPT], order)
 
 
 def graph_edges(vertices: DataFrame, links: DataFrame) -> DataFrame:
-    """An edge each way for each of the `latest_links`, both carrying its record."""
+    """An edge each way for each link of a patient to a concept, both with the link's details."""
+    details = [name for name in links.columns if name not in ("patient_id", "concept")]
     concept_ids = reusable(vertices.where("kind != 'patient'").select(*_CONCEPT, "vertex_id"))
     return lookup_join(links, concept_ids, _CONCEPT).selectExpr(
-        "stack(2, patient_id, vertex_id, vertex_id, patient_id) AS (src, dst)", "kind", *_DETAILS
+        "stack(2, patient_id, vertex_id, vertex_id, patient_id) AS (src, dst)", *details
     )
 
 
@@ -87,8 +89,8 @@ def concept_links(records: DataFrame) -> DataFrame:
     return records.select("patient_id", *_CONCEPT).distinct()
 
 
-def concept_sets(records: DataFrame) -> DataFrame:
-    """A stored table of `patient_id` and ascending `concepts`, for patients who have any.
+def concept_sets(patients: DataFrame, records: DataFrame) -> DataFrame:
+    """A stored table of `patient_id` and ascending `concepts`, for registered patients with any.
 
     This is the compact form of the graph that similarity searches and walks scan. Concepts are
     numbered from 0, the rarest first, so the front of a set is its most selective part.
@@ -99,6 +101,5 @@ def concept_sets(records: DataFrame) -> DataFrame:
         *_CONCEPT, "int(position) AS number"
     )
     numbered = lookup_join(links, numbers, _CONCEPT)
-    return materialize(
-        numbered.groupBy("patient_id").agg(F.sort_array(F.collect_list("number")).alias("concepts"))
-    )
+    sets = numbered.groupBy("patient_id").agg(F.expr("sort_array(collect_list(number)) AS concepts"))
+    return materialize(of_registered(sets, patients))

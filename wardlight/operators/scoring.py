@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.scores import arg_max, softmax
-from wardlight.operators.networks import Histories, Layer, Network, read_visits, visit_network
-from wardlight.operators.sequences import VISIT_ORDER
+from wardlight.operators.networks import Histories, Layer, Network, visit_network
 from wardlight.sources.schemas import SCHEMAS
 from wardlight.support.batches import list_parts, pieces, sparse_rows, to_lists, to_matrix
 from wardlight.support.sizing import collect_bounded
 
 MAX_MODEL_ROWS = 1_000_000
 SIGNALS_AT_ONCE = 128
+HISTORIES_AT_ONCE = 512
 
 Predict = Callable[[np.ndarray], np.ndarray]
 
@@ -123,47 +123,13 @@ def score_visit_sequences(
     def outputs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         predict = load_model()
         for batch in batches:
-            yield to_lists(predict(to_histories(batch)).astype(np.float64))
+            results = [predict(to_histories(rows)) for rows in pieces(batch, HISTORIES_AT_ONCE)]
+            yield to_lists(np.concatenate(results, dtype=np.float64))
 
     scored = sequences.withColumns({"n_visits": F.size("visits"), "outputs": outputs("visits")})
     return scored.withColumn("probability", softmax(F.col("outputs"))[1]).drop("visits", "outputs")
 
 
-def score_visits(encoded: DataFrame, model: TrainedNetwork) -> DataFrame:
-    """`n_visits` and `probability` per patient, from one row of distinct `codes` per visit.
-
-    Visits are sorted by patient and time and fed through the network batch by batch, carrying the
-    memory of a patient who spans batches. No history is ever held whole, however long it is.
-    """
-
-    def read_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layers, size = model.layers(), model.network.shapes["state"][1]
-        ids, counts, memory = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros((2, 0, size))
-
-        def finished(n: int) -> pa.RecordBatch:
-            outputs = to_lists(layers["output"](memory[0, :n]))
-            return pa.record_batch({"patient_id": ids[:n], "n_visits": counts[:n], "outputs": outputs})
-
-        for batch in batches:
-            patients, lengths = np.unique(batch["patient_id"].to_numpy(), return_counts=True)
-            fresh, totals = np.zeros((2, len(patients), size)), lengths.astype(np.int32)
-            continues = len(ids) > 0 and ids[-1] == patients[0]
-            if continues:
-                fresh[:, 0], totals[0] = memory[:, -1], totals[0] + counts[-1]
-            yield finished(len(ids) - continues)
-            ids, counts, memory = patients, totals, fresh
-            read_visits(layers, Histories(lengths, sparse_rows(batch["codes"])), memory)
-        yield finished(len(ids))
-
-    ordered = encoded.repartition("patient_id").sortWithinPartitions(
-        "patient_id", *map(F.expr, VISIT_ORDER)
-    )
-    scored = ordered.select("patient_id", "codes").mapInArrow(
-        read_sorted, "patient_id bigint, n_visits int, outputs array<double>"
-    )
-    return scored.select("patient_id", "n_visits", softmax(F.col("outputs"))[1].alias("probability"))
-
-
 def _stored(model_weights: DataFrame, name: str) -> dict[int, list[dict]]:
     rows = model_weights.where(F.col("model") == name)
     states = {}

@@ -1,16 +1,19 @@
 """Jobs on the patient graph: who resembles whom through shared diagnoses, tests and drugs."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.operators import graph, pair_search, power_iteration, similarity, walks
-from wardlight.operators.cleaning import registered_ids
+from wardlight.operators.cleaning import of_registered, registered_ids
 from wardlight.operators.clustering import N_CLUSTERS
 from wardlight.operators.pair_search import CLOSE_SIMILARITY
 from wardlight.operators.phenotype import CASE
 from wardlight.operators.similarity import N_SIMILAR
 from wardlight.operators.walks import RESTART_SHARE, WALK_STEPS
 from wardlight.plans import intake, phenotypes
+from wardlight.plans.inputs import concept_records
 from wardlight.sources.artifacts import save_artifact
 from wardlight.sources.tables import Source, read_table
 from wardlight.support.concurrency import run_together
@@ -63,14 +66,15 @@ def graph_vertices(spark: SparkSession, source: Source) -> DataFrame:
 
 def graph_edges(spark: SparkSession, source: Source) -> DataFrame:
     """The edges both ways between patients and their concepts, each with the latest record."""
-    return _property_graph(spark, source)[1]
+    return _vertices_and_edges(spark, source, graph.latest_links)[1]
 
 
 def graph_adjacency(
     spark: SparkSession, source: Source, *, kind: str | None = "patient", n_parts: int = 1
 ) -> DataFrame:
     """Neighbours, degree and transition weight of the vertices of one `kind`, or of all for None."""
-    return graph.graph_adjacency(*_property_graph(spark, source), kind, n_parts)
+    vertices, edges = _vertices_and_edges(spark, source, graph.concept_links)
+    return graph.graph_adjacency(vertices, edges, kind, n_parts)
 
 
 def similar_patients_jaccard(
@@ -78,7 +82,7 @@ def similar_patients_jaccard(
 ) -> DataFrame:
     """The patients whose concepts overlap most with one patient's."""
     patient_ids = registered_ids(read_table(spark, source, "patients"))
-    links = materialize(graph.concept_links(intake.clean_graph_inputs(spark, source)))
+    links = materialize(graph.concept_links(concept_records(spark, source)))
     seed = _registered_seed(patient_ids, seed_patient)
     return similarity.similar_patients_jaccard(patient_ids, links, seed, k)
 
@@ -158,16 +162,19 @@ def cluster_patients_pic(spark: SparkSession, source: Source, *, k: int = N_CLUS
     return power_iteration.cluster_patients_pic(*_population(spark, source), k)
 
 
-def _property_graph(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
-    latest = materialize(graph.latest_links(intake.clean_graph_inputs(spark, source)))
-    vertices = graph.graph_vertices(read_table(spark, source, "patients"), latest)
-    return vertices, graph.graph_edges(vertices, latest)
+def _vertices_and_edges(
+    spark: SparkSession, source: Source, to_links: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    patients = read_table(spark, source, "patients")
+    links = materialize(of_registered(to_links(concept_records(spark, source)), patients))
+    vertices = graph.graph_vertices(patients, links)
+    return vertices, graph.graph_edges(vertices, links)
 
 
 def _population(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
     """The ids of all registered patients, and the concept sets of those who have any."""
-    patient_ids = registered_ids(read_table(spark, source, "patients"))
-    return patient_ids, graph.concept_sets(intake.clean_graph_inputs(spark, source))
+    patients = read_table(spark, source, "patients")
+    return registered_ids(patients), graph.concept_sets(patients, concept_records(spark, source))
 
 
 def _registered_seed(patient_ids: DataFrame, wanted: int) -> int:

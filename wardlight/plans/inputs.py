@@ -39,6 +39,12 @@ def clinical_facts(spark: SparkSession, source: Source) -> cleaning.ClinicalFact
     )
 
 
+def concept_records(spark: SparkSession, source: Source) -> DataFrame:
+    """Everyone's tests, drugs and diagnoses under their names as written."""
+    feeds = ("encounters", "encounter_dx", "lab_results", "medication_orders")
+    return cleaning.concept_records(*read_tables(spark, source, *feeds))
+
+
 def listed_criteria(spark: SparkSession, source: Source, criteria: Criteria | None) -> Criteria:
     """The caller's criteria, or else the diabetes rule with the source's own code and drug lists."""
     return criteria or TYPE_2_DIABETES.with_code_lists(read_table(spark, source, "code_lists"))

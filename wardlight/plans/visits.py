@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.text import icd9_category
-from wardlight.operators import evaluation, scoring, sequences
+from wardlight.operators import evaluation, long_histories, scoring, sequences
 from wardlight.operators.sequences import BATCH_SIZE, CategoryRule
 from wardlight.operators.training import Schedule, train_visit_classifier
 from wardlight.plans.inputs import read_tables
@@ -77,7 +77,7 @@ def score_visit_sequences(
     """Every enrolled patient's risk by the supplied recurrent model, also written to `predictions`."""
     model, code_map = scoring.load_visit_model(read_table(spark, source, "model_weights"))
     encoded = sequences.encode_visits(*_study(spark, source), code_map, distinct=True)
-    risks = materialize(scoring.score_visits(encoded, model))
+    risks = materialize(long_histories.score_visits(encoded, model))
     write_predictions(risks, f"{output_folder(spark, output)}/predictions")
     return risks
 

@@ -51,10 +51,10 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input to all cores before a costly step; a large one has splits enough."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if input_bytes(df) < cores * BYTES_PER_CORE else df
+    return df.repartition(cores, *keys) if input_bytes(df) < cores * BYTES_PER_CORE else df
 
 
 def _to_bytes(size: str) -> int:

@@ -33,8 +33,11 @@ def lookup_join(
         return facts.join(lookup, keys, how)
 
     slices = F.coalesce("_slices", F.lit(1))
-    # The input split is the salt: it parts even identical rows, and a retried task repeats it.
-    dealt = facts.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % slices)
+    # The input split parts even identical rows. A retried task must deal its rows as before, so the
+    # salt uses neither chance nor row order, nor fractions that may have been summed in any order.
+    exact = [name for name, kind in facts.dtypes if "double" not in kind and "float" not in kind]
+    salt = F.pmod(F.xxhash64(*exact) % slices + F.spark_partition_id(), slices).cast("int")
+    dealt = facts.join(hot, keys, "left").withColumn("_salt", salt)
     copied = lookup.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
     )
