@@ -10,22 +10,38 @@ from wardlight.operators.networks import SIGNAL_NETWORKS, visit_network
 
 PATIENTS = [-7, 0, 1, 2, 3, *range(9, 60), 2**40]
 
-EVENT_CODES = [f"{prefix}{n}" for prefix in ("DIAG", "LAB", "DRUG") for n in range(7)]
-EVENT_CODES += [" DIAG1", "lab1", "PROC1", "LAB～", "LAB\U0001f9ea", 'LAB"x,y', "A\nB", "\r", " ", "", None]
-DESCRIPTIONS = ["plain", " padded ", "a, b", "a,2010-01-02,3.5", '"open', "two\r\nlines", "é", "", None]
-CODES = ["250.00", "250.02", " 250.4 ", "250.40", "25000", "250.01", "V77.1", "v77.1", "038.4"]
-CODES += ["E849.7", "e849.7", "401.9", "401.1", "427.31", "585", "530.81", "V1", "", None]
-TESTS = ["Glucose", " GLUCOSE ", "Fasting Glucose", "Glucose, Serum", "Urine Glucose", "HbA1c"]
-TESTS += ["Sodium", "CRÉATININE", 'Say "ah"', "back\\slash", "Shared", "", None]
-RESULTS = ["110", "110.5", "90", "6", "5.9", "0", "-0.5", "1,020.5", " 7 ", "1e2", "+.5", "5."]
-RESULTS += ["1e999", "NaN", "Infinity", "<0.1", "12 mg", "7d", "0x1p3", "8\n", "a\r\nb", " ", "", None]
-DRUGS = ["Metformin", "METFORMIN ", "Glucatrol", "Lantus", "insulin,ultralente", "Aspirin"]
-DRUGS += ["metformin xr", "ÉPOÉTINE I", "Shared", "", None]
-BAD_TIMES = ["2015-02-30T10:00:00Z", "2015-01-01T10:00:00", "2015-01-01T24:00:00Z", "01/02/2015"]
-BAD_TIMES += ["2015-01-01T10:00:00Z\n", " 2015-01-01T10:00:00Z", "2015-01-01T10:00:00+5", "", None]
-BAD_LINES = [None, "", " \t", "1", " 0\t3:1e0  007:-.5\r\n", "2 1:1", "1.0 1:1", "1 3:1 3:1", "1 4:1 2:1"]
-BAD_LINES += ["1 1:nan", "1 1:1e999", "0 1:", "1:0.5", "1 -1:1", "1 2147483648:1", "0 2147483647:1"]
-BAD_LINES += ["1 1:+.5 2:5. 3:1e-999", "1 1:1\v2:1", "1 ١:1", f"1 {'9' * 400}:1", "1 1:1:1"]
+EVENT_CODES = [
+    *(f"{prefix}{n}" for prefix in ("DIAG", "LAB", "DRUG") for n in range(7)),
+    " DIAG1", "lab1", "PROC1", "LAB～", "LAB\U0001f9ea", 'LAB"x,y', "A\nB", "\r", " ", "", None,
+]
+DESCRIPTIONS = [
+    "plain", " padded ", "a, b", "a,2010-01-02,3.5", '"open', "two\r\nlines", "é", "", None,
+]
+CODES = [
+    "250.00", "250.02", " 250.4 ", "250.40", "25000", "250.01", "V77.1", "v77.1", "038.4",
+    "E849.7", "e849.7", "401.9", "401.1", "427.31", "585", "530.81", "V1", "", None,
+]
+TESTS = [
+    "Glucose", " GLUCOSE ", "Fasting Glucose", "Glucose, Serum", "Urine Glucose", "HbA1c",
+    "Sodium", "CRÉATININE", 'Say "ah"', "back\\slash", "Shared", "", None,
+]
+RESULTS = [
+    "110", "110.5", "90", "6", "5.9", "0", "-0.5", "1,020.5", " 7 ", "1e2", "+.5", "5.", "1e999",
+    "NaN", "Infinity", "<0.1", "12 mg", "7d", "0x1p3", "8\n", "a\r\nb", " ", "", None,
+]
+DRUGS = [
+    "Metformin", "METFORMIN ", "Glucatrol", "Lantus", "insulin,ultralente", "Aspirin",
+    "metformin xr", "ÉPOÉTINE I", "Shared", "", None,
+]
+BAD_TIMES = [
+    "2015-02-30T10:00:00Z", "2015-01-01T10:00:00", "2015-01-01T24:00:00Z", "01/02/2015",
+    "2015-01-01T10:00:00Z\n", " 2015-01-01T10:00:00Z", "2015-01-01T10:00:00+5", "", None,
+]
+BAD_LINES = [
+    None, "", " \t", "1", " 0\t3:1e0  007:-.5\r\n", "2 1:1", "1.0 1:1", "1 3:1 3:1", "1 4:1 2:1",
+    "1 1:nan", "1 1:1e999", "0 1:", "1:0.5", "1 -1:1", "1 2147483648:1", "0 2147483647:1",
+    "1 1:+.5 2:5. 3:1e-999", "1 1:1\v2:1", "1 ١:1", f"1 {'9' * 400}:1", "1 1:1:1",
+]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
@@ -36,6 +52,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     def patient():
         return 1 if rng.random() < 1 / 3 else pick([*PATIENTS, None])
 
+    def encounter():
+        return pick([5, None, *rng.sample(range(210), 5)])
+
     def date():
         days = pick([0, 1, 30, 31, 2000, 2001, 2030, 2031, rng.randrange(4000), None])
         return None if days is None else datetime.date(2014, 6, 1) + datetime.timedelta(days)
@@ -77,15 +96,20 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "clinical_events": repeated(
             lambda _: (patient(), pick(EVENT_CODES), pick(DESCRIPTIONS), date(), pick(values)), 700
         ),
-        "mortality": repeated(lambda _: (pick([*PATIENTS, None]), date(), pick([1, 1, 1, 0, 2, None])), 40),
-        "encounters": repeated(lambda number: (number, patient(), time()), 200),
-        "encounter_dx": repeated(
-            lambda _: (pick([5, None, *rng.sample(range(210), 5)]), pick(CODES), pick([1, 2, 3, None])), 400
+        "mortality": repeated(
+            lambda _: (pick([*PATIENTS, None]), date(), pick([1, 1, 1, 0, 2, None])), 40
         ),
+        "encounters": repeated(lambda number: (number, patient(), time()), 200),
+        "encounter_dx": repeated(lambda _: (encounter(), pick(CODES), pick([1, 2, 3, None])), 400),
         "lab_results": repeated(lambda _: (patient(), time(), pick(TESTS), pick(RESULTS)), 450),
         "medication_orders": repeated(lambda _: (patient(), time(), pick(DRUGS)), 250),
         "patients": [
-            (id_, pick(["F", "m", None]), pick(["1950-01-01", "", None]), pick(["2020-05-05", "", None]))
+            (
+                id_,
+                pick(["F", "m", None]),
+                pick(["1950-01-01", "", None]),
+                pick(["2020-05-05", "", None]),
+            )
             for id_ in [*PATIENTS[:20], *PATIENTS[24:], 100, 101]
         ],
         "outcomes": [
@@ -93,7 +117,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             for id_ in [*PATIENTS[:-5], 100]
         ],
         "svm_lines": [
-            (number, pick(["training", "training", "testing"]), line) for number, line in enumerate(lines)
+            (number, pick(["training", "training", "testing"]), line)
+            for number, line in enumerate(lines)
         ],
         "eeg_windows": [window(number) for number in range(80)],
         "code_lists": [(name, entry) for name, entries in lists.items() for entry in entries],

@@ -71,7 +71,9 @@ def principal_coordinates(fitted: np.ndarray, projected: np.ndarray, k: int = 10
 
 def patient_concepts(folder: str) -> dict[int, set]:
     """Every registered patient's concepts, in order of id."""
-    concepts = {id_: set() for (id_,) in rows_of(run_sql(folder, "SELECT subject_id FROM patients"))}
+    concepts = {
+        id_: set() for (id_,) in rows_of(run_sql(folder, "SELECT subject_id FROM patients"))
+    }
     for patient, *concept in rows_of(run_sql(folder, CONCEPT_LINKS)):
         concepts[patient].add(tuple(concept))
     return concepts
@@ -81,11 +83,15 @@ def jaccard(first: set, second: set) -> float:
     return len(first & second) / max(1, len(first | second))
 
 
-def walk(concepts: dict[int, set], seeds, steps: int = 100, alpha: float = 0.15) -> dict[int, float]:
+def walk(
+    concepts: dict[int, set], seeds, steps: int = 100, alpha: float = 0.15
+) -> dict[int, float]:
     """Every patient's mass after moving all mass along all edges, step by step."""
     vertex = defaultdict(lambda: len(vertex))
     patients = [vertex["patient", patient] for patient in concepts]
-    links = [(vertex["patient", p], vertex["concept", c]) for p, own in concepts.items() for c in own]
+    links = [
+        (vertex["patient", p], vertex["concept", c]) for p, own in concepts.items() for c in own
+    ]
     sources, targets = np.array(links + [link[::-1] for link in links], int).reshape(-1, 2).T
     degrees = np.bincount(sources, minlength=len(vertex))
     restart = np.zeros(len(vertex))

@@ -5,9 +5,8 @@ import os
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.helpers import settings, write_tables
+from tests.helpers import AS_IF_LARGE, settings, write_tables
 from wardlight.session import build_session
-from wardlight.support.sizing import SMALL_INPUT_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -56,8 +55,8 @@ def empty_tables(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make every size check fail, so that jobs take the paths meant for a large cluster."""
-    with settings(spark, {SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    """Send a test along the paths meant for a large cluster."""
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -12,6 +12,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardlight.sources.schemas import SCHEMAS
+from wardlight.support.sizing import SMALL_INPUT_SETTING
+
+# Under these settings every size check fails, so jobs take the paths meant for a large cluster.
+AS_IF_LARGE = {SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 day = datetime.date.fromisoformat
 
@@ -72,7 +76,8 @@ def assert_matches_sql(result, folder: str, sql: str) -> None:
 
 def text_lines(folder: Path) -> list[str]:
     """The lines of a folder of text parts, read in name order."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    parts = sorted(folder.glob("part-*"))
+    return [line.decode() for part in parts for line in part.read_bytes().splitlines()]
 
 
 @contextmanager

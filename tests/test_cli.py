@@ -7,7 +7,9 @@ from wardlight import cli
 from wardlight.plans import profiles_sql
 
 
-def test_a_job_runs_with_its_options_and_stores_its_result(spark, odd_tables, tmp_path, monkeypatch):
+def test_a_job_runs_with_its_options_and_stores_its_result(
+    spark, odd_tables, tmp_path, monkeypatch
+):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["top_codes", odd_tables, str(tmp_path), "--k", "2"])
     stored = spark.read.parquet(str(tmp_path / "result"))
@@ -19,7 +21,9 @@ def test_a_job_runs_with_its_options_and_stores_its_result(spark, odd_tables, tm
 
 def test_options_take_the_types_of_the_jobs_arguments():
     parse = cli.build_parser().parse_args
-    assert parse(["tune_logistic_penalty", "in", "out", "--penalties", "1", "2"]).penalties == [1, 2]
+    assert (
+        parse(["tune_logistic_penalty", "in", "out", "--penalties", "1", "2"]).penalties == [1, 2]
+    )
     assert parse(["mortality_features", "in", "out", "--no-export-stages"]).export_stages is False
     with pytest.raises(SystemExit):
         parse(["refresh_event_features", "in", "out"])

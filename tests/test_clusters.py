@@ -6,16 +6,25 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.helpers import assert_rows, frame, rows_of, run_sql, text_lines
+from tests.helpers import assert_matches_sql, assert_rows, frame, rows_of, run_sql, text_lines
 from wardlight.operators import clustering, reduction
 from wardlight.operators.clustering import Centres
+from wardlight.operators.features import (
+    combine_features,
+    diagnosis_count_features,
+    lab_mean_features,
+    medication_count_features,
+)
 from wardlight.plans import clusters, clusters_sql, phenotypes_sql
+from wardlight.plans.inputs import clinical_facts
 
 FEATURES = "patient_id bigint, kind string, feature string, value double"
 
 
 def points(spark, rows):
-    return frame(spark, "patient_id bigint, coords array<double>", enumerate(np.array(rows).tolist()))
+    return frame(
+        spark, "patient_id bigint, coords array<double>", enumerate(np.array(rows).tolist())
+    )
 
 
 def planted_groups():
@@ -31,6 +40,16 @@ def assert_same_up_to_sign(result, patients, expected):
     np.testing.assert_allclose(norms, np.linalg.norm(expected, axis=1), rtol=1e-7)
 
 
+def test_features_built_kind_by_kind_are_those_built_together(spark, odd_tables):
+    diagnoses, labs, medications = clinical_facts(spark, odd_tables)
+    combined = combine_features(
+        diagnosis_count_features(diagnoses),
+        lab_mean_features(labs),
+        medication_count_features(medications),
+    )
+    assert_matches_sql(combined, odd_tables, clusters_sql.PATIENT_FEATURES)
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables"])
 def test_principal_components_match_numpy(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -82,7 +101,9 @@ def test_planted_groups_are_recovered(spark, algorithm):
 
 
 @pytest.mark.parametrize("algorithm", clusters.ALGORITHMS.values())
-@pytest.mark.parametrize("rows", [[], [[1.0, 2.0]], [[0.0, 0.0]] * 9], ids=["none", "one", "copies"])
+@pytest.mark.parametrize(
+    "rows", [[], [[1.0, 2.0]], [[0.0, 0.0]] * 9], ids=["none", "one", "copies"]
+)
 def test_degenerate_points_still_get_a_cluster(spark, algorithm, rows):
     assigned = [row.cluster for row in algorithm(points(spark, rows)).collect()]
     assert len(assigned) == len(rows) and len(set(assigned)) <= 1
@@ -94,7 +115,9 @@ def test_kmeans_uses_every_cluster_among_heaps_of_equal_points(spark):
 
 
 def test_kmeans_ends_near_a_fixed_point(spark, sample_tables):
-    _, coords, cluster, distance = map(np.array, zip(*rows_of(clusters.cluster_kmeans(spark, sample_tables))))
+    _, coords, cluster, distance = map(
+        np.array, zip(*rows_of(clusters.cluster_kmeans(spark, sample_tables)))
+    )
     means = np.array([coords[cluster == c].mean(axis=0) for c in range(3)])
     squared = ((coords[:, None] - means) ** 2).sum(axis=2)
     own = squared[np.arange(len(coords)), cluster].sum()
@@ -103,7 +126,9 @@ def test_kmeans_ends_near_a_fixed_point(spark, sample_tables):
 
 
 def test_the_mixture_is_likelier_than_a_single_gaussian(spark, sample_tables):
-    _, coords, cluster, shares = map(np.array, zip(*rows_of(clusters.cluster_gmm(spark, sample_tables))))
+    _, coords, cluster, shares = map(
+        np.array, zip(*rows_of(clusters.cluster_gmm(spark, sample_tables)))
+    )
 
     def log_density(weights):
         centred = coords - np.average(coords, axis=0, weights=weights)

@@ -135,7 +135,9 @@ def test_members_draw_independently_of_each_other(spark):
         drawn[model_id - 1, row] += 1
     chances = np.where(np.eye(5), 0.4, 0.16)
     assert drawn.max() == 1
-    assert (abs(drawn @ drawn.T - 5000 * chances) < 4 * np.sqrt(5000 * chances * (1 - chances))).all()
+    assert (
+        (abs(drawn @ drawn.T - 5000 * chances) < 4 * np.sqrt(5000 * chances * (1 - chances))).all()
+    )
 
 
 @pytest.mark.parametrize("tables", ["larger_tables", "odd_tables", "empty_tables"])

@@ -47,7 +47,9 @@ def test_instants_need_the_whole_format_and_an_offset(spark):
 
 def test_only_finite_decimal_numbers_are_measurements(spark):
     numbers = {"1,020.5": 1020.5, " 7 ": 7.0, "-1.5E2": -150.0, "+.5": 0.5, "5.": 5.0}
-    others = ["NaN", "Infinity", "1e999", "<0.1", "12 mg", "7d", "0x1p3", "\t7", "7\n", ".", "", None]
+    others = [
+        "NaN", "Infinity", "1e999", "<0.1", "12 mg", "7d", "0x1p3", "\t7", "7\n", ".", "", None
+    ]
     assert_maps(
         spark,
         lambda text: F.when(is_measurement(text), measurement(text)),
@@ -71,7 +73,9 @@ def test_list_matching_folds_both_sides_and_never_matches_blanks(spark):
 
 
 def test_icd9_categories(spark):
-    cases = {"038.4": "038", "25000": "250", "E849.7": "E849", "e849.7": "e84", "V1": "V1", None: None}
+    cases = {
+        "038.4": "038", "25000": "250", "E849.7": "E849", "e849.7": "e84", "V1": "V1", None: None
+    }
     assert_maps(spark, icd9_category, cases)
 
 

@@ -57,7 +57,9 @@ blocks = strategies.lists(strategies.sets(strategies.integers(0, 60)), min_size=
 @given(blocks, blocks)
 def test_a_tile_counts_shared_concepts(left, right):
     left += [set()] * 30
-    sides = [sparse_rows(pa.array(map(sorted, side), pa.list_(pa.int32()))) for side in (left, right)]
+    sides = [
+        sparse_rows(pa.array(map(sorted, side), pa.list_(pa.int32()))) for side in (left, right)
+    ]
     assert tiles.overlap(*sides).tolist() == [[len(a & b) for b in right] for a in left]
 
 
@@ -143,7 +145,9 @@ def test_the_seed_is_left_out_even_when_another_patient_outranks_it(spark):
 
 
 def test_patients_in_the_same_position_tie_and_go_by_id(spark):
-    ring = {patient: {patient % 14, (patient + 1) % 14, (patient + 5) % 14} for patient in range(14)}
+    ring = {
+        patient: {patient % 14, (patient + 1) % 14, (patient + 5) % 14} for patient in range(14)
+    }
     ranked = walks.similar_patients_walk(*population(spark, ring | {99: set(range(14))}), 99)
     assert_rows(ranked.drop("score"), [(patient, patient + 1) for patient in range(10)])
 
@@ -171,7 +175,9 @@ def test_power_iteration_separates_loosely_linked_groups(spark):
     concepts |= {patient: {0} | set(range(10, 20)) for patient in range(4, 12)}
     concepts |= {patient: {0} | set(range(20, 30)) for patient in range(12, 28)}
     graph = population(spark, concepts | {50: {500}, 51: set()})
-    clusters = [row[1] for row in rows_of(power_iteration.cluster_patients_pic(*graph, max_steps=3))]
+    clusters = [
+        row[1] for row in rows_of(power_iteration.cluster_patients_pic(*graph, max_steps=3))
+    ]
     assert [len(list(run)) for _, run in groupby(clusters)] == [4, 8, 16, 2]
     assert set(clusters[:-2]) == {0, 1, 2} and clusters[-2:] == [None, None]
 
@@ -186,12 +192,18 @@ def test_power_iteration_stops_where_the_full_matrix_does(spark):
 def test_the_similarity_report_joins_both_rankings_and_the_clusters(spark, odd_tables, tmp_path):
     concepts = brute_force.patient_concepts(odd_tables)
     report = graphs.patient_similarity(spark, odd_tables, str(tmp_path)).collect()
-    assert {row.patient_id: row.degree for row in report} == {p: len(c) for p, c in concepts.items()}
+    assert {row.patient_id: row.degree for row in report} == {
+        p: len(c) for p, c in concepts.items()
+    }
 
     overlaps = {patient: jaccard(own, concepts[9]) for patient, own in concepts.items()}
     for measure, scores in [("jaccard", overlaps), ("walk", brute_force.walk(concepts, [9]))]:
-        best = sorted(set(concepts) - {9}, key=lambda patient: (-round(scores[patient], 13), patient))
-        places = {(row[f"{measure}_place"], row.patient_id) for row in report if row[f"{measure}_place"]}
+        best = sorted(
+            set(concepts) - {9}, key=lambda patient: (-round(scores[patient], 13), patient)
+        )
+        places = {
+            (row[f"{measure}_place"], row.patient_id) for row in report if row[f"{measure}_place"]
+        }
         assert places == set(enumerate(best[:10], start=1))
         stored = spark.read.parquet(str(tmp_path / f"similar_by_{measure}"))
         assert_rows(stored.select("place", "patient_id"), places)
@@ -209,9 +221,17 @@ def test_the_similarity_report_of_nobody_is_empty(spark, empty_tables):
 
 def test_the_neighbours_of_any_vertex_can_be_dealt_over_several_rows(spark, odd_tables):
     edges = rows_of(run_sql(odd_tables, graphs_sql.EDGES).select(["src", "dst"]))
-    parts = graphs.graph_adjacency(spark, odd_tables, kind=None, n_parts=3).collect()
+    parts = graphs.graph_adjacency(spark, odd_tables, kind="all", n_parts=3).collect()
     assert sorted((row.vertex_id, dst) for row in parts for dst in row.neighbors) == edges
     sources = np.array([src for src, _ in edges])
     assert all(row.degree == (sources == row.vertex_id).sum() for row in parts)
     vertices = run_sql(odd_tables, graphs_sql.VERTICES)["vertex_id"].to_pylist()
     assert len(parts) > len(vertices) and {row.vertex_id for row in parts} == set(vertices)
+
+
+def test_the_neighbours_of_a_drug_are_its_patients(spark, odd_tables):
+    expected = f"""
+        SELECT src, list(dst ORDER BY dst), count(*), 1 / count(*) FROM ({graphs_sql.EDGES})
+        WHERE kind = 'medication' AND dst IN (SELECT subject_id FROM patients) GROUP BY src"""
+    drugs = graphs.graph_adjacency(spark, odd_tables, kind="medication")
+    assert_rows(drugs, rows_of(run_sql(odd_tables, expected)))

@@ -58,13 +58,17 @@ def test_each_member_is_fitted_to_its_own_draw(spark, odd_tables, either_size):
     for model_id in range(1, 6):
         indices, weights = zip(*[row[1:] for row in members if row[0] == model_id])
         assert list(indices) == indices_of(samples)
-        drawn = [samples[line] for member, line, _ in draws if member == model_id and line in samples]
+        drawn = [
+            samples[line] for member, line, _ in draws if member == model_id and line in samples
+        ]
         assert_near_minimum(drawn, indices, weights)
 
 
 def test_drawn_lines_are_written_with_their_member(spark, odd_tables, tmp_path):
     drawn = risk.bagging_samples(spark, odd_tables, str(tmp_path)).collect()
-    assert sorted(text_lines(tmp_path / "draws")) == sorted(f"{r.model_id}\t{r.line}" for r in drawn)
+    assert sorted(text_lines(tmp_path / "draws")) == sorted(
+        f"{r.model_id}\t{r.line}" for r in drawn
+    )
 
 
 def test_penalties_are_compared_on_the_testing_samples(spark, odd_tables):
@@ -90,14 +94,20 @@ def test_without_testing_samples_the_strongest_penalty_is_best(spark, empty_tabl
 def test_extreme_and_empty_samples_are_scored(spark, tmp_path):
     source = write_tables(
         tmp_path,
-        svm_lines=[(1, "testing", "1"), (2, "testing", "1 0:1e300"), (3, "testing", "1 0:-1e6 9:5")],
+        svm_lines=[
+            (1, "testing", "1"), (2, "testing", "1 0:1e300"), (3, "testing", "1 0:-1e6 9:5")
+        ],
         model_weights=[
             ("logistic", 1, "output", 0, None, 0.0, [2.0]),
             ("logistic", 2, "output", 0, None, 0.0, []),
         ],
     )
-    assert_rows(risk.score_logistic(spark, source), [(1, 1, 0.5, 0), (2, 1, 1.0, 1), (3, 1, 0.0, 0)])
-    assert_rows(risk.score_ensemble(spark, source), [(1, 1, 0.5, 0), (2, 1, 0.75, 1), (3, 1, 0.25, 0)])
+    assert_rows(
+        risk.score_logistic(spark, source), [(1, 1, 0.5, 0), (2, 1, 1.0, 1), (3, 1, 0.0, 0)]
+    )
+    assert_rows(
+        risk.score_ensemble(spark, source), [(1, 1, 0.5, 0), (2, 1, 0.75, 1), (3, 1, 0.25, 0)]
+    )
     one_class = risk.evaluate_ensemble(spark, source).select("fpr", "tpr", "auc")
     assert_rows(one_class, [(None, share / 3, None) for share in (1, 2, 3)])
 

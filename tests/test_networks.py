@@ -53,13 +53,17 @@ def test_metrics_weigh_every_window_the_same(spark, odd_tables, plain_outputs):
         for split in ("train", "validation", "test"):
             own = [row[2:] for row in windows if row[1] == split and row[2] is not None]
             accuracy = np.mean([outputs.argmax() == label for label, outputs in own])
-            loss = np.mean([np.logaddexp.reduce(outputs) - outputs[label] for label, outputs in own])
+            loss = np.mean(
+                [np.logaddexp.reduce(outputs) - outputs[label] for label, outputs in own]
+            )
             expected.append((name, split, len(own), 100 * accuracy, loss))
     assert_rows(seizures.classification_metrics(spark, odd_tables), expected)
 
 
 def test_any_callable_can_score_signals(spark):
-    signals = frame(spark, "window_id int, samples array<float>", [(1, [3.0, 1.0]), (2, [2.0, 2.0])])
+    signals = frame(
+        spark, "window_id int, samples array<float>", [(1, [3.0, 1.0]), (2, [2.0, 2.0])]
+    )
     scored = scoring.score_signals(signals, lambda: lambda samples: samples[:, ::-1])
     assert_rows(scored.drop("probabilities"), [(1, [1.0, 3.0], 1), (2, [2.0, 2.0], 0)])
 
@@ -99,15 +103,20 @@ def test_visit_risks_match_plain_loops_however_long_histories_are_cut(
 
     assert max(n_visits for _, n_visits, _ in expected) > 60
     assert_rows(visits.score_visit_sequences(spark, odd_tables, str(tmp_path)), expected)
-    written = spark.read.csv(str(tmp_path / "predictions"), "SUBJECT_ID long, MORTALITY double", header=True)
+    written = spark.read.csv(
+        str(tmp_path / "predictions"), "SUBJECT_ID long, MORTALITY double", header=True
+    )
     assert_rows(written, [(patient, risk) for patient, _, risk in expected])
 
 
-@pytest.mark.parametrize("network", [*SIGNAL_NETWORKS.values(), visit_network(6)], ids=lambda n: n.name)
+@pytest.mark.parametrize(
+    "network", [*SIGNAL_NETWORKS.values(), visit_network(6)], ids=lambda n: n.name
+)
 def test_gradients_match_finite_differences(network):
     rng = np.random.default_rng(0)
     histories = pa.array([[[0, 2], [], [5, 5]], [[1]], [[3], [4]]], pa.list_(pa.list_(pa.int32())))
-    inputs = scoring.to_histories(histories) if network.name == "lstm" else rng.normal(size=(3, 178))
+    signals = rng.normal(size=(3, 178))
+    inputs = scoring.to_histories(histories) if network.name == "lstm" else signals
     layers = {
         name: Layer(rng.normal(0, n_inputs**-0.5, (n_units, n_inputs + 1)))
         for name, (n_units, n_inputs) in network.shapes.items()
@@ -128,13 +137,19 @@ def test_gradients_match_finite_differences(network):
 
 
 @pytest.mark.parametrize("name, least_accuracy", [("mlp", 0.5), ("cnn", 0.7), ("gru", 0.5)])
-def test_trained_classifiers_beat_chance_by_far(spark, sample_tables, tmp_path, name, least_accuracy):
+def test_trained_classifiers_beat_chance_by_far(
+    spark, sample_tables, tmp_path, name, least_accuracy
+):
     scored = getattr(seizures, f"train_seizure_{name}")(spark, sample_tables, str(tmp_path))
     windows = rows_of(run_sql(sample_tables, intake_sql.SIGNAL_LAYOUTS))
-    assert_rows(scored.select("window_id", "label"), [(w[0], w[2]) for w in windows if w[1] == "test"])
+    assert_rows(
+        scored.select("window_id", "label"), [(w[0], w[2]) for w in windows if w[1] == "test"]
+    )
     accuracy = np.mean([row.label == row.prediction for row in scored.collect()])
     assert accuracy >= least_accuracy
-    assert float(report(tmp_path / "test_metrics")[0]["accuracy_pct"]) == pytest.approx(100 * accuracy)
+    assert (
+        float(report(tmp_path / "test_metrics")[0]["accuracy_pct"]) == pytest.approx(100 * accuracy)
+    )
     assert len(report(tmp_path / "test_confusion")) == 25
 
     history = [row for row in report(tmp_path / "history") if row["split"] == "validation"]
@@ -144,8 +159,12 @@ def test_trained_classifiers_beat_chance_by_far(spark, sample_tables, tmp_path,
         "eeg_windows": f"{sample_tables}/eeg_windows.parquet",
         "model_weights": str(tmp_path / "model_weights.parquet"),
     }
-    reloaded = seizures.learning_curve(spark, saved, network=name).where("split = 'validation'").first()
-    assert (reloaded.epoch, reloaded.loss) == (int(best["epoch"]), pytest.approx(float(best["loss"]), rel=1e-3))
+    reloaded = (
+        seizures.learning_curve(spark, saved, network=name).where("split = 'validation'").first()
+    )
+    assert (reloaded.epoch, reloaded.loss) == (
+        int(best["epoch"]), pytest.approx(float(best["loss"]), rel=1e-3)
+    )
 
 
 def test_test_windows_and_row_order_never_influence_the_model(spark, odd_tables, tmp_path):
@@ -174,13 +193,20 @@ def test_training_on_nothing_warns_and_scores_nobody(spark, empty_tables, job):
 def test_the_visit_model_ranks_held_out_patients(spark, larger_tables, tmp_path):
     risks = visits.train_visit_risk_model(spark, larger_tables, str(tmp_path))
     histories = rows_of(run_sql(larger_tables, visits_sql.VISIT_SEQUENCES))
-    expected = [(patient, label, len(own)) for patient, split, label, own in histories if split == "test"]
+    expected = [
+        (patient, label, len(own)) for patient, split, label, own in histories if split == "test"
+    ]
     assert_rows(risks.drop("probability"), expected)
     labelled = risks.dropna().toPandas()
     assert brute_force.roc_area(labelled.label, labelled.probability) >= 0.75
     assert len(report(tmp_path / "validation_confusion")) == 4
 
-    source = {name: f"{larger_tables}/{name}.parquet" for name in ("outcomes", "encounters", "encounter_dx")}
+    source = {
+        name: f"{larger_tables}/{name}.parquet"
+        for name in ("outcomes", "encounters", "encounter_dx")
+    }
     source["model_weights"] = str(tmp_path / "model_weights.parquet")
-    among_everyone = visits.score_visit_sequences(spark, source).join(risks, "patient_id", "left_semi")
+    among_everyone = visits.score_visit_sequences(spark, source).join(
+        risks, "patient_id", "left_semi"
+    )
     assert_rows(among_everyone, rows_of(risks.drop("label")))

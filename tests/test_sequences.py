@@ -35,7 +35,9 @@ def source(tmp_path_factory):
 
 def test_visits_are_in_time_order_and_keep_repeats_and_gaps(spark, source, tmp_path):
     histories = visits.sequence_datasets(spark, source, str(tmp_path))
-    assert_rows(histories, [(1, "train", 0, [[0, 1, 2, 3]]), (2, "test", None, [[1, 1], [], [3, 0]])])
+    assert_rows(
+        histories, [(1, "train", 0, [[0, 1, 2, 3]]), (2, "test", None, [[1, 1], [], [3, 0]])]
+    )
     assert feature_dimension(histories) == 4
     code_map = spark.read.parquet(str(tmp_path / "code_map"))
     assert_rows(code_map, [("250", 0), ("401", 1), ("E849", 2), ("V30", 3)])
@@ -55,7 +57,8 @@ def test_a_repeated_code_gives_a_single_one(spark, source):
 def test_batches_are_full_sorted_and_padded(spark, odd_tables, either_size):
     histories = {row[0]: row for row in rows_of(run_sql(odd_tables, visits_sql.VISIT_SEQUENCES))}
     batches = defaultdict(list)
-    for row in visits.pad_sequence_batches(spark, odd_tables, batch_size=4).orderBy("place").collect():
+    padded = visits.pad_sequence_batches(spark, odd_tables, batch_size=4)
+    for row in padded.orderBy("place").collect():
         batches[row.batch_id].append(row)
 
     short = Counter()
@@ -68,5 +71,6 @@ def test_batches_are_full_sorted_and_padded(spark, odd_tables, either_size):
         for row in rows:
             *identity, own = histories.pop(row.patient_id)
             assert [row.patient_id, row.split, row.label, row.n_visits] == [*identity, len(own)]
-            assert row.padded == [sorted(set(visit)) for visit in own] + [[]] * (lengths[0] - len(own))
+            padding = [[]] * (lengths[0] - len(own))
+            assert row.padded == [sorted(set(visit)) for visit in own] + padding
     assert not histories and max(short.values()) <= 1

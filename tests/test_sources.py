@@ -59,7 +59,11 @@ def test_extracts_are_accounted_for_even_when_empty(spark, tmp_path):
     write_csv(tmp_path / "nothing.csv", ["id"], [])
     assert_rows(
         intake.load_csv_extracts(spark, str(tmp_path)),
-        [("visits", "id", 2, 2, 1, 2), ("visits", "note", 2, 1, 1, 2), ("nothing", "id", 0, 0, 0, 0)],
+        [
+            ("visits", "id", 2, 2, 1, 2),
+            ("visits", "note", 2, 1, 1, 2),
+            ("nothing", "id", 0, 0, 0, 0),
+        ],
     )
 
 
@@ -88,7 +92,9 @@ def test_one_list_file_becomes_a_clean_set(spark, tmp_path):
 
 
 def test_a_sorted_export_is_in_order_across_files_and_replaces_the_last(spark, tmp_path):
-    rows = spark.range(0, 3000, numPartitions=6).selectExpr("if(id % 2 = 0, 500, id * 7 % 1000) AS key")
+    rows = spark.range(0, 3000, numPartitions=6).selectExpr(
+        "if(id % 2 = 0, 500, id * 7 % 1000) AS key"
+    )
     delimited.write_sorted(rows.selectExpr("-key AS key"), str(tmp_path), ["key"])
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         delimited.write_sorted(rows, str(tmp_path), ["key"])
@@ -112,7 +118,9 @@ def test_sparse_samples_survive_a_round_trip(spark, tmp_path, index_base):
     svmlight.write_svmlight(table, str(tmp_path / "training"), index_base)
     lines = svmlight.read_sample_lines(spark, str(tmp_path))
     assert_rows(svmlight.valid_samples(lines, index_base).select(table.columns), samples)
-    assert f"1 {index_base}:0.500000 {7 + index_base}:-2.000000" in text_lines(tmp_path / "training")
+    assert f"1 {index_base}:0.500000 {7 + index_base}:-2.000000" in text_lines(
+        tmp_path / "training"
+    )
 
 
 def test_sparse_values_round_half_up(spark):

@@ -83,7 +83,9 @@ def few_state_partitions(spark):
     ],
     ids=["histories", "phenotype", "latest labs", "seizure scores"],
 )
-def test_a_stored_table_always_equals_the_batch_result(spark, tmp_path, as_if_large, job, feeds, sql):
+def test_a_stored_table_always_equals_the_batch_result(
+    spark, tmp_path, as_if_large, job, feeds, sql
+):
     landing = Landing(tmp_path, awkward_tables(), feeds)
     landing.deliver(2)
     assert_matches_sql(job(spark, landing.source, landing.output), landing.so_far, sql)
@@ -116,7 +118,9 @@ def test_streamed_kmeans_equals_its_steps_in_turn(spark, tmp_path):
             weights[cluster] += (clusters == cluster).sum()
             centres[cluster] = total / weights[cluster]
         assignments += [(p, c, batch) for p, c in zip(range(batch, 40, 3), nearest(points))]
-    assert_rows(model, [(c, idx, centre, weights[c]) for (c, idx), centre in np.ndenumerate(centres)])
+    assert_rows(
+        model, [(c, idx, centre, weights[c]) for (c, idx), centre in np.ndenumerate(centres)]
+    )
     stored = spark.read.parquet(f"{landing.output}/assignments")
     assert_rows(stored.select("patient_id", "cluster", "batch_id"), assignments)
 
@@ -129,7 +133,9 @@ def samples_of(folder: str, split: str) -> list[tuple]:
 def test_the_online_model_counts_each_line_once_across_a_replay(spark, tmp_path):
     landing = Landing(tmp_path, awkward_tables(), ["svm_lines"])
     landing.deliver(0, 1, 2)
-    model = rows_of(streams.stream_logistic(spark, landing.source, landing.output, files_per_batch=1))
+    model = rows_of(
+        streams.stream_logistic(spark, landing.source, landing.output, files_per_batch=1)
+    )
     landing.lose_last_commit()
     assert_rows(streams.stream_logistic(spark, landing.source, landing.output), model)
 
@@ -138,7 +144,9 @@ def test_the_online_model_counts_each_line_once_across_a_replay(spark, tmp_path)
     assert list(indices) == sorted({idx for sample in samples for idx in sample[1]})
     assert list(n_seen) == [sum(idx in sample[1] for sample in samples) for idx in indices]
     matrix, labels = brute_force.dense_samples(samples, indices)
-    assert brute_force.logistic_objective(matrix, labels, np.array(weights), 0.001) < 0.9 * np.log(2)
+    assert (
+        brute_force.logistic_objective(matrix, labels, np.array(weights), 0.001) < 0.9 * np.log(2)
+    )
 
 
 def test_one_pass_over_the_stream_comes_close_to_the_batch_fit(spark, sample_tables, tmp_path):
@@ -149,7 +157,9 @@ def test_one_pass_over_the_stream_comes_close_to_the_batch_fit(spark, sample_tab
     indices, _, weights = zip(*rows_of(model))
     training = brute_force.dense_samples(samples_of(sample_tables, "training"), indices)
     held_out, truth = brute_force.dense_samples(samples_of(sample_tables, "testing"), indices)
-    best = brute_force.roc_area(truth, held_out @ brute_force.best_logistic_weights(*training, 0.001))
+    best = brute_force.roc_area(
+        truth, held_out @ brute_force.best_logistic_weights(*training, 0.001)
+    )
     assert brute_force.roc_area(truth, held_out @ weights) > best - 0.05
 
 
@@ -161,8 +171,12 @@ def test_features_follow_each_delivery_and_ignore_repeats(spark, tmp_path, eithe
         source = write_tables(tmp_path / f"delivery{delivery}", **rows)
         changes = streams.refresh_event_features(spark, source, output, delivery=delivery)
         so_far = {name: so_far[name] + rows[name] for name in so_far}
-        after = changes.where("change_type != 'deleted'").drop("old_label", "old_count", "change_type")
-        assert_matches_sql(after, write_tables(tmp_path / "all", **so_far), mortality_sql.EVENT_COUNTS)
+        after = changes.where("change_type != 'deleted'").drop(
+            "old_label", "old_count", "change_type"
+        )
+        assert_matches_sql(
+            after, write_tables(tmp_path / "all", **so_far), mortality_sql.EVENT_COUNTS
+        )
     once = rows_of(changes)
     assert {row[-1] for row in once} == {"inserted", "deleted", "updated", "unchanged"}
     assert_rows(streams.refresh_event_features(spark, source, output, delivery=2), once)
@@ -171,7 +185,11 @@ def test_features_follow_each_delivery_and_ignore_repeats(spark, tmp_path, eithe
 
 
 def test_a_death_alone_moves_the_window(spark, tmp_path):
-    events = [(p, code, None, day(date), 1.0) for p in (1, 2) for code, date in [("A", "2010-01-01"), ("B", "2010-06-01")]]
+    events = [
+        (p, code, None, day(date), 1.0)
+        for p in (1, 2)
+        for code, date in [("A", "2010-01-01"), ("B", "2010-06-01")]
+    ]
     output = str(tmp_path / "store")
     first = write_tables(tmp_path / "first", clinical_events=events)
     streams.refresh_event_features(spark, first, output, delivery=0)
@@ -191,7 +209,13 @@ def test_a_death_alone_moves_the_window(spark, tmp_path):
 def test_snapshots_and_half_written_batches_do_not_change_what_is_read(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], batches_per_snapshot=2)
     assert table.read().count() == 0
-    batches = [[(1, 1, False), (2, 1, False)], [(1, 2, False)], [(2, None, True)], [(3, 4, False)], [(3, 5, False)]]
+    batches = [
+        [(1, 1, False), (2, 1, False)],
+        [(1, 2, False)],
+        [(2, None, True)],
+        [(3, 4, False)],
+        [(3, 5, False)],
+    ]
     for batch_id, rows in enumerate(batches):
         table.upsert(frame(spark, "key int, value int, is_deleted boolean", rows), batch_id)
     assert (tmp_path / "snapshots" / "2").exists()

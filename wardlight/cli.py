@@ -62,9 +62,10 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("source", help="the folder that holds the input tables")
-        command.add_argument("output", help="the folder to write to; the result goes to its `result`")
+        command.add_argument("output", help="the folder for `result` and all else the job writes")
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY and option.annotation in _OPTION_TYPES:
                 required = option.default is option.empty

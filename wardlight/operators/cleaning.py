@@ -129,7 +129,10 @@ def clean_graph_inputs(
 ) -> DataFrame:
     """The `concept_records` of registered patients, from which the patient graph is built."""
     members = patients.selectExpr("subject_id AS member_id")
-    encounters, results, orders = (
-        lookup_join(feed, members, "member_id", "left_semi") for feed in (encounters, results, orders)
+
+    def registered(feed: DataFrame) -> DataFrame:
+        return lookup_join(feed, members, "member_id", "left_semi")
+
+    return concept_records(
+        registered(encounters), encounter_dx, registered(results), registered(orders)
     )
-    return concept_records(encounters, encounter_dx, results, orders)

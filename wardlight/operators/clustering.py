@@ -23,7 +23,7 @@ MAX_MODEL_VALUES = 5_000_000
 TIE_TOLERANCE = 1e-13
 # The share of the mean variance added to each covariance, which keeps it invertible.
 COVARIANCE_RIDGE = 1e-6
-# The gain in mean log-likelihood below which the mixture counts as fitted.
+# The mixture counts as fitted once a step adds less than this share to its lead over one Gaussian.
 LIKELIHOOD_TOLERANCE = 1e-3
 
 
@@ -204,7 +204,8 @@ class _Mixture:
         products = totals[:-1].reshape(k, width + 1, width + 1)
         sizes = np.maximum(products[:, 0, 0], 1e-12)
         means = products[:, 0, 1:] / sizes[:, None]
-        covariances = products[:, 1:, 1:] / sizes[:, None, None] - means[:, :, None] * means[:, None]
+        covariances = products[:, 1:, 1:] / sizes[:, None, None]
+        covariances -= means[:, :, None] * means[:, None, :]
         mean_square = np.trace(products[:, 1:, 1:].sum(axis=0)) / (sizes.sum() * width)
         covariances += COVARIANCE_RIDGE * (mean_square or 1.0) * np.eye(width)
         return _Mixture(sizes / sizes.sum(), means, covariances), totals[-1] / sizes.sum()
@@ -213,12 +214,15 @@ class _Mixture:
 def _fit_mixture(vectors: DataFrame, alike: _Mixture, max_iter: int, seed: int) -> _Mixture:
     """Fit equal components, which gives the best single Gaussian, then move them apart."""
     overall, _ = alike.refit(vectors)
-    draws = np.random.default_rng(seed).standard_normal(overall.means.shape)
-    offsets = 0.5 * draws @ np.linalg.cholesky(overall.covariances[0]).T
-    mixture, previous = _Mixture(overall.shares, overall.means + offsets, overall.covariances), None
+    factor = np.linalg.cholesky(overall.covariances[0])
+    offsets = 0.5 * np.random.default_rng(seed).standard_normal(overall.means.shape) @ factor.T
+    mixture = _Mixture(overall.shares, overall.means + offsets, overall.covariances)
+    # Progress is also slow while the components are still alike, which is no reason to stop.
+    single_gaussian = -len(factor) / 2 - np.log(factor.diagonal()).sum()
+    previous = -np.inf
     for _ in range(max_iter):
         mixture, likelihood = mixture.refit(vectors)
-        if previous is not None and abs(likelihood - previous) < LIKELIHOOD_TOLERANCE:
+        if likelihood - previous < LIKELIHOOD_TOLERANCE * (likelihood - single_gaussian):
             break
         previous = likelihood
     return mixture

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.text import fold
-from wardlight.sources.code_lists import clean_code_lists
+from wardlight.sources.code_lists import list_entries
 from wardlight.support.ordering import number_rows
 from wardlight.support.scratch import reusable
 from wardlight.support.skew import lookup_join
@@ -59,7 +59,7 @@ def allow_listed(
 ) -> DataFrame:
     """The rows whose feature is on its kind's allow-list, ignoring case and outer spaces."""
     kinds = [F.when(F.col("list_name") == name, kind) for kind, name in allow_lists.items()]
-    entries = clean_code_lists(code_lists).select(F.explode(F.array(*kinds)).alias("kind"), "entry")
+    entries = list_entries(code_lists).select(F.explode(F.array(*kinds)).alias("kind"), "entry")
     named = features.withColumn("entry", fold("feature"))
     return lookup_join(named, entries, ["kind", "entry"], "left_semi").select(*features.columns)
 
@@ -138,7 +138,9 @@ def attach_labels(rows: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def _observations(facts: DataFrame, kind: str) -> DataFrame:
     name, value = _OBSERVED[kind]
-    return facts.selectExpr("patient_id", f"'{kind}' AS kind", f"{name} AS feature", f"{value} AS value")
+    return facts.selectExpr(
+        "patient_id", f"'{kind}' AS kind", f"{name} AS feature", f"{value} AS value"
+    )
 
 
 def _all_observations(*facts: DataFrame) -> DataFrame:

@@ -61,24 +61,27 @@ def graph_edges(vertices: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def graph_adjacency(
-    vertices: DataFrame, edges: DataFrame, kind: str | None = "patient", n_parts: int = 1
+    vertices: DataFrame, edges: DataFrame, kind: str = "patient", n_parts: int = 1
 ) -> DataFrame:
-    """Ascending `neighbors`, `degree` and transition `weight` of one kind of vertex, or of all.
+    """Ascending `neighbors`, `degree` and transition `weight` of one kind of vertex, or 'all'.
 
     A patient has at most one neighbour per concept, but a common concept can have most patients.
     With `n_parts` above 1 a vertex's neighbours are dealt over up to that many rows, each with the
     vertex's whole degree and weight.
     """
-    if kind not in (None, "patient", *CONCEPT_KINDS):
+    if kind not in ("all", "patient", *CONCEPT_KINDS):
         raise ValueError(f"unknown vertex kind {kind!r}")
-    chosen = vertices if kind is None else vertices.where(F.col("kind") == kind)
-    chosen = chosen.select("vertex_id")
-    outgoing = lookup_join(edges.selectExpr("src AS vertex_id", "dst"), chosen, "vertex_id")
+    if kind != "all":
+        # Concepts are numbered after all patients, so an edge's direction shows in its ids.
+        edges = edges.where("src < dst" if kind == "patient" else f"src > dst AND kind = '{kind}'")
+        vertices = vertices.where(F.col("kind") == kind)
     parts = [F.pmod(F.xxhash64("dst"), F.lit(n_parts))] if n_parts > 1 else []
-    lists = outgoing.groupBy("vertex_id", *parts).agg(F.collect_list("dst").alias("neighbors"))
+    lists = edges.groupBy(F.col("src").alias("vertex_id"), *parts).agg(
+        F.sort_array(F.collect_list("dst")).alias("neighbors")
+    )
     return (
-        chosen.join(lists, "vertex_id", "left")
-        .selectExpr("vertex_id", "sort_array(coalesce(neighbors, array())) AS neighbors")
+        vertices.join(lists, "vertex_id", "left")
+        .selectExpr("vertex_id", "coalesce(neighbors, array()) AS neighbors")
         .selectExpr("*", "sum(size(neighbors)) OVER (PARTITION BY vertex_id) AS degree")
         .selectExpr("*", "try_divide(1, degree) AS weight")
     )
@@ -101,5 +104,7 @@ def concept_sets(patients: DataFrame, records: DataFrame) -> DataFrame:
         *_CONCEPT, "int(position) AS number"
     )
     numbered = lookup_join(links, numbers, _CONCEPT)
-    sets = numbered.groupBy("patient_id").agg(F.expr("sort_array(collect_list(number)) AS concepts"))
+    sets = numbered.groupBy("patient_id").agg(
+        F.expr("sort_array(collect_list(number)) AS concepts")
+    )
     return materialize(of_registered(sets, patients))

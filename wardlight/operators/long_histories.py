@@ -36,7 +36,8 @@ def score_visits(encoded: DataFrame, model: TrainedNetwork) -> DataFrame:
     long_ids = reusable(lengths.where(F.col("count") > SEGMENT_VISITS).select("patient_id"))
     if long_ids.isEmpty():
         return _score_whole(encoded, model)
-    short, long = (lookup_join(encoded, long_ids, "patient_id", how) for how in ("left_anti", "left_semi"))
+    short = lookup_join(encoded, long_ids, "patient_id", "left_anti")
+    long = lookup_join(encoded, long_ids, "patient_id", "left_semi")
     return _score_whole(short, model).union(_score_in_segments(long, model))
 
 
@@ -63,7 +64,9 @@ def _score_in_segments(encoded: DataFrame, model: TrainedNetwork) -> DataFrame:
         settled = read.join(stale, _SEGMENT, "left_anti")
         read = materialize(settled.unionByName(_read_segments(again, model)))
     return read.where(f"segment = (n_visits - 1) DIV {SEGMENT_VISITS}").select(
-        "patient_id", F.col("n_visits").cast("int"), softmax(F.col("outputs"))[1].alias("probability")
+        "patient_id",
+        F.col("n_visits").cast("int"),
+        softmax(F.col("outputs"))[1].alias("probability"),
     )
 
 
@@ -73,9 +76,11 @@ def _read_segments(segments: DataFrame, model: TrainedNetwork) -> DataFrame:
     @F.arrow_udf("end array<double>, outputs array<double>")
     def advance(visits: pa.Array, starts: pa.Array) -> pa.Array:
         layers, ends = model.layers(), []
-        for piece in pieces(pa.record_batch({"visits": visits, "start": starts}), _SEGMENTS_AT_ONCE):
-            memory = np.hsplit(to_matrix(piece["start"]), 2)
-            ends.append(np.hstack(read_visits(layers, to_histories(piece["visits"]), *memory)[:2]))
+        batch = pa.record_batch({"visits": visits, "start": starts})
+        for piece in pieces(batch, _SEGMENTS_AT_ONCE):
+            state, cell = np.hsplit(to_matrix(piece["start"]), 2)
+            state, cell, _ = read_visits(layers, to_histories(piece["visits"]), state, cell)
+            ends.append(np.hstack([state, cell]))
         end = np.vstack(ends)
         outputs = layers["output"](np.hsplit(end, 2)[0])
         return pa.StructArray.from_arrays([to_lists(end), to_lists(outputs)], ["end", "outputs"])

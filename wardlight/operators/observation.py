@@ -8,25 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.support.scratch import reusable
-from wardlight.support.skew import lookup_join
+from wardlight.support.skew import Join, lookup_join
 
 PREDICTION_DAYS = 30
 OBSERVATION_DAYS = 2000
 
 
-def label_events(events: DataFrame, mortality: DataFrame) -> DataFrame:
+def label_events(events: DataFrame, mortality: DataFrame, join: Join = lookup_join) -> DataFrame:
     """Add `label` and `death_date` to rows that have a `patient_id`.
 
     A notice labelled 1 makes a patient dead, on the earliest such date. A patient without any
     labelled notice is alive, with label 0. Anyone else has no clear outcome and is left out.
+    A table with one row per patient has no hot keys to look for, and can take a plain `join`.
     """
     died = F.col("label") == 1
     notices = (
         mortality.where("patient_id IS NOT NULL AND label IS NOT NULL")
         .groupBy("patient_id")
-        .agg(F.max(died).alias("died"), F.min(F.when(died, F.col("death_date"))).alias("death_date"))
+        .agg(
+            F.max(died).alias("died"), F.min(F.when(died, F.col("death_date"))).alias("death_date")
+        )
     )
-    joined = lookup_join(events.where("patient_id IS NOT NULL"), notices, "patient_id", "left")
+    joined = join(events.where("patient_id IS NOT NULL"), notices, "patient_id", "left")
     return joined.where("died IS NOT FALSE").select(
         *events.columns, F.when(F.col("died"), 1).otherwise(0).alias("label"), "death_date"
     )
@@ -39,7 +42,7 @@ def index_dates(
     last_seen = events.groupBy("patient_id").agg(F.max("event_date").alias("last_date"))
     before_death = F.date_sub("death_date", prediction_days)
     index_date = F.when(F.col("label") == 1, before_death).otherwise(F.col("last_date"))
-    return label_events(last_seen, mortality).select(
+    return label_events(last_seen, mortality, DataFrame.join).select(
         "patient_id", "label", index_date.alias("index_date")
     )
 
@@ -63,6 +66,6 @@ def observation_window(indexed: DataFrame, days: int = OBSERVATION_DAYS) -> Data
 
 
 def event_count_features(windowed: DataFrame) -> DataFrame:
-    """`n_events` per patient and code, with the patient's label. Tests are counted like the rest."""
+    """`n_events` per patient and code, with the label. Tests are counted like all other events."""
     coded = windowed.where("event_id IS NOT NULL")
     return coded.groupBy("patient_id", "event_id", "label").agg(F.count("*").alias("n_events"))

@@ -62,7 +62,8 @@ def approx_close_pairs(
     """
     _check_threshold(threshold)
     band_length, n_bands = minhash_shape(sets.count(), threshold, miss_rate)
-    salts = np.random.default_rng(seed).integers(2**64, size=(n_bands, band_length), dtype=np.uint64)
+    rng = np.random.default_rng(seed)
+    salts = rng.integers(2**64, size=(n_bands, band_length), dtype=np.uint64)
 
     @F.arrow_udf("array<bigint>")
     def band_keys(concepts: pa.Array) -> pa.Array:
@@ -114,7 +115,7 @@ def _described(sets: DataFrame) -> DataFrame:
         for word in _DIGEST_WORDS
     ]
     return sets.where("size(concepts) > 0").selectExpr(
-        "patient_id", "concepts", "size(concepts) AS size", "xxhash64(concepts) AS fingerprint", *words
+        "*", "size(concepts) AS size", "xxhash64(concepts) AS fingerprint", *words
     )
 
 

@@ -193,5 +193,7 @@ def _medication_evidence(medications: DataFrame, criteria: Criteria) -> DataFram
         is_listed(drug, criteria.t2_med).alias("has_t2_med"),
     )
     return classed.selectExpr(
-        "* EXCEPT (ts)", "if(has_t1_med, ts, NULL) AS first_t1", "if(has_t2_med, ts, NULL) AS first_t2"
+        "* EXCEPT (ts)",
+        "if(has_t1_med, ts, NULL) AS first_t1",
+        "if(has_t2_med, ts, NULL) AS first_t2",
     )

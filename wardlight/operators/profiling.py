@@ -6,10 +6,10 @@ patient id are ignored, and repeated events count.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.support.skew import lookup_join
+from wardlight.support.skew import Join, lookup_join
 
 MEASURES = ("event_count", "encounter_count", "record_length")
 
@@ -20,11 +20,13 @@ CODE_CATEGORIES = ("DIAG", "LAB", "DRUG")
 SKETCH_LOG_SIZE = 14
 
 
-def with_cohort(rows: DataFrame, mortality: DataFrame) -> DataFrame:
-    """Add `cohort`, 'alive' or 'dead', to the rows that have a `patient_id`."""
+def with_cohort(rows: DataFrame, mortality: DataFrame, join: Join = lookup_join) -> DataFrame:
+    """Add `cohort`, 'alive' or 'dead', to the rows that have a `patient_id`.
+
+    A table with one row per patient has no hot keys to look for, and can take a plain `join`.
+    """
     dead = _dead_patients(mortality).withColumn("cohort", F.lit("dead"))
-    joined = lookup_join(_identified(rows), dead, "patient_id", "left")
-    return joined.withColumn("cohort", F.coalesce("cohort", F.lit("alive")))
+    return join(_identified(rows), dead, "patient_id", "left").fillna("alive", "cohort")
 
 
 def alive_events(events: DataFrame, mortality: DataFrame) -> DataFrame:
@@ -50,13 +52,13 @@ def register_cohort_views(events: DataFrame, mortality: DataFrame) -> None:
 
 def patient_histories(events: DataFrame, mortality: DataFrame) -> DataFrame:
     """Per patient: cohort, coded events, distinct event days and days from first to last."""
-    days = _identified(events).groupBy("patient_id", "event_date").agg(F.count("event_id").alias("n"))
+    days = events.groupBy("patient_id", "event_date").agg(F.count("event_id").alias("n"))
     histories = days.groupBy("patient_id").agg(
         F.sum("n").alias("event_count"),
         F.count("event_date").alias("encounter_count"),
         F.datediff(F.max("event_date"), F.min("event_date")).alias("record_length"),
     )
-    return with_cohort(histories, mortality)
+    return with_cohort(histories, mortality, DataFrame.join)
 
 
 def history_stats(
@@ -114,43 +116,36 @@ def top_codes(
 
 
 def estimate_cohort_profile(events: DataFrame, mortality: DataFrame) -> DataFrame:
-    """Cohort sizes from mergeable sketches, without shuffling distinct days or codes.
+    """Cohort sizes from one scan, in which only small sketches per patient are shuffled.
 
     Events and patients are counted exactly. Distinct codes and encounters are HyperLogLog
     estimates, and the two quantiles of events per patient are within 0.01% of their rank.
     """
-    events = events.select("patient_id", "event_id", "event_date")
-    per_patient = events.groupBy("patient_id").agg(F.count("event_id").alias("n"))
-    sizes = (
-        with_cohort(per_patient, mortality)
-        .groupBy("cohort")
-        .agg(
-            F.sum("n").alias("n_events"),
-            F.count("*").alias("n_patients"),
-            F.percentile_approx("n", [0.5, 0.99], 10_000).alias("quantiles"),
-        )
-    )
 
-    def distinct_estimate(*columns: str):
+    def sketch(*columns: str) -> Column:
         key = F.when(F.col(columns[-1]).isNotNull(), F.xxhash64(*columns))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(key, SKETCH_LOG_SIZE))
+        return F.hll_sketch_agg(key, SKETCH_LOG_SIZE)
 
-    varieties = (
-        with_cohort(events, mortality)
-        .groupBy("cohort")
+    patients = (
+        _identified(events)
+        .groupBy("patient_id")
         .agg(
-            distinct_estimate("event_id").alias("n_codes"),
-            distinct_estimate("patient_id", "event_date").alias("n_encounters"),
+            F.count("event_id").alias("n"),
+            sketch("event_id").alias("codes"),
+            sketch("patient_id", "event_date").alias("encounters"),
         )
     )
-    return sizes.join(varieties, "cohort").selectExpr(
-        "cohort",
-        "n_events",
-        "n_patients",
-        "n_codes",
-        "n_encounters",
-        "quantiles[0] AS median_events",
-        "quantiles[1] AS p99_events",
+    return (
+        with_cohort(patients, mortality, DataFrame.join)
+        .groupBy("cohort")
+        .agg(
+            F.sum("n").alias("n_events"),
+            F.count("*").alias("n_patients"),
+            F.hll_sketch_estimate(F.hll_union_agg("codes")).alias("n_codes"),
+            F.hll_sketch_estimate(F.hll_union_agg("encounters")).alias("n_encounters"),
+            F.percentile_approx("n", 0.5).alias("median_events"),
+            F.percentile_approx("n", 0.99).alias("p99_events"),
+        )
     )
 
 

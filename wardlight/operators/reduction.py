@@ -21,6 +21,7 @@ from wardlight.support.batches import (
     to_lists,
     to_matrix,
 )
+from wardlight.support.scratch import reusable
 from wardlight.support.sizing import collect_bounded
 
 N_COMPONENTS = 10
@@ -43,7 +44,9 @@ class FeatureSpace:
     deviation: np.ndarray
     axes: np.ndarray
 
-    SCHEMA = "kind string, feature string, idx int, mean double, deviation double, axes array<double>"
+    SCHEMA = (
+        "kind string, feature string, idx int, mean double, deviation double, axes array<double>"
+    )
 
     @property
     def width(self) -> int:
@@ -79,10 +82,11 @@ def fit_scaling(features: DataFrame) -> FeatureSpace:
     )
     population = features.agg(F.count_distinct("patient_id")).scalar()
     # The zeros of the patients who lack a feature are merged in as a second group.
+    squares = "n * (variance + mean * mean * (1 - n / n_all))"
     scaling = moments.withColumn("n_all", population).selectExpr(
         *FEATURE_KEYS,
         "mean * (n / n_all) AS overall_mean",
-        "sqrt(n * (variance + mean * mean * (1 - n / n_all)) / greatest(n_all - 1, 1)) AS deviation",
+        f"sqrt({squares} / greatest(n_all - 1, 1)) AS deviation",
     )
     table = collect_bounded(scaling, MAX_FEATURES, "features")
     table = table.sort_by([(key, "ascending") for key in FEATURE_KEYS])
@@ -162,7 +166,7 @@ def project(vectors: DataFrame, space: FeatureSpace) -> DataFrame:
 def pca_project(features: DataFrame, k: int = N_COMPONENTS) -> DataFrame:
     """Fit scaling and axes to a feature table and project its own patients."""
     space = fit_scaling(features)
-    vectors = vectors_in(space, features)
+    vectors = reusable(vectors_in(space, features))
     return project(vectors, fit_axes(vectors, space, k))
 
 

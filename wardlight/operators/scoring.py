@@ -48,7 +48,8 @@ class TrainedNetwork:
 
 def load_states(model_weights: DataFrame, network: Network) -> dict[int, TrainedNetwork]:
     """Every stored state of a network by `model_no`. Fails on a missing or misshapen layer."""
-    return {no: _assemble(network, rows) for no, rows in _stored(model_weights, network.name).items()}
+    states = _stored(model_weights, network.name)
+    return {model_no: _assemble(network, rows) for model_no, rows in states.items()}
 
 
 def load_network(model_weights: DataFrame, network: Network) -> TrainedNetwork:
@@ -146,8 +147,9 @@ def _assemble(network: Network, rows: Sequence[dict]) -> TrainedNetwork:
         units = sorted((row for row in rows if row["layer"] == layer), key=lambda row: row["unit"])
         found = [(row["unit"], len(row["weights"])) for row in units]
         if found != [(unit, n_inputs) for unit in range(n_units)]:
+            fault = "misshapen" if units else "missing"
             raise ValueError(
-                f"layer {layer!r} of model {network.name!r} is {'misshapen' if units else 'missing'}:"
+                f"layer {layer!r} of model {network.name!r} is {fault}:"
                 f" expected {n_units} units of {n_inputs} weights"
             )
         weights[layer] = np.array([[*row["weights"], row["bias"]] for row in units], np.float64)

@@ -159,7 +159,8 @@ def pad_sequence_batches(
     )
     padding = F.expr("array_repeat(CAST(array() AS array<int>), longest - n_visits)")
     padded = F.concat(F.transform("visits", _ones), padding)
-    return sequences.join(seats, "patient_id").withColumn("padded", padded).drop("visits", "longest")
+    seated = sequences.join(seats, "patient_id")
+    return seated.withColumn("padded", padded).drop("visits", "longest")
 
 
 def _ones(codes: Column) -> Column:

@@ -33,37 +33,21 @@ def phenotype_clustering(
     k: int = N_CLUSTERS,
     seed: int = CLUSTERING_SEED,
 ) -> DataFrame:
-    """How well three clustering algorithms, on all and on allow-listed features, find the phenotype.
+    """How well three kinds of clustering, on all and on allow-listed features, find the phenotype.
 
     Per run and label it gives the patients, their spread over the clusters and the run's purity.
     The table is stored as `clusterings`, and `purity` lists the six purities with five decimals.
     """
     output = output_folder(spark, output)
+    tables = [patient_features(spark, source), phenotypes.phenotype_labels(spark, source)]
+    everything, labels = run_together(spark, [partial(materialize, table) for table in tables])
+    feature_sets = {
+        "all": everything,
+        "filtered": features.allow_listed(everything, read_table(spark, source, "code_lists")),
+    }
+    fits = [partial(_cluster_every_way, *named, k, seed) for named in feature_sets.items()]
+    assigned = reduce(DataFrame.union, run_together(spark, fits))
 
-    def cluster(points: DataFrame, feature_set: str, algorithm: str) -> DataFrame:
-        return ALGORITHMS[algorithm](points, k=k, seed=seed).select(
-            F.lit(feature_set).alias("feature_set"),
-            F.lit(algorithm).alias("algorithm"),
-            "patient_id",
-            "cluster",
-        )
-
-    def cluster_every_way(feature_set: str, table: DataFrame) -> list[DataFrame]:
-        points = materialize(reduction.pca_project(table))
-        return run_together(spark, [partial(cluster, points, feature_set, name) for name in ALGORITHMS])
-
-    def cluster_both_sets() -> DataFrame:
-        everything = materialize(patient_features(spark, source))
-        listed = features.allow_listed(everything, read_table(spark, source, "code_lists"))
-        on_all, on_listed = run_together(
-            spark,
-            [partial(cluster_every_way, "all", everything), partial(cluster_every_way, "filtered", listed)],
-        )
-        return reduce(DataFrame.union, on_all + on_listed)
-
-    assigned, labels = run_together(
-        spark, [cluster_both_sets, lambda: materialize(phenotypes.phenotype_labels(spark, source))]
-    )
     run = ["feature_set", "algorithm"]
     cells = evaluation.cluster_purity(features.attach_labels(assigned, labels), run)
     spread = F.array(*[F.expr(f"sum(if(cluster = {c}, n_patients, 0))") for c in range(k)])
@@ -94,7 +78,8 @@ def candidate_features(spark: SparkSession, source: Source) -> DataFrame:
 def assemble_vectors(spark: SparkSession, source: Source) -> DataFrame:
     """One sparse vector per patient over all clinical features."""
     table = materialize(patient_features(spark, source))
-    return features.assemble_vectors(features.encode_features(table, features.build_vocabulary(table)))
+    vocabulary = features.build_vocabulary(table)
+    return features.assemble_vectors(features.encode_features(table, vocabulary))
 
 
 def standardize_vectors(spark: SparkSession, source: Source) -> DataFrame:
@@ -145,9 +130,10 @@ def kmeans_update(
     decay: float = 1.0,
     time_unit: str = "points",
 ) -> DataFrame:
-    """The k-means model after folding in all standardised patients, by default from striped centres."""
+    """A k-means model, striped by default, after folding in all standardised patients at once."""
     points, width = _standardized(spark, source)
-    model, counts = clustering.kmeans_update(points, start or Centres.striped(width), decay, time_unit)
+    start = start or Centres.striped(width)
+    model, counts = clustering.kmeans_update(points, start, decay, time_unit)
     n_points = F.get(F.lit(counts.tolist()), F.col("cluster")).cast("long")
     return model.to_table(spark).withColumn("n_points", n_points)
 
@@ -161,10 +147,24 @@ def cluster_purity(spark: SparkSession, source: Source) -> DataFrame:
     return evaluation.cluster_purity(features.attach_labels(assigned, labels))
 
 
+def _cluster_every_way(feature_set: str, table: DataFrame, k: int, seed: int) -> DataFrame:
+    """Each patient's `cluster` by each `algorithm`, all fitted side by side."""
+    points = materialize(reduction.pca_project(table))
+
+    def cluster(algorithm: str) -> DataFrame:
+        clustered = ALGORITHMS[algorithm](points, k=k, seed=seed).select("patient_id", "cluster")
+        return clustered.withColumns(
+            {"feature_set": F.lit(feature_set), "algorithm": F.lit(algorithm)}
+        )
+
+    fits = [partial(cluster, algorithm) for algorithm in ALGORITHMS]
+    return reduce(DataFrame.union, run_together(table.sparkSession, fits))
+
+
 def _standardized(spark: SparkSession, source: Source) -> tuple[DataFrame, int]:
     table = materialize(candidate_features(spark, source))
     space = reduction.fit_scaling(table)
-    points = reduction.standardize_vectors(reduction.vectors_in(space, table), space)
+    points = reduction.standardize_vectors(reusable(reduction.vectors_in(space, table)), space)
     return points.withColumnRenamed("scaled", "coords"), space.width
 
 

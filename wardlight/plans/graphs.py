@@ -1,6 +1,7 @@
 """Jobs on the patient graph: who resembles whom through shared diagnoses, tests and drugs."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,11 +44,13 @@ def patient_similarity(
         stored = save_artifact(ranking, f"{output}/similar_by_{measure}")
         return stored.selectExpr("patient_id", f"place AS {measure}_place")
 
+    rank_by_overlap = partial(similarity.similar_patients_jaccard, patient_ids, links, seed)
+    rank_by_walk = partial(walks.similar_patients_walk, patient_ids, sets, seed)
     findings = run_together(
         spark,
         [
-            lambda: places("jaccard", similarity.similar_patients_jaccard(patient_ids, links, seed)),
-            lambda: places("walk", walks.similar_patients_walk(patient_ids, sets, seed)),
+            lambda: places("jaccard", rank_by_overlap()),
+            lambda: places("walk", rank_by_walk()),
             lambda: power_iteration.cluster_patients_pic(patient_ids, sets),
         ],
     )
@@ -59,7 +62,7 @@ def patient_similarity(
 
 
 def graph_vertices(spark: SparkSession, source: Source) -> DataFrame:
-    """The vertices of the graph: patients, tests, drugs and diagnoses, with ids that never collide."""
+    """The graph's vertices: patients, tests, drugs and diagnoses, with ids that never collide."""
     patients = read_table(spark, source, "patients")
     return graph.graph_vertices(patients, intake.clean_graph_inputs(spark, source))
 
@@ -70,9 +73,9 @@ def graph_edges(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def graph_adjacency(
-    spark: SparkSession, source: Source, *, kind: str | None = "patient", n_parts: int = 1
+    spark: SparkSession, source: Source, *, kind: str = "patient", n_parts: int = 1
 ) -> DataFrame:
-    """Neighbours, degree and transition weight of the vertices of one `kind`, or of all for None."""
+    """Neighbours, degree and transition weight of the vertices of one `kind`, or of 'all'."""
     vertices, edges = _vertices_and_edges(spark, source, graph.concept_links)
     return graph.graph_adjacency(vertices, edges, kind, n_parts)
 
@@ -150,7 +153,8 @@ def cohort_walk_scores(spark: SparkSession, source: Source) -> DataFrame:
     def find_cases() -> DataFrame:
         return materialize(phenotypes.phenotype_labels(spark, source).where(f"label = {CASE}"))
 
-    (patient_ids, sets), cases = run_together(spark, [lambda: _population(spark, source), find_cases])
+    build_graph = partial(_population, spark, source)
+    (patient_ids, sets), cases = run_together(spark, [build_graph, find_cases])
     patients = patient_ids.join(cases, "patient_id", "left").selectExpr(
         "patient_id", "label IS NOT NULL AS is_seed"
     )

@@ -46,5 +46,5 @@ def concept_records(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def listed_criteria(spark: SparkSession, source: Source, criteria: Criteria | None) -> Criteria:
-    """The caller's criteria, or else the diabetes rule with the source's own code and drug lists."""
+    """The caller's criteria, or else the diabetes rule with the source's own code lists."""
     return criteria or TYPE_2_DIABETES.with_code_lists(read_table(spark, source, "code_lists"))

@@ -22,11 +22,11 @@ from wardlight.support.scratch import output_folder
 def load_event_feeds(spark: SparkSession, source: Source) -> DataFrame:
     """Every line of the event and mortality feeds as one typed row, marked with its `feed`."""
     events, mortality = inputs.events_and_deaths(spark, source)
-    events = events.selectExpr("'events' AS feed", "*").withColumnRenamed("event_date", "record_date")
+    events = events.withColumnRenamed("event_date", "record_date")
     deaths = mortality.selectExpr(
         "'mortality' AS feed", "patient_id", "death_date AS record_date", "label"
     )
-    return events.unionByName(deaths, allowMissingColumns=True)
+    return events.selectExpr("'events' AS feed", "*").unionByName(deaths, allowMissingColumns=True)
 
 
 def load_csv_extracts(spark: SparkSession, source: str) -> DataFrame:

@@ -129,7 +129,8 @@ def apply_fitted_vocabulary(
     Nothing about the other patients leaks into the fit, so their values may exceed 1.
     """
     counts = reusable(event_count_features(spark, source))
-    training, others = sampling.partition_by_study_split(counts, read_table(spark, source, "outcomes"))
+    outcomes = read_table(spark, source, "outcomes")
+    training, others = sampling.partition_by_study_split(counts, outcomes)
     scaled = max_scale_features(others, store_vocabulary(training, output))
     return scaled.select("patient_id", "idx", "label", "value")
 

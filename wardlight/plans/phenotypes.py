@@ -48,7 +48,7 @@ def patient_universe(spark: SparkSession, source: Source) -> DataFrame:
 def select_cohort(
     spark: SparkSession, source: Source, *, criteria: Criteria | None = None
 ) -> DataFrame:
-    """Monitored, treated type 2 diabetes: coded, glucose-tested, on either drug class, not type 1."""
+    """Monitored, treated type 2 diabetes: coded, glucose-tested, on a listed drug, not type 1."""
     criteria = listed_criteria(spark, source, criteria)
     diagnoses, labs, medications = clinical_facts(spark, source)
     return cohorts.select_cohort(

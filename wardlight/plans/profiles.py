@@ -1,6 +1,7 @@
 """Jobs that compare the event histories of living and deceased patients."""
 
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def cohort_profile_report(
     events, mortality = events_and_deaths(spark, source)
     profiling.register_cohort_views(events, mortality)
 
-    summaries = (
+    statistics = (
         profiling.history_stats(events, mortality)
         .unpivot(["cohort", "measure"], None, "item", "value")
         .where("NOT (measure = 'event_count' AND item = 'median')")
@@ -42,25 +43,10 @@ def cohort_profile_report(
         "place",
     )
     report = save_artifact(
-        summaries.unionByName(commonest, allowMissingColumns=True), f"{output}/profile"
-    )
-
-    def export(measure: str, cohort: str) -> None:
-        items = ["avg", "min", "max"] if measure == "event_count" else ["avg", "median", "min", "max"]
-        rows = report.where((F.col("measure") == measure) & (F.col("cohort") == cohort))
-        values = [
-            F.max(F.when(F.col("item") == item, F.col("value"))).cast(
-                "long" if item in ("min", "max") else "double"
-            )
-            for item in items
-        ]
-        line = rows.coalesce(1).groupBy("cohort").agg(*values).drop("cohort")
-        write_delimited(line, f"{output}/{measure}_{cohort}")
-
-    run_together(
-        spark,
-        [partial(export, name, cohort) for name in profiling.MEASURES for cohort in ("alive", "dead")],
+        statistics.unionByName(commonest, allowMissingColumns=True), f"{output}/profile"
     )
+    summaries = product(profiling.MEASURES, ("alive", "dead"))
+    run_together(spark, [partial(_export_summary, report, *names, output) for names in summaries])
     return report
 
 
@@ -103,3 +89,13 @@ def top_codes(spark: SparkSession, source: Source, *, k: int = 5) -> DataFrame:
 def approx_cohort_profile(spark: SparkSession, source: Source) -> DataFrame:
     """A quick estimate of each cohort's size, variety and typical history, from sketches."""
     return profiling.estimate_cohort_profile(*events_and_deaths(spark, source))
+
+
+def _export_summary(report: DataFrame, measure: str, cohort: str, output: str) -> None:
+    types = {"avg": "double", "median": "double", "min": "bigint", "max": "bigint"}
+    if measure == "event_count":
+        del types["median"]
+    values = [F.expr(f"max(if(item = '{item}', value, NULL))").cast(types[item]) for item in types]
+    rows = report.where((F.col("measure") == measure) & (F.col("cohort") == cohort))
+    line = rows.coalesce(1).groupBy("cohort").agg(*values).drop("cohort")
+    write_delimited(line, f"{output}/{measure}_{cohort}")

@@ -134,8 +134,8 @@ def tune_logistic_penalty(
         F.get(F.lit([float(mu) for mu in penalties]), place).alias("mu"),
         F.get(F.lit(fit.objectives.tolist()), place).alias("objective"),
     )
-    judged = trials.join(losses.join(evaluation.roc_auc(scored, ["place"]), "place"), "place", "left")
-    return judged.selectExpr(
+    held_out = losses.join(evaluation.roc_auc(scored, ["place"]), "place")
+    return trials.join(held_out, "place", "left").selectExpr(
         "place + 1 AS trial",
         "mu",
         "objective",
@@ -214,7 +214,8 @@ def _samples(spark: SparkSession, source: Source, split: str | None = None) -> D
 def _members(spark: SparkSession, source: Source, model: str | None) -> LogisticModels:
     """The members in a training job's output folder, or else those in `model_weights`."""
     if model is not None:
-        return LogisticModels.from_table(load_artifact(spark, f"{model}/members", LogisticModels.SCHEMA))
+        trained = load_artifact(spark, f"{model}/members", LogisticModels.SCHEMA)
+        return LogisticModels.from_table(trained)
     supplied = read_table(spark, source, "model_weights").where(
         "model = 'logistic' AND layer = 'output' AND unit = 0"
     )
@@ -227,4 +228,5 @@ def _members(spark: SparkSession, source: Source, model: str | None) -> Logistic
 
 
 def _store_members(spark: SparkSession, models: LogisticModels, output: str | None) -> DataFrame:
-    return save_artifact(models.to_table(spark).coalesce(1), f"{output_folder(spark, output)}/members")
+    path = f"{output_folder(spark, output)}/members"
+    return save_artifact(models.to_table(spark).coalesce(1), path)

@@ -38,7 +38,7 @@ def stream_phenotype_labels(
     criteria: Criteria | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Bring the case and control registry up to date with diagnoses, lab results and drug orders."""
+    """Bring the case and control registry up to date with diagnoses, lab results and orders."""
     feeds = [
         _arrivals(spark, source, name, files_per_batch)
         for name in ("encounter_dx", "lab_results", "medication_orders")

@@ -1,4 +1,4 @@
-"""Jobs on visit histories: datasets for a recurrent mortality model, its training and its scores."""
+"""Jobs on visit histories: the datasets, training and scores of a recurrent mortality model."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +39,8 @@ def sequence_datasets(
 def visit_timeline(spark: SparkSession, source: Source) -> DataFrame:
     """The visit histories as one numbered row per visit, for those too long to fit in one row."""
     visits, categories = _study(spark, source)
-    encoded = sequences.encode_visits(visits, categories, sequences.fit_code_map(visits, categories))
+    code_map = sequences.fit_code_map(visits, categories)
+    encoded = sequences.encode_visits(visits, categories, code_map)
     return sequences.visit_timeline(encoded).select(
         "patient_id", "split", "label", "visit_no", "n_visits", "encounter_id", "ts", "codes"
     )
@@ -74,7 +75,7 @@ def pad_sequence_batches(
 def score_visit_sequences(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Every enrolled patient's risk by the supplied recurrent model, also written to `predictions`."""
+    """Every enrolled patient's risk by the stored recurrent model, written to `predictions`."""
     model, code_map = scoring.load_visit_model(read_table(spark, source, "model_weights"))
     encoded = sequences.encode_visits(*_study(spark, source), code_map, distinct=True)
     risks = materialize(long_histories.score_visits(encoded, model))
@@ -139,7 +140,8 @@ def _study(
 ) -> tuple[DataFrame, DataFrame]:
     """The enrolled patients' visits, and the category of every diagnosis."""
     visits = sequences.study_visits(*read_tables(spark, source, "outcomes", "encounters"))
-    return reusable(visits), sequences.visit_categories(read_table(spark, source, "encounter_dx"), rule)
+    categories = sequences.visit_categories(read_table(spark, source, "encounter_dx"), rule)
+    return reusable(visits), categories
 
 
 def _distinct_histories(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:

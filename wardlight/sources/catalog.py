@@ -17,13 +17,14 @@ def publish_cohort_tables(spark: SparkSession, source: Source, database: str) ->
     """
     prefix = f"`{database.replace('`', '``')}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}")
-    for name, table in [(f"{prefix}.events", "clinical_events"), (f"{prefix}.mortality", "mortality")]:
+    tables = {f"{prefix}.events": "clinical_events", f"{prefix}.mortality": "mortality"}
+    for name, table in tables.items():
         if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
-        path = locate_table(spark, source, table)
+        path = qualified(spark, locate_table(spark, source, table))
         file_format, options = ("parquet", {}) if path.endswith(".parquet") else ("csv", _RAW_TEXT)
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, qualified(spark, path), file_format, SCHEMAS[table], **options)
+        spark.catalog.createTable(name, path, file_format, SCHEMAS[table], **options)
 
     for view, test in [("alive_events", "NOT EXISTS"), ("dead_events", "EXISTS")]:
         spark.sql(f"""

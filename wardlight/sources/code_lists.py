@@ -12,12 +12,16 @@ def read_list_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(stem.alias("list_name"), F.col("value").alias("entry"))
 
 
+def list_entries(lines: DataFrame) -> DataFrame:
+    """The lines with each `entry` trimmed and lower-cased, and without the blank ones."""
+    return lines.select("list_name", fold("entry").alias("entry")).where("entry != ''")
+
+
 def clean_code_lists(lines: DataFrame) -> DataFrame:
-    """Each list's distinct lower-case, trimmed entries, with the `n_lines` that gave each."""
-    entries = lines.select("list_name", fold("entry").alias("entry")).where("entry != ''")
-    return entries.groupBy("list_name", "entry").agg(F.count("*").alias("n_lines"))
+    """Each list's distinct entries, with the `n_lines` that gave each."""
+    return list_entries(lines).groupBy("list_name", "entry").agg(F.count("*").alias("n_lines"))
 
 
 def read_code_list(spark: SparkSession, path: str) -> DataFrame:
     """One list file as a set of clean entries."""
-    return clean_code_lists(read_list_files(spark, path)).select("entry").distinct()
+    return list_entries(read_list_files(spark, path)).select("entry").distinct()

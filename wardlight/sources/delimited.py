@@ -77,7 +77,8 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, sep: str =
 
 def in_total_order(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Sort ascending. Ties go by input split, so a huge run of equal keys spans several tasks."""
-    return df.withColumn("_split", F.spark_partition_id()).orderBy(*order_by, "_split").drop("_split")
+    numbered = df.withColumn("_split", F.spark_partition_id())
+    return numbered.orderBy(*order_by, "_split").drop("_split")
 
 
 def write_sorted(df: DataFrame, path: str, order_by: Sequence[str], sep: str = ",") -> None:

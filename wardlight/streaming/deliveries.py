@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.operators.observation import event_count_features, index_events, observation_window
 from wardlight.sources.artifacts import save_artifact
 from wardlight.streaming.upserts import UpsertTable
-from wardlight.support.concurrency import run_together
-from wardlight.support.scratch import reusable
+from wardlight.support.scratch import materialize, reusable
 from wardlight.support.skew import lookup_join
 
 _KEYS = ["patient_id", "event_id"]
@@ -36,46 +35,30 @@ class FeatureStore:
         """Merge a delivery. They count from 0, and applying one again changes nothing."""
         if delivery != 0 and delivery - 1 not in self.features.batch_ids():
             raise ValueError(f"delivery {delivery - 1} must be applied before delivery {delivery}")
-        arrived = {
-            "events": events.select("patient_id", "event_id", "event_date", "value"),
-            "mortality": mortality.select("patient_id", "death_date", "label"),
-        }
-        new_events, new_deaths = run_together(
-            self.spark,
-            [
-                lambda name=name, rows=rows: save_artifact(rows, self._path(name, delivery))
-                for name, rows in arrived.items()
-            ],
-        )
+        new_events, all_events = self._keep("events", events.drop("event_description"), delivery)
+        new_deaths, all_deaths = self._keep("mortality", mortality, delivery)
         if delivery == 0:
-            self.features.upsert(_counts(new_events, new_deaths), delivery)
+            self.features.upsert(_counts(all_events, all_deaths), delivery)
             return
 
         ids = new_events.select("patient_id").union(new_deaths.select("patient_id"))
-        touched = reusable(ids.dropna().distinct())
-
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return lookup_join(rows, touched, "patient_id", "left_semi")
-
-        def history(name: str) -> DataFrame:
-            paths = [self._path(name, number) for number in range(delivery + 1)]
-            return self.spark.read.schema(arrived[name].schema).parquet(*paths)
-
-        fresh = _counts(reusable(of_touched(history("events"))), history("mortality"))
-        changes = compare_features(of_touched(self.features.read(delivery - 1)), fresh)
-        self.features.upsert(
-            changes.where("change_type != 'unchanged'").selectExpr(
-                *_KEYS, "label", "n_events", "change_type = 'deleted' AS is_deleted"
-            ),
-            delivery,
+        touched = materialize(ids.dropna().distinct())
+        their_events = reusable(lookup_join(all_events, touched, "patient_id", "left_semi"))
+        stored = self.features.read(delivery - 1).join(touched, "patient_id", "left_semi")
+        compared = compare_features(stored, _counts(their_events, all_deaths))
+        changed = compared.where("change_type != 'unchanged'").selectExpr(
+            *_KEYS, "label", "n_events", "change_type = 'deleted' AS is_deleted"
         )
+        self.features.upsert(changed, delivery)
 
     def changes(self, delivery: int) -> DataFrame:
         """Every feature as stored before and after a delivery."""
         return compare_features(self.features.read(delivery - 1), self.features.read(delivery))
 
-    def _path(self, name: str, delivery: int) -> str:
-        return f"{self.folder}/history/{name}/{delivery}"
+    def _keep(self, name: str, rows: DataFrame, delivery: int) -> tuple[DataFrame, DataFrame]:
+        """Store a delivery's rows; returns them, and the rows of all deliveries up to this one."""
+        paths = [f"{self.folder}/history/{name}/{number}" for number in range(delivery + 1)]
+        return save_artifact(rows, paths[-1]), self.spark.read.schema(rows.schema).parquet(*paths)
 
 
 def compare_features(before: DataFrame, after: DataFrame) -> DataFrame:

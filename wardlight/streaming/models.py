@@ -51,7 +51,9 @@ def current_centres(
 ) -> Centres:
     """The newest model that `follow_kmeans` stored, or `initial` before its first batch."""
     stored = _newest(spark, f"{folder}/centres", as_of)
-    return Centres.from_table(spark.read.schema(Centres.SCHEMA).parquet(*stored)) if stored else initial
+    if not stored:
+        return initial
+    return Centres.from_table(spark.read.schema(Centres.SCHEMA).parquet(*stored))
 
 
 def follow_logistic(

@@ -105,6 +105,8 @@ def follow_latest_labs(
     return start(records.writeStream.foreachBatch(store), f"{table.path}/progress", interval)
 
 
-def _upsert_changes(summaries: DataFrame, table: UpsertTable, interval: str | None) -> StreamingQuery:
+def _upsert_changes(
+    summaries: DataFrame, table: UpsertTable, interval: str | None
+) -> StreamingQuery:
     writer = summaries.writeStream.outputMode("update").foreachBatch(table.upsert)
     return start(writer, f"{table.path}/progress", interval)

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one patient, visit or code holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from wardlight.support.sizing import (
 SLICES_PER_PARTITION = 4
 SAMPLED_BYTES = 256 * 1024 * 1024
 
+Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
+
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
