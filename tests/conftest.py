@@ -2,12 +2,16 @@
 
 import os
 
+import hypothesis
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.helpers import AS_IF_LARGE, settings, write_tables
 from wardlight.session import build_session
 
+hypothesis.settings.register_profile("repeatable", derandomize=True, deadline=None)
+hypothesis.settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -6,7 +6,7 @@ from itertools import combinations, groupby
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings, strategies
+from hypothesis import given, strategies
 
 from tests import brute_force
 from tests.brute_force import jaccard
@@ -53,7 +53,6 @@ def seeded(patient_ids, seeds):
 blocks = strategies.lists(strategies.sets(strategies.integers(0, 60)), min_size=1, max_size=40)
 
 
-@settings(database=None, deadline=None)
 @given(blocks, blocks)
 def test_a_tile_counts_shared_concepts(left, right):
     left += [set()] * 30

@@ -1,8 +1,13 @@
 """Reading and writing text. The damaged lines and records here are made up for the tests."""
 
 import csv
+import math
+import re
+from contextlib import suppress
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, strategies
 from pyspark.errors import PySparkException
 
 from tests.awkward import awkward_tables
@@ -123,6 +128,34 @@ def test_sparse_samples_survive_a_round_trip(spark, tmp_path, index_base):
     )
 
 
+def parse_plainly(line: str | None) -> tuple:
+    label, *pairs = re.findall(r"[^ \t\r\n]+", line or "") or [None]
+    if label in ("0", "1") and all(re.fullmatch(r"[0-9]+:[-+.0-9e]+", pair) for pair in pairs):
+        with suppress(ValueError):
+            indices = [int(pair.split(":")[0]) for pair in pairs]
+            values = [float(pair.split(":")[1]) for pair in pairs]
+            in_order = [*indices, 2**31] == sorted({*indices, 2**31})
+            if in_order and all(map(math.isfinite, values)):
+                return "ok", int(label), indices, values
+    return "malformed" if label else "blank", None, None, None
+
+
+fragments = strategies.sampled_from(
+    [" 0:1", " 3:.5", "\t70:-2", " 2147483647:1", *" \r\n09:.e+-é", "e999", "nan"]
+)
+sparse_lines = strategies.builds(
+    lambda label, rest: label + "".join(rest),
+    strategies.sampled_from(["0", "1", ""]),
+    strategies.lists(fragments, max_size=4),
+)
+
+
+@given(strategies.lists(strategies.none() | sparse_lines, min_size=1))
+def test_a_batch_of_lines_parses_as_each_line_would_alone(lines):
+    parsed = svmlight.parse_lines(pa.array(lines, pa.string())).to_pylist()
+    assert [tuple(row.values()) for row in parsed] == [parse_plainly(line) for line in lines]
+
+
 def test_sparse_values_round_half_up(spark):
     sample = (1, [0, 1, 2, 3], [1 / 128, 1 / 3, 1 / 2_000_000, 1e-9])
     table = frame(spark, "label int, indices array<int>, feature_values array<double>", [sample])

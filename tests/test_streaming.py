@@ -29,6 +29,8 @@ from wardlight.plans import (
     streams_sql,
 )
 from wardlight.sources.schemas import SCHEMAS
+from wardlight.streaming import registries
+from wardlight.streaming.arrivals import read_arrivals
 from wardlight.streaming.upserts import UpsertTable
 
 
@@ -47,9 +49,10 @@ class Landing:
         for name in self.feeds:
             (self.folder / name).mkdir(exist_ok=True)
             for part in parts:
-                rows, path = self.tables[name][part :: self.n_parts], self.folder / name / f"{part}"
+                rows, path = self.tables[name][part :: self.n_parts], self.folder / "in_transit"
                 pq.write_table(arrow_table(SCHEMAS[name], rows), path)
                 os.utime(path, (1e9 + part, 1e9 + part))
+                path.rename(self.folder / name / f"{part}")
                 self.delivered[name] += rows
         write_tables(Path(self.so_far), **self.tables | self.delivered)
 
@@ -95,6 +98,22 @@ def test_a_stored_table_always_equals_the_batch_result(
     assert_matches_sql(result, landing.so_far, sql)
 
 
+def test_a_query_with_an_interval_keeps_following(spark, tmp_path):
+    landing = Landing(tmp_path, awkward_tables(), ["lab_results"])
+    landing.deliver(0)
+    results = read_arrivals(spark, landing.source["lab_results"], SCHEMAS["lab_results"])
+    patients = frame(spark, "patients", landing.tables["patients"])
+    query = registries.follow_latest_labs(results, patients, landing.output, "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        landing.deliver(1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = registries.latest_labs_table(spark, landing.output).read()
+    assert_matches_sql(stored, landing.so_far, streams_sql.LATEST_LABS)
+
+
 def test_streamed_kmeans_equals_its_steps_in_turn(spark, tmp_path):
     vectors = np.random.default_rng(0).normal(size=(40, 4))
     tables = {"patient_vectors": list(enumerate(vectors.tolist()))}

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows, frame, rows_of, settings
 from wardlight.support.batches import SLAB_VALUES, sum_batches
 from wardlight.support.concurrency import run_together
+from wardlight.support.files import exists
 from wardlight.support.ordering import number_rows, running_totals
-from wardlight.support.scratch import materialize, shared_folder
+from wardlight.support.scratch import materialize, shared_folder, tidy_scratch
 from wardlight.support.sizing import collect_bounded, fits_broadcast
 from wardlight.support.skew import lookup_join
 
@@ -91,6 +92,14 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_tidying_removes_only_the_tables_made_meanwhile(spark):
+    earlier = materialize(spark.range(3))
+    with tidy_scratch(spark):
+        files = materialize(spark.range(3)).inputFiles()
+    assert not any(exists(spark, path) for path in files)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=print)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

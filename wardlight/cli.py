@@ -18,6 +18,7 @@ from wardlight.plans import (
 )
 from wardlight.session import build_session
 from wardlight.sources.artifacts import save_artifact
+from wardlight.support.scratch import tidy_scratch
 
 JOB_MODULES = (
     intake,
@@ -85,4 +86,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, output = jobs()[options.pop("job")], options.pop("output")
     if "output" in inspect.signature(job).parameters:
         options["output"] = output
-    save_artifact(job(build_session(), **options), f"{output}/result")
+    spark = build_session()
+    with tidy_scratch(spark):
+        save_artifact(job(spark, **options), f"{output}/result")

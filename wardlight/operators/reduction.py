@@ -143,7 +143,8 @@ def fit_axes(vectors: DataFrame, space: FeatureSpace, k: int = N_COMPONENTS) ->
 
     entries = vectors.select("indices", "feature_values")
     if width <= MAX_COVARIANCE_WIDTH:
-        axes = _leading_axes(sum_batches(entries, scatter, (width, width)).dot, width, k)
+        ascending = np.linalg.eigh(sum_batches(entries, scatter, (width, width))).eigenvectors
+        axes = ascending[:, ::-1][:, :k]
     else:
         with resident(entries) as entries:
             axes = _leading_axes(scatter_times, width, k)
@@ -187,8 +188,6 @@ def _leading_axes(times: Callable[[np.ndarray], np.ndarray], width: int, k: int)
     Each pass extends a small basis with what the current best axes still fail to explain.
     """
     block, kept = 2 * k, 8 * k
-    if width <= 4 * (kept + block):
-        return np.linalg.eigh(times(np.eye(width))).eigenvectors[:, ::-1][:, :k]
     basis = np.linalg.qr(np.random.default_rng(0).standard_normal((width, block))).Q
     image = times(basis)
     for _ in range(MAX_AXIS_PASSES):

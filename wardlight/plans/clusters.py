@@ -1,6 +1,7 @@
 """Jobs that describe patients as vectors, cluster them and compare clusters with the phenotype."""
 
 from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +46,7 @@ def phenotype_clustering(
         "all": everything,
         "filtered": features.allow_listed(everything, read_table(spark, source, "code_lists")),
     }
-    fits = [partial(_cluster_every_way, *named, k, seed) for named in feature_sets.items()]
-    assigned = reduce(DataFrame.union, run_together(spark, fits))
+    assigned = _cluster_every_way(spark, feature_sets, k, seed)
 
     run = ["feature_set", "algorithm"]
     cells = evaluation.cluster_purity(features.attach_labels(assigned, labels), run)
@@ -99,7 +99,7 @@ def project_new_patients(
 
     The fit is stored as `feature_space`, and the projection uses the reloaded copy.
     """
-    table = materialize(candidate_features(spark, source))
+    table = _stored_candidates(spark, source)
     training, others = partition_by_study_split(table, read_table(spark, source, "outcomes"))
     space = reduction.fit_scaling(training)
     space = reduction.fit_axes(reduction.vectors_in(space, training), space, k)
@@ -112,14 +112,14 @@ def cluster_kmeans(
     spark: SparkSession, source: Source, *, k: int = N_CLUSTERS, seed: int = CLUSTERING_SEED
 ) -> DataFrame:
     """k-means clusters of the patients' reduced allow-listed features."""
-    return clustering.cluster_kmeans(_reduced(spark, source), k, seed=seed)
+    return clustering.cluster_kmeans(_reduced(_stored_candidates(spark, source)), k, seed=seed)
 
 
 def cluster_gmm(
     spark: SparkSession, source: Source, *, k: int = N_CLUSTERS, seed: int = CLUSTERING_SEED
 ) -> DataFrame:
     """Soft clusters of the patients' reduced allow-listed features, by a Gaussian mixture."""
-    return clustering.cluster_gmm(_reduced(spark, source), k, seed=seed)
+    return clustering.cluster_gmm(_reduced(_stored_candidates(spark, source)), k, seed=seed)
 
 
 def kmeans_update(
@@ -147,29 +147,38 @@ def cluster_purity(spark: SparkSession, source: Source) -> DataFrame:
     return evaluation.cluster_purity(features.attach_labels(assigned, labels))
 
 
-def _cluster_every_way(feature_set: str, table: DataFrame, k: int, seed: int) -> DataFrame:
-    """Each patient's `cluster` by each `algorithm`, all fitted side by side."""
-    points = materialize(reduction.pca_project(table))
-
-    def cluster(algorithm: str) -> DataFrame:
-        clustered = ALGORITHMS[algorithm](points, k=k, seed=seed).select("patient_id", "cluster")
-        return clustered.withColumns(
-            {"feature_set": F.lit(feature_set), "algorithm": F.lit(algorithm)}
+def _cluster_every_way(
+    spark: SparkSession, feature_sets: dict[str, DataFrame], k: int, seed: int
+) -> DataFrame:
+    """Each patient's `cluster` per `feature_set` and `algorithm`, all fitted side by side."""
+    reductions = [partial(_reduced, table) for table in feature_sets.values()]
+    points = dict(zip(feature_sets, run_together(spark, reductions)))
+
+    def cluster(feature_set: str, algorithm: str) -> DataFrame:
+        return ALGORITHMS[algorithm](points[feature_set], k=k, seed=seed).select(
+            F.lit(feature_set).alias("feature_set"),
+            F.lit(algorithm).alias("algorithm"),
+            "patient_id",
+            "cluster",
         )
 
-    fits = [partial(cluster, algorithm) for algorithm in ALGORITHMS]
-    return reduce(DataFrame.union, run_together(table.sparkSession, fits))
+    fits = [partial(cluster, *run) for run in product(feature_sets, ALGORITHMS)]
+    return reduce(DataFrame.union, run_together(spark, fits))
+
+
+def _stored_candidates(spark: SparkSession, source: Source) -> DataFrame:
+    return materialize(candidate_features(spark, source))
 
 
 def _standardized(spark: SparkSession, source: Source) -> tuple[DataFrame, int]:
-    table = materialize(candidate_features(spark, source))
+    table = _stored_candidates(spark, source)
     space = reduction.fit_scaling(table)
     points = reduction.standardize_vectors(reusable(reduction.vectors_in(space, table)), space)
     return points.withColumnRenamed("scaled", "coords"), space.width
 
 
-def _reduced(spark: SparkSession, source: Source) -> DataFrame:
-    return materialize(reduction.pca_project(materialize(candidate_features(spark, source))))
+def _reduced(table: DataFrame) -> DataFrame:
+    return materialize(reduction.pca_project(table))
 
 
 def _with_norm(points: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def parse_svmlight(lines: DataFrame, index_base: int = 0) -> DataFrame:
 
     @F.arrow_udf("status string, label int, indices array<int>, feature_values array<double>")
     def parse(text: pa.Array) -> pa.Array:
-        return _parse_lines(text, index_base)
+        return parse_lines(text, index_base)
 
     # Filters stop at a generator; pushed further they would have each line parsed a second time.
     return lines.select("*", F.inline(F.array(parse("line")))).drop("line")
@@ -81,7 +81,8 @@ def write_svmlight(samples: DataFrame, path: str, index_base: int = 0) -> None:
     write_lines(samples.select(svmlight_line(index_base).alias("line")), path)
 
 
-def _parse_lines(lines: pa.Array, index_base: int) -> pa.StructArray:
+def parse_lines(lines: pa.Array, index_base: int = 0) -> pa.StructArray:
+    """What `parse_svmlight` does to one batch of lines inside a task."""
     text = pc.ascii_trim(lines.fill_null(""), WHITE_SPACE)
     well_formed = pc.match_substring_regex(text, _LINE)
     tokens = pc.ascii_split_whitespace(pc.if_else(well_formed, text, "0"))

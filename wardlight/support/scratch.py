@@ -10,12 +10,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.support.files import qualified
+from wardlight.support.files import qualified, resolve
 from wardlight.support.sizing import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folder_lock = threading.Lock()
+_tables_made: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +45,8 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a scratch table, which cuts its lineage and makes its size known."""
     path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
+    df.write.parquet(path, "errorifexists")
+    _tables_made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -53,6 +55,21 @@ def reusable(df: DataFrame) -> DataFrame:
     return df if is_small(df) else materialize(df)
 
 
+@contextmanager
+def tidy_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch tables that `materialize` made meanwhile, and nothing else.
+
+    A job's result may read them, so it must be stored or collected inside the block.
+    """
+    n_earlier = len(_tables_made)
+    try:
+        yield
+    finally:
+        while len(_tables_made) > n_earlier:
+            file_system, table = resolve(spark, _tables_made.pop())
+            file_system.delete(table, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of a loop's state with a reliable checkpoint in the shared folder."""
     shared_folder(df.sparkSession)
