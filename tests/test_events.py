@@ -141,7 +141,7 @@ def test_members_draw_independently_of_each_other(spark):
 
 
 @pytest.mark.parametrize("tables", ["larger_tables", "odd_tables", "empty_tables"])
-def test_the_estimated_profile_is_close_to_the_exact_one(spark, request, tables):
+def test_the_estimated_profile_is_close_to_the_exact_one(spark, request, tables, either_size):
     folder = request.getfixturevalue(tables)
     events = run_sql(folder, profiles_sql.COHORT_EVENTS).to_pandas()
     estimates = profiles.approx_cohort_profile(spark, folder).collect()

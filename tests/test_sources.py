@@ -8,6 +8,7 @@ from contextlib import suppress
 import pyarrow as pa
 import pytest
 from hypothesis import given, strategies
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.awkward import awkward_tables
@@ -59,6 +60,13 @@ def test_malformed_records_are_dropped_whichever_columns_are_used(spark, tmp_pat
     assert spark.table("results").count() == 3
 
 
+def test_parts_with_different_headers_are_refused(spark, tmp_path):
+    write_csv(tmp_path / "first.csv", ["id", "name"], [("1", "a")])
+    write_csv(tmp_path / "second.csv", ["name", "id"], [("b", "2")])
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        delimited.read_headed_csv(spark, str(tmp_path)).collect()
+
+
 def test_extracts_are_accounted_for_even_when_empty(spark, tmp_path):
     write_csv(tmp_path / "visits.csv", ["id", "note"], [("1", "é\U0001f9ea"), ("1", ""), ("2",)])
     write_csv(tmp_path / "nothing.csv", ["id"], [])

@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.support.sizing import fits_broadcast
 from wardlight.support.skew import Join, lookup_join
 
+COHORTS = ("alive", "dead")
 MEASURES = ("event_count", "encounter_count", "record_length")
 
 # The prefixes that make an event code a diagnosis, a test or a drug.
@@ -25,18 +27,14 @@ def with_cohort(rows: DataFrame, mortality: DataFrame, join: Join = lookup_join)
 
     A table with one row per patient has no hot keys to look for, and can take a plain `join`.
     """
-    dead = _dead_patients(mortality).withColumn("cohort", F.lit("dead"))
+    dead = _identified(mortality).selectExpr("patient_id", "'dead' AS cohort").distinct()
     return join(_identified(rows), dead, "patient_id", "left").fillna("alive", "cohort")
 
 
-def alive_events(events: DataFrame, mortality: DataFrame) -> DataFrame:
-    """`patient_id`, `event_id` and `event_date` of the events of living patients."""
-    return _cohort_events(events, mortality, "left_anti")
-
-
-def dead_events(events: DataFrame, mortality: DataFrame) -> DataFrame:
-    """`patient_id`, `event_id` and `event_date` of the events of deceased patients."""
-    return _cohort_events(events, mortality, "left_semi")
+def split_by_cohort(events: DataFrame, mortality: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`patient_id`, `event_id` and `event_date` of the living's events, and of the deceased's."""
+    marked = with_cohort(events.select("patient_id", "event_id", "event_date"), mortality)
+    return tuple(marked.where(F.col("cohort") == name).drop("cohort") for name in COHORTS)
 
 
 def register_cohort_views(events: DataFrame, mortality: DataFrame) -> None:
@@ -44,10 +42,11 @@ def register_cohort_views(events: DataFrame, mortality: DataFrame) -> None:
 
     Registering again replaces the definitions; the files behind them are never touched.
     """
+    alive_events, dead_events = split_by_cohort(events, mortality)
     events.createOrReplaceTempView("events")
     mortality.createOrReplaceTempView("mortality")
-    alive_events(events, mortality).createOrReplaceTempView("alive_events")
-    dead_events(events, mortality).createOrReplaceTempView("dead_events")
+    alive_events.createOrReplaceTempView("alive_events")
+    dead_events.createOrReplaceTempView("dead_events")
 
 
 def patient_histories(events: DataFrame, mortality: DataFrame) -> DataFrame:
@@ -116,47 +115,44 @@ def top_codes(
 
 
 def estimate_cohort_profile(events: DataFrame, mortality: DataFrame) -> DataFrame:
-    """Cohort sizes from one scan, in which only small sketches per patient are shuffled.
+    """Cohort sizes from counts and sketches, without shuffling any event, day or code.
 
     Events and patients are counted exactly. Distinct codes and encounters are HyperLogLog
     estimates, and the two quantiles of events per patient are within 0.01% of their rank.
     """
-
-    def sketch(*columns: str) -> Column:
-        key = F.when(F.col(columns[-1]).isNotNull(), F.xxhash64(*columns))
-        return F.hll_sketch_agg(key, SKETCH_LOG_SIZE)
-
-    patients = (
-        _identified(events)
-        .groupBy("patient_id")
-        .agg(
-            F.count("event_id").alias("n"),
-            sketch("event_id").alias("codes"),
-            sketch("patient_id", "event_date").alias("encounters"),
-        )
-    )
-    return (
+    patients = events.groupBy("patient_id").agg(F.count("event_id").alias("n"))
+    sizes = (
         with_cohort(patients, mortality, DataFrame.join)
         .groupBy("cohort")
         .agg(
             F.sum("n").alias("n_events"),
             F.count("*").alias("n_patients"),
-            F.hll_sketch_estimate(F.hll_union_agg("codes")).alias("n_codes"),
-            F.hll_sketch_estimate(F.hll_union_agg("encounters")).alias("n_encounters"),
-            F.percentile_approx("n", 0.5).alias("median_events"),
-            F.percentile_approx("n", 0.99).alias("p99_events"),
+            F.percentile_approx("n", [0.5, 0.99]).alias("quantiles"),
         )
     )
+    return sizes.join(_cohort_sketches(events, mortality), "cohort").selectExpr(
+        "cohort",
+        "n_events",
+        "n_patients",
+        "hll_sketch_estimate(codes) AS n_codes",
+        "hll_sketch_estimate(encounters) AS n_encounters",
+        "quantiles[0] AS median_events",
+        "quantiles[1] AS p99_events",
+    )
 
 
-def _identified(rows: DataFrame) -> DataFrame:
-    return rows.where("patient_id IS NOT NULL")
-
-
-def _dead_patients(mortality: DataFrame) -> DataFrame:
-    return _identified(mortality).select("patient_id").distinct()
+def _cohort_sketches(events: DataFrame, mortality: DataFrame) -> DataFrame:
+    """Sketch each cohort during the scan, or each patient if the deaths are too many to send."""
+    keys = {
+        "codes": F.expr("if(event_id IS NULL, NULL, xxhash64(event_id))"),
+        "encounters": F.expr("if(event_date IS NULL, NULL, xxhash64(patient_id, event_date))"),
+    }
+    sketches = [F.hll_sketch_agg(key, SKETCH_LOG_SIZE).alias(name) for name, key in keys.items()]
+    if fits_broadcast(mortality):
+        return with_cohort(events, mortality).groupBy("cohort").agg(*sketches)
+    patients = with_cohort(events.groupBy("patient_id").agg(*sketches), mortality, DataFrame.join)
+    return patients.groupBy("cohort").agg(*[F.hll_union_agg(name).alias(name) for name in keys])
 
 
-def _cohort_events(events: DataFrame, mortality: DataFrame, how: str) -> DataFrame:
-    rows = _identified(events).select("patient_id", "event_id", "event_date")
-    return lookup_join(rows, _dead_patients(mortality), "patient_id", how)
+def _identified(rows: DataFrame) -> DataFrame:
+    return rows.where("patient_id IS NOT NULL")

@@ -41,28 +41,24 @@ def mortality_features(
     """
     output = output_folder(spark, output)
     indexed = index_events(spark, source, prediction_days=prediction_days).select(*_EXPORTED)
-    windowed = observation.observation_window(indexed, window_days)
-    counts = materialize(observation.event_count_features(windowed))
-    vocabulary = materialize(fit_count_vocabulary(counts))
-    scaled = max_scale_features(counts, vocabulary)
-    lines = assemble_vectors(scaled, ["label"]).select(
-        "patient_id", "label", svmlight_line().alias("line")
-    )
-    samples = materialize(sampling.train_test_split(lines, "patient_id", test_fraction, seed))
 
-    numbering = vocabulary.select("idx", "event_id")
-    writes = [
-        partial(write_lines, samples.orderBy("patient_id"), f"{output}/samples"),
-        partial(write_sorted, numbering, f"{output}/vocabulary", ["idx"], " "),
-        *[
-            partial(write_lines, samples.where(F.col("split") == split), f"{output}/{split}")
-            for split in SPLITS
-        ],
-    ]
-    if export_stages:
-        writes.append(partial(_export_events, indexed, window_days, output))
-        writes.append(partial(_export_features, scaled, output))
-    run_together(spark, writes)
+    def build_samples(events: DataFrame) -> DataFrame:
+        windowed = observation.observation_window(events, window_days)
+        counts = materialize(observation.event_count_features(windowed))
+        return _write_samples(counts, output, test_fraction, seed, export_stages)
+
+    if not export_stages:
+        return build_samples(indexed)
+    # The events are joined and sorted once, for their three exports and for the counts.
+    with cached(in_total_order(indexed, _WINDOW_ORDER)) as ordered:
+        stages = {
+            "alive_events": ordered.where("label = 0"),
+            "dead_events": ordered.where("label = 1"),
+            "window_events": observation.observation_window(ordered, window_days),
+        }
+        samples, _ = run_together(
+            spark, [partial(build_samples, ordered), partial(_write_stages, stages, output)]
+        )
     return samples
 
 
@@ -160,28 +156,41 @@ def store_vocabulary(counts: DataFrame, output: str | None) -> DataFrame:
     return save_artifact(fit_count_vocabulary(counts), path)
 
 
-def _export_events(indexed: DataFrame, window_days: int, output: str) -> None:
-    with cached(in_total_order(indexed, _WINDOW_ORDER)) as ordered:
-        _write_stages(
-            output,
-            alive_events=ordered.where("label = 0"),
-            dead_events=ordered.where("label = 1"),
-            window_events=observation.observation_window(ordered, window_days),
+def _write_samples(
+    counts: DataFrame, output: str, test_fraction: float, seed: int, export_stages: bool
+) -> DataFrame:
+    vocabulary = materialize(fit_count_vocabulary(counts))
+    scaled = max_scale_features(counts, vocabulary)
+
+    def write_splits() -> DataFrame:
+        lines = assemble_vectors(scaled, ["label"]).select(
+            "patient_id", "label", svmlight_line().alias("line")
         )
+        samples = materialize(sampling.train_test_split(lines, "patient_id", test_fraction, seed))
+        write_lines(samples.orderBy("patient_id"), f"{output}/samples")
+        for split in SPLITS:
+            write_lines(samples.where(F.col("split") == split), f"{output}/{split}")
+        return samples
+
+    numbering = vocabulary.select("idx", "event_id")
+    writes = [write_splits, partial(write_sorted, numbering, f"{output}/vocabulary", ["idx"], " ")]
+    if export_stages:
+        writes.append(partial(_export_features, scaled, output))
+    return run_together(counts.sparkSession, writes)[0]
 
 
 def _export_features(scaled: DataFrame, output: str) -> None:
     # Indices follow the order of the codes, so one sort serves all three.
     features = scaled.select("patient_id", "event_id", "idx", "n_events", "value")
     with cached(features.orderBy("patient_id", "idx")) as ordered:
-        _write_stages(
-            output,
-            counted_features=ordered.select("patient_id", "event_id", "n_events"),
-            encoded_features=ordered.select("patient_id", "idx", "n_events"),
-            scaled_features=ordered.select("patient_id", "idx", "value"),
-        )
+        stages = {
+            "counted_features": ordered.select("patient_id", "event_id", "n_events"),
+            "encoded_features": ordered.select("patient_id", "idx", "n_events"),
+            "scaled_features": ordered.select("patient_id", "idx", "value"),
+        }
+        _write_stages(stages, output)
 
 
-def _write_stages(output: str, **stages: DataFrame) -> None:
+def _write_stages(stages: dict[str, DataFrame], output: str) -> None:
     for name, rows in stages.items():
         write_delimited(rows, f"{output}/{name}")

@@ -45,7 +45,7 @@ def cohort_profile_report(
     report = save_artifact(
         statistics.unionByName(commonest, allowMissingColumns=True), f"{output}/profile"
     )
-    summaries = product(profiling.MEASURES, ("alive", "dead"))
+    summaries = product(profiling.MEASURES, profiling.COHORTS)
     run_together(spark, [partial(_export_summary, report, *names, output) for names in summaries])
     return report
 

@@ -39,12 +39,11 @@ def read_headed_csv(
 
     Columns are text unless a schema is given. Its columns are then found by name, ignoring case,
     and a value that does not fit is null. Spark cannot split a file whose values may hold line
-    breaks: deliver large extracts in parts, or pass `multi_line=False` if they have none.
+    breaks: deliver large extracts in parts, all with the same header, or pass `multi_line=False`.
     """
     # With column pruning the parser would only notice damage in the columns that a query uses.
-    table = spark.read.options(
-        header=True, multiLine=multi_line, mode="DROPMALFORMED", columnPruning=False, **_CSV_DIALECT
-    ).csv(path)
+    reader = spark.read.options(mode="DROPMALFORMED", columnPruning=False, **_CSV_DIALECT)
+    table = reader.csv(path, header=True, enforceSchema=False, multiLine=multi_line)
     if schema is None:
         return table
     return table.selectExpr(
