@@ -114,6 +114,11 @@ def test_kmeans_uses_every_cluster_among_heaps_of_equal_points(spark):
     assert sorted(Counter(row.cluster for row in assigned.collect()).values()) == [1, 1, 500]
 
 
+def test_kmeans_does_not_spend_its_clusters_on_lone_outliers(spark, larger_tables):
+    sizes = clusters.cluster_kmeans(spark, larger_tables).groupBy("cluster").count().collect()
+    assert len(sizes) == 3 and min(row["count"] for row in sizes) > 100
+
+
 def test_kmeans_ends_near_a_fixed_point(spark, sample_tables):
     _, coords, cluster, distance = map(
         np.array, zip(*rows_of(clusters.cluster_kmeans(spark, sample_tables)))

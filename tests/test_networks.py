@@ -8,7 +8,16 @@ import pytest
 
 from tests import brute_force
 from tests.awkward import awkward_tables, random_models
-from tests.helpers import assert_rows, frame, rows_of, run_sql, text_lines, write_tables
+from tests.helpers import (
+    AS_IF_LARGE,
+    assert_rows,
+    frame,
+    rows_of,
+    run_sql,
+    settings,
+    text_lines,
+    write_tables,
+)
 from wardlight.operators import long_histories, scoring
 from wardlight.operators.networks import SIGNAL_NETWORKS, Layer, visit_network
 from wardlight.operators.training import Schedule, train_signal_classifier
@@ -176,6 +185,17 @@ def test_test_windows_and_row_order_never_influence_the_model(spark, odd_tables,
     np.testing.assert_equal(*weights)
 
 
+def test_the_model_is_the_same_however_shards_are_scheduled_and_merged(spark, sample_tables):
+    def train():
+        signals = labelled_signals(read_table(spark, sample_tables, "eeg_windows"))
+        training = train_signal_classifier(signals, "mlp", Schedule(max_passes=3))
+        return training.best.weights["output"]
+
+    directly = train()
+    with settings(spark, AS_IF_LARGE):
+        np.testing.assert_allclose(train(), directly, atol=1e-6)
+
+
 def test_training_fails_on_an_unknown_network_or_a_nan_loss(spark, odd_tables):
     with pytest.raises(ValueError, match="unknown network"):
         seizures.train_seizure_classifier(spark, odd_tables, network="transformer")

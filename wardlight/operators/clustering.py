@@ -1,6 +1,7 @@
 """Cluster dense vectors: k-means, one incremental k-means step, and a Gaussian mixture."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.scores import arg_max
 from wardlight.support.batches import resident, sum_batches, to_lists, to_matrix
+from wardlight.support.concurrency import run_together
 from wardlight.support.sizing import collect_bounded
 
 N_CLUSTERS = 3
@@ -83,13 +85,21 @@ def cluster_kmeans(
     seed: int = CLUSTERING_SEED,
     column: str = "coords",
 ) -> DataFrame:
-    """Fit MLlib's k-means to all points and add each one's `cluster` and `distance`."""
+    """Fit MLlib's k-means to all points and add each one's `cluster` and `distance`.
+
+    Spread-out starting centres tend to settle on lone outliers, and random ones can miss a small
+    group, so both starts are tried and the closer fit is kept.
+    """
     if points.isEmpty():
         return assign_clusters(points, np.zeros((k, 0)), column)
     vectors = points.select(array_to_vector(F.col(column)).alias("features"))
     # The block solver fails when there are fewer distinct points than clusters.
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, solver="row").fit(vectors)
-    return assign_clusters(points, np.array(model.clusterCenters()), column)
+    fits = [
+        partial(KMeans(k=k, initMode=start, maxIter=max_iter, seed=seed, solver="row").fit, vectors)
+        for start in ("k-means||", "random")
+    ]
+    best = min(run_together(points.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
+    return assign_clusters(points, np.array(best.clusterCenters()), column)
 
 
 def kmeans_update(
@@ -153,8 +163,8 @@ def cluster_gmm(
     """Fit `k` full-covariance Gaussians and add each point's `cluster` and `probabilities`.
 
     Each step of expectation-maximisation is one pass that adds up the components' moments. It
-    works with log densities and slightly widened covariances, because patient coordinates have far
-    outliers and heaps of equal points, on which MLlib's mixture underflows or turns singular.
+    works with log densities, because patient coordinates have far outliers to which MLlib's mixture
+    gives equal probabilities, and widens covariances slightly, because many points may be equal.
     """
     width = _width(points, column)
     mixture = _Mixture(np.full(k, 1 / k), np.zeros((k, width)), np.stack([np.eye(width)] * k))
