@@ -3,9 +3,16 @@
 import numpy as np
 import pytest
 
-from tests.brute_force import best_logistic_weights, dense_samples, logistic_objective, roc_area
+from tests.brute_force import (
+    best_logistic_weights,
+    dense_samples,
+    logistic_objective,
+    roc_area,
+    sigmoid,
+)
 from tests.helpers import assert_rows, frame, rows_of, run_sql, text_lines, write_tables
 from wardlight.operators import logistic
+from wardlight.operators.descent import Descent
 from wardlight.plans import intake_sql, mortality, mortality_sql, risk, risk_sql
 
 SAMPLES = "label int, indices array<int>, feature_values array<double>"
@@ -51,6 +58,24 @@ def test_degenerate_samples_still_reach_the_minimum(spark, samples):
     assert_near_minimum(samples, models.indices, models.weights[:, 0])
 
 
+@pytest.mark.parametrize("huge", [1e3, 1e9])
+def test_a_few_huge_values_do_not_stall_the_search(huge):
+    rng = np.random.default_rng(1)
+    matrix = rng.random((600, 200)) * (rng.random((600, 200)) < 0.1)
+    labels = matrix @ rng.normal(size=200) + rng.normal(size=600) > 0
+    matrix[[0, 0, 1, 1, 2], [0, 1, 2, 3, 4]] = huge * np.array([1, -1, 1, 1, -1])
+    search = Descent(np.zeros(200), 0.002, 1e-5)
+    for _ in range(150):
+        weights, chances = search.trial, sigmoid(matrix @ search.trial)
+        if not search.converged:
+            search.report(
+                logistic_objective(matrix, labels, weights, 0.001),
+                matrix.T @ (chances - labels) / 600 + 0.002 * weights,
+                matrix.T**2 @ (chances * (1 - chances)) / 600 + 0.002,
+            )
+    assert search.converged
+
+
 def test_each_member_is_fitted_to_its_own_draw(spark, odd_tables, either_size):
     samples = parsed(odd_tables, "training")
     draws = rows_of(run_sql(odd_tables, risk_sql.BAGGED_LINES))

@@ -1,12 +1,24 @@
 """Limited-memory BFGS that is told each result, so several searches can share one data pass."""
 
-from collections import deque
+from typing import NamedTuple
 
 import numpy as np
 
 MEMORY = 20
 SUFFICIENT_DECREASE = 1e-4
 
+# A move is forgotten once the function has become this much flatter than when it was made. That
+# happens when a sample with huge values saturates, and the move would then stall the search.
+FLATTENING = 3
+
+
+class _Move(NamedTuple):
+    """An accepted `step`, the `change` of the gradient, and its size against the curvature then."""
+
+    step: np.ndarray
+    change: np.ndarray
+    steepness: float
+
 
 class Descent:
     """Minimises a positive function that curves at least by `convexity` along each coordinate.
@@ -20,34 +32,43 @@ class Descent:
         self.value = np.inf
         self.converged = False
         self._convexity, self._tolerance = convexity, tolerance
-        self._gradient = np.zeros_like(start)
-        self._history = deque(maxlen=MEMORY)
+        self._gradient, self._curvature = np.zeros_like(start), np.ones_like(start)
+        self._moves: list[_Move] = []
 
     def report(self, value: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
         """Take the value, gradient and second derivatives at `trial`, and choose the next one."""
-        step = self.trial - self.point
+        step, change = self.trial - self.point, gradient - self._gradient
         if not value <= self.value + SUFFICIENT_DECREASE * (self._gradient @ step):
             self.trial = self.point + step / 4
             return
-        change = gradient - self._gradient
         if step @ change > 0:
-            self._history.append((step, change))
-        self.point, self.value, self._gradient = self.trial, value, gradient
+            self._moves.append(_Move(step, change, _steepness(change, self._curvature)))
+        self._moves = [
+            move
+            for move in self._moves[-MEMORY:]
+            if _steepness(move.change, curvature) <= FLATTENING * move.steepness
+        ]
+        self.point, self.value = self.trial, value
+        self._gradient, self._curvature = gradient, curvature
         self.converged = (gradient**2 / self._convexity).sum() / 2 <= self._tolerance * value
         if not self.converged:
-            self.trial = self.point - self._newton_step(gradient, curvature)
+            self.trial = self.point - self._newton_step()
 
-    def _newton_step(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        direction, shares = gradient.copy(), []
-        for step, change in reversed(self._history):
+    def _newton_step(self) -> np.ndarray:
+        direction, shares = self._gradient.copy(), []
+        for step, change, _ in reversed(self._moves):
             shares.append(step @ direction / (step @ change))
             direction -= shares[-1] * change
-        direction /= curvature
-        if self._history:
-            step, change = self._history[-1]
-            direction *= step @ change / (change @ (change / curvature))
-        elif (promised := gradient @ direction) > self.value:
+        direction /= self._curvature
+        if self._moves:
+            step, change, _ = self._moves[-1]
+            direction *= step @ change / _steepness(change, self._curvature)
+        elif (promised := self._gradient @ direction) > self.value:
             direction *= self.value / promised
-        for step, change in self._history:
+        for step, change, _ in self._moves:
             direction += (shares.pop() - change @ direction / (step @ change)) * step
         return direction
+
+
+def _steepness(change: np.ndarray, curvature: np.ndarray) -> float:
+    return change @ (change / curvature)
