@@ -1,5 +1,6 @@
 """Joins that stay balanced when one patient, visit or code holds much of a table."""
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -37,7 +38,7 @@ def lookup_join(
     slices = F.coalesce("_slices", F.lit(1))
     # The input split parts even identical rows. A retried task must deal its rows as before, so the
     # salt uses neither chance nor row order, nor fractions that may have been summed in any order.
-    exact = [name for name, kind in facts.dtypes if "double" not in kind and "float" not in kind]
+    exact = [name for name, kind in facts.dtypes if not re.search("double|float|map<", kind)]
     salt = F.pmod(F.xxhash64(*exact) % slices + F.spark_partition_id(), slices).cast("int")
     dealt = facts.join(hot, keys, "left").withColumn("_salt", salt)
     copied = lookup.join(hot, keys, "left").withColumn(
