@@ -3,10 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.llm import byte_bpe, exact_dedup, language_id, mixing, simhash
+from wardlight.llm import (
+    bm25_search,
+    byte_bpe,
+    exact_dedup,
+    interpolated_lm,
+    language_id,
+    mixing,
+    pii,
+    pii_labelers,
+    secret_scan,
+    simhash,
+    spans,
+    web_archives,
+)
+from wardlight.support.scratch import output_folder
 
 N_FOLDS = 5
 LANGUAGE_TEST_FOLD = 0
+SCORING_TEST_FOLD = 1
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,12 +34,54 @@ def in_fold(fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % N_FOLDS).eqNullSafe(fold)
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of the rules' spans, and all spans."""
+    docs = read_documents(spark, folder)
+    model = secret_scan.train_secret_model(secret_scan.labelled_samples(docs))
+    found = secret_scan.secret_spans("text", model)
+    return docs.select("doc_id", spans.summary_columns(found, list(secret_scan.RULES)))
+
+
+def archive_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the table `pages` to ZIP-packaged web archives, and describe each record read back."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    archives = web_archives.write_archives(pages, output_folder(spark, output))
+    return web_archives.read_archives(archives).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str, k: int = 10, every: int = 20) -> DataFrame:
+    """Search all documents by BM25 for the whole text of each whose id is a multiple of `every`."""
+    docs = read_documents(spark, folder)
+    queries = docs.where(F.col("doc_id") % every == 0)
+    return bm25_search.search(bm25_search.build_index(docs), queries, k, id_col="doc_id")
+
+
 def temperature_mix(spark: SparkSession, folder: str) -> DataFrame:
     """A stream as large as the corpus with flatter source shares, one row per document read."""
     stream = mixing.mix_sources(read_documents(spark, folder))
     return stream.select("document.doc_id", "document.source", *stream.drop("document").columns)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a trigram model that has not seen the held-out fifth."""
+    docs = read_documents(spark, folder)
+    scores, _ = interpolated_lm.score_documents(docs, in_fold(SCORING_TEST_FOLD))
+    return scores
+
+
+def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the rules' spans, and all spans."""
+    found = pii.find_personal_data(read_documents(spark, folder))
+    kinds = [kind.name for kind in pii_labelers.KINDS if kind.is_rule]
+    return found.select("doc_id", spans.summary_columns(F.col("spans"), kinds))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which of the documents with the same text stays."""
     return exact_dedup.find_exact_copies(read_documents(spark, folder))
