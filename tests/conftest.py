@@ -31,16 +31,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
     """The folder of the sample tables with about 400 patients."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_tables():
     """The folder of the sample tables with about 4,000 patients, enough to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

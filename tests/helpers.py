@@ -43,9 +43,9 @@ def write_tables(folder: Path, **tables) -> str:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over a folder's tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if Path(path := f"{folder}/{name}.parquet").exists():
-                connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
+        for path in Path(folder).glob("*.parquet"):
+            if path.is_file() and path.stem in sql:
+                connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         return pa.table(connection.sql(sql).arrow())
 
 
