@@ -35,20 +35,25 @@ def dense_samples(samples, indices) -> tuple[np.ndarray, np.ndarray]:
 
 
 def logistic_objective(matrix, labels, weights, mu: float) -> float:
-    margins = matrix @ weights
-    return float(np.mean(np.logaddexp(0, margins) - labels * margins) + mu * weights @ weights)
+    margins = (1 - 2.0 * labels) * (matrix @ weights)
+    return float(np.mean(np.logaddexp(0, margins)) + mu * weights @ weights)
 
 
 def best_logistic_weights(matrix, labels, mu: float) -> np.ndarray:
-    """The exact minimum, by Newton's method."""
-    weights = np.zeros(matrix.shape[1])
-    while True:
-        chances = sigmoid(matrix @ weights)
-        gradient = matrix.T @ (chances - labels) / len(labels) + 2 * mu * weights
-        if np.abs(gradient).max() < 1e-11:
+    """The exact minimum, by Newton's method on the whole Hessian, halving steps that overshoot."""
+    weights, signs = np.zeros(matrix.shape[1]), 1 - 2.0 * labels
+    for _ in range(500):
+        margins = signs * (matrix @ weights)
+        gradient = matrix.T @ (signs * sigmoid(margins)) / len(labels) + 2 * mu * weights
+        if np.abs(gradient).max() < max(1e-11, 1e-16 * np.abs(matrix).max()):
             return weights
-        hessian = (matrix.T * chances * (1 - chances)) @ matrix / len(labels)
-        weights -= np.linalg.solve(hessian + 2 * mu * np.eye(len(weights)), gradient)
+        hessian = (matrix.T * sigmoid(margins) * sigmoid(-margins)) @ matrix / len(labels)
+        step = np.linalg.solve(hessian + np.diag(2 * mu + 1e-13 * hessian.diagonal()), gradient)
+        ceiling = logistic_objective(matrix, labels, weights, mu) * (1 + 1e-14)
+        while logistic_objective(matrix, labels, weights - step, mu) > ceiling:
+            step /= 2
+        weights -= step
+    raise ArithmeticError("Newton's method did not converge")
 
 
 def feature_matrix(features) -> tuple[list, list, np.ndarray]:

@@ -10,10 +10,12 @@ from tests.brute_force import (
     roc_area,
     sigmoid,
 )
-from tests.helpers import assert_rows, frame, rows_of, run_sql, text_lines, write_tables
+from tests.helpers import assert_rows, frame, rows_of, run_sql, settings, text_lines, write_tables
 from wardlight.operators import logistic
-from wardlight.operators.descent import Descent
+from wardlight.operators.descent import minimise
 from wardlight.plans import intake_sql, mortality, mortality_sql, risk, risk_sql
+from wardlight.sources import svmlight
+from wardlight.support.batches import SparseRows
 
 SAMPLES = "label int, indices array<int>, feature_values array<double>"
 
@@ -58,30 +60,61 @@ def test_degenerate_samples_still_reach_the_minimum(spark, samples):
     assert_near_minimum(samples, models.indices, models.weights[:, 0])
 
 
-SLOW_ALONG_A_WALL = pytest.mark.xfail(
-    reason="opposing values of 1e9 in one sample take about 700 passes", strict=True
-)
-
-
-@pytest.mark.parametrize(
-    "huge, passes",
-    [(1e3, 150), (1e9, logistic.MAX_PASSES), pytest.param(1e9, 150, marks=SLOW_ALONG_A_WALL)],
-)
-def test_a_few_huge_values_do_not_stall_the_search(huge, passes):
-    rng = np.random.default_rng(1)
+def badly_scaled(seed: int, huge: float, share: float = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Sparse samples in which a share of the values, or else five opposing ones, are huge."""
+    rng = np.random.default_rng(seed)
     matrix = rng.random((600, 200)) * (rng.random((600, 200)) < 0.1)
     labels = matrix @ rng.normal(size=200) + rng.normal(size=600) > 0
-    matrix[[0, 0, 1, 1, 2], [0, 1, 2, 3, 4]] = huge * np.array([1, -1, 1, 1, -1])
-    search = Descent(np.zeros(200), 0.002, 1e-5)
-    for _ in range(passes):
-        weights, chances = search.trial, sigmoid(matrix @ search.trial)
-        if not search.converged:
-            search.report(
-                logistic_objective(matrix, labels, weights, 0.001),
-                matrix.T @ (chances - labels) / 600 + 0.002 * weights,
-                matrix.T**2 @ (chances * (1 - chances)) / 600 + 0.002,
-            )
-    assert search.converged
+    if share:
+        matrix[(matrix > 0) & (rng.random(matrix.shape) < share)] = huge
+    else:
+        matrix[[0, 0, 1, 1, 2], [0, 1, 2, 3, 4]] = huge * np.array([1, -1, 1, 1, -1])
+    return matrix, labels
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+@pytest.mark.parametrize("huge, share", [(1e3, 0), (1e4, 0), (1e9, 0), (1e3, 0.02), (1e4, 0.02)])
+def test_huge_values_do_not_stall_the_search(huge, share, seed):
+    matrix, labels = badly_scaled(seed, huge, share)
+    rows = SparseRows(600, *matrix.nonzero(), matrix[matrix != 0])
+    stiff = logistic.Features(np.arange(200), None, np.abs(matrix).max(axis=0)).stiff()
+    search, sums = minimise(np.zeros(200), np.zeros(200), 0.001, stiff, 1e-5), None
+    with pytest.raises(StopIteration) as ended:
+        for _ in range(150):
+            sums = logistic.loss_sums(rows, labels, search.send(sums), stiff)
+    least = logistic_objective(matrix, labels, best_logistic_weights(matrix, labels, 0.001), 0.001)
+    assert logistic_objective(matrix, labels, ended.value.value.point, 0.001) <= least * (1 + 1e-5)
+
+
+def test_the_job_fits_raw_lab_sized_values(spark, tmp_path):
+    matrix, labels = badly_scaled(1, 1e4, 0.02)
+    samples = [(int(y), x.nonzero()[0].tolist(), x[x != 0].tolist()) for x, y in zip(matrix, labels)]
+    lines = [" ".join([str(y), *map("{}:{}".format, *pairs)]) for y, *pairs in samples]
+    (tmp_path / "training").write_text("\n".join(lines))
+    source = {"svm_lines": str(tmp_path)}
+    assert_near_minimum(samples, *zip(*rows_of(risk.train_logistic(spark, source))))
+    with settings(spark, {logistic.MAX_PASSES.setting: "2"}):
+        with pytest.raises(ArithmeticError, match="maxLogisticPasses"):
+            risk.train_logistic(spark, source)
+
+
+def test_draws_from_text_ignore_order_and_splits_and_part_equal_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(svmlight, "COPIES_PER_TASK", 70)
+    lines = [f"{n % 2} {n % 7}:0.{n} 9:1" for n in range(200)] + ["1 3:0.5"] * 200
+
+    def draws_and_weights(name: str, ordered: list[str], split_bytes: str):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "training").write_text("\n".join(ordered))
+        source = {"svm_lines": str(tmp_path / name)}
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            return rows_of(risk.bagging_samples(spark, source)), risk.train_ensemble(spark, source)
+
+    draws, weights = draws_and_weights("forward", lines, "128m")
+    other_draws, other_weights = draws_and_weights("backward", lines[::-1], "1k")
+    assert draws == other_draws and len(set(draws)) == len(draws)
+    assert_rows(weights, rows_of(other_weights))
+    for member in range(1, 6):
+        assert 52 <= sum(row[::2] == (member, "1 3:0.5") for row in draws) <= 108
 
 
 def test_each_member_is_fitted_to_its_own_draw(spark, odd_tables, either_size):

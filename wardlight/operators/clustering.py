@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from wardlight.functions.scores import arg_max
 from wardlight.support.batches import resident, sum_batches, to_lists, to_matrix
 from wardlight.support.concurrency import run_together
-from wardlight.support.sizing import collect_bounded
+from wardlight.support.sizing import Limit, collect_bounded
 
 N_CLUSTERS = 3
 MAX_ITERATIONS = 20
 CLUSTERING_SEED = 6250
 STARTING_WEIGHT = 0.5
-MAX_MODEL_VALUES = 5_000_000
+MAX_MODEL_VALUES = Limit("spark.wardlight.maxCentreCoordinates", 5_000_000)
 
 # Squared distances this close, relative to their size, differ only by the order of summing.
 TIE_TOLERANCE = 1e-13

@@ -6,9 +6,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.support.sizing import collect_bounded
+from wardlight.support.sizing import Limit, collect_bounded
 
-MAX_LIST_ENTRIES = 100_000
+MAX_LIST_ENTRIES = Limit("spark.wardlight.maxCriteriaEntries", 100_000)
 
 
 @dataclass(frozen=True)

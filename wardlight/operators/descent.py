@@ -1,74 +1,118 @@
-"""Limited-memory BFGS that is told each result, so several searches can share one data pass."""
+"""Newton's method with conjugate gradients, for losses that only a pass over the data can sum.
 
+A search is a generator: it yields what it needs from the next pass and is sent the answer, so that
+several searches can share each pass. The Hessian is never held whole. Tasks sum its product with a
+direction, its diagonal, and its block on a few `stiff` features whose huge values would otherwise
+make the conjugate gradients slow.
+"""
+
+from collections.abc import Generator
 from typing import NamedTuple
 
 import numpy as np
 
-MEMORY = 20
-SUFFICIENT_DECREASE = 1e-4
+# The multiples of a step at which one pass evaluates the loss, the step itself first.
+STEP_LENGTHS = 2.0 ** np.array([0, 1, 2, 3, 4, -1, -2, -3, -4, -6, -8, -12, -16, -24])
+# A step is taken if it gains this share of what its best multiple would.
+SUFFICIENT_GAIN = 0.8
+# Conjugate gradients end once they have cut the residual to this share.
+RESIDUAL_SHARE = 0.2
+
+_ROUNDING = 1e-14
+_BLOCK_DAMPING = 1e-12
+
+
+class Probe(NamedTuple):
+    """A request for the Hessian at `point` times `direction`, or for a trial of that step."""
+
+    point: np.ndarray
+    direction: np.ndarray
+    is_trial: bool
+
+
+class Sums(NamedTuple):
+    """The answer to a probe, summed over `n` samples; `vector` is the product that was asked for.
+
+    For a trial, `losses` follow `STEP_LENGTHS`, and the gradient in `vector` and the Hessian's
+    `diagonal` and `block` are those at the end of the step.
+    """
+
+    n: float
+    losses: np.ndarray
+    vector: np.ndarray
+    diagonal: np.ndarray
+    block: np.ndarray
 
-# A move is forgotten once the function has become this much flatter than when it was made. That
-# happens when a sample with huge values saturates, and the move would then stall the search.
-FLATTENING = 3
 
+class Minimum(NamedTuple):
+    """Where a search ended, with the objective and its second derivatives there."""
 
-class _Move(NamedTuple):
-    """An accepted `step`, the `change` of the gradient, and its size against the curvature then."""
+    point: np.ndarray
+    value: float
+    curvature: np.ndarray
+    n: int
 
-    step: np.ndarray
-    change: np.ndarray
-    steepness: float
 
+Search = Generator[Probe, Sums, Minimum]
 
-class Descent:
-    """Minimises a positive function that curves at least by `convexity` along each coordinate.
 
-    The caller evaluates the function at `trial` and calls `report` until `converged`. Convexity
-    bounds how far `value` can still be above the minimum, so `tolerance` is a proven relative gap.
+def minimise(
+    start: np.ndarray, certainty: np.ndarray, mu: float, stiff: np.ndarray, tolerance: float
+) -> Search:
+    """Minimise a convex loss summed over n samples, plus n * mu * |w|^2 and a pull to the start.
+
+    The pull is half of `certainty` times each weight's squared distance from `start`. The penalties
+    bound how far the value can still be above the minimum, so `tolerance` is a proven relative gap.
     """
+    point = start
+    sums = yield Probe(point, np.zeros_like(start), is_trial=True)
+    if sums.n == 0:
+        return Minimum(start, 0.0, certainty, 0)
+    decay = 2 * mu * sums.n
+    convexity = decay + certainty
+
+    def penalty(weights: np.ndarray) -> float:
+        return (decay * weights @ weights + certainty @ (weights - start) ** 2) / 2
+
+    while True:
+        value = sums.losses[0] + penalty(point)
+        gradient = sums.vector + decay * point + certainty * (point - start)
+        if gradient @ (gradient / convexity) / 2 <= tolerance * value:
+            return Minimum(point, value, sums.diagonal + convexity, int(sums.n))
+        step = yield from _newton_step(point, gradient, sums, convexity, stiff)
+        while True:
+            sums = yield Probe(point, step, is_trial=True)
+            gains = value - sums.losses - [penalty(point + times * step) for times in STEP_LENGTHS]
+            if gains[0] >= SUFFICIENT_GAIN * max(gains.max(), 0) - _ROUNDING * value:
+                break
+            step = step * (STEP_LENGTHS[gains.argmax()] if gains.max() > 0 else STEP_LENGTHS.min())
+        point = point + step
+
+
+def _newton_step(
+    point: np.ndarray, gradient: np.ndarray, sums: Sums, convexity: np.ndarray, stiff: np.ndarray
+) -> Generator[Probe, Sums, np.ndarray]:
+    """Solve Hessian * step = -gradient roughly, with one pass per product."""
+    diagonal = sums.diagonal + convexity
+    units = np.sqrt(diagonal[stiff])
+    block = sums.block / np.outer(units, units)
+    np.fill_diagonal(block, 1 + _BLOCK_DAMPING)
+    root_of_inverse = np.linalg.inv(np.linalg.cholesky(block)) / units
+
+    def precondition(residual: np.ndarray) -> np.ndarray:
+        result = residual / diagonal
+        result[stiff] = root_of_inverse.T @ (root_of_inverse @ residual[stiff])
+        return result
 
-    def __init__(self, start: np.ndarray, convexity: np.ndarray | float, tolerance: float):
-        self.point = self.trial = start
-        self.value = np.inf
-        self.converged = False
-        self._convexity, self._tolerance = convexity, tolerance
-        self._gradient, self._curvature = np.zeros_like(start), np.ones_like(start)
-        self._moves: list[_Move] = []
-
-    def report(self, value: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
-        """Take the value, gradient and second derivatives at `trial`, and choose the next one."""
-        step, change = self.trial - self.point, gradient - self._gradient
-        if not value <= self.value + SUFFICIENT_DECREASE * (self._gradient @ step):
-            self.trial = self.point + step / 4
-            return
-        if step @ change > 0:
-            self._moves.append(_Move(step, change, _steepness(change, self._curvature)))
-        self._moves = [
-            move
-            for move in self._moves[-MEMORY:]
-            if _steepness(move.change, curvature) <= FLATTENING * move.steepness
-        ]
-        self.point, self.value = self.trial, value
-        self._gradient, self._curvature = gradient, curvature
-        self.converged = (gradient**2 / self._convexity).sum() / 2 <= self._tolerance * value
-        if not self.converged:
-            self.trial = self.point - self._newton_step()
-
-    def _newton_step(self) -> np.ndarray:
-        direction, shares = self._gradient.copy(), []
-        for step, change, _ in reversed(self._moves):
-            shares.append(step @ direction / (step @ change))
-            direction -= shares[-1] * change
-        direction /= self._curvature
-        if self._moves:
-            step, change, _ = self._moves[-1]
-            direction *= step @ change / _steepness(change, self._curvature)
-        elif (promised := self._gradient @ direction) > self.value:
-            direction *= self.value / promised
-        for step, change, _ in self._moves:
-            direction += (shares.pop() - change @ direction / (step @ change)) * step
-        return direction
-
-
-def _steepness(change: np.ndarray, curvature: np.ndarray) -> float:
-    return change @ (change / curvature)
+    step, residual = np.zeros_like(point), -gradient
+    direction = precondition(residual)
+    size = residual @ direction
+    small_enough = RESIDUAL_SHARE**2 * size
+    while size > small_enough:
+        product = (yield Probe(point, direction, is_trial=False)).vector + convexity * direction
+        length = size / (direction @ product)
+        step, residual = step + length * direction, residual - length * product
+        guided = precondition(residual)
+        size, previous_size = residual @ guided, size
+        direction = guided + size / previous_size * direction
+    return step

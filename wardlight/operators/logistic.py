@@ -1,12 +1,14 @@
 """Logistic models on sparse samples, without intercept: fit, bag, update online and score.
 
 All the members of an ensemble, or all the penalties of a search, are fitted together: one pass
-over the samples adds up every model's loss and gradient. MLlib would scan the data anew for each
+over the samples adds up what every model's search needs. MLlib would scan the data anew for each
 model, and gives no weight to a feature that is constant, which without an intercept is wrong.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.scores import array_mean, sigmoid
-from wardlight.operators.descent import Descent
+from wardlight.operators.descent import STEP_LENGTHS, Minimum, Probe, Search, Sums, minimise
 from wardlight.operators.sampling import BAGGING_RATIO, N_MODELS, SAMPLING_SEED, drawing_members
 from wardlight.support.batches import (
     SparseRows,
@@ -25,12 +27,16 @@ from wardlight.support.batches import (
     sum_batches,
     to_lists,
 )
-from wardlight.support.sizing import collect_bounded
+from wardlight.support.sizing import Limit, collect_bounded
 
 PENALTY = 0.001
 TOLERANCE = 1e-5
-MAX_PASSES = 1_000
-MAX_WEIGHTS = 10_000_000
+MAX_PASSES = Limit("spark.wardlight.maxLogisticPasses", 1_000)
+MAX_WEIGHTS = Limit("spark.wardlight.maxLogisticWeights", 10_000_000)
+
+# Of the features with values beyond this size, so many of the largest have their Hessian summed.
+STIFF_VALUE = 10.0
+MAX_STIFF_FEATURES = 512
 
 
 @dataclass(frozen=True)
@@ -79,6 +85,19 @@ class Fit:
     objectives: np.ndarray
 
 
+class Features(NamedTuple):
+    """The ascending indices that occur in some samples, how often, and their largest magnitudes."""
+
+    indices: np.ndarray
+    counts: np.ndarray
+    scales: np.ndarray
+
+    def stiff(self) -> np.ndarray:
+        """The indices of the worst-scaled features. The choice only speeds a search up."""
+        largest = np.argsort(-self.scales, kind="stable")[:MAX_STIFF_FEATURES]
+        return self.indices[largest[self.scales[largest] > STIFF_VALUE]]
+
+
 def train_logistic(
     samples: DataFrame, penalties: Sequence[float] = (PENALTY,), tolerance: float = TOLERANCE
 ) -> Fit:
@@ -87,7 +106,7 @@ def train_logistic(
     A model minimises the mean logistic loss plus `mu` times its summed squared weights, to within
     the relative `tolerance`. It has a weight for every feature that occurs in the samples.
     """
-    return _fit(samples, F.sequence(F.lit(1), F.lit(len(penalties))), penalties, tolerance)
+    return train_models(samples, F.sequence(F.lit(1), F.lit(len(penalties))), penalties, tolerance)
 
 
 def train_ensemble(
@@ -103,7 +122,26 @@ def train_ensemble(
 
     A sample is marked with the members that draw it, and is never copied for them.
     """
-    return _fit(samples, drawing_members(key, n_models, ratio, seed), [mu] * n_models, tolerance)
+    members = drawing_members(key, n_models, ratio, seed)
+    return train_models(samples, members, [mu] * n_models, tolerance)
+
+
+def train_models(
+    samples: DataFrame, members: Column, penalties: Sequence[float], tolerance: float = TOLERANCE
+) -> Fit:
+    """Fit one model per penalty, numbered from 1, to the samples whose `members` list it."""
+    if min(penalties) <= 0:
+        raise ValueError("the penalty must be positive, or the best weights may be infinite")
+    columns = ["label", "indices", "feature_values", members.alias("members")]
+    with resident(samples.select(*columns)) as marked:
+        features = describe_features(marked, len(penalties))
+        zeros = np.zeros(len(features.indices))
+        stiff = np.searchsorted(features.indices, features.stiff())
+        searches = [minimise(zeros, zeros, mu, stiff, tolerance) for mu in penalties]
+        minima = run_searches(marked, features.indices, stiff, searches)
+    weights = np.column_stack([minimum.point for minimum in minima])
+    models = LogisticModels(np.arange(1, len(minima) + 1), features.indices, weights)
+    return Fit(models, np.array([minimum.value / max(minimum.n, 1) for minimum in minima]))
 
 
 def score_ensemble(samples: DataFrame, models: LogisticModels) -> DataFrame:
@@ -122,71 +160,90 @@ def score_logistic(samples: DataFrame, models: LogisticModels, model_id: int = 1
     return score_ensemble(samples, single)
 
 
-def feature_counts(samples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending indices that occur in the samples, and the number of samples with each."""
+def describe_features(samples: DataFrame, n_models: int = 1) -> Features:
+    """The features of the samples. Fails if so many models would have too many weights for them."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch(batch["indices"].flatten().value_counts().flatten(), ["idx", "n"])
+            entries = [batch["indices"].flatten(), pc.abs(batch["feature_values"].flatten())]
+            grouped = pa.table(entries, ["idx", "x"]).group_by("idx", use_threads=False)
+            yield from grouped.aggregate([("x", "count"), ("x", "max")]).to_batches()
 
-    partial_counts = map_batches(samples, count, "idx int, n bigint")
-    counts = partial_counts.groupBy("idx").agg(F.sum("n").alias("count"))
-    table = collect_bounded(counts, max_features, "distinct features").sort_by("idx")
-    return table["idx"].to_numpy(), table["count"].to_numpy()
+    partial = map_batches(samples, describe, "idx int, x_count bigint, x_max double")
+    described = partial.groupBy("idx").agg(F.sum("x_count"), F.max("x_max"))
+    max_features = MAX_WEIGHTS.of(samples.sparkSession) // n_models
+    table = collect_bounded(described, max_features, f"features, by {MAX_WEIGHTS.setting}")
+    return Features(*[column.to_numpy() for column in table.sort_by("idx").columns])
 
 
-def loss_sums(
-    marked: DataFrame, indices: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """One pass: per model, its samples' count, summed loss, gradient and second derivatives.
+def run_searches(
+    marked: DataFrame, indices: np.ndarray, stiff: np.ndarray, searches: Sequence[Search]
+) -> list[Minimum]:
+    """Answer all unfinished searches with one pass at a time, until each has found its minimum.
 
-    The `members` column lists the models, numbered from 1, that a sample counts for.
+    The `members` column lists the searches, numbered from 1, that a sample counts for.
     """
-    width, n_models = weights.shape
-
+    probes, minima = {number: next(search) for number, search in enumerate(searches, 1)}, {}
+    for _ in range(max_passes := MAX_PASSES.of(marked.sparkSession)):
+        for number, sums in _one_pass(marked, indices, stiff, probes).items():
+            try:
+                probes[number] = searches[number - 1].send(sums)
+            except StopIteration as ended:
+                minima[number] = ended.value
+                del probes[number]
+        if not probes:
+            return [minima[number] for number in sorted(minima)]
+    raise ArithmeticError(f"the fit did not converge in {max_passes} passes ({MAX_PASSES.setting})")
+
+
+def loss_sums(rows: SparseRows, labels: np.ndarray, probe: Probe, stiff: np.ndarray) -> Sums:
+    """What some samples add to the answer to a probe, with nothing in the fields it leaves open."""
+    width, signs = len(probe.point), 1 - 2.0 * labels
+    margins, slopes = signs * rows.times(np.column_stack(probe[:2])).T
+    reached = margins + slopes if probe.is_trial else margins
+    # Chances are taken from their logarithms, so that those near 0 keep their digits.
+    wrong, right = np.exp(-np.logaddexp(0, [-reached, reached]))
+
+    def per_feature(entries: SparseRows, per_sample: np.ndarray) -> np.ndarray:
+        return entries.transposed_times(per_sample[:, None], width)[:, 0]
+
+    if not probe.is_trial:
+        return Sums(rows.n_rows, [], per_feature(rows, wrong * right * signs * slopes), [], [])
+    seats = np.full(width, -1)
+    seats[stiff] = np.arange(len(stiff))
+    seated = rows._replace(columns=seats[rows.columns])
+    dense = seated.only(seated.columns >= 0).dense(len(stiff))
+    return Sums(
+        rows.n_rows,
+        np.logaddexp(0, margins + np.outer(STEP_LENGTHS, slopes)).sum(axis=1),
+        per_feature(rows, signs * wrong),
+        per_feature(rows._replace(values=rows.values**2), wrong * right),
+        dense.T * (wrong * right) @ dense,
+    )
+
+
+def _one_pass(
+    marked: DataFrame, indices: np.ndarray, stiff: np.ndarray, probes: dict[int, Probe]
+) -> dict[int, Sums]:
     def summarise(batch: pa.RecordBatch) -> np.ndarray:
         rows = _known_features(batch["indices"], batch["feature_values"], indices)
-        counts_for = sparse_rows(batch["members"]).dense(n_models + 1)[:, 1:]
-        labels, margins = batch["label"].to_numpy()[:, None], rows.times(weights)
-        softplus = np.logaddexp(0, margins)
-        probabilities = np.exp(margins - softplus)
-        squares = rows._replace(values=rows.values**2)
-        return np.vstack([
-            counts_for.sum(axis=0),
-            (counts_for * (softplus - labels * margins)).sum(axis=0),
-            rows.transposed_times(counts_for * (probabilities - labels), width),
-            squares.transposed_times(counts_for * probabilities * (1 - probabilities), width),
-        ])
-
-    totals = sum_batches(marked, summarise, (2 + 2 * width, n_models))
+        members, labels, fields = sparse_rows(batch["members"]), batch["label"].to_numpy(), []
+        for number, probe in probes.items():
+            own = members.rows[members.columns == number]
+            fields += loss_sums(rows.take(own), labels[own], probe, stiff)
+        return np.concatenate(fields, axis=None)
+
+    of_trial = Sums(1, len(STEP_LENGTHS), len(indices), len(indices), len(stiff) ** 2)
+    of_product = Sums(1, 0, len(indices), 0, 0)
+    ends = np.cumsum([of_trial if probe.is_trial else of_product for probe in probes.values()])
+    totals = sum_batches(marked, summarise, (int(ends[-1]),))
     if not np.isfinite(totals).all():
         raise ArithmeticError("the logistic loss overflows; scale the feature values down")
-    return totals[0], totals[1], totals[2 : 2 + width], totals[2 + width :]
-
-
-def _fit(samples: DataFrame, members: Column, penalties: Sequence[float], tolerance: float) -> Fit:
-    if min(penalties) <= 0:
-        raise ValueError("the penalty must be positive, or the best weights may be infinite")
-    columns = ["label", "indices", "feature_values", members.alias("members")]
-    with resident(samples.select(*columns)) as marked:
-        indices, _ = feature_counts(marked, MAX_WEIGHTS // len(penalties))
-        searches = [Descent(np.zeros(len(indices)), 2 * mu, tolerance) for mu in penalties]
-        for _ in range(MAX_PASSES):
-            trials = np.column_stack([search.trial for search in searches])
-            counts, losses, gradients, curvatures = loss_sums(marked, indices, trials)
-            for place, (search, mu) in enumerate(zip(searches, penalties)):
-                n, weights = max(counts[place], 1), search.trial
-                if not search.converged:
-                    search.report(
-                        losses[place] / n + mu * weights @ weights,
-                        gradients[:, place] / n + 2 * mu * weights,
-                        curvatures[:, place] / n + 2 * mu,
-                    )
-            if all(search.converged for search in searches):
-                weights = np.column_stack([search.point for search in searches])
-                models = LogisticModels(np.arange(1, len(searches) + 1), indices, weights)
-                return Fit(models, np.array([search.value for search in searches]))
-    raise ArithmeticError(f"the logistic fit did not converge in {MAX_PASSES} passes")
+    answers = zip(probes, batched(np.split(totals, ends[:-1]), len(Sums._fields)))
+    return {
+        number: Sums(n[0], *others, block.reshape(len(stiff), len(stiff)))
+        for number, (n, *others, block) in answers
+    }
 
 
 def _known_features(indices: pa.Array, values: pa.Array, known: np.ndarray) -> SparseRows:

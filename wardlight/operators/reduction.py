@@ -22,17 +22,17 @@ from wardlight.support.batches import (
     to_matrix,
 )
 from wardlight.support.scratch import reusable
-from wardlight.support.sizing import collect_bounded
+from wardlight.support.sizing import Limit, collect_bounded
 
 N_COMPONENTS = 10
-MAX_FEATURES = 500_000
+MAX_FEATURES = Limit("spark.wardlight.maxScaledFeatures", 500_000)
 MAX_COVARIANCE_WIDTH = 3_000
 DENSE_SLICE_VALUES = 4_000_000
 
 # A deviation this small beside the mean is only the rounding of averaged lab values.
 CONSTANT_TOLERANCE = 1e-13
 AXIS_TOLERANCE = 1e-10
-MAX_AXIS_PASSES = 500
+MAX_AXIS_PASSES = Limit("spark.wardlight.maxAxisPasses", 500)
 
 
 @dataclass(frozen=True)
@@ -147,7 +147,7 @@ def fit_axes(vectors: DataFrame, space: FeatureSpace, k: int = N_COMPONENTS) ->
         axes = ascending[:, ::-1][:, :k]
     else:
         with resident(entries) as entries:
-            axes = _leading_axes(scatter_times, width, k)
+            axes = _leading_axes(scatter_times, width, k, MAX_AXIS_PASSES.of(vectors.sparkSession))
     signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(k)])
     return replace(space, axes=axes * signs)
 
@@ -182,7 +182,9 @@ def _standardized(batch: pa.RecordBatch, mean: np.ndarray, gain: np.ndarray) ->
     return rows
 
 
-def _leading_axes(times: Callable[[np.ndarray], np.ndarray], width: int, k: int) -> np.ndarray:
+def _leading_axes(
+    times: Callable[[np.ndarray], np.ndarray], width: int, k: int, max_passes: int
+) -> np.ndarray:
     """The top eigenvectors of a symmetric matrix known by its products, by restarted block Lanczos.
 
     Each pass extends a small basis with what the current best axes still fail to explain.
@@ -190,7 +192,7 @@ def _leading_axes(times: Callable[[np.ndarray], np.ndarray], width: int, k: int)
     block, kept = 2 * k, 8 * k
     basis = np.linalg.qr(np.random.default_rng(0).standard_normal((width, block))).Q
     image = times(basis)
-    for _ in range(MAX_AXIS_PASSES):
+    for _ in range(max_passes):
         variances, mix = np.linalg.eigh(basis.T @ image)
         variances, mix = variances[::-1], mix[:, ::-1][:, :kept]
         basis, image = basis @ mix, image @ mix
@@ -199,4 +201,4 @@ def _leading_axes(times: Callable[[np.ndarray], np.ndarray], width: int, k: int)
             return basis[:, :k]
         fresh = np.linalg.qr(np.hstack([basis, unexplained])).Q[:, -block:]
         basis, image = np.hstack([basis, fresh]), np.hstack([image, times(fresh)])
-    raise ArithmeticError(f"the principal axes did not settle in {MAX_AXIS_PASSES} passes")
+    raise ArithmeticError(f"the axes did not settle in {max_passes} ({MAX_AXIS_PASSES.setting})")

@@ -12,9 +12,9 @@ from wardlight.functions.scores import arg_max, softmax
 from wardlight.operators.networks import Histories, Layer, Network, visit_network
 from wardlight.sources.schemas import SCHEMAS
 from wardlight.support.batches import list_parts, pieces, sparse_rows, to_lists, to_matrix
-from wardlight.support.sizing import collect_bounded
+from wardlight.support.sizing import Limit, collect_bounded
 
-MAX_MODEL_ROWS = 1_000_000
+MAX_MODEL_ROWS = Limit("spark.wardlight.maxNetworkUnits", 1_000_000)
 SIGNALS_AT_ONCE = 128
 HISTORIES_AT_ONCE = 512
 

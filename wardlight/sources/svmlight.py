@@ -18,6 +18,7 @@ from wardlight.functions.text import WHITE_SPACE
 from wardlight.support.files import exists
 
 SPLITS = ("training", "testing")
+COPIES_PER_TASK = 100_000
 
 _LINE = rf"^[01](?:[{WHITE_SPACE}]+\d+:{DECIMAL_NUMBER})*$"
 
@@ -25,8 +26,9 @@ _LINE = rf"^[01](?:[{WHITE_SPACE}]+\d+:{DECIMAL_NUMBER})*$"
 def read_sample_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of `training` and `testing` in a folder, as `line_id`, `split` and `line`.
 
-    Each may be a file or a folder of parts, and one may be absent. A line's id is its place in the
-    scan, so it is the same whenever the same files are read with the same settings.
+    Each may be a file or a folder of parts, and one may be absent. A line's id is a hash of its
+    split, its text and its number among equal lines. So draws that are keyed on it do not depend on
+    the order of the lines or on how the files are cut, and equal lines are drawn independently.
     """
     splits = [
         spark.read.text(f"{folder}/{split}").select(F.lit(split).alias("split"), "value")
@@ -35,9 +37,14 @@ def read_sample_lines(spark: SparkSession, folder: str) -> DataFrame:
     ]
     if not splits:
         raise FileNotFoundError(f"{folder} holds neither of {' and '.join(SPLITS)}")
-    return reduce(DataFrame.union, splits).selectExpr(
-        "monotonically_increasing_id() AS line_id", "split", "value AS line"
+    counted = reduce(DataFrame.union, splits).groupBy("split", "value").count()
+    runs = counted.selectExpr("*", f"explode(sequence(1L, count, {COPIES_PER_TASK}L)) AS first")
+    # A very common line is written out again by many tasks, and the others where they were counted.
+    dealt = runs.where("first = 1").union(runs.where("first > 1").repartition("value", "first"))
+    copies = dealt.selectExpr(
+        "*", f"explode(sequence(first, least(count, first + {COPIES_PER_TASK - 1}))) AS copy"
     )
+    return copies.selectExpr("xxhash64(split, value, copy) AS line_id", "split", "value AS line")
 
 
 def parse_svmlight(lines: DataFrame, index_base: int = 0) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.operators.clustering import Centres, assign_clusters, kmeans_update
-from wardlight.operators.descent import Descent
-from wardlight.operators.logistic import MAX_WEIGHTS, PENALTY, feature_counts, loss_sums
+from wardlight.operators.descent import minimise
+from wardlight.operators.logistic import MAX_WEIGHTS, PENALTY, describe_features, run_searches
 from wardlight.sources.artifacts import save_artifact
 from wardlight.sources.svmlight import valid_samples
 from wardlight.streaming.arrivals import start
@@ -20,7 +20,7 @@ from wardlight.streaming.upserts import stored_batches
 from wardlight.support.batches import resident
 from wardlight.support.sizing import collect_bounded
 
-PASSES_PER_BATCH = 4
+BATCH_TOLERANCE = 1e-3
 
 _ONLINE_SCHEMA = "idx int, n_seen bigint, weight double, certainty double, n_samples bigint"
 
@@ -57,13 +57,18 @@ def current_centres(
 
 
 def follow_logistic(
-    lines: DataFrame, folder: str, mu: float = PENALTY, interval: str | None = None
+    lines: DataFrame,
+    folder: str,
+    mu: float = PENALTY,
+    interval: str | None = None,
+    tolerance: float = BATCH_TOLERANCE,
 ) -> StreamingQuery:
     """Learn a logistic model from a stream of sparse text lines, seeing each batch only once.
 
     Earlier batches are remembered as a `certainty` per weight: how sharply their loss curved there.
     Each batch lowers its own penalised loss, while every weight is held to its old value in
     proportion to that certainty. Rare features thus stay free to move, and no step size is needed.
+    A batch is fitted until its objective is within the relative `tolerance` of the minimum.
     """
     if mu <= 0:
         raise ValueError("the penalty must be positive, or the best weights may be infinite")
@@ -73,7 +78,7 @@ def follow_logistic(
         before = current_weights(spark, folder, batch_id - 1)
         marked = valid_samples(batch.select("line")).withColumn("members", F.lit([1]))
         with resident(marked) as samples:
-            model = _learn(samples, collect_bounded(before, MAX_WEIGHTS, "weights"), mu)
+            model = _learn(samples, collect_bounded(before, MAX_WEIGHTS, "weights"), mu, tolerance)
         _store(spark.createDataFrame(model, _ONLINE_SCHEMA), f"{folder}/weights", batch_id)
 
     return start(lines.writeStream.foreachBatch(step), f"{folder}/weights/progress", interval)
@@ -84,10 +89,10 @@ def current_weights(spark: SparkSession, folder: str, as_of: float = float("inf"
     return spark.read.schema(_ONLINE_SCHEMA).parquet(*_newest(spark, f"{folder}/weights", as_of))
 
 
-def _learn(samples: DataFrame, before: pa.Table, mu: float) -> pa.Table:
-    arrived, counts = feature_counts(samples, MAX_WEIGHTS)
+def _learn(samples: DataFrame, before: pa.Table, mu: float, tolerance: float) -> pa.Table:
+    arrived = describe_features(samples)
     known = before["idx"].to_numpy()
-    indices = np.union1d(known, arrived)
+    indices = np.union1d(known, arrived.indices)
     n_before = before["n_samples"].to_numpy().max(initial=0)
 
     def widened(name: str, default: float) -> np.ndarray:
@@ -97,30 +102,17 @@ def _learn(samples: DataFrame, before: pa.Table, mu: float) -> pa.Table:
 
     n_seen, anchor = widened("n_seen", 0), widened("weight", 0.0)
     certainty = widened("certainty", 2 * mu * n_before)
-    n_seen[np.searchsorted(indices, arrived)] += counts
-
-    def batch_sums(weights: np.ndarray) -> list[np.ndarray]:
-        return [total[..., 0] for total in loss_sums(samples, indices, weights[:, None])]
-
-    n, loss, gradient, curvature = batch_sums(anchor)
-    stiffness = certainty + 2 * mu * n
-    search = Descent(anchor, stiffness, tolerance=1e-3)
-    for passes in range(1, PASSES_PER_BATCH + 1):
-        weights, moved = search.trial, search.trial - anchor
-        search.report(
-            loss + mu * n * weights @ weights + certainty @ moved**2 / 2,
-            gradient + 2 * mu * n * weights + certainty * moved,
-            curvature + stiffness,
-        )
-        if search.converged or passes == PASSES_PER_BATCH:
-            break
-        _, loss, gradient, curvature = batch_sums(search.trial)
+    n_seen[np.searchsorted(indices, arrived.indices)] += arrived.counts
+
+    stiff = np.searchsorted(indices, arrived.stiff())
+    search = minimise(anchor, certainty, mu, stiff, tolerance)
+    (minimum,) = run_searches(samples, indices, stiff, [search])
     return pa.table({
         "idx": indices,
         "n_seen": n_seen,
-        "weight": search.point,
-        "certainty": curvature + stiffness,
-        "n_samples": np.full(len(indices), n_before + int(n)),
+        "weight": minimum.point,
+        "certainty": minimum.curvature,
+        "n_samples": np.full(len(indices), n_before + minimum.n),
     })
 
 

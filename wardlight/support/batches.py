@@ -41,6 +41,13 @@ class SparseRows(NamedTuple):
         """The same rows with just the entries that a mask or a list of places selects."""
         return self._make([self.n_rows, *(part[entries] for part in self[1:])])
 
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        """Just the given distinct rows, in that order."""
+        places = np.full(self.n_rows, -1)
+        places[rows] = np.arange(len(rows))
+        moved = self._replace(n_rows=len(rows), rows=places[self.rows])
+        return moved.only(moved.rows >= 0)
+
     def dense(self, width: int, dtype=np.float64) -> np.ndarray:
         """The rows written out in full, absent values as 0."""
         matrix = np.zeros((self.n_rows, width), dtype)
@@ -86,6 +93,11 @@ def to_lists(array: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, to_lists(elements) if rest else elements)
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integers of all the ranges `start, ..., start + length - 1`, end to end."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
 def pieces(batch, n_rows: int) -> Iterator:
     """An Arrow batch or array in slices, to bound the memory of a dense step."""
     return (batch.slice(start, n_rows) for start in range(0, len(batch), n_rows))

@@ -1,6 +1,7 @@
 """Size checks that guard every broadcast, collect and single-task shortcut."""
 
 import re
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,17 @@ DEFAULT_SMALL_INPUT = "8m"
 BYTES_PER_CORE = 64 * 1024 * 1024
 
 
+class Limit(NamedTuple):
+    """A bound on a model's size or on a fit's passes, which a session setting can change."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The bound in this session."""
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
 def input_bytes(df: DataFrame) -> int:
     """Total size of the tables that `df` reads, found without running a job.
 
@@ -43,11 +55,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> pa.Table:
+def collect_bounded(df: DataFrame, limit: int | Limit, what: str) -> pa.Table:
     """Fetch a model-sized table, and fail rather than cut it short if it is larger than that."""
+    max_rows, remedy = limit, ""
+    if isinstance(limit, Limit):
+        max_rows, remedy = limit.of(df.sparkSession), f"; raise {limit.setting} to allow more"
     table = df.limit(max_rows + 1).toArrow()
     if table.num_rows > max_rows:
-        raise ValueError(f"expected at most {max_rows:,} {what}")
+        raise ValueError(f"expected at most {max_rows:,} {what}{remedy}")
     return table
 
 
