@@ -10,7 +10,7 @@ from hypothesis import given, strategies
 
 from tests import brute_force
 from tests.brute_force import jaccard
-from tests.helpers import assert_rows, frame, rows_of, run_sql, write_tables
+from tests.helpers import assert_rows, frame, rows_of, run_sql, settings, write_tables
 from wardlight.operators import pair_search, power_iteration, similarity, tiles, walks
 from wardlight.plans import graphs, graphs_sql, phenotypes_sql
 from wardlight.support.batches import sparse_rows
@@ -129,11 +129,11 @@ def test_the_walk_equals_moving_all_mass_step_by_step(spark, steps):
     assert_rows(scores, brute_force.walk(concepts, seeds, steps).items(), tolerance=1e-11)
 
 
-def test_a_walk_over_too_many_concepts_to_broadcast_is_the_same(spark, monkeypatch):
-    monkeypatch.setattr(walks, "MAX_BROADCAST_CONCEPTS", 0)
+def test_a_walk_over_too_many_concepts_to_broadcast_is_the_same(spark):
     concepts, seeds = crowd(40), [0, 5, -3]
     patient_ids, sets = population(spark, concepts)
-    scores = walks.walk_scores(seeded(patient_ids, seeds), sets, steps=6).drop("is_seed")
+    with settings(spark, {walks.MAX_BROADCAST_CONCEPTS.setting: "0"}):
+        scores = walks.walk_scores(seeded(patient_ids, seeds), sets, steps=6).drop("is_seed")
     assert_rows(scores, brute_force.walk(concepts, seeds, steps=6).items(), tolerance=1e-11)
 
 
@@ -220,7 +220,7 @@ def test_the_similarity_report_of_nobody_is_empty(spark, empty_tables):
 
 def test_the_neighbours_of_any_vertex_can_be_dealt_over_several_rows(spark, odd_tables):
     edges = rows_of(run_sql(odd_tables, graphs_sql.EDGES).select(["src", "dst"]))
-    parts = graphs.graph_adjacency(spark, odd_tables, kind="all", n_parts=3).collect()
+    parts = graphs.graph_adjacency(spark, odd_tables, kind="all", neighbors_per_row=3).collect()
     assert sorted((row.vertex_id, dst) for row in parts for dst in row.neighbors) == edges
     sources = np.array([src for src, _ in edges])
     assert all(row.degree == (sources == row.vertex_id).sum() for row in parts)

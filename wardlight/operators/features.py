@@ -14,7 +14,7 @@ from wardlight.functions.text import fold
 from wardlight.sources.code_lists import list_entries
 from wardlight.support.ordering import number_rows
 from wardlight.support.scratch import reusable
-from wardlight.support.skew import lookup_join
+from wardlight.support.skew import HotKeys, lookup_join
 
 FEATURE_KEYS = ("kind", "feature")
 
@@ -98,7 +98,9 @@ def encode_features(
     keep_unknown: bool = False,
 ) -> DataFrame:
     """Add the vocabulary's columns. Features that it lacks are dropped, or get a null `idx`."""
-    return lookup_join(features, vocabulary, keys, "left" if keep_unknown else "inner")
+    is_counted = "n_patients" in vocabulary.columns
+    common = HotKeys(vocabulary.select(*keys, "n_patients")) if is_counted else None
+    return lookup_join(features, vocabulary, keys, "left" if keep_unknown else "inner", common)
 
 
 def fit_count_vocabulary(counts: DataFrame) -> DataFrame:

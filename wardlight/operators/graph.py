@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from wardlight.operators.cleaning import of_registered
 from wardlight.support.ordering import number_rows
 from wardlight.support.scratch import materialize, reusable
-from wardlight.support.skew import lookup_join
+from wardlight.support.skew import HotKeys, lookup_join
 
 # The kinds of concept, in the order in which they take vertex ids.
 CONCEPT_KINDS = ("lab", "medication", "diagnosis")
 
+NEIGHBORS_PER_ROW = 1_000_000
+
 _CONCEPT = ["kind", "concept"]
 
 
@@ -61,13 +63,16 @@ def graph_edges(vertices: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def graph_adjacency(
-    vertices: DataFrame, edges: DataFrame, kind: str = "patient", n_parts: int = 1
+    vertices: DataFrame,
+    edges: DataFrame,
+    kind: str = "patient",
+    neighbors_per_row: int = NEIGHBORS_PER_ROW,
 ) -> DataFrame:
     """Ascending `neighbors`, `degree` and transition `weight` of one kind of vertex, or 'all'.
 
     A patient has at most one neighbour per concept, but a common concept can have most patients.
-    With `n_parts` above 1 a vertex's neighbours are dealt over up to that many rows, each with the
-    vertex's whole degree and weight.
+    The neighbours of a concept with more than `neighbors_per_row` are therefore dealt over as many
+    rows and tasks as that takes, each with the whole degree and weight. A patient is always one row.
     """
     if kind not in ("all", "patient", *CONCEPT_KINDS):
         raise ValueError(f"unknown vertex kind {kind!r}")
@@ -75,14 +80,22 @@ def graph_adjacency(
         # Concepts are numbered after all patients, so an edge's direction shows in its ids.
         edges = edges.where("src < dst" if kind == "patient" else f"src > dst AND kind = '{kind}'")
         vertices = vertices.where(F.col("kind") == kind)
-    parts = [F.pmod(F.xxhash64("dst"), F.lit(n_parts))] if n_parts > 1 else []
-    lists = edges.groupBy(F.col("src").alias("vertex_id"), *parts).agg(
-        F.sort_array(F.collect_list("dst")).alias("neighbors")
-    )
+    links = edges.selectExpr("src AS vertex_id", "dst")
+    neighbors = F.sort_array(F.collect_list("dst")).alias("neighbors")
+    if kind == "patient":
+        lists = links.groupBy("vertex_id").agg(neighbors, F.count("*").alias("degree"))
+    else:
+        degrees = reusable(links.groupBy("vertex_id").agg(F.count("*").alias("degree")))
+        n_rows = F.when(F.expr("vertex_id > dst"), F.ceil(F.col("degree") / neighbors_per_row))
+        sized = lookup_join(links, degrees, "vertex_id", hot_keys=HotKeys(degrees))
+        row = F.pmod(F.xxhash64("dst"), n_rows)
+        lists = sized.groupBy("vertex_id", "degree", row).agg(neighbors)
+    # Only patients can be without edges, so no concept's rows need to meet again in a join.
+    linked = edges.where("src < dst").selectExpr("src AS vertex_id").distinct()
+    isolated = vertices.where("kind = 'patient'").join(linked, "vertex_id", "left_anti")
     return (
-        vertices.join(lists, "vertex_id", "left")
-        .selectExpr("vertex_id", "coalesce(neighbors, array()) AS neighbors")
-        .selectExpr("*", "sum(size(neighbors)) OVER (PARTITION BY vertex_id) AS degree")
+        lists.select("vertex_id", "neighbors", "degree")
+        .union(isolated.selectExpr("vertex_id", "array()", "0"))
         .selectExpr("*", "try_divide(1, degree) AS weight")
     )
 
@@ -103,7 +116,7 @@ def concept_sets(patients: DataFrame, records: DataFrame) -> DataFrame:
     numbers = number_rows(frequencies, ["count", *_CONCEPT]).selectExpr(
         *_CONCEPT, "int(position) AS number"
     )
-    numbered = lookup_join(links, numbers, _CONCEPT)
+    numbered = lookup_join(links, numbers, _CONCEPT, hot_keys=HotKeys(frequencies))
     sets = numbered.groupBy("patient_id").agg(
         F.expr("sort_array(collect_list(number)) AS concepts")
     )

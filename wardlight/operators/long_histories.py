@@ -16,9 +16,9 @@ from wardlight.operators.networks import read_visits
 from wardlight.operators.scoring import TrainedNetwork, score_visit_sequences, to_histories
 from wardlight.operators.sequences import visit_sequences, visit_timeline
 from wardlight.support.batches import pieces, to_lists, to_matrix
-from wardlight.support.scratch import materialize, reusable
+from wardlight.support.scratch import materialize, release, reusable
 from wardlight.support.sizing import spread
-from wardlight.support.skew import lookup_join
+from wardlight.support.skew import HotKeys, lookup_join
 
 SEGMENT_VISITS = 1_000
 
@@ -32,26 +32,38 @@ _SEGMENT = ["patient_id", "segment"]
 def score_visits(encoded: DataFrame, model: TrainedNetwork) -> DataFrame:
     """`n_visits` and the `probability` of death per patient, from one row per visit."""
     encoded = reusable(encoded)
-    lengths = encoded.groupBy("patient_id").count()
+    lengths = reusable(encoded.groupBy("patient_id").count())
     long_ids = reusable(lengths.where(F.col("count") > SEGMENT_VISITS).select("patient_id"))
     if long_ids.isEmpty():
-        return _score_whole(encoded, model)
-    short = lookup_join(encoded, long_ids, "patient_id", "left_anti")
-    long = lookup_join(encoded, long_ids, "patient_id", "left_semi")
-    return _score_whole(short, model).union(_score_in_segments(long, model))
+        return _score_whole(visit_sequences(encoded), model)
+    busy = HotKeys(lengths)
+    short = lookup_join(encoded, long_ids, "patient_id", "left_anti", busy)
+    long = lookup_join(encoded, long_ids, "patient_id", "left_semi", busy)
+    whole = _score_whole(visit_sequences(short), model)
+    return whole.union(_score_in_segments(visit_timeline(long), model))
+
+
+def score_histories(sequences: DataFrame, model: TrainedNetwork) -> DataFrame:
+    """As `score_visits`, from a stored table with each patient's `visits` in one row."""
+    is_long = F.size("visits") > SEGMENT_VISITS
+    whole, long = _score_whole(sequences.where(~is_long), model), sequences.where(is_long)
+    if long.isEmpty():
+        return whole
+    timeline = long.selectExpr(
+        "patient_id", "size(visits) AS n_visits", "posexplode(visits) AS (visit_no, codes)"
+    )
+    return whole.union(_score_in_segments(timeline, model))
 
 
-def _score_whole(encoded: DataFrame, model: TrainedNetwork) -> DataFrame:
-    scored = score_visit_sequences(visit_sequences(encoded), lambda: model)
+def _score_whole(sequences: DataFrame, model: TrainedNetwork) -> DataFrame:
+    scored = score_visit_sequences(sequences, lambda: model)
     return scored.select("patient_id", "n_visits", "probability")
 
 
-def _score_in_segments(encoded: DataFrame, model: TrainedNetwork) -> DataFrame:
-    segments = materialize(
-        visit_timeline(encoded)
-        .groupBy("patient_id", F.expr(f"visit_no DIV {SEGMENT_VISITS} AS segment"), "n_visits")
-        .agg(F.expr("sort_array(collect_list(struct(visit_no, codes))).codes AS visits"))
-    )
+def _score_in_segments(timeline: DataFrame, model: TrainedNetwork) -> DataFrame:
+    segment = F.expr(f"visit_no DIV {SEGMENT_VISITS} AS segment")
+    visits = F.expr("sort_array(collect_list(struct(visit_no, codes))).codes AS visits")
+    segments = materialize(timeline.groupBy("patient_id", segment, "n_visits").agg(visits))
     empty_memory = F.array_repeat(F.lit(0.0), 2 * model.network.shapes["state"][1])
     read = materialize(_read_segments(segments.withColumn("start", empty_memory), model))
     while True:
@@ -62,7 +74,9 @@ def _score_in_segments(encoded: DataFrame, model: TrainedNetwork) -> DataFrame:
             break
         again = segments.join(stale.selectExpr(*_SEGMENT, "handed AS start"), _SEGMENT)
         settled = read.join(stale, _SEGMENT, "left_anti")
-        read = materialize(settled.unionByName(_read_segments(again, model)))
+        previous, read = read, materialize(settled.unionByName(_read_segments(again, model)))
+        release(previous)
+    release(segments)
     return read.where(f"segment = (n_visits - 1) DIV {SEGMENT_VISITS}").select(
         "patient_id",
         F.col("n_visits").cast("int"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.support.scratch import reusable
-from wardlight.support.skew import Join, lookup_join
+from wardlight.support.skew import HotKeys, Join, lookup_join
 
 PREDICTION_DAYS = 30
 OBSERVATION_DAYS = 2000
@@ -35,15 +35,20 @@ def label_events(events: DataFrame, mortality: DataFrame, join: Join = lookup_jo
     )
 
 
+def last_events(events: DataFrame) -> DataFrame:
+    """`last_date` and `n_rows` per patient. Events without a code or value still set the date."""
+    patients = events.where("patient_id IS NOT NULL").groupBy("patient_id")
+    return patients.agg(F.max("event_date").alias("last_date"), F.count("*").alias("n_rows"))
+
+
 def index_dates(
     events: DataFrame, mortality: DataFrame, prediction_days: int = PREDICTION_DAYS
 ) -> DataFrame:
-    """`label` and `index_date` per patient. Events without a code or value still set the date."""
-    last_seen = events.groupBy("patient_id").agg(F.max("event_date").alias("last_date"))
+    """`label`, `index_date` and `n_rows`, the number of events, per patient."""
     before_death = F.date_sub("death_date", prediction_days)
     index_date = F.when(F.col("label") == 1, before_death).otherwise(F.col("last_date"))
-    return label_events(last_seen, mortality, DataFrame.join).select(
-        "patient_id", "label", index_date.alias("index_date")
+    return label_events(last_events(events), mortality, DataFrame.join).select(
+        "patient_id", "label", index_date.alias("index_date"), "n_rows"
     )
 
 
@@ -55,9 +60,12 @@ def index_events(
     Index dates are aggregated and joined back. A window by patient would give one task the whole
     history of the busiest patient.
     """
-    dates = reusable(index_dates(events, mortality, prediction_days))
-    indexed = lookup_join(events.where("patient_id IS NOT NULL"), dates, "patient_id")
-    return indexed.withColumn("days_before_index", F.datediff("index_date", "event_date"))
+    return _dated(events, index_dates(events, mortality, prediction_days))
+
+
+def index_new_events(events: DataFrame) -> DataFrame:
+    """As `index_events` where no outcome is known: everyone is indexed on their last event."""
+    return _dated(events, last_events(events).withColumnRenamed("last_date", "index_date"))
 
 
 def observation_window(indexed: DataFrame, days: int = OBSERVATION_DAYS) -> DataFrame:
@@ -65,7 +73,18 @@ def observation_window(indexed: DataFrame, days: int = OBSERVATION_DAYS) -> Data
     return indexed.where(F.col("value").isNotNull() & F.col("days_before_index").between(0, days))
 
 
-def event_count_features(windowed: DataFrame) -> DataFrame:
-    """`n_events` per patient and code, with the label. Tests are counted like all other events."""
+def event_count_features(windowed: DataFrame, carry: str = "label") -> DataFrame:
+    """`n_events` per patient and code, with one column that is the same in all a patient's rows.
+
+    Tests are counted like all other events.
+    """
     coded = windowed.where("event_id IS NOT NULL")
-    return coded.groupBy("patient_id", "event_id", "label").agg(F.count("*").alias("n_events"))
+    return coded.groupBy("patient_id", "event_id", carry).agg(F.count("*").alias("n_events"))
+
+
+def _dated(events: DataFrame, dates: DataFrame) -> DataFrame:
+    dates = reusable(dates)
+    busy = HotKeys(dates.select("patient_id", "n_rows"))
+    identified = events.where("patient_id IS NOT NULL")
+    indexed = lookup_join(identified, dates.drop("n_rows"), "patient_id", hot_keys=busy)
+    return indexed.withColumn("days_before_index", F.datediff("index_date", "event_date"))

@@ -5,12 +5,13 @@ patient id are ignored, and repeated events count.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.support.sizing import fits_broadcast
-from wardlight.support.skew import Join, lookup_join
+from wardlight.support.scratch import reusable
+from wardlight.support.skew import HotKeys, Join, lookup_join
 
 COHORTS = ("alive", "dead")
 MEASURES = ("event_count", "encounter_count", "record_length")
@@ -31,18 +32,27 @@ def with_cohort(rows: DataFrame, mortality: DataFrame, join: Join = lookup_join)
     return join(_identified(rows), dead, "patient_id", "left").fillna("alive", "cohort")
 
 
-def split_by_cohort(events: DataFrame, mortality: DataFrame) -> tuple[DataFrame, DataFrame]:
+def join_knowing(histories: DataFrame) -> Join:
+    """A `lookup_join` of events that takes the busy patients from their `patient_histories`."""
+    return partial(lookup_join, hot_keys=HotKeys(histories.select("patient_id", "event_count")))
+
+
+def split_by_cohort(
+    events: DataFrame, mortality: DataFrame, join: Join = lookup_join
+) -> tuple[DataFrame, DataFrame]:
     """`patient_id`, `event_id` and `event_date` of the living's events, and of the deceased's."""
-    marked = with_cohort(events.select("patient_id", "event_id", "event_date"), mortality)
+    marked = with_cohort(events.select("patient_id", "event_id", "event_date"), mortality, join)
     return tuple(marked.where(F.col("cohort") == name).drop("cohort") for name in COHORTS)
 
 
-def register_cohort_views(events: DataFrame, mortality: DataFrame) -> None:
+def register_cohort_views(
+    events: DataFrame, mortality: DataFrame, join: Join = lookup_join
+) -> None:
     """Make `events`, `mortality`, `alive_events` and `dead_events` available to SQL.
 
     Registering again replaces the definitions; the files behind them are never touched.
     """
-    alive_events, dead_events = split_by_cohort(events, mortality)
+    alive_events, dead_events = split_by_cohort(events, mortality, join)
     events.createOrReplaceTempView("events")
     mortality.createOrReplaceTempView("mortality")
     alive_events.createOrReplaceTempView("alive_events")
@@ -60,15 +70,13 @@ def patient_histories(events: DataFrame, mortality: DataFrame) -> DataFrame:
     return with_cohort(histories, mortality, DataFrame.join)
 
 
-def history_stats(
-    events: DataFrame, mortality: DataFrame, measures: Sequence[str] = MEASURES
-) -> DataFrame:
-    """`avg`, `median`, `min` and `max` per `cohort` and `measure`, from one scan of the events.
+def history_stats(histories: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """`avg`, `median`, `min` and `max` per `cohort` and `measure`, from `patient_histories`.
 
     The median is exact. Spark keeps one counter per distinct value for it, and counts of days or
     events take few distinct values however many patients there are.
     """
-    values = patient_histories(events, mortality).unpivot("cohort", list(measures), "measure", "n")
+    values = histories.unpivot("cohort", list(measures), "measure", "n")
     return (
         values.where("n IS NOT NULL")
         .groupBy("cohort", "measure")
@@ -83,27 +91,32 @@ def history_stats(
 
 def event_count_stats(events: DataFrame, mortality: DataFrame) -> DataFrame:
     """Average, least and most coded events per patient, by cohort."""
-    return history_stats(events, mortality, ["event_count"]).drop("measure", "median")
+    histories = patient_histories(events, mortality)
+    return history_stats(histories, ["event_count"]).drop("measure", "median")
 
 
 def encounter_count_stats(events: DataFrame, mortality: DataFrame) -> DataFrame:
     """Average, median, least and most distinct event days per patient, by cohort."""
-    return history_stats(events, mortality, ["encounter_count"]).drop("measure")
+    return history_stats(patient_histories(events, mortality), ["encounter_count"]).drop("measure")
 
 
 def record_length_stats(events: DataFrame, mortality: DataFrame) -> DataFrame:
     """Average, median, least and most days from a patient's first event to the last, by cohort."""
-    return history_stats(events, mortality, ["record_length"]).drop("measure")
+    return history_stats(patient_histories(events, mortality), ["record_length"]).drop("measure")
 
 
 def top_codes(
-    events: DataFrame, mortality: DataFrame, k: int = 5, prefixes: Sequence[str] = CODE_CATEGORIES
+    events: DataFrame,
+    mortality: DataFrame,
+    k: int = 5,
+    prefixes: Sequence[str] = CODE_CATEGORIES,
+    join: Join = lookup_join,
 ) -> DataFrame:
     """The `k` codes with the most events per cohort and category; ties go to the lower code."""
     code = F.col("event_id")
     category = F.coalesce(*[F.when(code.startswith(prefix), prefix) for prefix in prefixes])
     coded = events.where(category.isNotNull()).select("patient_id", "event_id")
-    counts = with_cohort(coded, mortality).groupBy("cohort", "event_id").count()
+    counts = with_cohort(coded, mortality, join).groupBy("cohort", "event_id").count()
     place = F.expr(
         "row_number() OVER (PARTITION BY cohort, category ORDER BY n_events DESC, event_id)"
     )
@@ -115,44 +128,34 @@ def top_codes(
 
 
 def estimate_cohort_profile(events: DataFrame, mortality: DataFrame) -> DataFrame:
-    """Cohort sizes from counts and sketches, without shuffling any event, day or code.
+    """Cohort sizes from per-patient counts and one sketch of the codes per cohort.
 
-    Events and patients are counted exactly. Distinct codes and encounters are HyperLogLog
-    estimates, and the two quantiles of events per patient are within 0.01% of their rank.
+    Events, patients and encounters are counted exactly. Distinct codes are a HyperLogLog estimate,
+    and the two quantiles of events per patient are within 0.01% of their rank.
     """
-    patients = events.groupBy("patient_id").agg(F.count("event_id").alias("n"))
-    sizes = (
-        with_cohort(patients, mortality, DataFrame.join)
+    histories = reusable(patient_histories(events, mortality))
+    sizes = histories.groupBy("cohort").agg(
+        F.sum("event_count").alias("n_events"),
+        F.count("*").alias("n_patients"),
+        F.sum("encounter_count").alias("n_encounters"),
+        F.percentile_approx("event_count", [0.5, 0.99]).alias("quantiles"),
+    )
+    coded = events.where("event_id IS NOT NULL").selectExpr("patient_id", "xxhash64(event_id) code")
+    sketches = (
+        with_cohort(coded, mortality, join_knowing(histories))
         .groupBy("cohort")
-        .agg(
-            F.sum("n").alias("n_events"),
-            F.count("*").alias("n_patients"),
-            F.percentile_approx("n", [0.5, 0.99]).alias("quantiles"),
-        )
+        .agg(F.hll_sketch_agg("code", SKETCH_LOG_SIZE).alias("codes"))
     )
-    return sizes.join(_cohort_sketches(events, mortality), "cohort").selectExpr(
+    return sizes.join(sketches, "cohort", "left").selectExpr(
         "cohort",
         "n_events",
         "n_patients",
-        "hll_sketch_estimate(codes) AS n_codes",
-        "hll_sketch_estimate(encounters) AS n_encounters",
+        "zeroifnull(hll_sketch_estimate(codes)) AS n_codes",
+        "n_encounters",
         "quantiles[0] AS median_events",
         "quantiles[1] AS p99_events",
     )
 
 
-def _cohort_sketches(events: DataFrame, mortality: DataFrame) -> DataFrame:
-    """Sketch each cohort during the scan, or each patient if the deaths are too many to send."""
-    keys = {
-        "codes": F.expr("if(event_id IS NULL, NULL, xxhash64(event_id))"),
-        "encounters": F.expr("if(event_date IS NULL, NULL, xxhash64(patient_id, event_date))"),
-    }
-    sketches = [F.hll_sketch_agg(key, SKETCH_LOG_SIZE).alias(name) for name, key in keys.items()]
-    if fits_broadcast(mortality):
-        return with_cohort(events, mortality).groupBy("cohort").agg(*sketches)
-    patients = with_cohort(events.groupBy("patient_id").agg(*sketches), mortality, DataFrame.join)
-    return patients.groupBy("cohort").agg(*[F.hll_union_agg(name).alias(name) for name in keys])
-
-
 def _identified(rows: DataFrame) -> DataFrame:
     return rows.where("patient_id IS NOT NULL")

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from wardlight.operators.similarity import N_SIMILAR
 from wardlight.support.batches import resident, sparse_rows, sum_batches
 from wardlight.support.ordering import top_rows
-from wardlight.support.scratch import materialize
-from wardlight.support.skew import lookup_join
+from wardlight.support.scratch import materialize, release
+from wardlight.support.sizing import Limit
+from wardlight.support.skew import HotKeys, lookup_join
 
 WALK_STEPS = 100
 RESTART_SHARE = 0.15
@@ -28,8 +29,9 @@ RESTART_SHARE = 0.15
 EXACT = 1e-14
 # Scores this close, relative to their size, are tied.
 TIE_TOLERANCE = 1e-12
-# Up to this many concepts their mass (8 MB) is sent to the tasks; beyond it, it is joined.
-MAX_BROADCAST_CONCEPTS = 1_000_000
+# Up to this many concepts their mass (8 MB) is sent to the tasks; beyond it, it is joined. Both ways
+# keep to the tolerance, but within it they differ.
+MAX_BROADCAST_CONCEPTS = Limit("spark.wardlight.maxBroadcastConcepts", 1_000_000)
 
 
 class _Schedule(NamedTuple):
@@ -69,7 +71,8 @@ def walk_scores(
         "concepts": F.coalesce("concepts", F.array()),
         "restart": F.when(F.col("is_seed"), 1 / max(n_seeds, 1)).otherwise(0.0),
     })
-    walk = _walk_by_broadcast if n_concepts <= MAX_BROADCAST_CONCEPTS else _walk_by_joins
+    fits = n_concepts <= MAX_BROADCAST_CONCEPTS.of(sets.sparkSession)
+    walk = _walk_by_broadcast if fits else _walk_by_joins
     walked = walk(graph, n_concepts, _Schedule.of(steps, alpha), tolerance)
     score = alpha * F.col("restart") + (1 - alpha) * F.col("received")
     return walked.select(*patients.columns, score.alias("score"))
@@ -182,9 +185,11 @@ def _walk_by_joins(
             F.count("*").alias("holders"), F.expr("sum(restart / degree) AS seeded")
         )
     )
+    common = HotKeys(concepts.select("concept", "holders"))
 
     def received(shares: DataFrame) -> DataFrame:
-        arriving = lookup_join(links.select("patient_id", "concept"), shares, "concept")
+        held = links.select("patient_id", "concept")
+        arriving = lookup_join(held, shares, "concept", hot_keys=common)
         return arriving.groupBy("patient_id").agg(F.sum("share").alias("received"))
 
     # Earlier hops than these have less than the tolerance left of their influence.
@@ -194,7 +199,8 @@ def _walk_by_joins(
         returning = links.join(received(shares), "patient_id").groupBy("concept")
         hopped = returning.agg(F.expr("sum(received / degree) AS hopped"))
         mass = f"{schedule.inflow}D * seeded + {schedule.carried}D * hopped"
-        shares = materialize(
+        previous, shares = shares, materialize(
             concepts.join(hopped, "concept").selectExpr("concept", f"({mass}) / holders AS share")
         )
+        release(previous)
     return graph.join(received(shares), "patient_id", "left").fillna(0.0, "received")

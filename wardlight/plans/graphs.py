@@ -73,11 +73,15 @@ def graph_edges(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def graph_adjacency(
-    spark: SparkSession, source: Source, *, kind: str = "patient", n_parts: int = 1
+    spark: SparkSession,
+    source: Source,
+    *,
+    kind: str = "patient",
+    neighbors_per_row: int = graph.NEIGHBORS_PER_ROW,
 ) -> DataFrame:
     """Neighbours, degree and transition weight of the vertices of one `kind`, or of 'all'."""
     vertices, edges = _vertices_and_edges(spark, source, graph.concept_links)
-    return graph.graph_adjacency(vertices, edges, kind, n_parts)
+    return graph.graph_adjacency(vertices, edges, kind, neighbors_per_row)
 
 
 def similar_patients_jaccard(

@@ -11,7 +11,7 @@ from wardlight.operators.observation import OBSERVATION_DAYS, PREDICTION_DAYS
 from wardlight.operators.sampling import SAMPLING_SEED, TEST_FRACTION
 from wardlight.plans.inputs import events_and_deaths
 from wardlight.sources.artifacts import save_artifact
-from wardlight.sources.delimited import in_total_order, read_export, write_delimited, write_sorted
+from wardlight.sources.delimited import read_export, write_delimited, write_sorted
 from wardlight.sources.svmlight import SPLITS, svmlight_line, write_lines
 from wardlight.sources.tables import Source, read_table
 from wardlight.support.concurrency import run_together
@@ -41,25 +41,23 @@ def mortality_features(
     """
     output = output_folder(spark, output)
     indexed = index_events(spark, source, prediction_days=prediction_days).select(*_EXPORTED)
+    windowed = observation.observation_window(indexed, window_days)
 
-    def build_samples(events: DataFrame) -> DataFrame:
-        windowed = observation.observation_window(events, window_days)
+    def build_samples() -> DataFrame:
         counts = materialize(observation.event_count_features(windowed))
         return _write_samples(counts, output, test_fraction, seed, export_stages)
 
-    if not export_stages:
-        return build_samples(indexed)
-    # The events are joined and sorted once, for their three exports and for the counts.
-    with cached(in_total_order(indexed, _WINDOW_ORDER)) as ordered:
-        stages = {
-            "alive_events": ordered.where("label = 0"),
-            "dead_events": ordered.where("label = 1"),
-            "window_events": observation.observation_window(ordered, window_days),
-        }
-        samples, _ = run_together(
-            spark, [partial(build_samples, ordered), partial(_write_stages, stages, output)]
-        )
-    return samples
+    stages = {
+        "alive_events": indexed.where("label = 0"),
+        "dead_events": indexed.where("label = 1"),
+        "window_events": windowed,
+    }
+    exports = [
+        partial(write_sorted, rows, f"{output}/{name}", _WINDOW_ORDER)
+        for name, rows in stages.items()
+        if export_stages
+    ]
+    return run_together(spark, [build_samples, *exports])[0]
 
 
 def label_events(spark: SparkSession, source: Source) -> DataFrame:
@@ -188,9 +186,5 @@ def _export_features(scaled: DataFrame, output: str) -> None:
             "encoded_features": ordered.select("patient_id", "idx", "n_events"),
             "scaled_features": ordered.select("patient_id", "idx", "value"),
         }
-        _write_stages(stages, output)
-
-
-def _write_stages(stages: dict[str, DataFrame], output: str) -> None:
-    for name, rows in stages.items():
-        write_delimited(rows, f"{output}/{name}")
+        for name, rows in stages.items():
+            write_delimited(rows, f"{output}/{name}")

@@ -14,28 +14,39 @@ from wardlight.sources.catalog import publish_cohort_tables
 from wardlight.sources.delimited import write_delimited
 from wardlight.sources.tables import Source
 from wardlight.support.concurrency import run_together
-from wardlight.support.scratch import output_folder
+from wardlight.support.scratch import output_folder, reusable
 
 
 def cohort_profile_report(
-    spark: SparkSession, source: Source, output: str | None = None, *, k: int = 5
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    k: int = 5,
+    database: str | None = None,
 ) -> DataFrame:
     """The whole cohort profile as one long table of `cohort`, `measure`, `item` and `value`.
 
     It holds the summaries of events, encounters and record length per patient, and the `k`
     commonest diagnoses, tests and drugs with their `place`. The job registers the cohort views,
     stores the table as `profile`, and exports each summary to `<measure>_<cohort>` as one line.
+    With a `database`, the two tables and the views are also re-created in the catalog. The events
+    are scanned twice.
     """
     output = output_folder(spark, output)
     events, mortality = events_and_deaths(spark, source)
-    profiling.register_cohort_views(events, mortality)
+    histories = reusable(profiling.patient_histories(events, mortality))
+    join = profiling.join_knowing(histories)
+    profiling.register_cohort_views(events, mortality, join)
+    if database is not None:
+        publish_cohort_tables(spark, source, database)
 
     statistics = (
-        profiling.history_stats(events, mortality)
+        profiling.history_stats(histories)
         .unpivot(["cohort", "measure"], None, "item", "value")
         .where("NOT (measure = 'event_count' AND item = 'median')")
     )
-    commonest = profiling.top_codes(events, mortality, k).select(
+    commonest = profiling.top_codes(events, mortality, k, join=join).select(
         "cohort",
         F.concat(F.lit("top_"), lower("category")).alias("measure"),
         F.col("event_id").alias("item"),

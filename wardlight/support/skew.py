@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,20 +20,54 @@ SAMPLED_BYTES = 256 * 1024 * 1024
 Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
 
 
+class HotKeys:
+    """The keys that fill more than one slice of a shuffle, with the slices that each needs.
+
+    They are found from a table with a row per key and its number of facts in the last column, once,
+    and only if a join asks. There cannot be more of them than slices. The counts only steer where
+    rows go, so those of a sample or of a superset of the facts will do.
+    """
+
+    def __init__(self, counts: DataFrame):
+        self._counts = counts
+
+    @classmethod
+    def sampled_from(cls, facts: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """For facts that nothing has counted yet; this costs a scan of their keys."""
+        fraction = min(1.0, max(1e-6, SAMPLED_BYTES / max(1, input_bytes(facts))))
+        return cls(facts.select(*keys).sample(fraction, seed=0).groupBy(*keys).count())
+
+    @cached_property
+    def slices(self) -> DataFrame | None:
+        """The hot keys with their `_slices`, ready to be broadcast, or None if there are none."""
+        spark, (*keys, count) = self._counts.sparkSession, self._counts.columns
+        n_slices = SLICES_PER_PARTITION * shuffle_partitions(spark)
+        share = F.try_divide(count, self._counts.agg(F.sum(count)).scalar())
+        slices = self._counts.select(*keys, F.ceil(share * n_slices).cast("int").alias("_slices"))
+        hot = collect_bounded(slices.where("_slices > 1"), n_slices, "hot keys")
+        return F.broadcast(spark.createDataFrame(hot, slices.schema)) if hot.num_rows else None
+
+
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join many facts per key to a table with one row per key.
 
     A lookup table within the broadcast threshold is broadcast. Otherwise the facts of each hot key
     are dealt to several tasks, and only those keys' lookup rows are copied. `how` may be inner,
-    left, left_semi or left_anti. Streams are not salted: a micro-batch bounds its own hot keys.
+    left, left_semi or left_anti. A caller that has counted the keys passes its `hot_keys`, which
+    saves a scan. A stream cannot be sampled, so it is salted only if they are given.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot = None if facts.isStreaming else _hot_keys(facts, keys)
-    if hot is None:
+    if hot_keys is None and not facts.isStreaming:
+        hot_keys = HotKeys.sampled_from(facts, keys)
+    if hot_keys is None or (hot := hot_keys.slices) is None:
         return facts.join(lookup, keys, how)
 
     slices = F.coalesce("_slices", F.lit(1))
@@ -45,20 +80,3 @@ def lookup_join(
         "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
     )
     return dealt.drop("_slices").join(copied.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The keys that fill more than one slice of the shuffle, with the slices that each needs.
-
-    There cannot be more such keys than slices. The sample only steers where rows go.
-    """
-    spark = facts.sparkSession
-    n_slices = SLICES_PER_PARTITION * shuffle_partitions(spark)
-    fraction = min(1.0, max(1e-6, SAMPLED_BYTES / max(1, input_bytes(facts))))
-    counts = facts.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    total = counts.agg(F.sum("count")).scalar()
-    slices = counts.select(
-        *keys, F.ceil(F.col("count") * n_slices / total).cast("int").alias("_slices")
-    )
-    hot = collect_bounded(slices.where("_slices > 1"), n_slices, "hot keys")
-    return F.broadcast(spark.createDataFrame(hot, slices.schema)) if hot.num_rows else None
