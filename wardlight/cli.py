@@ -35,6 +35,7 @@ JOB_MODULES = (
 
 _OPTION_TYPES = {
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     str: {},
     str | None: {},

@@ -17,6 +17,7 @@ from wardlight.support.scratch import reusable
 from wardlight.support.skew import lookup_join
 
 BATCH_SIZE = 300
+CODES_PER_ROW = 100_000
 
 # Visits go by instant and then by id; those without an instant come last.
 VISIT_ORDER = ("isnull(ts)", "ts", "encounter_id")
@@ -66,6 +67,18 @@ def encode_visits(
     return joined.withColumn("codes", F.coalesce("codes", F.array()))
 
 
+def encode_visits_in_parts(
+    visits: DataFrame, categories: DataFrame, code_map: DataFrame, codes_per_row: int
+) -> DataFrame:
+    """As `encode_visits`, with a row per `part` of a visit, so that no task holds a huge one."""
+    known = lookup_join(categories, code_map, "category").drop("category")
+    placed = number_rows(known, [F.isnull("seq_num"), "seq_num", "idx"], ["encounter_id"])
+    part = F.expr(f"position DIV {codes_per_row:d} AS part")
+    codes = F.expr("sort_array(collect_list(struct(position, idx))).idx AS codes")
+    joined = visits.join(placed.groupBy("encounter_id", part).agg(codes), "encounter_id", "left")
+    return joined.withColumn("codes", F.coalesce("codes", F.array())).fillna(0, "part")
+
+
 def visit_timeline(encoded: DataFrame) -> DataFrame:
     """Add each visit's `visit_no` in its history, from 0, and that history's `n_visits`.
 

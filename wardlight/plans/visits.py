@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.text import icd9_category
-from wardlight.operators import evaluation, long_histories, scoring, sequences
+from wardlight.operators import evaluation, long_histories, scoring, sequences, training
 from wardlight.operators.sequences import BATCH_SIZE, CategoryRule
-from wardlight.operators.training import Schedule, train_visit_classifier
 from wardlight.plans.inputs import read_tables
 from wardlight.sources.artifacts import load_artifact, save_artifact
 from wardlight.sources.delimited import write_predictions, write_reports
@@ -36,13 +35,18 @@ def sequence_datasets(
     return save_artifact(histories, f"{output}/sequences", ["split"])
 
 
-def visit_timeline(spark: SparkSession, source: Source) -> DataFrame:
-    """The visit histories as one numbered row per visit, for those too long to fit in one row."""
+def visit_timeline(
+    spark: SparkSession, source: Source, *, codes_per_row: int = sequences.CODES_PER_ROW
+) -> DataFrame:
+    """The visit histories as one numbered row per visit, for those too long to fit in one row.
+
+    A visit with more than `codes_per_row` codes goes on in further rows, numbered in `part`.
+    """
     visits, categories = _study(spark, source)
-    code_map = sequences.fit_code_map(visits, categories)
-    encoded = sequences.encode_visits(visits, categories, code_map)
-    return sequences.visit_timeline(encoded).select(
-        "patient_id", "split", "label", "visit_no", "n_visits", "encounter_id", "ts", "codes"
+    code_map = reusable(sequences.fit_code_map(visits, categories))
+    timeline = sequences.visit_timeline(visits)
+    return sequences.encode_visits_in_parts(timeline, categories, code_map, codes_per_row).select(
+        "patient_id", "split", "label", "visit_no", "n_visits", "encounter_id", "ts", "part", "codes"
     )
 
 
@@ -89,14 +93,22 @@ def train_visit_risk_model(
     output: str | None = None,
     *,
     datasets: str | None = None,
-    max_passes: int = 130,
+    max_passes: int = 30,
+    batch_size: int = training.BATCH_SIZE,
+    learning_rate: float = training.LEARNING_RATE,
+    patience: int | None = None,
+    n_shards: int = training.N_SHARDS,
     seed: int = 1,
 ) -> DataFrame:
     """Train the recurrent mortality model, keep its best state and score the test patients with it.
 
     `datasets` is an output folder of `sequence_datasets`, which is run first if there is none. The
     job writes `history`, `model_weights.parquet` with the model's code map, `validation_confusion`
-    and the test patients' `predictions`. All scores come from the reloaded model.
+    and the test patients' `predictions`. All scores come from the reloaded model. If nobody could
+    be trained on, the model and both reports say so in `is_trained`.
+
+    Every pass is run and evaluated, unless `patience` passes in a row bring no better validation
+    accuracy. `n_shards` tasks train at once; on a cluster, take one per 50,000 patients or so.
     """
     output = output_folder(spark, output)
     if datasets is None:
@@ -108,22 +120,25 @@ def train_visit_risk_model(
         "patient_id bigint, label int, visits array<array<int>>, split string",
     )
 
-    training = train_visit_classifier(histories, code_map.count(), Schedule(max_passes, seed=seed))
+    schedule = training.Schedule(max_passes, batch_size, learning_rate, patience, n_shards, seed)
+    trained = training.train_visit_classifier(histories, code_map.count(), schedule)
     codes = code_map.selectExpr(
-        "'lstm'", str(training.epoch), "'codes'", "idx", "category", "0D", "array()"
+        "'lstm'", str(trained.epoch), "'codes'", "idx", "category", "0D", "array()"
     )
-    weights = training.best.to_table(spark, training.epoch).union(codes).coalesce(1)
+    weights = trained.marked(trained.best.to_table(spark, trained.epoch).union(codes)).coalesce(1)
     model, _ = scoring.load_visit_model(save_artifact(weights, f"{output}/model_weights.parquet"))
 
     held_out = histories.where("split IN ('validation', 'test')")
-    scored = materialize(scoring.score_visit_sequences(held_out, lambda: model))
+    scores = long_histories.score_histories(held_out, model)
+    scored = materialize(held_out.drop("visits").join(scores, "patient_id"))
     validation = scored.where("split = 'validation'").withColumn(
         "prediction", F.expr("int(probability > 0.5D)")
     )
     risks = scored.where("split = 'test'").drop("split")
+    confusion = evaluation.confusion_matrix(validation, OUTCOME_NAMES)
     reports = {
-        "history": training.history_table(spark),
-        "validation_confusion": evaluation.confusion_matrix(validation, OUTCOME_NAMES),
+        "history": trained.marked(trained.history_table(spark)),
+        "validation_confusion": trained.marked(confusion),
     }
     run_together(
         spark,

@@ -11,7 +11,7 @@ SELECT category, CAST(row_number() OVER (ORDER BY category) - 1 AS INT) AS idx
 FROM ({DIAGNOSIS_CATEGORIES}) JOIN ({_STUDY_VISITS}) USING (encounter_id)
 WHERE split = 'train' AND category IS NOT NULL GROUP BY category"""
 
-VISIT_TIMELINE = f"""
+_WHOLE_VISITS = f"""
 SELECT patient_id, split, label,
        row_number() OVER (PARTITION BY patient_id ORDER BY ts NULLS LAST, encounter_id) - 1
            AS visit_no,
@@ -22,9 +22,14 @@ FROM ({_STUDY_VISITS}) LEFT JOIN (
     FROM ({DIAGNOSIS_CATEGORIES}) JOIN ({CODE_MAP}) USING (category) GROUP BY encounter_id
 ) USING (encounter_id)"""
 
+VISIT_TIMELINE = f"""
+SELECT * EXCLUDE (codes), codes[100000 * part + 1 : 100000 * (part + 1)] AS codes
+FROM (SELECT *, unnest(range(greatest(len(codes) + 99999, 100000) // 100000)) AS part
+      FROM ({_WHOLE_VISITS}))"""
+
 VISIT_SEQUENCES = f"""
 SELECT patient_id, split, label, list(codes ORDER BY visit_no) AS visits
-FROM ({VISIT_TIMELINE}) GROUP BY patient_id, split, label"""
+FROM ({_WHOLE_VISITS}) GROUP BY patient_id, split, label"""
 
 SEQUENCE_DIMENSIONS = f"""
 SELECT split, count(*) AS n_patients, count(*) FILTER (label = 1) AS n_dead,
