@@ -89,7 +89,8 @@ def test_the_lowest_id_stands_in_for_an_unregistered_seed(spark, tmp_path):
 
 
 def test_nearest_patients_are_exact_over_many_tiles(spark, monkeypatch):
-    monkeypatch.setattr(tiles, "BLOCK_PATIENTS", 16)
+    monkeypatch.setattr(tiles, "TILE_PATIENTS", 16)
+    monkeypatch.setattr(tiles, "GROUP_PATIENTS", 30)
     concepts, expected = crowd(), []
     for patient, own in concepts.items():
         others = [(-jaccard(own, concepts[other]), other) for other in concepts if other != patient]

@@ -7,23 +7,37 @@ few that are left are checked against the whole sets.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.support.batches import list_parts, to_lists
+from wardlight.support.batches import (
+    SparseRows,
+    list_parts,
+    map_batches,
+    pieces,
+    ranges,
+    sparse_rows,
+    to_lists,
+)
 from wardlight.support.scratch import materialize, reusable
+from wardlight.support.sizing import spread
 from wardlight.support.skew import lookup_join
 
 CLOSE_SIMILARITY = 0.5
 MISS_RATE = 0.01
+BAND_LENGTH = 3
 
 # The most patients of one key that meet on either side of the join.
 GROUP_PATIENTS = 2_000
+# Crowded keys are found on a sample of the patients that holds about this many of a full group.
+SAMPLED_PER_GROUP = 100
 
 _DIGEST_WORDS = range(4)
+_SETS_AT_ONCE = 256
 # Slack that keeps a rounding error in a bound from rejecting a pair exactly at the threshold.
 _SLACK = "1e-9"
 
@@ -31,37 +45,70 @@ _SLACK = "1e-9"
 def close_pairs(sets: DataFrame, threshold: float = CLOSE_SIMILARITY) -> DataFrame:
     """Exactly the pairs `src` < `dst` whose similarity is at least `threshold`.
 
-    With concepts in rarest-first order, the first concept that a close pair shares must leave room
-    for enough others behind it in both sets. So only the rare end of a set need serve as keys, and
-    less still for the smaller set of a pair (Xiao, Wang, Lin and Yu, 2008).
+    Sort the concepts into m classes. Among the first m * (k - 1) + 1 that a pair shares, k are of
+    one class, and in rarest-first order they must leave room for enough others behind them in both
+    sets. So a key is k concepts of one class from the rare end of a set (Wang et al., 2016), with
+    the size band of the pair's smaller set, which decides m.
     """
     _check_threshold(threshold)
-    described = _described(sets)
 
-    def keyed(least_shared: float) -> DataFrame:
-        n_keys = f"int(size - ceil({least_shared}D * size - {_SLACK}) + 1)"
-        return described.selectExpr(
-            "* EXCEPT (concepts)", f"posexplode(slice(concepts, 1, {n_keys})) AS (place, key)"
-        ).selectExpr("*", "size - place AS most_shared")
+    def keyed(patients: DataFrame, is_smaller: bool) -> DataFrame:
+        described = _described(spread(patients, "patient_id"))
+        schema = f"{described.drop('concepts').schema.toDDL()}, keys array<bigint>"
 
-    smaller, larger = keyed(2 * threshold / (1 + threshold)), keyed(threshold)
-    return _verified(_candidates(smaller, larger, threshold), sets, threshold)
+        def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in (piece for batch in batches for piece in pieces(batch, _SETS_AT_ONCE)):
+                keys = signatures(rows["concepts"], threshold, is_smaller)
+                yield rows.drop_columns("concepts").append_column("keys", keys)
+
+        return _one_per_key(map_batches(described, add_keys, schema))
+
+    crowded = _crowded_keys(keyed(_sample(sets), False))
+    candidates = _candidates(keyed(sets, True), keyed(sets, False), crowded, threshold)
+    return _verified(candidates, sets, threshold)
+
+
+def signatures(concepts: pa.Array, threshold: float, is_smaller: bool) -> pa.Array:
+    """The keys of non-empty sets, as the smaller or as the larger of a close pair.
+
+    A size band runs from one power of two to the next. Low thresholds admit partners of very unequal
+    size, whose combinations would be too many, so their keys are shorter.
+    """
+    sets = sparse_rows(concepts)
+    sizes = np.bincount(sets.rows)
+    behind = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(sets.rows))
+    least_partner = sizes if is_smaller else np.ceil(threshold * sizes - float(_SLACK))
+    owners, keys = [], []
+    for band in 2 ** np.arange(int(sizes.max()).bit_length()):
+        surely_shared = _least_shared(2 * band, threshold)
+        k = min(surely_shared, 3 if threshold >= 0.5 else 2 if threshold >= 0.3 else 1)
+        n_classes = max(1, surely_shared // (2 * max(k - 1, 1)))
+        needed = _least_shared(sizes + np.maximum(least_partner, band), threshold)
+        has_partners = (band <= sizes) & (least_partner < 2 * band)
+        is_early = behind >= needed[sets.rows] - n_classes * (k - 1)
+        rows, hashes = _combinations(sets.only(has_partners[sets.rows] & is_early), n_classes, k)
+        owners.append(rows)
+        keys.append(_scramble(hashes + np.uint64(band)).view(np.int64))
+    owners = np.concatenate(owners)
+    offsets = np.append(0, np.cumsum(np.bincount(owners, minlength=len(sizes)))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(keys)[np.argsort(owners, stable=True)])
 
 
 def approx_close_pairs(
     sets: DataFrame,
     threshold: float = CLOSE_SIMILARITY,
     miss_rate: float = MISS_RATE,
+    band_length: int = BAND_LENGTH,
     seed: int = 0,
 ) -> DataFrame:
     """Nearly all of `close_pairs`, found by banded MinHash, with their exact similarity.
 
     A pair right at the threshold is missed with probability `miss_rate`, a closer one less often
-    and equal sets never. Bands grow longer with the population, to keep chance meetings in
-    proportion to it.
+    and equal sets never. Whether a pair is found does not depend on anyone else. Each further hash
+    in `band_length` cuts chance meetings about tenfold, so add one per tenfold population.
     """
     _check_threshold(threshold)
-    band_length, n_bands = minhash_shape(sets.count(), threshold, miss_rate)
+    n_bands = 1 if threshold == 1 else math.ceil(math.log(miss_rate, 1 - threshold**band_length))
     rng = np.random.default_rng(seed)
     salts = rng.integers(2**64, size=(n_bands, band_length), dtype=np.uint64)
 
@@ -77,22 +124,46 @@ def approx_close_pairs(
         return to_lists(keys.view(np.int64).T)
 
     signed = _described(sets).withColumn("keys", band_keys("concepts")).drop("concepts")
-    keyed = materialize(signed).selectExpr(
-        "* EXCEPT (keys)", "posexplode(keys) AS (place, key)", "size AS most_shared"
-    )
-    return _verified(_candidates(keyed, keyed, threshold), sets, threshold)
+    keyed = _one_per_key(materialize(signed))
+    candidates = _candidates(keyed, keyed, _crowded_keys(_sample(keyed)), threshold)
+    return _verified(candidates, sets, threshold)
+
 
+def _least_shared(summed_sizes, threshold: float):
+    """The fewest concepts that a close pair with these sizes in all has in common."""
+    return np.ceil(threshold / (1 + threshold) * summed_sizes - float(_SLACK)).astype(int)
 
-def minhash_shape(n_patients: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """The hashes per band and the number of bands for a population."""
 
-    def bands_needed(length: int) -> int:
-        return 1 if threshold == 1 else math.ceil(math.log(miss_rate, 1 - threshold**length))
+def _combinations(sets: SparseRows, n_classes: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the hash of every `k` concepts that are of one set and of one class."""
+    hashed = _scramble(sets.columns.astype(np.uint64) + np.uint64(1))
+    groups = sets.rows * n_classes + (hashed % np.uint64(n_classes)).astype(int)
+    order = np.argsort(groups, stable=True)
+    hashed, ends = hashed[order], np.searchsorted(groups[order], groups[order], "right")
+    hashes, last = hashed, np.arange(len(order))
+    for _ in range(k - 1):
+        n_later = ends[last] - last - 1
+        last = ranges(last + 1, n_later)
+        hashes = _scramble(np.repeat(hashes, n_later)) + hashed[last]
+    return sets.rows[order][last], hashes
 
-    length = max(3, math.ceil(math.log10(max(n_patients, 1))) - 1)
-    while length > 1 and bands_needed(length) > 1_000:
-        length -= 1
-    return length, bands_needed(length)
+
+def _one_per_key(signed: DataFrame) -> DataFrame:
+    return signed.selectExpr("* EXCEPT (keys)", "posexplode(keys) AS (place, key)")
+
+
+def _sampling_stride() -> int:
+    return max(1, GROUP_PATIENTS // SAMPLED_PER_GROUP)
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    return rows.where(F.xxhash64("patient_id") % _sampling_stride() == 0)
+
+
+def _crowded_keys(sampled: DataFrame) -> DataFrame:
+    """The keys whose patients need several groups. The sample only steers where rows go."""
+    n_groups = F.ceil(F.count("*") * _sampling_stride() / GROUP_PATIENTS).cast("int")
+    return materialize(sampled.groupBy("key").agg(n_groups.alias("n_groups")).where("n_groups > 1"))
 
 
 def _check_threshold(threshold: float) -> None:
@@ -119,15 +190,15 @@ def _described(sets: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(smaller: DataFrame, larger: DataFrame, threshold: float) -> DataFrame:
+def _candidates(
+    smaller: DataFrame, larger: DataFrame, crowded: DataFrame, threshold: float
+) -> DataFrame:
     """The distinct pairs that share a key and that sizes and digests cannot rule out.
 
     The patients of a crowded key are hashed into groups, and each pair of groups is a join key of
     its own, so the work of one key is spread over the cluster and nobody is left out. Equal sets
     share all their keys, so they pass only on the first.
     """
-    n_groups = F.ceil(F.count("*") / GROUP_PATIENTS).cast("int").alias("n_groups")
-    crowded = reusable(larger.groupBy("key").agg(n_groups).where("n_groups > 1"))
 
     def grouped(side: DataFrame) -> DataFrame:
         return lookup_join(side, crowded, "key", "left").selectExpr(
@@ -142,7 +213,7 @@ def _candidates(smaller: DataFrame, larger: DataFrame, threshold: float) -> Data
     plausible = F.expr(f"""
         a.key = b.key AND a.own_group = b.other_group AND a.other_group = b.own_group
         AND (a.size < b.size OR a.size = b.size AND a.patient_id < b.patient_id)
-        AND least(a.most_shared, b.most_shared) >= {needed}
+        AND a.size >= {needed}
         AND (a.size + b.size - ({unshared})) / 2 >= {needed}
         AND (a.place = 0 OR a.fingerprint != b.fingerprint)""")
     met = grouped(smaller).alias("a").join(grouped(larger).alias("b").hint("merge"), plausible)

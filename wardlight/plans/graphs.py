@@ -109,10 +109,19 @@ def close_patient_pairs(
 
 
 def approx_close_patient_pairs(
-    spark: SparkSession, source: Source, *, threshold: float = CLOSE_SIMILARITY
+    spark: SparkSession,
+    source: Source,
+    *,
+    threshold: float = CLOSE_SIMILARITY,
+    miss_rate: float = pair_search.MISS_RATE,
+    band_length: int = pair_search.BAND_LENGTH,
 ) -> DataFrame:
-    """Nearly all pairs at or above a similarity, for a population too large to search exactly."""
-    return pair_search.approx_close_pairs(_population(spark, source)[1], threshold).drop("n_shared")
+    """Nearly all pairs at or above a similarity, for a population too large to search exactly.
+
+    The default `band_length` suits 10,000 patients; add one for each tenfold population.
+    """
+    _, sets = _population(spark, source)
+    return pair_search.approx_close_pairs(sets, threshold, miss_rate, band_length).drop("n_shared")
 
 
 def nearest_patients_for_all(
@@ -170,6 +179,22 @@ def cluster_patients_pic(spark: SparkSession, source: Source, *, k: int = N_CLUS
     return power_iteration.cluster_patients_pic(*_population(spark, source), k)
 
 
+def cluster_similarity_pairs(
+    spark: SparkSession,
+    source: Source,
+    *,
+    k: int = N_CLUSTERS,
+    max_steps: int = power_iteration.MAX_STEPS,
+) -> DataFrame:
+    """Everyone in the table `similarity_pairs` in `k` groups, in time that grows with the pairs.
+
+    Each patient comes with `n_partners` and the `value` that the power iteration ended with.
+    """
+    pairs = read_table(spark, source, "similarity_pairs")
+    values = power_iteration.power_iteration_on_pairs(pairs, max_steps)
+    return power_iteration.cluster_values(values, k)
+
+
 def _vertices_and_edges(
     spark: SparkSession, source: Source, to_links: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, DataFrame]:

@@ -33,6 +33,8 @@ SCHEMAS = {
         window_id=_ID, split=_TEXT, **dict.fromkeys(SAMPLE_COLUMNS, _INT), y=_INT
     ),
     "patient_vectors": _schema(patient_id=_ID, coords=T.ArrayType(_DOUBLE)),
+    "similarity_pairs": _schema(src=_ID, dst=_ID, similarity=_DOUBLE),
+    "mortality_model": _schema(event_id=_TEXT, max_count=_ID, weights=T.ArrayType(_DOUBLE)),
     "code_lists": _schema(list_name=_TEXT, entry=_TEXT),
     "model_weights": _schema(
         model=_TEXT,

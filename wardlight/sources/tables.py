@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     samples as `training` and `testing` files; everything else as headed CSV.
     """
     path, schema = locate_table(spark, source, name), SCHEMAS[name]
-    if path.endswith(".parquet") or name == "model_weights":
+    if path.endswith(".parquet") or name in ("model_weights", "mortality_model"):
         return spark.read.schema(schema).parquet(path)
     if name in ("clinical_events", "mortality"):
         return read_delimited(spark, path, schema)
