@@ -1,7 +1,7 @@
 """Jobs that check raw inputs and turn them into typed tables."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +10,28 @@ from wardlight.operators import cleaning, sequences
 from wardlight.plans import inputs
 from wardlight.sources.artifacts import save_artifact
 from wardlight.sources.code_lists import clean_code_lists
-from wardlight.sources.delimited import file_stem, read_csv_table
-from wardlight.sources.signals import LAYOUTS, labelled_signals, rejected_signals, signal_layout
+from wardlight.sources.delimited import (
+    file_stem,
+    read_csv_table,
+    read_headed_csv,
+    read_numbered_csv,
+)
+from wardlight.sources.schemas import SCHEMAS
+from wardlight.sources.signals import (
+    LAYOUTS,
+    labelled_signals,
+    pack_signals,
+    rejected_signals,
+    signal_layout,
+)
 from wardlight.sources.svmlight import parse_svmlight
-from wardlight.sources.tables import Source, read_table
+from wardlight.sources.tables import Source, locate_table, read_table
 from wardlight.support.concurrency import run_together
 from wardlight.support.files import matching_paths
 from wardlight.support.scratch import output_folder
 
+SIGNAL_SPLITS = ("train", "validation", "test")
+
 
 def load_event_feeds(spark: SparkSession, source: Source) -> DataFrame:
     """Every line of the event and mortality feeds as one typed row, marked with its `feed`."""
@@ -59,6 +73,65 @@ def load_csv_extracts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def ingest_clinical_extracts(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Load four line-based CSV extracts and store them as `diagnoses`, `labs` and `medications`.
+
+    The extracts are `encounters`, `encounter_dx`, `lab_results` and `medication_orders`. A file of
+    any size loads in parallel, and a damaged line is dropped without affecting another. The stored
+    facts are returned together, each with its `kind`.
+    """
+    output = output_folder(spark, output)
+
+    def extract(name: str) -> DataFrame:
+        path = locate_table(spark, source, name)
+        return read_headed_csv(spark, path, SCHEMAS[name], multi_line=False)
+
+    facts = cleaning.ClinicalFacts(
+        cleaning.encounter_diagnoses(extract("encounters"), extract("encounter_dx")),
+        cleaning.clean_labs(extract("lab_results")),
+        cleaning.clean_medications(extract("medication_orders")),
+    )
+    diagnoses, labs, medications = run_together(
+        spark,
+        [partial(save_artifact, rows, f"{output}/{name}") for name, rows in facts._asdict().items()],
+    )
+    return (
+        labs.selectExpr("'lab' AS kind", "patient_id", "ts", "test_name AS concept", "value")
+        .union(diagnoses.selectExpr("'diagnosis'", "patient_id", "ts", "code", "NULL"))
+        .union(medications.selectExpr("'medication'", "patient_id", "ts", "medicine", "NULL"))
+    )
+
+
+def import_signal_files(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Import the id-less EEG files `train`, `validation` and `test` as `eeg_windows.parquet`.
+
+    Each is headed CSV of x1 to x178 and y, as one file or a folder of parts. A window's id follows
+    from its split and its `row_no` there, so a rerun gives the same ids. The EEG jobs take the output
+    folder as their source. Every line is returned with its `status`, and if that is 'ok' with its
+    label and samples.
+    """
+    schema, n_splits = SCHEMAS["eeg_windows"], len(SIGNAL_SPLITS)
+
+    def windows(place: int, split: str) -> DataFrame:
+        lines = read_numbered_csv(spark, locate_table(spark, source, split), schema[2:])
+        window_id = f"row_no * {n_splits} + {place} AS window_id"
+        return lines.selectExpr(window_id, f"'{split}' AS split", "* EXCEPT (row_no)")
+
+    splits = run_together(spark, [partial(windows, *split) for split in enumerate(SIGNAL_SPLITS)])
+    path = f"{output_folder(spark, output)}/eeg_windows.parquet"
+    return pack_signals(save_artifact(reduce(DataFrame.union, splits), path)).selectExpr(
+        "split",
+        f"window_id DIV {n_splits} AS row_no",
+        "if(is_complete, if(label IS NULL, 'bad_class', 'ok'), 'missing_samples') AS status",
+        "if(status = 'ok', label, NULL) AS label",
+        "if(status = 'ok', samples, NULL) AS samples",
+    )
+
+
 def read_code_lists(spark: SparkSession, source: Source) -> DataFrame:
     """The code and name lists as clean sets, with the number of lines behind each entry."""
     return clean_code_lists(read_table(spark, source, "code_lists"))

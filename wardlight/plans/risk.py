@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.scores import array_mean, logistic_loss, sigmoid
 from wardlight.functions.text import strip_white_space
-from wardlight.operators import evaluation, logistic, sampling
+from wardlight.operators import evaluation, logistic, observation, risk_models, sampling
 from wardlight.operators.features import assemble_vectors, max_scale_features
 from wardlight.operators.logistic import PENALTY, LogisticModels
 from wardlight.operators.sampling import BAGGING_RATIO, N_MODELS, SAMPLING_SEED
 from wardlight.plans import mortality
 from wardlight.sources.artifacts import load_artifact, save_artifact
+from wardlight.sources.delimited import write_reports
 from wardlight.sources.svmlight import valid_samples, write_lines
 from wardlight.sources.tables import Source, read_table
-from wardlight.support.scratch import materialize, output_folder, reusable
+from wardlight.support.files import exists
+from wardlight.support.scratch import materialize, output_folder
 from wardlight.support.sizing import spread
+from wardlight.support.skew import lookup_join
 
 # Scores are compared at this many decimals, so that rounding noise does not break ties.
 SCORE_DECIMALS = 9
@@ -57,15 +60,51 @@ def events_to_mortality_risk(
     return risks.withColumn("test_auc", evaluation.roc_auc(held_out).select("auc").scalar())
 
 
-def apply_mortality_model(spark: SparkSession, source: Source, *, model: str) -> DataFrame:
-    """Every patient's risk from raw events, by a `model` that `events_to_mortality_risk` stored."""
-    vocabulary = load_artifact(
-        spark, f"{model}/event_vocabulary", "event_id string, idx int, max_count bigint"
-    )
-    counts = reusable(mortality.event_count_features(spark, source))
-    vectors = assemble_vectors(max_scale_features(counts, vocabulary, keep_unknown=True), ["label"])
-    scored = logistic.score_ensemble(vectors, _members(spark, source, model))
-    return scored.select("patient_id", "label", "probability", "prediction")
+def apply_mortality_model(
+    spark: SparkSession, source: Source, output: str | None = None, *, model: str | None = None
+) -> DataFrame:
+    """Score a new delivery of raw events with a stored mortality model, and store the `risks`.
+
+    No outcome is known, so each patient's window ends with their last event. Nothing is refitted.
+    `model` is an output folder of `events_to_mortality_risk`, or a table of `event_id`, `max_count`
+    and `weights`; by default it is the source's `mortality_model`.
+    """
+    if model is not None and exists(spark, f"{model}/event_vocabulary"):
+        vocabulary = "event_id string, idx int, max_count bigint"
+        by_code = risk_models.model_by_code(
+            load_artifact(spark, f"{model}/event_vocabulary", vocabulary),
+            load_artifact(spark, f"{model}/members", LogisticModels.SCHEMA),
+        )
+    else:
+        holder = source if model is None else {"mortality_model": model}
+        by_code = read_table(spark, holder, "mortality_model")
+    indexed = observation.index_new_events(read_table(spark, source, "clinical_events"))
+    counts = observation.event_count_features(observation.observation_window(indexed), "index_date")
+    risks = risk_models.score_counts(counts, by_code)
+    return save_artifact(risks, f"{output_folder(spark, output)}/risks")
+
+
+def cross_validate_mortality_model(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    n_folds: int = 5,
+    mu: float = PENALTY,
+) -> DataFrame:
+    """How well mortality prediction holds on unseen patients, refitting everything for each fold.
+
+    Every patient is scored by the fit that left their fold out; the scores are stored as `risks`.
+    The report `fold_auc` lists each fold's ROC area, null if a class is absent, and their mean.
+    """
+    output = output_folder(spark, output)
+    counts = materialize(mortality.event_count_features(spark, source))
+    risks = save_artifact(risk_models.cross_validate(counts, n_folds, mu), f"{output}/risks")
+    areas = evaluation.roc_auc(risks.withColumnRenamed("probability", "score"), ["fold"])
+    areas = materialize(areas.selectExpr("fold", "auc AS fold_auc"))
+    report = areas.withColumn("mean_auc", areas.agg(F.avg("fold_auc")).scalar()).orderBy("fold")
+    write_reports(spark, {"fold_auc": report}, output)
+    return lookup_join(risks, areas, "fold").select(*risks.columns, "fold_auc")
 
 
 def bagging_samples(

@@ -63,3 +63,23 @@ SELECT split, model_no,
        CAST(sum(label) AS BIGINT) AS n_positive, CAST(sum(1 - label) AS BIGINT) AS n_negative,
        {_rank_sum_area("own_rank")} AS member_auc, {_rank_sum_area("joint_rank")} AS ensemble_auc
 FROM ranks GROUP BY split, model_no"""
+
+DELIVERY_RISKS = """
+WITH indexed AS (
+    SELECT *, max(event_date) OVER (PARTITION BY patient_id) AS index_date
+    FROM clinical_events WHERE patient_id IS NOT NULL
+), counts AS (
+    SELECT patient_id, index_date, event_id, count(*) AS n FROM indexed
+    WHERE event_id IS NOT NULL AND value IS NOT NULL AND index_date - event_date BETWEEN 0 AND 2000
+    GROUP BY ALL
+), members AS (
+    SELECT unnest(range(1, max(len(weights)) + 1)) AS member FROM mortality_model
+), sums AS (
+    SELECT patient_id, index_date, member, count(max_count) AS known, count(*) AS counted,
+           coalesce(sum(weights[member] * n / max_count), 0) AS z
+    FROM counts LEFT JOIN mortality_model USING (event_id), members GROUP BY ALL
+)
+SELECT patient_id, index_date, CAST(known AS INT) AS n_features,
+       CAST(counted - known AS INT) AS n_unknown,
+       avg(1 / (1 + exp(least(-z, 700)))) AS probability
+FROM sums GROUP BY ALL"""

@@ -11,6 +11,11 @@ from pyspark.sql import types as T
 
 from wardlight.functions.parsing import parse_field
 from wardlight.support.concurrency import run_together
+from wardlight.support.ordering import running_totals
+from wardlight.support.scratch import materialize
+from wardlight.support.skew import HotKeys, lookup_join
+
+MULTI_LINE_SETTING = "spark.wardlight.csvMultiLine"
 
 # Quotes are doubled inside quoted fields, and white space is data.
 _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -33,27 +38,56 @@ def read_delimited(
 
 
 def read_headed_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read headed, quoted CSV, dropping records with too few or too many fields.
 
     Columns are text unless a schema is given. Its columns are then found by name, ignoring case,
-    and a value that does not fit is null. Spark cannot split a file whose values may hold line
-    breaks: deliver large extracts in parts, all with the same header, or pass `multi_line=False`.
+    and a value that does not fit is null. All files under the path must have the same header.
+
+    With `multi_line`, quoted values may hold line breaks, but each file is read by one task. Without
+    it, a large file loads in parallel and a damaged line costs only itself. The default is the
+    setting `spark.wardlight.csvMultiLine`, or else true.
     """
+    if multi_line is None:
+        multi_line = spark.conf.get(MULTI_LINE_SETTING, "true").lower() == "true"
     # With column pruning the parser would only notice damage in the columns that a query uses.
     reader = spark.read.options(mode="DROPMALFORMED", columnPruning=False, **_CSV_DIALECT)
     table = reader.csv(path, header=True, enforceSchema=False, multiLine=multi_line)
-    if schema is None:
-        return table
-    return table.selectExpr(
-        *[f"try_cast(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema]
+    return table if schema is None else table.selectExpr(*_typed(schema))
+
+
+def read_numbered_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every data line of headed CSV, typed, with its `row_no` from 0; files count in name order.
+
+    No line is dropped: a field that is missing or does not fit is null. Files are read in parallel,
+    and each piece is numbered on from the lines of the pieces before it.
+    """
+    table = spark.read.options(**_CSV_DIALECT).csv(path, header=True, enforceSchema=False)
+    lines = materialize(
+        table.selectExpr(
+            *_typed(schema),
+            "struct(url_decode(replace(_metadata.file_path, '+', '%2B')),"
+            " _metadata.file_block_start) AS piece",
+            "monotonically_increasing_id() AS serial",
+        )
     )
+    extent = F.min("serial").alias("first"), F.count("*").alias("n")
+    pieces = materialize(lines.groupBy("piece").agg(*extent))
+    ordered = running_totals(pieces, ["piece"], ["n"])
+    shifts = ordered.selectExpr("piece", "n_so_far - n - first AS shift")
+    numbered = lookup_join(lines, shifts, "piece", hot_keys=HotKeys(pieces.select("piece", "n")))
+    return numbered.selectExpr("serial + shift AS row_no", "* EXCEPT (piece, serial, shift)")
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, name: str | None = None, multi_line: bool | None = None
+) -> DataFrame:
     """Load headed CSV as an all-text table and register it under `name` or its file stem."""
-    table = read_headed_csv(spark, path)
+    table = read_headed_csv(spark, path, multi_line=multi_line)
     table.createOrReplaceTempView(f"`{name or file_stem(path)}`")
     return table
 
@@ -105,3 +139,7 @@ def write_predictions(scored: DataFrame, path: str) -> None:
     )
     predictions = scored.select(F.col("patient_id").alias("SUBJECT_ID"), checked.alias("MORTALITY"))
     write_delimited(predictions, path, header=True)
+
+
+def _typed(schema: T.StructType) -> list[str]:
+    return [f"try_cast(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema]
