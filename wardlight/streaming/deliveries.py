@@ -2,7 +2,8 @@
 
 New events and deaths move a patient's index date, and with it their whole window, so counts cannot
 simply be added up. The patients in a delivery are counted afresh from their stored history, and
-only the features that differ are written. Everyone else's rows are left alone.
+only the features that differ are written. History and features are stored in buckets by patient, and
+only the buckets of those patients are read.
 """
 
 from dataclasses import dataclass
@@ -10,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.operators.observation import event_count_features, index_events, observation_window
-from wardlight.sources.artifacts import save_artifact
+from wardlight.sources.buckets import buckets_of, read_buckets, write_buckets
 from wardlight.streaming.upserts import UpsertTable
-from wardlight.support.scratch import materialize, reusable
+from wardlight.support.scratch import materialize, release, reusable
 from wardlight.support.skew import lookup_join
 
 _KEYS = ["patient_id", "event_id"]
@@ -29,37 +30,42 @@ class FeatureStore:
     def features(self) -> UpsertTable:
         """The count features; a delivery's number is its batch in this table."""
         schema = "patient_id bigint, event_id string, label int, n_events bigint"
-        return UpsertTable(self.spark, f"{self.folder}/event_features", schema, _KEYS)
+        path = f"{self.folder}/event_features"
+        return UpsertTable(self.spark, path, schema, _KEYS, bucket_by="patient_id")
 
     def apply(self, delivery: int, events: DataFrame, mortality: DataFrame) -> None:
         """Merge a delivery. They count from 0, and applying one again changes nothing."""
-        if delivery != 0 and delivery - 1 not in self.features.batch_ids():
+        if delivery != 0 and not self.features.has_batch(delivery - 1):
             raise ValueError(f"delivery {delivery - 1} must be applied before delivery {delivery}")
-        new_events, all_events = self._keep("events", events.drop("event_description"), delivery)
-        new_deaths, all_deaths = self._keep("mortality", mortality, delivery)
+        tables = {"events": events.drop("event_description"), "mortality": mortality}
+        for name, rows in tables.items():
+            write_buckets(rows, f"{self.folder}/history/{name}/{delivery}", "patient_id")
+
+        def history(name: str, since: int = 0, only: list[int] | None = None) -> DataFrame:
+            folders = [f"{self.folder}/history/{name}/{n}" for n in range(since, delivery + 1)]
+            return read_buckets(self.spark, folders, tables[name].schema, only)
+
         if delivery == 0:
-            self.features.upsert(_counts(all_events, all_deaths), delivery)
+            self.features.upsert(_counts(history("events"), history("mortality")), delivery)
             return
 
-        ids = new_events.select("patient_id").union(new_deaths.select("patient_id"))
-        touched = materialize(ids.dropna().distinct())
-        their_events = reusable(lookup_join(all_events, touched, "patient_id", "left_semi"))
-        stored = self.features.read(delivery - 1).join(touched, "patient_id", "left_semi")
-        compared = compare_features(stored, _counts(their_events, all_deaths))
+        in_events, in_deaths = (history(name, delivery).select("patient_id") for name in tables)
+        touched = materialize(in_events.union(in_deaths).dropna().distinct())
+        only = buckets_of(touched, "patient_id")
+        nearby = history("events", only=only)
+        theirs = reusable(lookup_join(nearby, touched, "patient_id", "left_semi"))
+        stored = self.features.read(delivery - 1, only).join(touched, "patient_id", "left_semi")
+        compared = compare_features(stored, _counts(theirs, history("mortality", only=only)))
         changed = compared.where("change_type != 'unchanged'").selectExpr(
             *_KEYS, "label", "n_events", "change_type = 'deleted' AS is_deleted"
         )
         self.features.upsert(changed, delivery)
+        release(touched, theirs)
 
     def changes(self, delivery: int) -> DataFrame:
         """Every feature as stored before and after a delivery."""
         return compare_features(self.features.read(delivery - 1), self.features.read(delivery))
 
-    def _keep(self, name: str, rows: DataFrame, delivery: int) -> tuple[DataFrame, DataFrame]:
-        """Store a delivery's rows; returns them, and the rows of all deliveries up to this one."""
-        paths = [f"{self.folder}/history/{name}/{number}" for number in range(delivery + 1)]
-        return save_artifact(rows, paths[-1]), self.spark.read.schema(rows.schema).parquet(*paths)
-
 
 def compare_features(before: DataFrame, after: DataFrame) -> DataFrame:
     """Old and new label and count of each feature on either side, with its `change_type`."""

@@ -15,7 +15,9 @@ from wardlight.operators.phenotype import phenotype_labels
 from wardlight.operators.profiling import with_cohort
 from wardlight.streaming.arrivals import start
 from wardlight.streaming.upserts import UpsertTable
+from wardlight.support.batches import distinct_in_tasks
 from wardlight.support.scratch import reusable
+from wardlight.support.sizing import fits_broadcast
 
 
 def history_table(spark: SparkSession, folder: str) -> UpsertTable:
@@ -24,7 +26,8 @@ def history_table(spark: SparkSession, folder: str) -> UpsertTable:
         "patient_id bigint, cohort string, event_count bigint, encounter_count bigint,"
         " first_date date, last_date date, record_length int"
     )
-    return UpsertTable(spark, f"{folder}/patient_histories", schema, ["patient_id"])
+    path = f"{folder}/patient_histories"
+    return UpsertTable(spark, path, schema, ["patient_id"], keeps_history=False)
 
 
 def follow_patient_histories(
@@ -53,8 +56,8 @@ def follow_patient_histories(
 
 def phenotype_table(spark: SparkSession, folder: str) -> UpsertTable:
     """The registry that `follow_phenotype_labels` keeps."""
-    schema = "patient_id bigint, label int"
-    return UpsertTable(spark, f"{folder}/phenotype_registry", schema, ["patient_id"])
+    path, schema = f"{folder}/phenotype_registry", "patient_id bigint, label int"
+    return UpsertTable(spark, path, schema, ["patient_id"], keeps_history=False)
 
 
 def follow_phenotype_labels(
@@ -68,9 +71,13 @@ def follow_phenotype_labels(
 ) -> StreamingQuery:
     """Keep case and control labels current from three raw streams and the fixed encounters.
 
-    This is the batch rule run on streams, with each patient's evidence as the state.
+    This is the batch rule run on streams, with each patient's evidence as the state. The rule asks
+    only whether a code occurs, so each task sends a visit's code once, and no visit is a hot key.
     """
     visits = reusable(cleaning.clean_encounters(encounters))
+    if not fits_broadcast(visits):
+        codes = distinct_in_tasks(encounter_dx.select("encounter_id", "code"))
+        encounter_dx = codes.withColumn("seq_num", F.lit(None))
     labels = phenotype_labels(
         cleaning.visit_diagnoses(visits, encounter_dx),
         cleaning.clean_labs(lab_results),
@@ -84,7 +91,7 @@ def latest_labs_table(spark: SparkSession, folder: str) -> UpsertTable:
     """The table that `follow_latest_labs` keeps."""
     schema = "patient_id bigint, test_name string, record_time bigint, lab_value string"
     keys, newest_by = ["patient_id", "test_name"], ["record_time", "lab_value"]
-    return UpsertTable(spark, f"{folder}/latest_labs", schema, keys, newest_by)
+    return UpsertTable(spark, f"{folder}/latest_labs", schema, keys, newest_by, keeps_history=False)
 
 
 def follow_latest_labs(

@@ -1,13 +1,15 @@
 """A keyed Parquet table that takes upserts and deletions without being rewritten each time."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.operators.graph import latest_record
-from wardlight.support.files import matching_paths
+from wardlight.sources import buckets
+from wardlight.sources.artifacts import is_complete
+from wardlight.support.files import matching_paths, resolve
 
 BATCHES_PER_SNAPSHOT = 16
 
@@ -18,8 +20,11 @@ class UpsertTable:
 
     A batch costs what it changes, not the size of the table, and writing it again replaces it, so
     a replay is harmless. Of two rows with one key, the greater in `newest_by` wins, and then the
-    later batch. A snapshot every few batches keeps reads short. Nothing is ever deleted, but
-    whatever precedes the newest snapshot is needed only to read the table as it was.
+    later batch. A snapshot every few batches keeps reads short.
+
+    With `bucket_by`, a key column, the rows of some buckets can be read alone. Unless the table
+    `keeps_history`, it removes what it has itself written once two snapshots supersede that; what an
+    earlier run left is never removed.
     """
 
     spark: SparkSession
@@ -28,33 +33,54 @@ class UpsertTable:
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
     batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+    bucket_by: str | None = None
+    keeps_history: bool = True
+    _written: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch. Rows with a true `is_deleted` column remove their key."""
         is_deleted = F.col("is_deleted") if "is_deleted" in rows.columns else F.lit(False)
         stamps = {"is_deleted": is_deleted, "batch_id": F.lit(batch_id).cast("long")}
-        rows.withColumns(stamps).write.parquet(f"{self.path}/changes/{batch_id}", "overwrite")
-        if len(self._folders(batch_id)) > self.batches_per_snapshot:
-            self._merged(batch_id).write.parquet(f"{self.path}/snapshots/{batch_id}", "overwrite")
+        self._write(rows.withColumns(stamps), "changes", batch_id)
+        is_due = batch_id > 0 and batch_id % self.batches_per_snapshot == 0
+        if is_due and not is_complete(self.spark, f"{self.path}/snapshots/{batch_id}"):
+            self._write(self._merged(batch_id), "snapshots", batch_id)
+            self._expire(before=batch_id - self.batches_per_snapshot)
+
+    def read(self, as_of: float = float("inf"), only: Sequence[int] | None = None) -> DataFrame:
+        """The table after all whole batches or those up to `as_of`; or `only` some buckets of it."""
+        return self._merged(as_of, only).drop("is_deleted", "batch_id")
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether that batch is completely stored."""
+        return is_complete(self.spark, f"{self.path}/changes/{batch_id}")
 
-    def read(self, as_of: float = float("inf")) -> DataFrame:
-        """The table after all completely stored batches, or after those up to `as_of`."""
-        return self._merged(as_of).drop("is_deleted", "batch_id")
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        folder = f"{self.path}/{kind}/{batch_id}"
+        if self.bucket_by:
+            buckets.write_buckets(rows, folder, self.bucket_by)
+        else:
+            rows.write.parquet(folder, "overwrite")
+        if not self.keeps_history:
+            self._written[folder] = batch_id
 
-    def batch_ids(self) -> list[int]:
-        """The batches that are completely stored, in order."""
-        return stored_batches(self.spark, f"{self.path}/changes")
+    def _expire(self, before: int) -> None:
+        for folder in [folder for folder, batch_id in self._written.items() if batch_id < before]:
+            file_system, location = resolve(self.spark, folder)
+            file_system.delete(location, True)
+            del self._written[folder]
 
-    def _merged(self, as_of: float) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, is_deleted boolean, batch_id bigint")
-        versions = reader.parquet(*self._folders(as_of))
+    def _merged(self, as_of: float, only: Sequence[int] | None = None) -> DataFrame:
+        schema = f"{self.schema}, is_deleted boolean, batch_id bigint"
+        versions = buckets.read_buckets(self.spark, self._folders(as_of), schema, only)
         newest = latest_record(versions, self.keys, [*self.newest_by, "batch_id"])
         return newest.where("NOT is_deleted")
 
     def _folders(self, as_of: float) -> list[str]:
         snapshots = [n for n in stored_batches(self.spark, f"{self.path}/snapshots") if n <= as_of]
         since = max(snapshots, default=-1)
-        changes = [f"{self.path}/changes/{n}" for n in self.batch_ids() if since < n <= as_of]
+        batches = stored_batches(self.spark, f"{self.path}/changes")
+        changes = [f"{self.path}/changes/{n}" for n in batches if since < n <= as_of]
         return [f"{self.path}/snapshots/{since}", *changes] if snapshots else changes
 
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ from wardlight.support.sizing import input_bytes, small_input_bytes
 
 SLAB_VALUES = 65_536
 TREE_BRANCHES = 64
+MAX_REMEMBERED_ROWS = 500_000
 MAX_UNMERGED_BYTES = 128 * 1024 * 1024
 
 _PACKED = "packed_batch"
@@ -134,6 +136,17 @@ def map_batches(df: DataFrame, transform: Callable[[Iterator], Iterable], schema
     return df.mapInArrow(run, schema)
 
 
+def distinct_in_tasks(df: DataFrame) -> DataFrame:
+    """Drop repeats that meet in one task. It needs no shuffle and no state, so streams can use it."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            rows = pa.Table.from_batches([first, *islice(batches, MAX_REMEMBERED_ROWS // len(first))])
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return map_batches(df, thin, df.schema)
+
+
 def sum_batches(
     df: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
