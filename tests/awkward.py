@@ -123,6 +123,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "eeg_windows": [window(number) for number in range(80)],
         "code_lists": [(name, entry) for name, entries in lists.items() for entry in entries],
         "model_weights": random_models(seed),
+        "mortality_model": [("DIAG1", 2, [0.5, -1.0]), ("LAB1", 1, [-900.0, 0.25])],
     }
 
 

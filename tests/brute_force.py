@@ -110,19 +110,23 @@ def walk(
 
 def power_iteration(concepts: dict[int, set]) -> dict[int, float]:
     similarity = np.array([[jaccard(a, b) for b in concepts.values()] for a in concepts.values()])
+    return iterate_on_matrix(list(concepts), similarity)
+
+
+def iterate_on_matrix(patients: list, similarity, max_steps: int = 100) -> dict[int, float]:
     np.fill_diagonal(similarity, 0)
     linked = similarity.any(axis=1)
     similarity = similarity[linked][:, linked]
     degrees = similarity.sum(axis=1)
     values, previous = degrees / degrees.sum(), np.inf
-    for _ in range(100):
+    for _ in range(max_steps):
         stepped = similarity @ values / degrees
         stepped /= stepped.sum()
         change, values = np.abs(stepped - values).sum(), stepped
         if abs(change - previous) <= max(1e-8, 1e-5 / len(values)):
             break
         previous = change
-    return dict(zip(np.array(list(concepts))[linked].tolist(), values.tolist()))
+    return dict(zip(np.array(patients)[linked].tolist(), values.tolist()))
 
 
 def stored_layers(model_weights, model: str) -> dict:

@@ -59,7 +59,7 @@ def odd_tables(tmp_path_factory):
 def empty_tables(tmp_path_factory):
     """A folder in which only the code lists and the models have rows."""
     tables = awkward_tables()
-    fixed = {name: tables[name] for name in ("code_lists", "model_weights")}
+    fixed = {name: tables[name] for name in ("code_lists", "model_weights", "mortality_model")}
     return write_tables(tmp_path_factory.mktemp("empty"), **fixed)
 
 

@@ -108,7 +108,8 @@ def test_only_notices_labelled_1_make_a_patient_dead(spark):
     dates = observation.index_dates(
         frame(spark, "clinical_events", events), frame(spark, "mortality", notices)
     )
-    assert_rows(dates, [(1, 1, day("2011-01-01")), (3, 0, day("2010-06-01")), (4, 1, None)])
+    expected = [(1, 1, day("2011-01-01")), (3, 0, day("2010-06-01")), (4, 1, None)]
+    assert_rows(dates.drop("n_rows"), expected)
 
 
 def test_a_split_depends_on_the_seed_and_the_id_alone(spark):

@@ -12,8 +12,10 @@ from tests import brute_force
 from tests.brute_force import jaccard
 from tests.helpers import assert_rows, frame, rows_of, run_sql, settings, write_tables
 from wardlight.operators import pair_search, power_iteration, similarity, tiles, walks
+from wardlight.operators.graph import graph_adjacency
 from wardlight.plans import graphs, graphs_sql, phenotypes_sql
 from wardlight.support.batches import sparse_rows
+from wardlight.support.scratch import materialize
 
 FIVE_PATIENTS = {1: {0, 1}, 2: {1, 2}, 3: {0, 1}, 4: set(), 5: set()}
 
@@ -182,13 +184,63 @@ def test_power_iteration_separates_loosely_linked_groups(spark):
     assert set(clusters[:-2]) == {0, 1, 2} and clusters[-2:] == [None, None]
 
 
-def test_power_iteration_stops_where_the_full_matrix_does(spark):
+def test_power_iteration_stops_where_the_full_matrix_does(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_PATIENTS", 4)
     rng = random.Random(1)
     concepts = {patient: set(rng.sample(range(12), rng.randrange(9))) for patient in range(60)}
     values = power_iteration.power_iteration(population(spark, concepts | {99: {50}})[1])
     assert_rows(values, brute_force.power_iteration(concepts).items(), tolerance=1e-13)
 
 
+def test_a_step_of_power_iteration_shuffles_no_concept_sets(spark, monkeypatch, as_if_large):
+    plans = []
+
+    def recording(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(power_iteration, "materialize", recording)
+    power_iteration.power_iteration(population(spark, FIVE_PATIENTS)[1], max_steps=1)
+    _, _, below_join = plans[-1].partition("Join [task")
+    assert "InMemoryTableScan" in below_join
+    assert "Exchange" not in below_join.partition("InMemoryTableScan")[0]
+
+
+def test_a_sparse_table_of_pairs_is_clustered_by_itself(spark, tmp_path, either_size):
+    groups = range(3), range(3, 9), range(9, 21)
+    pairs = [(a, b, 0.9) for group in groups for a, b in combinations(group, 2)]
+    pairs += [(2, 3, 0.01), (8, 9, 0.02)]
+    matrix = np.zeros((21, 21))
+    for a, b, weight in pairs:
+        matrix[a, b] = matrix[b, a] = weight
+    odd = [(1, 0, 0.9), (0, 1, 0.2), (4, 4, 1.0), (5, 77, 0.0), (None, 6, 0.5), (7, 78, None)]
+    source = write_tables(tmp_path, similarity_pairs=pairs + odd)
+    found = graphs.cluster_similarity_pairs(spark, source, max_steps=2).toArrow()
+    values = brute_force.iterate_on_matrix(list(range(21)), matrix, max_steps=2)
+    expected = [(patient, np.count_nonzero(matrix[patient]), values[patient]) for patient in values]
+    assert_rows(found.drop_columns("cluster"), expected)
+    assert [len(list(run)) for _, run in groupby(row[3] for row in rows_of(found))] == [3, 6, 12]
+
+
+def test_pairs_may_be_absent_but_not_negative(spark, tmp_path, empty_tables):
+    assert graphs.cluster_similarity_pairs(spark, empty_tables).count() == 0
+    with pytest.raises(ValueError, match="negative"):
+        graphs.cluster_similarity_pairs(spark, write_tables(tmp_path, similarity_pairs=[(1, 2, -0.1)]))
+
+
+@given(
+    strategies.sets(strategies.integers(0, 300), min_size=1, max_size=70),
+    *[strategies.sets(strategies.integers(0, 300), max_size=40)] * 2,
+)
+def test_a_close_pair_always_shares_a_signature(shared, first, second):
+    smaller, larger = sorted([shared | first, shared | second], key=len)
+    sets = pa.array([sorted(smaller), sorted(larger)], pa.list_(pa.int32()))
+    as_smaller, as_larger = (
+        pair_search.signatures(sets, jaccard(smaller, larger), side) for side in (True, False)
+    )
+    assert set(as_smaller[0].as_py()) & set(as_larger[1].as_py())
+
+
 def test_the_similarity_report_joins_both_rankings_and_the_clusters(spark, odd_tables, tmp_path):
     concepts = brute_force.patient_concepts(odd_tables)
     report = graphs.patient_similarity(spark, odd_tables, str(tmp_path)).collect()
@@ -235,3 +287,15 @@ def test_the_neighbours_of_a_drug_are_its_patients(spark, odd_tables):
         WHERE kind = 'medication' AND dst IN (SELECT subject_id FROM patients) GROUP BY src"""
     drugs = graphs.graph_adjacency(spark, odd_tables, kind="medication")
     assert_rows(drugs, rows_of(run_sql(odd_tables, expected)))
+
+
+def test_a_common_concepts_neighbours_are_gathered_by_several_tasks(spark, as_if_large):
+    links = spark.range(3000).selectExpr("id", "5000 + if(id % 3 = 0, 0, id) AS concept")
+    edges = links.selectExpr("stack(2, id, concept, concept, id) AS (src, dst)", "'lab' AS kind")
+    vertices = links.selectExpr("concept AS vertex_id", "'lab' AS kind").distinct()
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        listed = graph_adjacency(vertices, edges, "lab", neighbors_per_row=50)
+        rows = listed.selectExpr("*", "spark_partition_id() AS task").collect()
+    hot = [row for row in rows if row.vertex_id == 5000]
+    assert sorted(patient for row in hot for patient in row.neighbors) == list(range(0, 3000, 3))
+    assert {row.degree for row in hot} == {1000} and len({row.task for row in hot}) >= 4

@@ -10,7 +10,16 @@ from tests.brute_force import (
     roc_area,
     sigmoid,
 )
-from tests.helpers import assert_rows, frame, rows_of, run_sql, settings, text_lines, write_tables
+from tests.helpers import (
+    assert_rows,
+    day,
+    frame,
+    rows_of,
+    run_sql,
+    settings,
+    text_lines,
+    write_tables,
+)
 from wardlight.operators import logistic
 from wardlight.operators.descent import minimise
 from wardlight.plans import intake_sql, mortality, mortality_sql, risk, risk_sql
@@ -211,9 +220,52 @@ def test_raw_events_give_a_model_that_predicts_held_out_deaths(spark, larger_tab
     area = roc_area(testing.label, testing.probability)
     assert area > 0.7 and np.allclose(testing.test_auc, area)
     again = risk.apply_mortality_model(spark, larger_tables, model=str(tmp_path))
-    columns = ["patient_id", "probability"]
-    assert_rows(again.select(columns), rows_of(risks.select(columns)))
+    # A new delivery has no outcomes, so only the living have the same window in both.
+    living = risks.where("label = 0").select("patient_id", "probability")
+    assert_rows(again.join(living, "patient_id", "left_semi").select(living.columns), rows_of(living))
 
 
 def test_no_events_give_no_risks(spark, empty_tables):
     assert risk.events_to_mortality_risk(spark, empty_tables).count() == 0
+
+
+def test_a_stored_model_scores_extreme_sums_and_refuses_to_be_misshapen(spark, tmp_path):
+    today = day("2020-01-01")
+    events = [(p, code, None, today, 1.0) for p, code in zip([1, 1, 1, 1, 2, 3], "AABBAC")]
+    model = [("A", 1, [1e308, 0.0]), ("B", 1, [-1e308, 0.0])]
+    source = write_tables(tmp_path, clinical_events=events, mortality_model=model)
+    for _ in range(2):
+        risks = risk.apply_mortality_model(spark, source, str(tmp_path / "out"))
+    assert_rows(risks, [(1, today, 2, 0, 0.5), (2, today, 1, 0, 0.75), (3, today, 0, 1, 0.5)])
+    for rows in ([], [*model, ("C", 1, [1.0])], [("A", 0, [1.0])], [("A", 1, [None])], model * 2):
+        table = f"{write_tables(tmp_path / 'bad', mortality_model=rows)}/mortality_model.parquet"
+        with pytest.raises(ValueError, match="missing or misshapen"):
+            risk.apply_mortality_model(spark, source, model=table)
+
+
+def test_each_fold_is_scored_by_an_exact_fit_to_the_others(spark, odd_tables, tmp_path):
+    counts, expected = rows_of(run_sql(odd_tables, mortality_sql.EVENT_COUNTS)), []
+    patients, codes = (sorted({row[place] for row in counts}) for place in (0, 1))
+    matrix, labels = np.zeros((len(patients), len(codes))), np.zeros(len(patients), int)
+    for patient, code, label, n in counts:
+        matrix[patients.index(patient), codes.index(code)], labels[patients.index(patient)] = n, label
+    for fold in range(3):
+        held = np.mod(patients, 3) == fold
+        maxima = matrix[~held].max(axis=0)
+        scaled = matrix[:, maxima > 0] / maxima[maxima > 0]
+        chances = sigmoid(scaled @ best_logistic_weights(scaled[~held], labels[~held], 0.001))
+        area = roc_area(labels[held], chances[held]) if np.ptp(labels[held]) else None
+        expected += [
+            (patients[row], fold, labels[row], np.count_nonzero(scaled[row]), chances[row], area)
+            for row in np.flatnonzero(held)
+        ]
+    risks = risk.cross_validate_mortality_model(spark, odd_tables, str(tmp_path), n_folds=3)
+    assert_rows(risks, expected, tolerance=1e-3)
+    areas = [area for _, area in {(row[1], row[5]) for row in expected} if area is not None]
+    header, *lines = text_lines(tmp_path / "fold_auc")
+    assert (header, len(lines)) == ("fold,fold_auc,mean_auc", 3)
+    assert float(lines[0].split(",")[2]) == pytest.approx(np.mean(areas))
+
+
+def test_cross_validating_nobody_gives_no_rows(spark, empty_tables):
+    assert risk.cross_validate_mortality_model(spark, empty_tables).count() == 0

@@ -24,6 +24,7 @@ from wardlight.operators.training import Schedule, train_signal_classifier
 from wardlight.plans import intake_sql, seizures, visits, visits_sql
 from wardlight.sources.signals import labelled_signals
 from wardlight.sources.tables import read_table
+from wardlight.support import batches
 
 PLAIN_LOOPS = {
     "mlp": brute_force.mlp_outputs,
@@ -149,7 +150,8 @@ def test_gradients_match_finite_differences(network):
 def test_trained_classifiers_beat_chance_by_far(
     spark, sample_tables, tmp_path, name, least_accuracy
 ):
-    scored = getattr(seizures, f"train_seizure_{name}")(spark, sample_tables, str(tmp_path))
+    job = getattr(seizures, f"train_seizure_{name}")
+    scored = job(spark, sample_tables, str(tmp_path), max_passes=12, n_shards=3)
     windows = rows_of(run_sql(sample_tables, intake_sql.SIGNAL_LAYOUTS))
     assert_rows(
         scored.select("window_id", "label"), [(w[0], w[2]) for w in windows if w[1] == "test"]
@@ -162,6 +164,7 @@ def test_trained_classifiers_beat_chance_by_far(
     assert len(report(tmp_path / "test_confusion")) == 25
 
     history = [row for row in report(tmp_path / "history") if row["split"] == "validation"]
+    assert [int(row["epoch"]) for row in history] == list(range(1, 13))
     best = max(history, key=lambda row: (float(row["accuracy_pct"]), -int(row["epoch"])))
     assert [row for row in history if row["is_best"] == "true"] == [best]
     saved = {
@@ -185,7 +188,9 @@ def test_test_windows_and_row_order_never_influence_the_model(spark, odd_tables,
     np.testing.assert_equal(*weights)
 
 
-def test_the_model_is_the_same_however_shards_are_scheduled_and_merged(spark, sample_tables):
+def test_the_model_is_the_same_however_shards_are_scheduled_and_merged(
+    spark, sample_tables, monkeypatch
+):
     def train():
         signals = labelled_signals(read_table(spark, sample_tables, "eeg_windows"))
         training = train_signal_classifier(signals, "mlp", Schedule(max_passes=3))
@@ -194,6 +199,50 @@ def test_the_model_is_the_same_however_shards_are_scheduled_and_merged(spark, sa
     directly = train()
     with settings(spark, AS_IF_LARGE):
         np.testing.assert_allclose(train(), directly, atol=1e-6)
+    monkeypatch.setattr(batches, "TREE_BRANCHES", 3)
+    np.testing.assert_allclose(train(), directly, atol=1e-6)
+
+
+def test_fine_tuning_takes_exact_adam_steps_and_saves_the_best_state(spark, odd_tables, tmp_path):
+    windows = rows_of(run_sql(odd_tables, intake_sql.SIGNAL_LAYOUTS))
+    model_weights = read_table(spark, odd_tables, "model_weights")
+    stored = scoring.load_network(model_weights, SIGNAL_NETWORKS["mlp"])
+    weights, expected = dict(stored.weights), []
+    means, squares = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
+    for epoch in range(4):
+        layers = {name: Layer(values) for name, values in weights.items()}
+        for split in ("validation", "train"):
+            labels, samples = map(np.array, zip(*[row[2:4] for row in windows if row[1] == split]))
+            outputs, backward = stored.network.run(layers, samples)
+            log_shares = outputs - np.logaddexp.reduce(outputs, axis=1, keepdims=True)
+            accuracy = 100 * np.mean(outputs.argmax(axis=1) == labels)
+            loss = -log_shares[range(len(labels)), labels].mean()
+            expected.append((epoch, split, len(labels), accuracy, loss))
+        backward((np.exp(log_shares) - np.eye(5)[labels]) / len(labels))
+        for name, layer in layers.items():
+            means[name] = 0.9 * means[name] + 0.1 * layer.gradient
+            squares[name] = 0.999 * squares[name] + 0.001 * layer.gradient**2
+            root = np.sqrt(squares[name] / (1 - 0.999 ** (epoch + 1))) + 1e-8
+            weights[name] = weights[name] - 0.001 * means[name] / (1 - 0.9 ** (epoch + 1)) / root
+    best = max(expected[::2], key=lambda row: (row[3], -row[0]))[0]
+
+    history = seizures.fine_tune_seizure_model(spark, odd_tables, str(tmp_path), max_passes=3)
+    assert_rows(history, [(*row, row[0] == best) for row in expected])
+    saved = {
+        "eeg_windows": f"{odd_tables}/eeg_windows.parquet",
+        "model_weights": str(tmp_path / "model_weights.parquet"),
+    }
+    assert_rows(seizures.learning_curve(spark, saved), rows_of(history.where("is_best")))
+
+
+def test_training_stops_early_only_when_asked(spark, odd_tables):
+    def last_epoch(**options) -> int:
+        history = seizures.fine_tune_seizure_model(
+            spark, odd_tables, max_passes=7, batch_size=8, learning_rate=1e-12, n_shards=2, **options
+        )
+        return max(row.epoch for row in history.collect())
+
+    assert (last_epoch(), last_epoch(patience=2)) == (7, 2)
 
 
 def test_training_fails_on_an_unknown_network_or_a_nan_loss(spark, odd_tables):
@@ -205,13 +254,17 @@ def test_training_fails_on_an_unknown_network_or_a_nan_loss(spark, odd_tables):
 
 
 @pytest.mark.parametrize("job", [seizures.train_seizure_gru, visits.train_visit_risk_model])
-def test_training_on_nothing_warns_and_scores_nobody(spark, empty_tables, job):
+def test_training_on_nothing_warns_and_marks_the_model(spark, empty_tables, tmp_path, job):
     with pytest.warns(UserWarning, match="no usable training examples"):
-        assert job(spark, empty_tables).count() == 0
+        assert job(spark, empty_tables, str(tmp_path)).count() == 0
+    stored = spark.read.parquet(str(tmp_path / "model_weights.parquet"))
+    assert_rows(stored.select("model_no", "is_trained").distinct(), [(0, False)])
 
 
-def test_the_visit_model_ranks_held_out_patients(spark, larger_tables, tmp_path):
-    risks = visits.train_visit_risk_model(spark, larger_tables, str(tmp_path))
+def test_the_visit_model_ranks_held_out_patients(spark, larger_tables, tmp_path, monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.setattr(long_histories, "SEGMENT_VISITS", 60)
+        risks = visits.train_visit_risk_model(spark, larger_tables, str(tmp_path), max_passes=8)
     histories = rows_of(run_sql(larger_tables, visits_sql.VISIT_SEQUENCES))
     expected = [
         (patient, label, len(own)) for patient, split, label, own in histories if split == "test"

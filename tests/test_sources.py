@@ -17,7 +17,7 @@ from wardlight.plans import intake, phenotypes
 from wardlight.sources import delimited, svmlight
 from wardlight.sources.artifacts import load_artifact, save_artifact
 from wardlight.sources.code_lists import read_code_list
-from wardlight.sources.schemas import SCHEMAS
+from wardlight.sources.schemas import SAMPLE_COLUMNS, SCHEMAS
 from wardlight.sources.tables import read_table
 
 
@@ -197,3 +197,61 @@ def test_a_stored_table_is_replaced_whole_and_a_partial_one_is_refused(spark, tm
     (tmp_path / "table" / "_SUCCESS").unlink()
     with pytest.raises(FileNotFoundError):
         load_artifact(spark, path, schema)
+
+
+def test_one_large_csv_file_loads_in_several_tasks(spark, tmp_path):
+    rows = [(number, f'code "{number}", x', 1) for number in range(2000)]
+    write_csv(tmp_path / "encounter_dx.csv", ["encounter_id", "code", "seq_num"], rows)
+    by_line = {delimited.MULTI_LINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "8k"}
+    with settings(spark, by_line):
+        table = read_table(spark, str(tmp_path), "encounter_dx")
+        assert table.selectExpr("spark_partition_id()").distinct().count() > 4
+        assert_rows(table, rows)
+
+
+def test_a_damaged_line_of_an_extract_costs_only_itself(spark, tmp_path):
+    extracts = {
+        "encounters": ["Member_ID,ENCOUNTER_ID,encounter_datetime", "5,1,", '6,"', "7,3,,surplus"],
+        "encounter_dx": ["encounter_id,code,seq_num", '1,"0389",1', "1,0389,1", "3,250,1", "1,,2"],
+        "lab_results": [
+            "member_id,date_resulted,result_name,numeric_result",
+            '5,"never closed',
+            '5,," Na, ""É"" ","1,400"',
+        ],
+        "medication_orders": ["member_id,order_date,drug_name", "8", "8,,Aspirin", '8,,""'],
+    }
+    for name, lines in extracts.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    assert_rows(
+        intake.ingest_clinical_extracts(spark, str(tmp_path), str(tmp_path / "facts")),
+        [
+            *[("diagnosis", 5, None, "0389", None)] * 2,
+            ("lab", 5, None, ' na, "é" ', 1400.0),
+            ("medication", 8, None, "aspirin", None),
+        ],
+    )
+    assert spark.read.parquet(str(tmp_path / "facts" / "labs")).count() == 1
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "3k"])
+def test_imported_signal_lines_are_numbered_in_file_order(spark, tmp_path, split_bytes):
+    header = ["y", *[name.upper() for name in reversed(SAMPLE_COLUMNS)]]
+    lines = [[1 + n % 5, *range(n + 177, n - 1, -1)] for n in range(30)]
+    (tmp_path / "train").mkdir()
+    write_csv(tmp_path / "train" / "b.csv", header, lines[5:])
+    write_csv(tmp_path / "train" / "a.csv", header, lines[:5])
+    odd = [lines[0], lines[0], [0, *lines[0][1:]], [None] * 179, [1, 2, 3]]
+    write_csv(tmp_path / "validation.csv", header, odd)
+    write_csv(tmp_path / "test.csv", header, [])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        imported = intake.import_signal_files(spark, str(tmp_path), str(tmp_path / "out"))
+
+    def usable(n: int) -> tuple:
+        return "ok", n % 5, list(map(float, range(n, n + 178)))
+
+    unusable = [(status, None, None) for status in ["bad_class", *["missing_samples"] * 2]]
+    expected = [("train", n, *usable(n)) for n in range(30)]
+    expected += [("validation", n, *row) for n, row in enumerate([usable(0)] * 2 + unusable)]
+    assert_rows(imported, expected)
+    windows = intake.read_signals(spark, str(tmp_path / "out"))
+    assert windows.select("window_id").distinct().count() == 32

@@ -29,9 +29,10 @@ from wardlight.plans import (
     streams_sql,
 )
 from wardlight.sources.schemas import SCHEMAS
-from wardlight.streaming import registries
+from wardlight.streaming import deliveries, registries
 from wardlight.streaming.arrivals import read_arrivals
-from wardlight.streaming.upserts import UpsertTable
+from wardlight.streaming.upserts import UpsertTable, stored_batches
+from wardlight.support.batches import distinct_in_tasks
 
 
 class Landing:
@@ -243,3 +244,30 @@ def test_snapshots_and_half_written_batches_do_not_change_what_is_read(spark, tm
     for folder in ("changes", "snapshots"):
         (tmp_path / folder / "4" / "_SUCCESS").unlink()
     assert_rows(table.read(), [(1, 2), (3, 4)])
+
+
+def test_a_table_without_history_removes_only_its_own_superseded_batches(spark, tmp_path):
+    for run in (range(1), range(1, 5)):
+        table = UpsertTable(
+            spark, str(tmp_path), "id long", ["id"], batches_per_snapshot=2, keeps_history=False
+        )
+        for batch_id in run:
+            table.upsert(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    assert stored_batches(spark, f"{tmp_path}/changes") == [0, 2, 3, 4]
+    assert_rows(table.read(), zip(range(5)))
+
+
+def test_a_delivery_for_one_patient_reads_only_their_bucket(spark, tmp_path, monkeypatch):
+    events = [(patient, "A", None, day("2010-01-01"), 1.0) for patient in range(20)]
+    store, no_deaths = deliveries.FeatureStore(spark, str(tmp_path)), frame(spark, "mortality", [])
+    store.apply(0, frame(spark, "clinical_events", events), no_deaths)
+    read = []
+    monkeypatch.setattr(UpsertTable, "upsert", lambda _, rows, __: read.extend(rows.inputFiles()))
+    store.apply(1, frame(spark, "clinical_events", events[:1]), no_deaths)
+    stored = [Path(path).parent for path in read if str(tmp_path) in path]
+    assert len(stored) == 3 and len({folder.name for folder in stored}) == 1
+
+
+def test_a_hot_visits_codes_leave_each_task_once(spark):
+    codes = spark.range(0, 90_000, numPartitions=3).selectExpr("7 AS visit", "string(id % 5) AS code")
+    assert_rows(distinct_in_tasks(codes), [(7, str(code)) for code in range(5)] * 3)

@@ -5,6 +5,7 @@ over the samples adds up what every model's search needs. MLlib would scan the d
 model, and gives no weight to a feature that is constant, which without an intercept is wrong.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
@@ -241,7 +242,7 @@ def _one_pass(
         raise ArithmeticError("the logistic loss overflows; scale the feature values down")
     answers = zip(probes, batched(np.split(totals, ends[:-1]), len(Sums._fields)))
     return {
-        number: Sums(n[0], *others, block.reshape(len(stiff), len(stiff)))
+        number: Sums(n[0], *others, block.reshape(2 * [math.isqrt(block.size)]))
         for number, (n, *others, block) in answers
     }
 
