@@ -158,11 +158,13 @@ def sum_tasks(
     df: DataFrame,
     summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
     shape: tuple[int, ...],
+    max_unmerged_bytes: int = MAX_UNMERGED_BYTES,
 ) -> np.ndarray:
     """Add up one array of the given shape per task, which `summarise` makes from its batches.
 
     The arrays are cut into slabs and merged by a two-level shuffle, so one array comes back however
-    many tasks there were. If a few tasks can do the work, their arrays are fetched directly.
+    many tasks there were. If a few tasks can do the work, and their arrays come to no more than
+    `max_unmerged_bytes`, those are fetched directly.
     """
     size = math.prod(shape)
 
@@ -174,7 +176,7 @@ def sum_tasks(
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _slab_batches(_add_slabs(batches))
 
-    direct_tasks = max(1, min(TREE_BRANCHES, MAX_UNMERGED_BYTES // max(1, 8 * size)))
+    direct_tasks = max(1, min(TREE_BRANCHES, max_unmerged_bytes // max(1, 8 * size)))
     if input_bytes(df) < direct_tasks * small_input_bytes(df.sparkSession):
         slabs = map_batches(df.coalesce(direct_tasks), task_total, _SLAB_SCHEMA)
     else:

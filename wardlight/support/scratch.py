@@ -82,12 +82,6 @@ def tidy_scratch(spark: SparkSession) -> Iterator[None]:
             file_system.delete(table, True)
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a loop's state with a reliable checkpoint in the shared folder."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` in executor storage while a loop scans it; lost blocks are computed again."""
