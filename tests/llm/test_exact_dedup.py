@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from wardlight.llm import __main__ as command_line
 from wardlight.llm import exact_dedup, jobs, jobs_sql
 from wardlight.llm.bloom import BloomShape, possibly_present, possibly_repeated
 from wardlight.llm.groups import with_group_leader
@@ -65,5 +66,8 @@ def test_an_empty_table_has_no_copies(spark):
     assert exact_dedup.find_exact_copies(documents(spark, [])).count() == 0
 
 
-def test_the_job_gives_what_its_sql_gives(spark, sample_tables):
-    assert_matches_sql(jobs.exact_copies(spark, sample_tables), sample_tables, jobs_sql.EXACT_COPIES)
+def test_the_job_stores_what_its_sql_gives(spark, sample_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main([jobs.exact_copies.__name__, sample_tables, str(tmp_path)])
+    stored = spark.read.parquet(str(tmp_path / "result"))
+    assert_matches_sql(stored, sample_tables, jobs_sql.EXACT_COPIES)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wardlight.llm.texts import word_count
 from wardlight.support.ordering import running_totals
 from wardlight.support.scratch import materialize, release
-from wardlight.support.skew import lookup_join
+from wardlight.support.skew import HotKeys, lookup_join
 
 BISECTION_STEPS = 60
 
@@ -110,21 +110,24 @@ def mix_sources(
     size = F.greatest(word_count(text_col) if tokens is None else tokens.cast("long"), F.lit(0))
     # A source's name is wrapped in an array, because arrays that hold null match in a join.
     keyed = docs.select(
-        F.array(source_col).alias("source"),
+        F.array(F.col(source_col).cast("string")).alias("source"),
         F.xxhash64(F.lit(seed), id_col, text_col).alias("draw"),
         size.alias("n_tokens"),
         F.struct("*").alias("document"),
     )
     sized = materialize(keyed.drop("document"))
     sources = source_weights(sized, target)
+    large_sources = HotKeys(sources.select("source", "source_tokens"))
 
     def into_blocks(rows: DataFrame) -> DataFrame:
         n_blocks = F.ceil(F.col("source_tokens") / block_tokens)
-        return lookup_join(rows, sources, "source").withColumn("block", F.pmod("draw", n_blocks))
+        weighted = lookup_join(rows, sources, "source", hot_keys=large_sources)
+        return weighted.withColumn("block", F.pmod("draw", n_blocks))
 
     schedule = materialize(_schedule(into_blocks(sized), seed))
     release(sized)
-    reads = lookup_join(into_blocks(keyed), schedule, ["source", "block"])
+    equal_blocks = HotKeys(schedule.selectExpr("source", "block", "1 AS size"))
+    reads = lookup_join(into_blocks(keyed), schedule, ["source", "block"], hot_keys=equal_blocks)
     return (
         reads.select("*", F.inline("reads"))
         .where(F.col("is_whole") | (F.col("draw") <= F.col("last_draw")))

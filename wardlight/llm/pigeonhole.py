@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.components import spanning_stars
-from wardlight.llm.texts import bounded_slices, ranges
-from wardlight.support.batches import map_batches, sum_batches
+from wardlight.llm.texts import bounded_slices
+from wardlight.support.batches import map_batches, ranges, sum_batches
 from wardlight.support.scratch import materialize
 from wardlight.support.skew import lookup_join
 
@@ -28,6 +28,8 @@ HISTOGRAM_BITS = 11
 # Shuffling one probe costs about as much as verifying this many candidates.
 PROBE_COST = 50
 STEP_SIZE = 500_000
+# A fingerprint becomes some fifty entries, so a task is given far fewer than fill an input split.
+FINGERPRINTS_PER_TASK = 100_000
 # Crowded signatures are found on a sample that holds about this many entries of a full tile.
 SAMPLED_PER_TILE = 256
 
@@ -95,7 +97,8 @@ def hamming_links(
     stride = max(1, tile_size // SAMPLED_PER_TILE)
     sample = fingerprints.where(F.xxhash64(*fingerprints.columns) % stride == 0)
     crowded = _crowded_signatures(entries(sample), tile_size / stride)
-    cells = _into_cells(entries(fingerprints), crowded)
+    n_tasks = math.ceil(n_fingerprints / FINGERPRINTS_PER_TASK)
+    cells = _into_cells(entries(fingerprints.repartition(n_tasks, *fingerprints.columns)), crowded)
     ordered = cells.repartition("cell").sortWithinPartitions("cell", "is_probe")
     return map_batches(
         ordered, lambda batches: _thinned(_verified(batches, max_distance)), "high long, low long"
