@@ -29,7 +29,7 @@ def expected_groups(rows):
         yield doc_id, keep_id, len(group), doc_id == keep_id, digest(text)
 
 
-@pytest.mark.parametrize("bloom", [BloomShape(), BloomShape(max_bytes=1)], ids=["roomy", "overfull"])
+@pytest.mark.parametrize("bloom", [BloomShape(), BloomShape(max_bytes=1)], ids=["roomy", "full"])
 def test_groups_match_brute_force_whatever_the_filters_size(spark, bloom):
     unique = [(1000 + n, f"text {n}") for n in range(2000)]
     found = exact_dedup.find_exact_copies(documents(spark, ROWS + unique), bloom=bloom)
@@ -42,7 +42,8 @@ def test_one_row_stays_of_each_text_with_all_its_columns(spark):
     kept = exact_dedup.drop_exact_copies(docs)
     assert kept.columns == docs.columns
     leaders = {row[4]: row[1] for row in expected_groups(ROWS)}
-    assert sorted((digest(row.text), row.doc_id) for row in kept.collect()) == sorted(leaders.items())
+    found = [(digest(row.text), row.doc_id) for row in kept.collect()]
+    assert sorted(found) == sorted(leaders.items())
 
 
 def test_the_filter_catches_every_repeat_across_tasks_and_few_others(spark):

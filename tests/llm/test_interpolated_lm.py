@@ -36,7 +36,8 @@ def counts_of(texts) -> Counter:
 def estimates(counts, contexts, token, deleted=Counter()):
     """For each order, the bucket and the maximum-likelihood estimate."""
     for context in contexts:
-        seen, hits = (counts[key] - deleted[key] for key in [("context", context), (context, token)])
+        keys = ("context", context), (context, token)
+        seen, hits = (counts[key] - deleted[key] for key in keys)
         yield context_bucket(seen), hits / max(seen, 1)
 
 

@@ -43,8 +43,8 @@ PERSONAL_RULES = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(digits_of(match)) <= 15),
 }
 SECRET_PIECES = [
-    *"token PassWord api_key APIKEY ſecret passwd = : ' \" AKIA ABCDEFGH 0123 x é \U0001f9ea".split(),
-    *["0123456789abcdef", "token=", "secret: ", " ", "\n"],
+    *"token PassWord api_key APIKEY ſecret passwd = : ' \" AKIA ABCDEFGH 0123 x é".split(),
+    *["\U0001f9ea", "0123456789abcdef", "token=", "secret: ", " ", "\n"],
 ]
 PERSONAL_PIECES = [
     *"a b.c @ @x.org . - + +1 ( ) 0 7 255 256 0001 1.2. 99999999999 % é \U0001f9ea ٣".split(),
@@ -119,7 +119,8 @@ def test_huge_runs_neither_hang_the_matcher_nor_overflow_its_stack(spark):
 
 def test_the_markov_models_tell_unseen_random_strings_from_identifiers(spark, sample_tables):
     rng = random.Random(1)
-    alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789abcdef"]
+    base32, base62 = string.ascii_uppercase + "234567", string.ascii_letters + string.digits
+    alphabets = [base62, base32, "0123456789abcdef"]
     secrets = ["".join(rng.choices(alphabet, k=28)) for alphabet in alphabets for _ in range(100)]
     names = [name for module in (np, pytest, F, re) for name in dir(module) if len(name) >= 16]
     names += ["internationalization", "AbstractSingletonProxyFactoryBean", "/usr/share/doc/python3"]

@@ -64,7 +64,8 @@ def test_components_match_brute_force_on_odd_rows(spark):
 
 
 def test_the_job_matches_brute_force(spark, sample_tables):
-    prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in stored_documents(sample_tables)}
+    docs = stored_documents(sample_tables)
+    prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in docs}
     least = least_reachable(prints, close_pairs(prints, 4))
     assert_rows(
         jobs.near_copies(spark, sample_tables).drop("component_size"),
@@ -115,5 +116,6 @@ def test_a_long_shuffled_path_and_a_hub_each_become_one_component(spark):
     path = random.Random(0).sample(range(120), 120)
     links = [*itertools.pairwise(path), *[(2000, leaf) for leaf in range(1000, 1060)]]
     table = frame(spark, "high long, low long", [(max(link), min(link)) for link in links])
-    expected = [(node, 0) for node in range(1, 120)] + [(n, 1000) for n in [*range(1001, 1060), 2000]]
+    expected = [(node, 0) for node in range(1, 120)]
+    expected += [(node, 1000) for node in [*range(1001, 1060), 2000]]
     assert_rows(components.connected_components(table), expected)

@@ -63,7 +63,8 @@ class ByteBpe:
         """
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)
         lines = [line.split() for line in file.read_bytes().splitlines() if line]
-        return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        return cls.from_ranks(ranks, pattern)
 
 
 def encode_texts(

@@ -9,7 +9,7 @@ from wardlight.support.skew import lookup_join
 
 
 def spanning_stars(links: np.ndarray) -> np.ndarray:
-    """Replace a task's links, two rows of nodes, by one link from each node to the least it reaches.
+    """Replace a task's links, two rows of nodes, by one from each node to the least it reaches.
 
     The same nodes stay connected, and a group of n nodes costs n - 1 links however dense it was.
     """

@@ -49,7 +49,7 @@ def solve_exponent(sizes: Mapping[int, int], target: MixTarget) -> float:
     if not sizes:
         return 1.0
     if budget > target.max_epochs * total:
-        raise ValueError(f"{budget:,} tokens need more than {target.max_epochs} epochs of {total:,}")
+        raise ValueError(f"{budget:,} tokens need over {target.max_epochs} epochs of {total:,}")
 
     def entropy(exponent: float) -> float:
         scale = _normaliser(sizes, exponent)

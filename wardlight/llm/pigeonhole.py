@@ -233,7 +233,8 @@ def _into_cells(entries: DataFrame, crowded: DataFrame) -> DataFrame:
     n_indexed, n_probing = (F.coalesce(side, F.lit(1)) for side in ("n_indexed", "n_probing"))
     is_probe, draw = F.col("is_probe"), F.xxhash64("fingerprint", "signature")
     copies = F.sequence(F.lit(0), F.when(is_probe, n_indexed).otherwise(n_probing) - 1)
-    copied = lookup_join(entries, crowded, "signature", "left").withColumn("copy", F.explode(copies))
+    sized = lookup_join(entries, crowded, "signature", "left")
+    copied = sized.withColumn("copy", F.explode(copies))
     tile = F.when(is_probe, F.col("copy") * n_probing + F.pmod(draw, n_probing)).otherwise(
         F.pmod(draw, n_indexed) * n_probing + F.col("copy")
     )

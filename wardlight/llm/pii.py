@@ -170,10 +170,11 @@ def _wording(match: Column, rank: Column) -> Column:
     for run, mark in ((r"\p{Ll}+", "a"), (r"\p{Lu}+", "A"), ("[0-9]", "9")):
         shape = F.regexp_replace(shape, run, mark)
     words, before = words_of(match["value"]), words_of(match["before"])
-    ends = [F.try_element_at(some, F.lit(at)) for some, at in ((words, 1), (words, -1), (before, -1))]
+    last, n_slots = F.lit(-1), F.lit(N_WORDING_SLOTS)
+    ends = F.get(words, 0), F.try_element_at(words, last), F.try_element_at(before, last)
     return F.transform(
         F.array(shape, *ends),
-        lambda text, at: F.pmod(F.hash(rank, at, text), F.lit(N_WORDING_SLOTS)) + _FIRST_WORDING_SLOT,
+        lambda text, at: F.pmod(F.hash(rank, at, text), n_slots) + _FIRST_WORDING_SLOT,
     )
 
 

@@ -1,7 +1,8 @@
 """The kinds of personal data: how candidates are proposed, and how three labelers vote on them.
 
 A vote is 1 for personal data, -1 against and 0 to abstain. The regex labeler checks the format, the
-gazetteer labeler looks the span's words up in lists, and the context labeler reads the words before.
+gazetteer labeler looks the span's words up in lists, and the context labeler reads the words
+before.
 """
 
 from collections.abc import Callable

@@ -85,7 +85,7 @@ def labelled_samples(
         "*", F.explode(F.sequence(F.lit(1), F.lit(samples_per_doc))).alias("n")
     ).selectExpr(
         "xxhash64(draw, n) AS draw",
-        "transform(array(1, 2, 3), i -> lower(words[pmod(hash(draw, n, i), size(words))])) AS words",
+        "transform(array(1, 2, 3), i -> lower(words[pmod(hash(draw, n, i), size(words))])) words",
     )
     draw, words = F.col("draw"), F.col("words")
     pascal = F.array_join(F.transform(words, lambda word: F.initcap(word)), "")
@@ -116,8 +116,8 @@ def train_secret_model(samples: DataFrame, class_weight: float = 0.2) -> SecretM
     """Count the character transitions in all rows of `value` and `is_random`.
 
     Each chain gives `class_weight` to a coarser one over the classes of characters, so that no
-    transition is impossible. Null values and labels, and characters outside `ALPHABET`, are ignored.
-    Only the counts, at most two per pair of characters, leave the executors.
+    transition is impossible. Null values and labels, and characters outside `ALPHABET`, are
+    ignored. Only the counts, at most two per pair of characters, leave the executors.
     """
     value = F.array_join(F.regexp_extract_all("value", F.lit(f"{_TOKEN_CHAR}+"), 0), "")
     steps = samples.where(value != "").select("is_random", F.explode(_transitions(value)))
@@ -194,7 +194,8 @@ def _chain(counts: Counter, class_weight: float) -> list[float]:
         before, after = class_of[last], class_of[following]
         coarse = (by_classes[before, after] + 1) / (after_class[before] + len(CLASSES))
         coarse = (0.99 * coarse + 0.01 / len(CLASSES)) / len(CLASSES[after])
-        fine = (counts[last, following] + len(ALPHABET) * coarse) / (after_char[last] + len(ALPHABET))
+        seen, size = counts[last, following], len(ALPHABET)
+        fine = (seen + size * coarse) / (after_char[last] + size)
         return class_weight * coarse + (1 - class_weight) * fine
 
     chars = range(len(ALPHABET))

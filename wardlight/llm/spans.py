@@ -110,6 +110,6 @@ def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column
         reaches,
         values.cast("array<int>"),
         lambda totals, reach: F.transform(
-            totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - reach), F.lit(0)))
+            totals, lambda own, at: combine(own, F.coalesce(F.get(totals, at - reach), F.lit(0)))
         ),
     )

@@ -56,10 +56,10 @@ def write_archives(
 ) -> DataFrame:
     """Write a record per row of `page_id`, `url` and `html`; return `archive` and `n_records`.
 
-    Of equal payloads of at least `min_revisit_bytes`, the smallest id is the response and the others
-    revisit it; rows that repeat that id are responses too. A null html is an empty payload, a null
-    URL is `about:blank`, and spaces and control characters in URLs are percent-encoded. Only pages
-    that a Bloom filter suspects of being copies are shuffled.
+    Of equal payloads of at least `min_revisit_bytes`, the smallest id is the response and the
+    others revisit it; rows that repeat that id are responses too. A null html is an empty payload,
+    a null URL is `about:blank`, and spaces and control characters in URLs are percent-encoded. Only
+    pages that a Bloom filter suspects of being copies are shuffled.
 
     Every attempt of a task writes files under names of its own. The returned table is stored and
     lists those of the attempts that succeeded, so files left by a lost executor are never read.
@@ -128,11 +128,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
     responses = index.where("NOT is_revisit")
     sources = responses.groupBy("digest").agg(F.min(place).alias("source"))
     revisits = lookup_join(index.where("is_revisit"), sources, "digest", "left")
+    n_tasks = shuffle_partitions(archives.sparkSession)
     return (
         responses.unionByName(revisits, allowMissingColumns=True)
-        .repartition(
-            shuffle_partitions(archives.sparkSession), "archive", F.expr(f"offset div {RANGE_BYTES}")
-        )
+        .repartition(n_tasks, "archive", F.expr(f"offset div {RANGE_BYTES}"))
         .sortWithinPartitions("archive", "offset")
         .select("archive", "offset", "length", "source")
         .mapInArrow(_read_records, _RECORD_SCHEMA)
