@@ -224,8 +224,9 @@ def test_a_sparse_table_of_pairs_is_clustered_by_itself(spark, tmp_path, either_
 
 def test_pairs_may_be_absent_but_not_negative(spark, tmp_path, empty_tables):
     assert graphs.cluster_similarity_pairs(spark, empty_tables).count() == 0
+    source = write_tables(tmp_path, similarity_pairs=[(1, 2, -0.1)])
     with pytest.raises(ValueError, match="negative"):
-        graphs.cluster_similarity_pairs(spark, write_tables(tmp_path, similarity_pairs=[(1, 2, -0.1)]))
+        graphs.cluster_similarity_pairs(spark, source)
 
 
 @given(

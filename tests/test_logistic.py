@@ -97,7 +97,7 @@ def test_huge_values_do_not_stall_the_search(huge, share, seed):
 
 def test_the_job_fits_raw_lab_sized_values(spark, tmp_path):
     matrix, labels = badly_scaled(1, 1e4, 0.02)
-    samples = [(int(y), x.nonzero()[0].tolist(), x[x != 0].tolist()) for x, y in zip(matrix, labels)]
+    samples = [(int(y), x.nonzero()[0].tolist(), x[x > 0].tolist()) for x, y in zip(matrix, labels)]
     lines = [" ".join([str(y), *map("{}:{}".format, *pairs)]) for y, *pairs in samples]
     (tmp_path / "training").write_text("\n".join(lines))
     source = {"svm_lines": str(tmp_path)}
@@ -222,7 +222,8 @@ def test_raw_events_give_a_model_that_predicts_held_out_deaths(spark, larger_tab
     again = risk.apply_mortality_model(spark, larger_tables, model=str(tmp_path))
     # A new delivery has no outcomes, so only the living have the same window in both.
     living = risks.where("label = 0").select("patient_id", "probability")
-    assert_rows(again.join(living, "patient_id", "left_semi").select(living.columns), rows_of(living))
+    theirs = again.join(living, "patient_id", "left_semi")
+    assert_rows(theirs.select(living.columns), rows_of(living))
 
 
 def test_no_events_give_no_risks(spark, empty_tables):
@@ -248,7 +249,8 @@ def test_each_fold_is_scored_by_an_exact_fit_to_the_others(spark, odd_tables, tm
     patients, codes = (sorted({row[place] for row in counts}) for place in (0, 1))
     matrix, labels = np.zeros((len(patients), len(codes))), np.zeros(len(patients), int)
     for patient, code, label, n in counts:
-        matrix[patients.index(patient), codes.index(code)], labels[patients.index(patient)] = n, label
+        matrix[patients.index(patient), codes.index(code)] = n
+        labels[patients.index(patient)] = label
     for fold in range(3):
         held = np.mod(patients, 3) == fold
         maxima = matrix[~held].max(axis=0)

@@ -237,9 +237,8 @@ def test_fine_tuning_takes_exact_adam_steps_and_saves_the_best_state(spark, odd_
 
 def test_training_stops_early_only_when_asked(spark, odd_tables):
     def last_epoch(**options) -> int:
-        history = seizures.fine_tune_seizure_model(
-            spark, odd_tables, max_passes=7, batch_size=8, learning_rate=1e-12, n_shards=2, **options
-        )
+        options |= {"batch_size": 8, "learning_rate": 1e-12, "n_shards": 2}
+        history = seizures.fine_tune_seizure_model(spark, odd_tables, max_passes=7, **options)
         return max(row.epoch for row in history.collect())
 
     assert (last_epoch(), last_epoch(patience=2)) == (7, 2)

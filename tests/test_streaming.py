@@ -269,5 +269,5 @@ def test_a_delivery_for_one_patient_reads_only_their_bucket(spark, tmp_path, mon
 
 
 def test_a_hot_visits_codes_leave_each_task_once(spark):
-    codes = spark.range(0, 90_000, numPartitions=3).selectExpr("7 AS visit", "string(id % 5) AS code")
-    assert_rows(distinct_in_tasks(codes), [(7, str(code)) for code in range(5)] * 3)
+    codes = spark.range(0, 90_000, numPartitions=3).selectExpr("7 AS visit", "id % 5 AS code")
+    assert_rows(distinct_in_tasks(codes), [(7, code) for code in range(5)] * 3)

@@ -21,13 +21,14 @@ def clinic(tmp_path_factory):
     seen = day("2010-01-01")
     events = [(1, "DIAG2"), (1, "DIAG2"), (1, "DIAG10"), (3, "DIAG10"), (3, "DIAG1"), (3, "diag1")]
     events += [(2, "DIAG2")] * 3 + [(2, "LAB1"), (4, "DRUG1"), (None, "DIAG1"), (1, None)]
+    encounters = [(11, 1, DAY_2), (12, 1, DAY_1), (10, 1, "?"), (20, 2, DAY_1), (30, 3, DAY_1)]
     return write_tables(
         tmp_path_factory.mktemp("clinic"),
         clinical_events=[(patient, code, None, seen, 1.0) for patient, code in events],
         mortality=[(2, day("2011-01-01"), 1), (2, day("2010-06-01"), 1), (4, None, 0)],
         patients=[(1, "F", "1950-01-01", None), (2, "M", None, ""), (5, None, None, None)],
         outcomes=[(1, "train", 0), (2, "test", 1), (5, "train", None)],
-        encounters=[(11, 1, DAY_2), (12, 1, DAY_1), (10, 1, "?"), (20, 2, DAY_1), (30, 3, DAY_1)] * 2,
+        encounters=encounters * 2,
         encounter_dx=[
             (11, "250.00", 2),
             (11, "401.9", 1),
@@ -120,8 +121,9 @@ def test_an_edge_carries_the_latest_record_with_ties_to_the_greater_text(spark,
         (2, 10, SECONDS[1], None, 1),
         (2, 12, SECONDS[1], None, 2),
     ]
+    edges = graphs.graph_edges(spark, clinic)
     assert_rows(
-        graphs.graph_edges(spark, clinic).select("src", "dst", "record_time", "lab_value", "seq_num"),
+        edges.select("src", "dst", "record_time", "lab_value", "seq_num"),
         links + [(dst, src, *record) for src, dst, *record in links],
     )
 
@@ -159,7 +161,8 @@ def test_diagnoses_match_code_sets_by_entry_or_prefix(spark, clinic):
 def test_the_funnel_follows_one_case_and_one_control(spark, clinic):
     cases = {"all": 4, "no_t1_dx": 3, "t2_dx": 1, "case_a": 0, "case_b": 0, "case_c": 1}
     controls = {"glucose_tested": 2, "glucose_normal": 2, "control": 1, "strict_control": 1}
-    assert_rows(phenotypes.phenotype_funnel(spark, clinic), (cases | controls | {"other": 2}).items())
+    stages = cases | controls | {"other": 2}
+    assert_rows(phenotypes.phenotype_funnel(spark, clinic), stages.items())
 
 
 def test_candidate_features_follow_the_allow_lists(spark, clinic):

@@ -72,7 +72,8 @@ def graph_adjacency(
 
     A patient has at most one neighbour per concept, but a common concept can have most patients.
     The neighbours of a concept with more than `neighbors_per_row` are therefore dealt over as many
-    rows and tasks as that takes, each with the whole degree and weight. A patient is always one row.
+    rows and tasks as that takes, each with the whole degree and weight. A patient is always one
+    row.
     """
     if kind not in ("all", "patient", *CONCEPT_KINDS):
         raise ValueError(f"unknown vertex kind {kind!r}")

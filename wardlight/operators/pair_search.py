@@ -23,7 +23,7 @@ from wardlight.support.batches import (
     sparse_rows,
     to_lists,
 )
-from wardlight.support.scratch import materialize, reusable
+from wardlight.support.scratch import materialize
 from wardlight.support.sizing import spread
 from wardlight.support.skew import lookup_join
 
@@ -71,8 +71,8 @@ def close_pairs(sets: DataFrame, threshold: float = CLOSE_SIMILARITY) -> DataFra
 def signatures(concepts: pa.Array, threshold: float, is_smaller: bool) -> pa.Array:
     """The keys of non-empty sets, as the smaller or as the larger of a close pair.
 
-    A size band runs from one power of two to the next. Low thresholds admit partners of very unequal
-    size, whose combinations would be too many, so their keys are shorter.
+    A size band runs from one power of two to the next. Low thresholds admit partners of very
+    unequal size, whose combinations would be too many, so their keys are shorter.
     """
     sets = sparse_rows(concepts)
     sizes = np.bincount(sets.rows)

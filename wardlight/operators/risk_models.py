@@ -9,7 +9,7 @@ from wardlight.operators.features import assemble_vectors, build_vocabulary, enc
 from wardlight.support.scratch import materialize
 from wardlight.support.skew import lookup_join
 
-# Weighted sums are taken in this unit, so that huge weights cannot add up to infinity less infinity.
+# Weighted sums are taken in this unit, so that huge weights cannot overflow into a NaN.
 _SUM_UNIT = 2.0**128
 # Held-out counts can be far beyond the fitted maxima, which magnifies any error in the weights.
 _FOLD_TOLERANCE = 1e-12
@@ -40,10 +40,10 @@ def score_counts(counts: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def cross_validate(counts: DataFrame, n_folds: int, mu: float) -> DataFrame:
-    """Each patient's `fold`, `label`, `n_features` and `probability` under the fit without that fold.
+    """Each patient's `fold`, `label`, `n_features` and `probability`, fitted without that fold.
 
-    A fold is the patient id modulo `n_folds`. Every fit takes its codes, their maxima and its weights
-    from the other folds alone, and all fits share each pass over the samples.
+    A fold is the patient id modulo `n_folds`. Every fit takes its codes, their maxima and its
+    weights from the other folds alone, and all fits share each pass over the samples.
     """
     if n_folds < 2:
         raise ValueError("cross-validation needs at least two folds")

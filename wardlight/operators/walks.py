@@ -29,8 +29,8 @@ RESTART_SHARE = 0.15
 EXACT = 1e-14
 # Scores this close, relative to their size, are tied.
 TIE_TOLERANCE = 1e-12
-# Up to this many concepts their mass (8 MB) is sent to the tasks; beyond it, it is joined. Both ways
-# keep to the tolerance, but within it they differ.
+# Up to this many concepts their mass (8 MB) is sent to the tasks; beyond it, it is joined. Both
+# ways keep to the tolerance, but within it they differ.
 MAX_BROADCAST_CONCEPTS = Limit("spark.wardlight.maxBroadcastConcepts", 1_000_000)
 
 

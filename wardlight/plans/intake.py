@@ -93,10 +93,9 @@ def ingest_clinical_extracts(
         cleaning.clean_labs(extract("lab_results")),
         cleaning.clean_medications(extract("medication_orders")),
     )
-    diagnoses, labs, medications = run_together(
-        spark,
-        [partial(save_artifact, rows, f"{output}/{name}") for name, rows in facts._asdict().items()],
-    )
+    tables = facts._asdict().items()
+    writes = [partial(save_artifact, rows, f"{output}/{name}") for name, rows in tables]
+    diagnoses, labs, medications = run_together(spark, writes)
     return (
         labs.selectExpr("'lab' AS kind", "patient_id", "ts", "test_name AS concept", "value")
         .union(diagnoses.selectExpr("'diagnosis'", "patient_id", "ts", "code", "NULL"))
@@ -110,9 +109,9 @@ def import_signal_files(
     """Import the id-less EEG files `train`, `validation` and `test` as `eeg_windows.parquet`.
 
     Each is headed CSV of x1 to x178 and y, as one file or a folder of parts. A window's id follows
-    from its split and its `row_no` there, so a rerun gives the same ids. The EEG jobs take the output
-    folder as their source. Every line is returned with its `status`, and if that is 'ok' with its
-    label and samples.
+    from its split and its `row_no` there, so a rerun gives the same ids. The EEG jobs take the
+    output folder as their source. Every line is returned with its `status`, and if that is 'ok'
+    with its label and samples.
     """
     schema, n_splits = SCHEMAS["eeg_windows"], len(SIGNAL_SPLITS)
 

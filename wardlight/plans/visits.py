@@ -45,9 +45,9 @@ def visit_timeline(
     visits, categories = _study(spark, source)
     code_map = reusable(sequences.fit_code_map(visits, categories))
     timeline = sequences.visit_timeline(visits)
-    return sequences.encode_visits_in_parts(timeline, categories, code_map, codes_per_row).select(
-        "patient_id", "split", "label", "visit_no", "n_visits", "encounter_id", "ts", "part", "codes"
-    )
+    parts = sequences.encode_visits_in_parts(timeline, categories, code_map, codes_per_row)
+    visit = ["visit_no", "n_visits", "encounter_id", "ts"]
+    return parts.select("patient_id", "split", "label", *visit, "part", "codes")
 
 
 def diagnosis_code_map(spark: SparkSession, source: Source) -> DataFrame:

@@ -32,8 +32,8 @@ def read_buckets(
 ) -> DataFrame:
     """The rows in some folders; with `only`, no file of another bucket is listed or opened."""
     if only is not None:
-        wanted = f"bucket={{{','.join(map(str, only))}}}"
-        folders = [path for folder in folders for path in matching_paths(spark, f"{folder}/{wanted}")]
+        patterns = [f"{folder}/bucket={{{','.join(map(str, only))}}}" for folder in folders]
+        folders = [path for pattern in patterns for path in matching_paths(spark, pattern)]
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 

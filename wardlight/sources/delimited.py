@@ -48,9 +48,9 @@ def read_headed_csv(
     Columns are text unless a schema is given. Its columns are then found by name, ignoring case,
     and a value that does not fit is null. All files under the path must have the same header.
 
-    With `multi_line`, quoted values may hold line breaks, but each file is read by one task. Without
-    it, a large file loads in parallel and a damaged line costs only itself. The default is the
-    setting `spark.wardlight.csvMultiLine`, or else true.
+    With `multi_line`, quoted values may hold line breaks, but each file is read by one task.
+    Without it, a large file loads in parallel and a damaged line costs only itself. The default is
+    the setting `spark.wardlight.csvMultiLine`, or else true.
     """
     if multi_line is None:
         multi_line = spark.conf.get(MULTI_LINE_SETTING, "true").lower() == "true"

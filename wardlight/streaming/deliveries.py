@@ -2,8 +2,8 @@
 
 New events and deaths move a patient's index date, and with it their whole window, so counts cannot
 simply be added up. The patients in a delivery are counted afresh from their stored history, and
-only the features that differ are written. History and features are stored in buckets by patient, and
-only the buckets of those patients are read.
+only the features that differ are written. History and features are stored in buckets by patient,
+and only the buckets of those patients are read.
 """
 
 from dataclasses import dataclass

@@ -23,8 +23,8 @@ class UpsertTable:
     later batch. A snapshot every few batches keeps reads short.
 
     With `bucket_by`, a key column, the rows of some buckets can be read alone. Unless the table
-    `keeps_history`, it removes what it has itself written once two snapshots supersede that; what an
-    earlier run left is never removed.
+    `keeps_history`, it removes what it has itself written once two snapshots supersede that; what
+    an earlier run left is never removed.
     """
 
     spark: SparkSession
@@ -48,7 +48,7 @@ class UpsertTable:
             self._expire(before=batch_id - self.batches_per_snapshot)
 
     def read(self, as_of: float = float("inf"), only: Sequence[int] | None = None) -> DataFrame:
-        """The table after all whole batches or those up to `as_of`; or `only` some buckets of it."""
+        """The table after all whole batches or those up to `as_of`; or `only` some buckets."""
         return self._merged(as_of, only).drop("is_deleted", "batch_id")
 
     def has_batch(self, batch_id: int) -> bool:

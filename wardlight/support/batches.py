@@ -137,12 +137,14 @@ def map_batches(df: DataFrame, transform: Callable[[Iterator], Iterable], schema
 
 
 def distinct_in_tasks(df: DataFrame) -> DataFrame:
-    """Drop repeats that meet in one task. It needs no shuffle and no state, so streams can use it."""
+    """Drop repeats that meet in one task. It needs no shuffle or state, so streams can use it."""
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
-            rows = pa.Table.from_batches([first, *islice(batches, MAX_REMEMBERED_ROWS // len(first))])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+            more = islice(batches, MAX_REMEMBERED_ROWS // len(first))
+            rows = pa.Table.from_batches([first, *more])
+            equal_rows = rows.group_by(rows.column_names, use_threads=False)
+            yield from equal_rows.aggregate([]).to_batches()
 
     return map_batches(df, thin, df.schema)
 
