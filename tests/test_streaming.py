@@ -20,6 +20,7 @@ from tests.helpers import (
     settings,
     write_tables,
 )
+from wardlight.operators.clustering import Centres
 from wardlight.plans import (
     intake_sql,
     mortality_sql,
@@ -145,6 +146,23 @@ def test_streamed_kmeans_equals_its_steps_in_turn(spark, tmp_path):
     assert_rows(stored.select("patient_id", "cluster", "batch_id"), assignments)
 
 
+def test_streamed_kmeans_begins_from_a_chosen_start(spark, tmp_path):
+    start = Centres.random(2, k=4, seed=7)
+    start.to_table(spark).write.parquet(stored := str(tmp_path / "start"))
+    point = start.positions[3] + 0.03
+    landing = Landing(tmp_path, {"patient_vectors": [(1, point.tolist())]}, ["patient_vectors"])
+    landing.deliver(0)
+    start.positions[3] += 0.02
+    start.weights[3] += 1
+    for output, chosen in enumerate(["random", stored]):
+        model = streams.stream_kmeans(
+            spark, landing.source, f"{tmp_path}/{output}", width=2, k=4, start=chosen, seed=7
+        )
+        assert_rows(model, rows_of(start.to_table(spark)))
+    with pytest.raises(ValueError, match="3 centres"):
+        streams.stream_kmeans(spark, landing.source, landing.output, width=2, start=stored)
+
+
 def samples_of(folder: str, split: str) -> list[tuple]:
     rows = rows_of(run_sql(folder, intake_sql.PARSED_SPARSE_LINES))
     return [row[3:] for row in rows if row[1:3] == (split, "ok")]

@@ -12,8 +12,8 @@ from wardlight.support.batches import SLAB_VALUES, sum_batches
 from wardlight.support.concurrency import run_together
 from wardlight.support.files import exists
 from wardlight.support.ordering import number_rows, running_totals
-from wardlight.support.scratch import materialize, shared_folder, tidy_scratch
-from wardlight.support.sizing import collect_bounded, fits_broadcast
+from wardlight.support.scratch import materialize, release, shared_folder, tidy_scratch
+from wardlight.support.sizing import Limit, collect_bounded, fits_broadcast
 from wardlight.support.skew import lookup_join
 
 
@@ -57,6 +57,14 @@ def test_a_bounded_collect_fails_instead_of_cutting_rows(spark):
         collect_bounded(spark.range(6), 5, "rows")
 
 
+def test_a_setting_raises_a_limit(spark):
+    limit = Limit("spark.wardlight.maxExampleRows", 2)
+    with pytest.raises(ValueError, match="raise spark.wardlight.maxExampleRows"):
+        collect_bounded(spark.range(3), limit, "rows")
+    with settings(spark, {limit.setting: "3"}):
+        assert collect_bounded(spark.range(3), limit, "rows").num_rows == 3
+
+
 def test_running_totals_carry_across_ranges_and_restart_in_each_group(spark, either_size):
     rows = [("abbb"[n % 4], n, n % 5) for n in range(200)]
     expected = []
@@ -100,6 +108,16 @@ def test_tidying_removes_only_the_tables_made_meanwhile(spark):
     assert earlier.count() == 3
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    scratch = materialize(spark.range(3))
+    scratch.write.parquet(str(tmp_path / "own"))
+    own, files = spark.read.parquet(str(tmp_path / "own")), scratch.inputFiles()
+    release(own, scratch.select("id"))
+    assert own.count() == scratch.count() == 3
+    release(scratch)
+    assert not any(exists(spark, path) for path in files)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=print)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -7,12 +7,13 @@ running, start it from `wardlight.streaming` with an interval.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.operators.clustering import Centres
+from wardlight.operators.clustering import CLUSTERING_SEED, N_CLUSTERS, Centres
 from wardlight.operators.criteria import Criteria
 from wardlight.operators.logistic import PENALTY
 from wardlight.operators.networks import signal_network
 from wardlight.operators.scoring import load_network
 from wardlight.plans.inputs import events_and_deaths, listed_criteria
+from wardlight.sources.artifacts import load_artifact
 from wardlight.sources.schemas import SCHEMAS
 from wardlight.sources.tables import Source, locate_table, read_table
 from wardlight.streaming import models, registries, seizures
@@ -81,11 +82,12 @@ def stream_logistic(
     output: str,
     *,
     mu: float = PENALTY,
+    tolerance: float = models.BATCH_TOLERANCE,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Update the logistic mortality model from newly arrived training lines."""
     lines = _arrivals(spark, source, "svm_lines", files_per_batch).where("split = 'training'")
-    models.follow_logistic(lines, output, mu).awaitTermination()
+    models.follow_logistic(lines, output, mu, tolerance=tolerance).awaitTermination()
     return models.current_weights(spark, output).select("idx", "n_seen", "weight")
 
 
@@ -95,13 +97,25 @@ def stream_kmeans(
     output: str,
     *,
     width: int,
+    k: int = N_CLUSTERS,
+    start: str = "striped",
+    seed: int = CLUSTERING_SEED,
     decay: float = 1.0,
     time_unit: str = "points",
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Update a k-means model, striped at first, from newly arrived `patient_vectors`."""
+    """Update a model of `k` centres from newly arrived `patient_vectors` of the given `width`.
+
+    The first batch meets the `start`: 'striped', 'random' (drawn from `seed`), or the path of a
+    stored table of centres such as this job returns.
+    """
     points = _arrivals(spark, source, "patient_vectors", files_per_batch)
-    initial = Centres.striped(width)
+    if start in ("striped", "random"):
+        initial = Centres.random(width, k, seed) if start == "random" else Centres.striped(width, k)
+    else:
+        initial = Centres.from_table(load_artifact(spark, start, Centres.SCHEMA))
+    if initial.positions.shape != (k, width):
+        raise ValueError(f"{start} does not hold {k} centres of width {width}")
     models.follow_kmeans(points, initial, output, decay, time_unit).awaitTermination()
     return models.current_centres(spark, output, initial).to_table(spark)
 
