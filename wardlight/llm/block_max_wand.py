@@ -12,18 +12,22 @@ Scores are whole multiples of a small unit. Their sums are then exact in any ord
 too low by rounding, and equal documents tie exactly, whichever shards hold them.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from wardlight.llm.texts import bounded_slices, ranges
+from wardlight.support.batches import ranges
 
 SCORE_UNIT = 2.0**-28
-BLOCK_SIZE = 8
+# Queries of hundreds of terms prune only on very small blocks; for a few keywords, 64 is better.
+BLOCK_SIZE = 2
 # A list is long if it holds more than this share of the shard's documents.
-LONG_LIST_SHARE = 0.1
-POSTINGS_PER_STEP = 100_000
+LONG_LIST_SHARE = 0.08
+QUERIES_AT_ONCE = 128
+
+# A posting is one integer: its score in units, above this many bits for its document.
+_DOCUMENT_BITS = 26
 
 
 class Queries(NamedTuple):
@@ -41,15 +45,15 @@ class TopK:
         self.scores = np.zeros((n_queries, k))
         self.ids = np.zeros((n_queries, k), np.int64)
 
-    def threshold(self, query: int) -> float:
-        """The score below which a document cannot enter."""
-        return max(self.scores[query, -1], SCORE_UNIT)
+    def threshold(self, query: int) -> int:
+        """The score, in units, below which a document cannot enter."""
+        return max(int(self.scores[query, -1] / SCORE_UNIT), 1)
 
-    def offer(self, query: int, scores: np.ndarray, ids: np.ndarray) -> None:
+    def offer(self, query: int, units: np.ndarray, ids: np.ndarray) -> None:
         """Let in those of the documents that are among the best."""
-        if (entering := scores >= self.threshold(query)).any():
-            scores = np.concatenate([self.scores[query], scores[entering]])
-            ids = np.concatenate([self.ids[query], ids[entering]])
+        if units[units.argmax()] >= self.threshold(query):
+            scores = np.concatenate([self.scores[query], units * SCORE_UNIT])
+            ids = np.concatenate([self.ids[query], ids])
             best = np.lexsort([ids, -scores])[: self.scores.shape[1]]
             self.scores[query], self.ids[query] = scores[best], ids[best]
 
@@ -61,74 +65,75 @@ class Shard:
     in `ids`, and in `scores`. Bounds are tightest if neighbouring documents are of similar length.
     """
 
-    def __init__(self, ids, hashes, list_sizes, documents, scores):
-        scores = np.ceil(scores / SCORE_UNIT) * SCORE_UNIT
-        edges = np.append(0, np.cumsum(list_sizes))
-        self.ids, self.hashes, self.list_sizes = ids, hashes, list_sizes
-        self.n_slots = -(-len(ids) // BLOCK_SIZE) * BLOCK_SIZE
-        self.documents, self.scores = _as_strings(documents, edges), _as_strings(scores, edges)
-
-        long = np.flatnonzero(list_sizes > LONG_LIST_SHARE * self.n_slots)
+    def __init__(self, ids, hashes, list_sizes, documents, scores, block_size=BLOCK_SIZE):
+        units, n_blocks = np.ceil(scores / SCORE_UNIT).astype(np.int64), -(-len(ids) // block_size)
+        if n_blocks * block_size >> _DOCUMENT_BITS or units.max(initial=0) >> 63 - _DOCUMENT_BITS:
+            raise ValueError("a shard has too many documents, or a term too high a score")
+        # Documents are seated in a grid with one column per block.
+        self.grid = block_size, n_blocks
+        seats = np.arange(n_blocks * block_size).reshape(self.grid).T.ravel()
+        self.ids, self.hashes, documents = np.zeros(len(seats), np.int64), hashes, seats[documents]
+        self.ids[seats[: len(ids)]] = ids
+        self.postings = units << _DOCUMENT_BITS | documents
+        self.edges = np.append(0, np.cumsum(list_sizes))
+
+        long = np.flatnonzero(list_sizes > max(LONG_LIST_SHARE * len(ids), block_size))
         self.long_number = np.full(len(hashes), -1)
         self.long_number[long] = np.arange(len(long))
-        at = ranges(edges[long], list_sizes[long])
-        self.long_scores = np.zeros((self.n_slots, len(long)))
-        self.long_scores[documents[at], np.arange(len(long)).repeat(list_sizes[long])] = scores[at]
-        blocks = self.long_scores.reshape(self.n_slots // BLOCK_SIZE, BLOCK_SIZE, len(long))
-        self.block_maxima = np.ascontiguousarray(blocks.max(axis=1).T)
+        at = ranges(self.edges[long], list_sizes[long])
+        self.long_units = np.zeros((len(seats), len(long)))
+        self.long_units[documents[at], np.arange(len(long)).repeat(list_sizes[long])] = units[at]
+        maxima = self.long_units.reshape(*self.grid, len(long)).max(axis=0)
+        # The maxima are raised by more than summing them in single precision can lose.
+        self.block_maxima = (maxima.T * (1 + (len(long) + 2) * 2.0**-23)).astype(np.float32, "C")
 
     def search(self, queries: Queries, best: TopK) -> int:
         """Improve every query's best documents, and return how many were scored in full."""
-        if not len(self.hashes):
-            return 0
-        lists = np.searchsorted(self.hashes, queries.hashes).clip(max=len(self.hashes) - 1)
-        lists[self.hashes[lists] != queries.hashes] = -1
-        n_terms = np.diff(queries.starts)
+        long_number, short_list = self._look_up(queries.hashes)
         n_scored = 0
-        for group in bounded_slices(n_terms + sum(self.block_maxima.shape), POSTINGS_PER_STEP):
-            asked = lists[queries.terms[queries.starts[group.start] : queries.starts[group.stop]]]
-            askers = np.repeat(np.arange(len(n_terms[group])), n_terms[group])[asked >= 0]
-            asked = asked[asked >= 0]
-            is_long = self.long_number[asked] >= 0
-            uses_long = np.zeros((len(n_terms[group]), len(self.block_maxima)))
-            uses_long[askers[is_long], self.long_number[asked[is_long]]] = 1
-            block_bounds = uses_long @ self.block_maxima
-            short_sums = self._sum_lists(asked[~is_long], askers[~is_long], len(uses_long))
-            for query, parts in enumerate(zip(short_sums, block_bounds, uses_long), group.start):
-                n_scored += self._score_pivots(query, *parts, best)
+        for first in range(0, len(queries.starts) - 1, QUERIES_AT_ONCE):
+            starts = queries.starts[first : first + QUERIES_AT_ONCE + 1]
+            terms = queries.terms[starts[0] : starts[-1]]
+            # A last, unused column takes the terms that have no long list.
+            uses = np.zeros((len(starts) - 1, len(self.block_maxima) + 1))
+            uses[np.arange(len(uses)).repeat(np.diff(starts)), long_number[terms]] = 1
+            block_bounds = uses[:, :-1].astype(np.float32) @ self.block_maxima
+            for place, (start, stop) in enumerate(pairwise(starts.tolist())):
+                short_sums = self._sum_lists(short_list[queries.terms[start:stop]].tolist())
+                parts = short_sums, block_bounds[place].astype(np.int64), uses[place, :-1]
+                n_scored += self._score_pivots(first + place, *parts, best)
         return n_scored
 
-    def _sum_lists(self, lists: np.ndarray, askers: np.ndarray, n_queries: int):
-        """For one query after the other, what its short lists give each document."""
-        firsts = np.searchsorted(askers, np.arange(n_queries + 1))
-        edges = np.append(0, np.cumsum(self.list_sizes[lists]))[firsts]
-        for step in bounded_slices(np.diff(edges), POSTINGS_PER_STEP):
-            wanted = pa.array(lists[firsts[step.start] : firsts[step.stop]])
-            cuts = (edges[step.start : step.stop + 1] - edges[step.start]).tolist()
-            documents = np.frombuffer(self.documents.take(wanted).buffers()[2], np.int64, cuts[-1])
-            scores = np.frombuffer(self.scores.take(wanted).buffers()[2], np.float64, cuts[-1])
-            for start, stop in zip(cuts, cuts[1:]):
-                sums = np.zeros(self.n_slots)
-                np.add.at(sums, documents[start:stop], scores[start:stop])
-                yield sums
+    def _look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each term, the number of its long list or -1, and the bytes of its short list."""
+        lists = np.searchsorted(self.hashes, hashes)
+        terms = np.flatnonzero(lists < np.searchsorted(self.hashes, hashes, "right"))
+        long_number, short_list = np.full(len(hashes), -1), np.full(len(hashes), b"", object)
+        long_number[terms] = self.long_number[lists[terms]]
+        short = terms[long_number[terms] < 0]
+        extents = self.edges[[lists[short], lists[short] + 1]] * self.postings.itemsize
+        cut = map(self.postings.tobytes().__getitem__, map(slice, *extents.tolist()))
+        short_list[short] = np.fromiter(cut, object)
+        return long_number, short_list
+
+    def _sum_lists(self, lists: list[bytes]) -> np.ndarray:
+        postings = np.frombuffer(b"".join(lists), np.int64)
+        sums = np.zeros(len(self.long_units), np.int64)
+        np.add.at(sums, postings & 2**_DOCUMENT_BITS - 1, postings >> _DOCUMENT_BITS)
+        return sums
 
     def _score_pivots(self, query, short_sums, block_bounds, uses_long, best: TopK) -> int:
         """Score the pivots of highest bound first, and test the rest against the new threshold."""
-        bounds = short_sums + block_bounds.repeat(BLOCK_SIZE)
-        waiting = np.flatnonzero(bounds[: len(self.ids)] >= best.threshold(query))
+        bounds = (short_sums.reshape(self.grid) + block_bounds).ravel()
+        (waiting,) = (bounds >= best.threshold(query)).nonzero()
         n_scored, wave = 0, 4 * best.scores.shape[1]
         while len(waiting):
-            if len(waiting) > wave:
-                waiting = waiting[np.argpartition(-bounds[waiting], wave)]
+            if is_long_queue := len(waiting) > wave:
+                waiting = waiting[(-bounds[waiting]).argpartition(wave)]
             pivots, waiting = waiting[:wave], waiting[wave:]
-            scores = short_sums[pivots] + self.long_scores[pivots] @ uses_long
-            best.offer(query, scores, self.ids[pivots])
-            waiting = waiting[bounds[waiting] >= best.threshold(query)]
+            units = self.long_units.take(pivots, axis=0).dot(uses_long) + short_sums[pivots]
+            best.offer(query, units, self.ids[pivots])
+            if is_long_queue:
+                waiting = waiting[bounds[waiting] >= best.threshold(query)]
             n_scored, wave = n_scored + len(pivots), 8 * wave
         return n_scored
-
-
-def _as_strings(values: np.ndarray, edges: np.ndarray) -> pa.Array:
-    """Lists as byte strings, of which Arrow can copy out many with one call."""
-    buffers = [None, pa.py_buffer(edges * values.itemsize), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)

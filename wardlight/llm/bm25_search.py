@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.llm import word_blocks
-from wardlight.llm.block_max_wand import Queries, Shard, TopK
+from wardlight.llm.block_max_wand import BLOCK_SIZE, Queries, Shard, TopK
 from wardlight.llm.word_blocks import Words, each_row, pack, pack_keys, unpack, unpack_keys
 from wardlight.support.batches import to_lists
 from wardlight.support.ordering import number_rows
@@ -72,8 +72,9 @@ def search(
     text_col: str = "text",
     k1: float = 1.2,
     b: float = 0.75,
+    block_size: int = BLOCK_SIZE,
     query_bytes_per_task: int = 24 * 1024 * 1024,
-    index_bytes_per_task: int = 256 * 1024 * 1024,
+    index_bytes_per_task: int = 64 * 1024 * 1024,
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `doc_id` and `score` of each query's `k` best documents.
 
@@ -103,7 +104,7 @@ def search(
 
     grid = dealt(asked, F.pmod(F.xxhash64("block"), F.lit(n_rows)), every(n_columns), False)
     shards = dealt(index.shards, every(n_rows), F.col("position") % n_columns, True)
-    scoring = _Bm25(index.n_documents, index.mean_length, k1, b)
+    scoring = _Bm25(index.n_documents, index.mean_length, k1, b, block_size)
     found = (
         grid.unionByName(shards, allowMissingColumns=True)
         .repartitionById(n_rows * n_columns, "task")
@@ -128,6 +129,7 @@ class _Bm25:
     mean_length: float
     k1: float
     b: float
+    block_size: int
 
     def open(self, stored: dict) -> Shard:
         """A stored shard with the score of every posting."""
@@ -137,8 +139,8 @@ class _Bm25:
         relative_length = unpack(stored["lengths"]) / (self.mean_length or 1)
         saturation = self.k1 * (1 - self.b + self.b * relative_length)
         scores = np.repeat(idf * (self.k1 + 1), list_sizes) * tf / (tf + saturation[documents])
-        ids = np.array(stored["ids"])
-        return Shard(ids, unpack_keys(stored["hashes"]), list_sizes, documents, scores)
+        ids, hashes = np.array(stored["ids"]), unpack_keys(stored["hashes"])
+        return Shard(ids, hashes, list_sizes, documents, scores, self.block_size)
 
 
 def _invert(rows: DataFrame, id_col: str, text_col: str, block_bytes: int) -> DataFrame:
@@ -176,7 +178,7 @@ def _as_queries(stored: dict) -> Queries:
 def _together(blocks: list[Queries]) -> Queries:
     hashes = np.sort(np.concatenate([block.hashes for block in blocks]))
     hashes = np.append(hashes[:1], hashes[1:][np.diff(hashes) > 0])
-    terms = [np.searchsorted(hashes, block.hashes).astype(np.int32)[block.terms] for block in blocks]
+    terms = [hashes.searchsorted(block.hashes).astype(np.int32)[block.terms] for block in blocks]
     sizes = np.concatenate([np.diff(block.starts) for block in blocks])
     return Queries(hashes, np.concatenate(terms), np.append(0, np.cumsum(sizes)))
 

@@ -42,8 +42,3 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Slices of whole texts that bound the working memory of a step."""
     return bounded_slices(pc.binary_length(texts).to_numpy().astype(np.int64) + 1, max_bytes)
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The integers of all the ranges `start, ..., start + length - 1`, end to end."""
-    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
