@@ -29,8 +29,9 @@ def expected_groups(rows):
         yield doc_id, keep_id, len(group), doc_id == keep_id, digest(text)
 
 
-@pytest.mark.parametrize("bloom", [BloomShape(), BloomShape(max_bytes=1)], ids=["roomy", "full"])
-def test_groups_match_brute_force_whatever_the_filters_size(spark, bloom):
+@pytest.mark.parametrize("max_bytes", [10**6, 512, 1], ids=["roomy", "overfull", "useless"])
+def test_groups_match_brute_force_whatever_the_filters_size(spark, max_bytes):
+    bloom = BloomShape(max_bytes=max_bytes)
     unique = [(1000 + n, f"text {n}") for n in range(2000)]
     found = exact_dedup.find_exact_copies(documents(spark, ROWS + unique), bloom=bloom)
     alone = [(doc_id, doc_id, 1, True, digest(text)) for doc_id, text in unique]

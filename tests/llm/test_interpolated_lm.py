@@ -123,6 +123,26 @@ def test_the_model_beats_its_base_on_held_out_documents(spark, sample_tables):
     assert unseen.base_score.sum() < unseen.score.sum() < 0
 
 
+@pytest.mark.parametrize("fan_out", [2, 100])
+def test_blocks_learn_their_totals_directly_or_through_relays(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(word_blocks, "KEYS_PER_RANGE", 100)
+    monkeypatch.setattr(word_blocks, "FAN_OUT", fan_out)
+    rng = np.random.default_rng(0)
+    keys = np.unique(np.append(rng.integers(2**64, size=98, dtype="u8"), np.uint64([0, 2**64 - 1])))
+    held = rng.random((12, 100)) < np.linspace(0, 0.9, 12)[:, None]
+    counts = held * rng.integers(0, 2, held.shape)
+
+    def count(row):
+        return keys[held[row["block"]]], counts[row["block"], held[row["block"]]]
+
+    found = sorted(word_blocks.corpus_totals(spark.range(12).toDF("block"), count, 700).collect())
+    totals = counts.sum(axis=0)
+    assert [word_blocks.unpack(row.totals).tolist() for row in found] == [
+        totals[own].tolist() for own in held
+    ]
+    assert sum(row.n_distinct for row in found) == np.count_nonzero(totals)
+
+
 @given(strategies.lists(strategies.integers(0, 2**64 - 1)))
 def test_packed_keys_come_back(keys):
     packed = word_blocks.pack_keys(np.array(sorted(keys), np.uint64))

@@ -3,6 +3,7 @@
 Tasks count how often each bit is set, up to two, and their counters are merged in slabs across the
 cluster. Only the finished filter, which never exceeds `max_bytes`, is broadcast. It has no false
 negatives. On more keys than it was sized for it lets fewer rows skip, and results stay the same.
+Below one bit per key it would let too few skip to pay for its pass, so none is built.
 """
 
 import math
@@ -49,6 +50,8 @@ def possibly_present(rows: DataFrame, key: Column, shape: BloomShape = BloomShap
 def _build(rows: DataFrame, key: Column, shape: BloomShape, times: int) -> Test:
     n_keys = rows.count()
     n_bytes = shape.n_bytes(n_keys)
+    if n_keys > 8 * n_bytes:
+        return lambda probed: F.lit(True)
     # An overfull filter does best with fewer probes.
     n_probes = min(shape.n_probes, max(1, round(math.log(2) * 8 * n_bytes / max(1, n_keys))))
 

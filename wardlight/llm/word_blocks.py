@@ -20,9 +20,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardlight.llm.texts import text_slices
-from wardlight.support.scratch import materialize
+from wardlight.support.scratch import materialize, release
 
 KEYS_PER_RANGE = 2_000_000
+# The most ranges into which one sender cuts its keys; more would make its messages tiny.
+FAN_OUT = 2_048
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -111,68 +113,116 @@ def corpus_totals(
     `count` gives a block's sorted distinct hashes and its own counts; `max_keys` bounds their
     number over all blocks. The hashes go to ranges of equal load, and each range answers with the
     totals in the order asked. However common a key is, a block sends it once, so none is hot.
+    With over `FAN_OUT` ranges, relays merge the requests for a coarser range and ask in their turn.
 
     The stored result has `block`, the packed `totals`, and `n_distinct`, which adds up to the
     number of keys with a positive total. A block without keys has a row too.
     """
-    n_ranges = max(1, math.ceil(max_keys / KEYS_PER_RANGE))
+    return _totals(blocks, count, max(1, math.ceil(max_keys / KEYS_PER_RANGE)), FAN_OUT)
+
+
+@contextmanager
+def shuffles_freed_at_once(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files as it ends, so that steps do not pile up."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _totals(senders: DataFrame, count: Callable, n_ranges: int, most_ranges: int) -> DataFrame:
+    width = np.uint64(2**63 // min(n_ranges, most_ranges))
+    schema = "range long, block long, totals binary, n_distinct long"
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = np.arange(1, n_ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // n_ranges)
-        for block in each_row(batches):
-            keys, counts = count(block)
-            cuts = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
-            asked = np.flatnonzero(np.diff(cuts)).tolist() or [block["block"] % n_ranges]
-            parts = [slice(cuts[place], cuts[place + 1]) for place in asked]
-            yield pa.record_batch(
-                {
-                    "range": asked,
-                    "block": [block["block"]] * len(asked),
-                    "keys": [pack_keys(keys[part]) for part in parts],
-                    "counts": [pack(counts[part]) for part in parts],
-                }
-            )
-
-    def answer(asked: pa.Table) -> pa.Table:
+        return (_requests(row["block"], *count(row), width) for row in each_row(batches))
+
+    def stored_by_block(replies: DataFrame) -> DataFrame:
+        gathered = "block long, totals binary, n_distinct long"
+        return materialize(replies.groupBy("block").applyInArrow(_gathered, gathered))
+
+    asked = senders.mapInArrow(ask, "range long, block long, keys binary, counts binary")
+    if n_ranges <= most_ranges:
+        return stored_by_block(asked.groupBy("range").applyInArrow(_answered, schema))
+
+    per_range = math.ceil(n_ranges / most_ranges)
+    relay = F.col("range") * per_range + F.pmod(F.xxhash64("block"), F.lit(per_range))
+    asked = materialize(asked.withColumn("relay", relay))
+    known = _totals(
+        asked.groupBy("relay").applyInArrow(_relayed, "block long, keys binary, counts binary"),
+        lambda row: (unpack_keys(row["keys"]), unpack(row["counts"])),
+        n_ranges,
+        most_ranges * FAN_OUT,
+    )
+    returned = asked.groupBy("relay").cogroup(known.groupBy("block"))
+    totals = stored_by_block(returned.applyInArrow(_passed_back, schema))
+    release(asked, known)
+    return totals
+
+
+def _requests(block: int, keys: np.ndarray, counts: np.ndarray, width: np.uint64) -> pa.RecordBatch:
+    ranges = ((keys >> 1) // width).astype(np.int64) if len(keys) else np.zeros(1, np.int64)
+    cuts = np.flatnonzero(np.diff(ranges)) + 1
+    return pa.record_batch(
+        {
+            "range": ranges[np.append(0, cuts)],
+            "block": np.full(len(cuts) + 1, block),
+            "keys": list(map(pack_keys, np.split(keys, cuts))),
+            "counts": list(map(pack, np.split(counts, cuts))),
+        }
+    )
+
+
+class _Merged(NamedTuple):
+    """Requests as their distinct keys with summed counts, and each request's places among those."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    places: list[np.ndarray]
+
+    @classmethod
+    def of(cls, asked: pa.Table) -> "_Merged":
         keys = [unpack_keys(packed.as_py()) for packed in asked["keys"]]
         counts = np.concatenate([unpack(packed.as_py()) for packed in asked["counts"]])
-        _, which = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(which, counts).astype(np.int64)
-        replies = np.split(totals[which], np.cumsum([len(part) for part in keys])[:-1])
+        distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+        places = np.split(which, np.cumsum([len(part) for part in keys])[:-1])
+        return cls(distinct, np.bincount(which, counts).astype(np.int64), places)
+
+    def replies(self, asked: pa.Table, totals: np.ndarray, n_distinct: int) -> pa.Table:
         return pa.table(
             {
                 "range": asked["range"],
                 "block": asked["block"],
-                "totals": [pack(reply) for reply in replies],
-                "n_distinct": [np.count_nonzero(totals)] + [0] * (len(replies) - 1),
+                "totals": [pack(totals[own]) for own in self.places],
+                "n_distinct": [n_distinct] + [0] * (len(self.places) - 1),
             }
         )
 
-    def gather(replies: pa.Table) -> pa.Table:
-        parts = [unpack(packed.as_py()) for packed in replies.sort_by("range")["totals"]]
-        return pa.table(
-            {
-                "block": replies["block"][:1],
-                "totals": [pack(np.concatenate(parts))],
-                "n_distinct": [pc.sum(replies["n_distinct"]).as_py()],
-            }
-        )
 
-    return materialize(
-        blocks.mapInArrow(ask, "range long, block long, keys binary, counts binary")
-        .groupBy("range")
-        .applyInArrow(answer, "range long, block long, totals binary, n_distinct long")
-        .groupBy("block")
-        .applyInArrow(gather, "block long, totals binary, n_distinct long")
-    )
+def _answered(asked: pa.Table) -> pa.Table:
+    merged = _Merged.of(asked)
+    return merged.replies(asked, merged.counts, np.count_nonzero(merged.counts))
 
 
-@contextmanager
-def shuffles_freed_at_once(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each action's shuffle files as it ends, so that steps do not pile up."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+def _relayed(asked: pa.Table) -> pa.Table:
+    keys, counts, _ = _Merged.of(asked)
+    columns = [asked["relay"][:1], [pack_keys(keys)], [pack(counts)]]
+    return pa.table(columns, ["block", "keys", "counts"])
+
+
+def _passed_back(asked: pa.Table, known: pa.Table) -> pa.Table:
+    (reply,) = known.to_pylist()
+    return _Merged.of(asked).replies(asked, unpack(reply["totals"]), reply["n_distinct"])
+
+
+def _gathered(replies: pa.Table) -> pa.Table:
+    parts = [unpack(packed.as_py()) for packed in replies.sort_by("range")["totals"]]
+    return pa.table(
+        {
+            "block": replies["block"][:1],
+            "totals": [pack(np.concatenate(parts))],
+            "n_distinct": [pc.sum(replies["n_distinct"]).as_py()],
+        }
+    )
