@@ -30,7 +30,7 @@ def find_exact_copies(
     """One row per input row: its id, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     `keep_id` is the smallest id among equal texts. Null and empty texts are one group. Repeated
-    rows each count in `group_size`, and rows that share both id and text share one verdict.
+    rows each count in `group_size`, and rows that share both id and text share one decision.
     """
     digests = materialize(
         docs.select(F.col(id_col).alias("id"), text_digest(text_col).alias("digest"))
