@@ -23,7 +23,8 @@ UNDETERMINED = "und"
 
 # No phrase crosses a window's end, which costs every language at most one phrase per window.
 WINDOW_BYTES = 1024
-SLICE_BYTES = 12 * 1024 * 1024
+SLICE_BYTES = 8 * 1024 * 1024
+ROWS_PER_STRATUM = 8
 
 _LETTER = r"\p{L}"
 _AUTOMATON_SCHEMA = "lang string, n_bytes long, transitions binary"
@@ -49,10 +50,11 @@ def train_language_model(
 ) -> LanguageModel:
     """Build one suffix automaton per language, each in a task of its own, from a bounded sample.
 
-    Of each language's distinct texts, the `sample_rows` of smallest hash give an excerpt of up to
-    `excerpt_chars` from their middle, and the excerpts share `sample_chars` equally. Rows without a
-    label or without a letter teach nothing. The model takes at most 36 bytes per sampled byte, and
-    more than `max_languages` labels is an error.
+    Each language's texts are hashed into strata, of which each gives its rows of smallest hash, up
+    to `sample_rows` in all. So a task sends only its own best rows, and a group of copies fills one
+    stratum at most. A sampled text gives up to `excerpt_chars` from its middle, and the distinct
+    excerpts share `sample_chars` equally. Rows without a label or without a letter teach nothing.
+    The model takes at most 36 bytes per sampled byte, and over `max_languages` labels are an error.
     """
     text = text_or_empty(text_col)
     start = F.greatest(F.lit(0), F.floor((F.length(text) - excerpt_chars) / 2)).cast("int") + 1
@@ -62,15 +64,6 @@ def train_language_model(
         F.substring(text, start, excerpt_chars).alias("excerpt"),
     )
 
-    def first_draws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task's own sample, so that a large language or group of copies is never shuffled."""
-        kept = None
-        for batch in batches:
-            rows = batch if kept is None else pa.concat_batches([kept, batch])
-            keys = rows.select(["lang", "draw"]).to_pandas().drop_duplicates().sort_values("draw")
-            kept = rows.take(keys.groupby("lang").head(sample_rows).index.to_numpy())
-        return iter([] if kept is None else [kept])
-
     def build(sample: pa.Table) -> pa.Table:
         texts = sorted(set(pc.utf8_lower(sample["excerpt"]).to_pylist()))
         share = max(1, sample_chars // len(texts))
@@ -80,11 +73,10 @@ def train_language_model(
             {"lang": sample["lang"][:1], "n_bytes": [len(joined)], "transitions": [transitions]}
         )
 
-    sample = excerpts.mapInArrow(first_draws, excerpts.schema).distinct()
-    # The tasks' samples are thinned in two steps, so that no task receives all of a language's.
-    for group in (["lang", F.pmod("draw", F.lit(1024))], ["lang"]):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
-        sample = sample.withColumn("place", place).where(F.col("place") <= sample_rows)
+    per_stratum = min(ROWS_PER_STRATUM, sample_rows)
+    stratum = Window.partitionBy("lang", F.pmod("draw", F.lit(sample_rows // per_stratum)))
+    placed = excerpts.withColumn("place", F.row_number().over(stratum.orderBy("draw")))
+    sample = placed.where(F.col("place") <= per_stratum)
     automata = sample.groupBy("lang").applyInArrow(build, _AUTOMATON_SCHEMA)
     table = collect_bounded(automata, max_languages, "languages").sort_by("lang")
     return LanguageModel(*table.to_pydict().values())
