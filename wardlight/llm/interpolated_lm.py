@@ -30,6 +30,7 @@ N_BUCKETS = 128
 # Held-out events are tallied by the ratio of the two estimates, to a sixteenth of a doubling.
 STEPS_PER_DOUBLING, MAX_STEP = 16, 1024
 EM_TOLERANCE = 1e-9
+MAX_UNMERGED_TALLY_BYTES = 8 * 1024 * 1024
 
 _RATIOS = np.append(0.0, 2.0 ** (np.arange(-MAX_STEP, MAX_STEP + 1) / STEPS_PER_DOUBLING))
 # The keys of the end token, which sorts before all words, and of the context before a text.
@@ -144,7 +145,8 @@ def _fit(blocks: DataFrame, order: int) -> tuple[DataFrame, Interpolation]:
         # Both sides grow with the corpus, so they are merged even while they are small.
         named = of_order.select("block", F.col("totals").alias(f"totals_{n}")).hint("merge")
         blocks = blocks.join(named, "block")
-        events = sum_tasks(blocks, partial(_tally, model=model), (N_BUCKETS, len(_RATIOS)))
+        tally, shape = partial(_tally, model=model), (N_BUCKETS, len(_RATIOS))
+        events = sum_tasks(blocks, tally, shape, MAX_UNMERGED_TALLY_BYTES)
         model = replace(model, weights=(*model.weights, learn_weights(events)))
     return blocks, model
 
