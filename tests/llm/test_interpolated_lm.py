@@ -147,3 +147,9 @@ def test_blocks_learn_their_totals_directly_or_through_relays(spark, monkeypatch
 def test_packed_keys_come_back(keys):
     packed = word_blocks.pack_keys(np.array(sorted(keys), np.uint64))
     assert word_blocks.unpack_keys(packed).tolist() == sorted(keys)
+
+
+@given(strategies.lists(strategies.integers(0, 9) | strategies.integers(2**64 - 9, 2**64 - 1)))
+def test_keys_are_numbered_exactly_even_where_their_leading_bits_tie(keys):
+    distinct, places = word_blocks.number_keys(np.array(keys, np.uint64))
+    assert distinct.tolist() == sorted(set(keys)) and distinct[places].tolist() == keys

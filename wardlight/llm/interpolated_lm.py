@@ -11,10 +11,10 @@ and predicted from the rest. All n-grams of all documents count; nothing is prun
 N-grams are known by 64-bit hashes, so of 10^13 distinct ones, one in two million shares its count.
 """
 
-import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm import word_blocks
-from wardlight.llm.word_blocks import Words, each_row, pack, pack_keys, unpack, unpack_keys
+from wardlight.llm.texts import bounded_slices
+from wardlight.llm.word_blocks import (
+    Words,
+    each_row,
+    number_keys,
+    pack,
+    pack_keys,
+    unpack,
+    unpack_keys,
+)
 from wardlight.support.batches import sum_tasks
 
 # A bucket spans half a doubling of the context's count; bucket 0 is the unseen context.
@@ -31,6 +40,8 @@ N_BUCKETS = 128
 STEPS_PER_DOUBLING, MAX_STEP = 16, 1024
 EM_TOLERANCE = 1e-9
 MAX_UNMERGED_TALLY_BYTES = 8 * 1024 * 1024
+# Probabilities are worked out for runs of documents that fit the processor's cache.
+TOKENS_PER_RUN = 16_384
 
 _RATIOS = np.append(0.0, 2.0 ** (np.arange(-MAX_STEP, MAX_STEP + 1) / STEPS_PER_DOUBLING))
 # The keys of the end token, which sorts before all words, and of the context before a text.
@@ -77,7 +88,8 @@ def score_documents(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, block in zip(batch["ids"], each_row([batch])):
-                yield pa.record_batch({"id": ids.values, **_scores(block, model)})
+                runs = [pa.record_batch(_scores(run, model)) for run in _runs(block, order)]
+                yield pa.concat_batches(runs).add_column(0, "id", ids.values)
 
     scored = counted.mapInArrow(
         score,
@@ -151,53 +163,63 @@ def _fit(blocks: DataFrame, order: int) -> tuple[DataFrame, Interpolation]:
     return blocks, model
 
 
-class _Block:
-    """An unpacked block. Arrays with an entry per token describe the n-gram that ends there."""
+class _Run(NamedTuple):
+    """Some documents, and per order each token's n-gram: its number and its training count."""
 
-    def __init__(self, stored: dict):
-        self.stored = stored
-        self.lengths = unpack(stored["lengths"])
-        self.trains = unpack(stored["trains"]).astype(bool)
-        self.firsts = np.cumsum(self.lengths) - self.lengths
-
-    def per_token(self, per_document: np.ndarray) -> np.ndarray:
-        return np.repeat(per_document, self.lengths)
-
-    def previous(self, values: np.ndarray, at_start) -> np.ndarray:
-        shifted = np.roll(values, 1)
-        shifted[self.firsts] = at_start
-        return shifted
-
-    def ngrams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For orders 1, 2, ...: the sorted distinct keys, and each token's place among them."""
-        distinct, places = unpack_keys(self.stored["vocabulary"]), unpack(self.stored["tokens"])
-        words = distinct[places]
-        while True:
-            yield distinct, places
-            context = self.previous(distinct[places], _START) * np.uint64(0x9E3779B97F4A7C15)
-            distinct, places = np.unique((context ^ context >> 29) + words, return_inverse=True)
+    lengths: np.ndarray
+    trains: np.ndarray
+    ngrams: list[tuple[np.ndarray, np.ndarray]]
 
     def counts(self, model: Interpolation, deleted: bool) -> Iterator[tuple[np.ndarray, ...]]:
-        """For orders 1, 2, ...: each token's n-gram count and context count in the training corpus.
+        """For each order, every token's n-gram count and context count in the training corpus.
 
         With `deleted`, the token's own document is first taken out of the corpus.
         """
-        document = self.per_token(np.arange(len(self.lengths)))
-        contexts = self.per_token(model.n_tokens - deleted * self.lengths)
-        for order, (distinct, places) in enumerate(self.ngrams(), 1):
-            counts = unpack(self.stored[f"totals_{order}"])[places]
+        document = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        contexts = np.repeat(model.n_tokens - deleted * self.lengths, self.lengths)
+        for numbers, counts in self.ngrams:
             if deleted:
-                pairs = document * len(distinct) + places
-                _, which, own = np.unique(pairs, return_inverse=True, return_counts=True)
-                counts -= own[which]
+                _, own = number_keys((document << 32 | numbers).view(np.uint64))
+                counts = counts - np.bincount(own)[own]
             yield counts, contexts
-            contexts = self.previous(counts, model.n_documents - deleted)
+            contexts = _previous(counts, self.lengths, model.n_documents - deleted)
+
+
+def _runs(block: dict, order: int) -> Iterator[_Run]:
+    lengths, trains = unpack(block["lengths"]), unpack(block["trains"]).astype(bool)
+    orders = [(_ngrams(block, n)[1], unpack(block[f"totals_{n}"])) for n in range(1, order + 1)]
+    edges = np.append(0, np.cumsum(lengths))
+    for run in bounded_slices(lengths, TOKENS_PER_RUN):
+        tokens = slice(edges[run.start], edges[run.stop])
+        ngrams = [(numbers[tokens], totals[numbers[tokens]]) for numbers, totals in orders]
+        yield _Run(lengths[run], trains[run], ngrams)
+
+
+def _previous(values: np.ndarray, lengths: np.ndarray, at_start) -> np.ndarray:
+    """For each token the value of the one before it, and `at_start` for a document's first."""
+    shifted = np.roll(values, 1)
+    shifted[np.cumsum(lengths) - lengths] = at_start
+    return shifted
+
+
+def _ngrams(block: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys of one order, and the number of the one that ends at each token."""
+    vocabulary, tokens = unpack_keys(block["vocabulary"]), unpack(block["tokens"])
+    if order == 1:
+        return vocabulary, tokens
+    keys = words = vocabulary[tokens]
+    for _ in range(order - 1):
+        keys = _previous(keys, unpack(block["lengths"]), _START)
+        keys *= np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> 29
+        keys += words
+    return number_keys(keys)
 
 
-def _training_counts(stored: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
-    block = _Block(stored)
-    distinct, places = next(itertools.islice(block.ngrams(), order - 1, None))
-    return distinct, np.bincount(places[block.per_token(block.trains)], minlength=len(distinct))
+def _training_counts(block: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
+    distinct, numbers = _ngrams(block, order)
+    trains = np.repeat(unpack(block["trains"]).astype(bool), unpack(block["lengths"]))
+    return distinct, np.bincount(numbers[trains], minlength=len(distinct))
 
 
 def _mixed(weights: np.ndarray, counts: np.ndarray, contexts: np.ndarray, lower) -> np.ndarray:
@@ -208,32 +230,30 @@ def _mixed(weights: np.ndarray, counts: np.ndarray, contexts: np.ndarray, lower)
 def _tally(batches: Iterator[pa.RecordBatch], model: Interpolation) -> np.ndarray:
     """Held-out events by bucket and ratio, for the first order that has no weights yet."""
     events = np.zeros(N_BUCKETS * len(_RATIOS))
-    for block in map(_Block, each_row(batches)):
-        trains = block.per_token(block.trains)
-        orders = ([side[trains] for side in both] for both in block.counts(model, deleted=True))
+    for run in (run for block in each_row(batches) for run in _runs(block, len(model.weights) + 1)):
+        trains = np.repeat(run.trains, run.lengths)
+        orders = ([side[trains] for side in both] for both in run.counts(model, deleted=True))
         lower = 1 / (model.n_distinct + 1)
         for weights in model.weights:
             lower = _mixed(weights, *next(orders), lower)
         counts, contexts = next(orders)
         ratio = np.clip(counts / np.maximum(contexts, 1) / lower, _RATIOS[1], _RATIOS[-1])
         step = np.rint(np.log2(ratio) * STEPS_PER_DOUBLING).astype(np.int64) + MAX_STEP + 1
-        cells = context_bucket(contexts) * len(_RATIOS) + step * (counts > 0)
-        events += np.bincount(cells, minlength=len(events))
+        np.add.at(events, context_bucket(contexts) * len(_RATIOS) + step * (counts > 0), 1.0)
     return events
 
 
-def _scores(stored: dict, model: Interpolation) -> dict[str, np.ndarray]:
-    block = _Block(stored)
-    probability, unigrams = 1 / (model.n_distinct + 1), None
-    for weights, (counts, contexts) in zip(model.weights, block.counts(model, deleted=False)):
-        unigrams = counts if unigrams is None else unigrams
+def _scores(run: _Run, model: Interpolation) -> dict[str, np.ndarray]:
+    probability = 1 / (model.n_distinct + 1)
+    for weights, (counts, contexts) in zip(model.weights, run.counts(model, deleted=False)):
         probability = _mixed(weights, counts, contexts, probability)
+    (_, unigrams), firsts = run.ngrams[0], np.cumsum(run.lengths) - run.lengths
     base = (unigrams + 0.5) / (model.n_tokens + 0.5 * (model.n_distinct + 1))
     return {
-        "held_out": ~block.trains,
-        "n_tokens": block.lengths,
-        "n_known": np.add.reduceat(unigrams > 0, block.firsts, dtype=np.int64),
-        "train_tokens": np.full(len(block.lengths), model.n_tokens),
-        "base_score": np.add.reduceat(np.log10(base), block.firsts),
-        "score": np.add.reduceat(np.log10(probability), block.firsts),
+        "held_out": ~run.trains,
+        "n_tokens": run.lengths,
+        "n_known": np.add.reduceat(unigrams > 0, firsts, dtype=np.int64),
+        "train_tokens": np.full(len(run.lengths), model.n_tokens),
+        "base_score": np.add.reduceat(np.log10(base), firsts),
+        "score": np.add.reduceat(np.log10(probability), firsts),
     }

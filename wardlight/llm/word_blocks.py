@@ -44,11 +44,35 @@ class Words(NamedTuple):
         coded = split.values.filter(is_word).dictionary_encode()
         distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        hashes, renumbered = np.unique(hashed, return_inverse=True)
+        hashes, renumbered = number_keys(hashed)
         lengths = np.diff(split.offsets.to_numpy()).astype(np.int64) * has_words
         return cls(lengths, renumbered[coded.indices.to_numpy()], hashes)
 
 
+def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values among unsigned keys, and each key's place among those.
+
+    The keys' leading bits are sorted with their positions packed behind them, which is several
+    times quicker than sorting positions by key. Keys whose leading bits tie are put right after.
+    """
+    n_bits, packed = len(keys).bit_length(), keys - keys.min(initial=2**64 - 1)
+    packed >>= max(0, int(packed.max(initial=0)).bit_length() + n_bits - 64)
+    packed <<= n_bits
+    packed |= np.arange(len(keys), dtype=np.uint32)
+    packed.sort()
+    packed &= 2**n_bits - 1
+    order = packed.view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, stable=True)]
+        ordered = keys[order]
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered.compress(is_new), places.astype(np.int64)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Integers from 0 up, compressed one byte plane after the other."""
     width = max(1, math.ceil(int(values.max(initial=0)).bit_length() / 8))
@@ -186,7 +210,7 @@ class _Merged(NamedTuple):
     def of(cls, asked: pa.Table) -> "_Merged":
         keys = [unpack_keys(packed.as_py()) for packed in asked["keys"]]
         counts = np.concatenate([unpack(packed.as_py()) for packed in asked["counts"]])
-        distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+        distinct, which = number_keys(np.concatenate(keys))
         places = np.split(which, np.cumsum([len(part) for part in keys])[:-1])
         return cls(distinct, np.bincount(which, counts).astype(np.int64), places)
 
