@@ -68,23 +68,32 @@ class ByteBpe:
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer: ByteBpe, text_col: str = "text", output_col: str = "token_ids"
+    docs: DataFrame,
+    tokenizer: ByteBpe,
+    text_col: str = "text",
+    output_col: str = "token_ids",
+    decoded_col: str | None = None,
 ) -> DataFrame:
     """Add each text's token ids, without special tokens and without a shuffle.
 
     A null or empty text has no ids. Rows are encoded one by one, so repeated rows stay repeated.
+    `decoded_col` also gets what `decode_tokens` would make of the ids, without a second worker.
     """
     model = docs.sparkSession.sparkContext.broadcast(tokenizer.model)
     pattern = tokenizer.pattern
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, decoded binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(model.value, pattern)
+        codec = _Codec(model.value, pattern)
         for texts in batches:
             for part in text_slices(texts, SLICE_BYTES):
-                yield encoder.encode(texts[part].to_pylist())
+                ids = codec.encode(texts[part].to_pylist())
+                decoded = codec.decode(ids) if decoded_col else pa.nulls(len(ids), pa.binary())
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-    return docs.withColumn(output_col, encode(text_or_empty(text_col)))
+    both = encode(text_or_empty(text_col))
+    columns = {output_col: both["ids"], decoded_col: both["decoded"]}
+    return docs.withColumns({name: column for name, column in columns.items() if name})
 
 
 def decode_tokens(
@@ -96,31 +105,35 @@ def decode_tokens(
     or outside the vocabulary is an error.
     """
     model = rows.sparkSession.sparkContext.broadcast(tokenizer.model)
+    pattern = tokenizer.pattern
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array(_token_bytes(_load(model.value)), pa.binary())
+        codec = _Codec(model.value, pattern)
         for lists in batches:
-            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for part in bounded_slices(lengths, SLICE_BYTES):
-                ids = lists[part].flatten()
-                if ids.null_count:
-                    raise ValueError("a token id is null")
-                yield pc.binary_join(_as_lists(lengths[part], tokens.take(ids)), b"")
+            for part in bounded_slices(_lengths(lists), SLICE_BYTES):
+                yield codec.decode(lists[part])
 
     return rows.withColumn(output_col, decode(ids_col))
 
 
-class _Encoder:
+class _Codec:
     """One task's tokenizer, which remembers a bounded number of pre-tokens' ids."""
 
     def __init__(self, model: bytes, pattern: str):
-        self.processor = _load(model)
+        self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.split = regex.compile(pattern).findall
-        self.ranks = {token: rank for rank, token in enumerate(_token_bytes(self.processor))}
+        pieces = self.processor.id_to_piece(list(range(self.processor.unk_id())))
+        self.ranks = {_as_bytes(piece): rank for rank, piece in enumerate(pieces)}
+        self.tokens = pa.array(list(self.ranks), pa.binary())
         self.known: dict[str, bytes] = {}
         self.known_bytes = 0
 
+    def decode(self, lists: pa.Array) -> pa.Array:
+        if (ids := lists.flatten()).null_count:
+            raise ValueError("a token id is null")
+        return pc.binary_join(_as_lists(_lengths(lists), self.tokens.take(ids)), b"")
+
     def encode(self, texts: list[str]) -> pa.Array:
         pre_tokens = [self.split(text) for text in texts]
         if self.known_bytes > CACHE_BYTES:
@@ -144,17 +157,16 @@ def _as_piece(token: bytes) -> str:
     return token.decode("latin-1").translate(_TO_LETTERS)
 
 
-def _token_bytes(processor: sentencepiece.SentencePieceProcessor) -> list[bytes]:
-    pieces = processor.id_to_piece(list(range(processor.unk_id())))
-    return [piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces]
+def _as_bytes(piece: str) -> bytes:
+    return piece.translate(_TO_BYTES).encode("latin-1")
 
 
-def _as_lists(lengths: Sequence[int], values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
-def _load(model: bytes) -> sentencepiece.SentencePieceProcessor:
-    return sentencepiece.SentencePieceProcessor(model_proto=model)
+def _as_lists(lengths: Sequence[int], values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
 def _serialise(tokens: list[bytes]) -> bytes:

@@ -96,7 +96,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def encode_and_verify(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """`doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and the `token_ids` of each row."""
     tokenizer = byte_bpe.ByteBpe.from_rank_file(rank_file)
-    decoded = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, tokenizer), tokenizer)
+    decoded = byte_bpe.encode_texts(docs, tokenizer, decoded_col="decoded")
     ids = F.col("token_ids")
     return decoded.select(
         "doc_id",
