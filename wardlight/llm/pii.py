@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm import spans
@@ -100,11 +100,9 @@ def train_pii_model(proposed: DataFrame, rows_per_pattern: int = 200) -> PiiMode
     counted = proposed.groupBy("rank", "votes").count().collect()
     patterns = {(rank, tuple(votes)): n for rank, votes, n in counted}
     reliabilities = estimate_reliabilities(patterns)
-    # A pattern's rows are thinned in each task, then in 1,024 groups, and only then in one.
-    sample = proposed.withColumn("draw", F.xxhash64("start", "end", "wording"))
-    for salt in ([F.pmod("draw", F.lit(1024))], []):
-        place = F.row_number().over(Window.partitionBy("rank", "votes", *salt).orderBy("draw"))
-        sample = sample.withColumn("place", place).where(F.col("place") <= rows_per_pattern)
+    draw = F.xxhash64("start", "end", "wording")
+    strata = proposed.groupBy("rank", "votes", F.pmod(draw, F.lit(rows_per_pattern)))
+    sample = strata.agg(F.min_by("wording", draw).alias("wording"))
     examples = sorted(sample.select("rank", "votes", "wording").collect())
     return PiiModel(reliabilities, _fit_classifier(examples, reliabilities))
 
