@@ -66,12 +66,15 @@ def solve_exponent(sizes: Mapping[int, int], target: MixTarget) -> float:
 
 
 def source_weights(sized: DataFrame, target: MixTarget = MixTarget()) -> DataFrame:
-    """From rows of `source` and `n_tokens`: `source_tokens`, `exponent`, `weight` and `budget`.
+    """From rows of `source` and `n_tokens`, each source's `exponent`, `weight` and `budget`.
 
-    Null is a source like any other, and a source without tokens has no row. The bisection sees only
-    the distinct source sizes, of which T tokens allow fewer than the square root of 2T.
+    Its size is given as `source_tokens` and `source_rows`. Null is a source like any other, and a
+    source without tokens has no row. The bisection sees only the distinct source sizes, of which T
+    tokens allow fewer than the square root of 2T.
     """
-    totals = sized.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens"))
+    totals = sized.groupBy("source").agg(
+        F.sum("n_tokens").alias("source_tokens"), F.count("*").alias("source_rows")
+    )
     totals = materialize(totals.where("source_tokens > 0"))
     sizes = dict(totals.groupBy("source_tokens").count().collect())
     exponent = solve_exponent(sizes, target)
@@ -117,17 +120,20 @@ def mix_sources(
     )
     sized = materialize(keyed.drop("document"))
     sources = source_weights(sized, target)
-    large_sources = HotKeys(sources.select("source", "source_tokens"))
+    # Empty documents spend no budget, but they still fill a task.
+    load = F.greatest("source_tokens", "source_rows")
+    large_sources = HotKeys(sources.select("source", load.alias("load")))
 
     def into_blocks(rows: DataFrame) -> DataFrame:
-        n_blocks = F.ceil(F.col("source_tokens") / block_tokens)
+        n_blocks = F.ceil(load / block_tokens)
         weighted = lookup_join(rows, sources, "source", hot_keys=large_sources)
         return weighted.withColumn("block", F.pmod("draw", n_blocks))
 
     schedule = materialize(_schedule(into_blocks(sized), seed))
     release(sized)
-    equal_blocks = HotKeys(schedule.selectExpr("source", "block", "1 AS size"))
-    reads = lookup_join(into_blocks(keyed), schedule, ["source", "block"], hot_keys=equal_blocks)
+    # Repeated rows share a block, so one block may hold much of the table.
+    large_blocks = HotKeys(schedule.select("source", "block", "n_rows"))
+    reads = lookup_join(into_blocks(keyed), schedule, ["source", "block"], hot_keys=large_blocks)
     return (
         reads.select("*", F.inline("reads"))
         .where(F.col("is_whole") | (F.col("draw") <= F.col("last_draw")))
@@ -136,9 +142,9 @@ def mix_sources(
 
 
 def _schedule(rows: DataFrame, seed: int) -> DataFrame:
-    """For each block, the epochs that read it, where in the stream, and how much of it."""
+    """Each block's `n_rows`, the epochs that read it, where in the stream, and how much of it."""
     blocks = rows.groupBy("source", "block", "source_tokens", "budget").agg(
-        F.sum("n_tokens").alias("size")
+        F.sum("n_tokens").alias("size"), F.count("*").alias("n_rows")
     )
     last_epoch = F.expr("(budget - 1) div source_tokens")
     turns = blocks.where("budget > 0").withColumn(
@@ -152,6 +158,7 @@ def _schedule(rows: DataFrame, seed: int) -> DataFrame:
         turns.where(in_full_epoch | (before < F.col("budget"))).select(
             "source",
             "block",
+            "n_rows",
             "epoch",
             (F.col("budget") - before).alias("room"),
             ((before + F.least("size_so_far", "budget")) / (2 * F.col("budget") + 1)).alias(
@@ -163,7 +170,7 @@ def _schedule(rows: DataFrame, seed: int) -> DataFrame:
     read = F.struct("epoch", "position", "is_whole", "last_draw")
     return (
         turns.join(_last_draws(rows, turns), ["source", "block"], "left")
-        .groupBy("source", "block")
+        .groupBy("source", "block", "n_rows")
         .agg(F.collect_list(read).alias("reads"))
     )
 
