@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import itertools
 import os
 import unicodedata
 from pathlib import Path
@@ -49,6 +50,20 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, monkeypatch, name):
     )
 
 
+@pytest.mark.parametrize("pattern", [byte_bpe.SPLIT_PATTERN, r"\S+ ?|\s"], ids=["default", "other"])
+def test_every_short_mix_of_spaces_and_words_splits_as_a_whole_text_would(spark, pattern):
+    alphabet = [" ", "\n", "\x1c", "\x85", "\u1680", "\u2003", "\u3000", "s", "'", "1", "…"]
+    texts = ["".join(chars) for n in range(5) for chars in itertools.product(alphabet, repeat=n)]
+    # Every text is a token of its own, so a pre-token that was cut wrongly shows in the ids.
+    tokens = {bytes([byte]) for byte in range(256)} | {text.encode() for text in texts if text}
+    ranks = {token: rank for rank, token in enumerate(sorted(tokens))}
+    encoding = tiktoken.Encoding("peer", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    docs = documents(spark, enumerate(texts))
+    encoded = byte_bpe.encode_texts(docs, ByteBpe.from_ranks(ranks, pattern))
+    found = dict(encoded.select("doc_id", "token_ids").collect())
+    assert found == dict(enumerate(map(encoding.encode_ordinary, texts)))
+
+
 def test_the_model_merges_by_rank_and_takes_whole_pre_tokens(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"ab": 257, b"xyz": 258}
     tokenizer = ByteBpe.from_ranks(ranks)
