@@ -109,6 +109,35 @@ def test_without_training_documents_every_token_is_unknown(spark, rows):
     assert_rows(scored, expected)
 
 
+def test_held_out_documents_change_no_weight_however_often_they_repeat_a_word(spark):
+    training = [(n, prose(n % 5, 40, 50)) for n in range(8)]
+    held_out = [(8, "w1 w2 " * 70_000), (9, "never seen " * 300)]
+    alone, together = (
+        interpolated_lm.score_documents(documents(spark, rows), F.col("doc_id") >= 8, order=2)[1]
+        for rows in (training, training + held_out)
+    )
+    np.testing.assert_array_equal(alone.weights, together.weights)
+
+
+def test_counts_beyond_32_bits_are_scored_exactly(spark, monkeypatch):
+    own_counts = interpolated_lm._training_counts
+
+    def inflated(row, order):
+        keys, counts = own_counts(row, order)
+        return keys, counts << 33
+
+    monkeypatch.setattr(interpolated_lm, "_training_counts", inflated)
+    docs = documents(spark, enumerate(["a b a", "a b", "a c c"]), n_partitions=1)
+    scored, _ = interpolated_lm.score_documents(docs, F.col("doc_id") == 2, order=2)
+    base = sum(math.log10(((n << 33) + 0.5) / (7 + 0.5 * 4)) for n in (3, 0, 0, 2))
+    assert_rows(scored.where("held_out").select("n_known", "base_score"), [(2, base)])
+
+
+@given(strategies.integers(0, 2**26))
+def test_a_bucket_spans_half_a_doubling(count):
+    assert context_bucket(count) == (count * count).bit_length()
+
+
 def test_the_model_beats_its_base_on_held_out_documents(spark, sample_tables):
     texts = {doc["doc_id"]: doc["text"] for doc in stored_documents(sample_tables)}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}

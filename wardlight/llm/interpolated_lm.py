@@ -14,6 +14,7 @@ N-grams are known by 64-bit hashes, so of 10^13 distinct ones, one in two millio
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -26,11 +27,13 @@ from wardlight.llm.texts import bounded_slices
 from wardlight.llm.word_blocks import (
     Words,
     each_row,
-    number_keys,
     pack,
     pack_keys,
+    sort_keys,
+    starts_run,
     unpack,
     unpack_keys,
+    unpack_narrow,
 )
 from wardlight.support.batches import sum_tasks
 
@@ -88,8 +91,9 @@ def score_documents(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, block in zip(batch["ids"], each_row([batch])):
-                runs = [pa.record_batch(_scores(run, model)) for run in _runs(block, order)]
-                yield pa.concat_batches(runs).add_column(0, "id", ids.values)
+                runs = _Block(block).runs(order, model, deleted=False)
+                scores = [pa.record_batch(_scores(run, model)) for run in runs]
+                yield pa.concat_batches(scores).add_column(0, "id", ids.values)
 
     scored = counted.mapInArrow(
         score,
@@ -101,8 +105,9 @@ def score_documents(
 
 
 def context_bucket(counts: np.ndarray) -> np.ndarray:
-    """The bucket of each context count."""
-    return np.frexp(np.square(counts, dtype=np.float64))[1]
+    """The bucket of each context count: the binary exponent of its square, or 0 for none."""
+    biased_exponents = np.square(counts, dtype=np.float64).view(np.int64) >> 52
+    return np.maximum(biased_exponents - 1022, 0)
 
 
 def learn_weights(events: np.ndarray) -> np.ndarray:
@@ -164,35 +169,76 @@ def _fit(blocks: DataFrame, order: int) -> tuple[DataFrame, Interpolation]:
 
 
 class _Run(NamedTuple):
-    """Some documents, and per order each token's n-gram: its number and its training count."""
+    """Some documents, and per order the training counts of each token's n-gram and context."""
 
     lengths: np.ndarray
     trains: np.ndarray
-    ngrams: list[tuple[np.ndarray, np.ndarray]]
+    orders: list[tuple[np.ndarray, np.ndarray]]
 
-    def counts(self, model: Interpolation, deleted: bool) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each order, every token's n-gram count and context count in the training corpus.
 
-        With `deleted`, the token's own document is first taken out of the corpus.
+class _Block:
+    """A stored row of documents, unpacked once for all orders."""
+
+    def __init__(self, row: dict):
+        self.row = row
+        self.lengths, self.trains = unpack(row["lengths"]), unpack(row["trains"]).astype(bool)
+        self.vocabulary, self.tokens = unpack_keys(row["vocabulary"]), unpack(row["tokens"])
+
+    def ngram_keys(self) -> Iterator[np.ndarray]:
+        """For each order from 2 up, the key of the n-gram that ends at each token."""
+        keys = words = self.vocabulary.take(self.tokens)
+        while True:
+            keys = _previous(keys, self.lengths, _START)
+            keys *= np.uint64(0x9E3779B97F4A7C15)
+            keys ^= keys >> 29
+            keys += words
+            yield keys
+
+    def runs(self, order: int, model: Interpolation, deleted: bool) -> Iterator[_Run]:
+        """The documents with their counts; with `deleted`, as if each were not in the corpus.
+
+        Deleted counts mean nothing for a document that is held out.
         """
-        document = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        contexts = np.repeat(model.n_tokens - deleted * self.lengths, self.lengths)
-        for numbers, counts in self.ngrams:
-            if deleted:
-                _, own = number_keys((document << 32 | numbers).view(np.uint64))
-                counts = counts - np.bincount(own)[own]
-            yield counts, contexts
-            contexts = _previous(counts, self.lengths, model.n_documents - deleted)
-
-
-def _runs(block: dict, order: int) -> Iterator[_Run]:
-    lengths, trains = unpack(block["lengths"]), unpack(block["trains"]).astype(bool)
-    orders = [(_ngrams(block, n)[1], unpack(block[f"totals_{n}"])) for n in range(1, order + 1)]
-    edges = np.append(0, np.cumsum(lengths))
-    for run in bounded_slices(lengths, TOKENS_PER_RUN):
-        tokens = slice(edges[run.start], edges[run.stop])
-        ngrams = [(numbers[tokens], totals[numbers[tokens]]) for numbers, totals in orders]
-        yield _Run(lengths[run], trains[run], ngrams)
+        by_order = list(self._token_counts(order, deleted))
+        edges = np.append(0, np.cumsum(self.lengths))
+        for run in bounded_slices(self.lengths, TOKENS_PER_RUN):
+            lengths, tokens = self.lengths[run], slice(edges[run.start], edges[run.stop])
+            counts = [of_order[tokens].astype(np.float64) for of_order in by_order]
+            contexts = [
+                np.repeat(float(model.n_tokens) - deleted * lengths, lengths),
+                *(_previous(lower, lengths, model.n_documents - deleted) for lower in counts[:-1]),
+            ]
+            yield _Run(lengths, self.trains[run], list(zip(counts, contexts)))
+
+    def _token_counts(self, order: int, deleted: bool) -> Iterator[np.ndarray]:
+        unigrams, *higher = (unpack_narrow(self.row[f"totals_{n}"]) for n in range(1, order + 1))
+        if deleted:
+            yield self._spread(unigrams, self.tokens.view(np.uint64), deleted)
+        else:
+            yield unigrams.take(self.tokens)
+        for totals, keys in zip(higher, self.ngram_keys()):
+            yield self._spread(totals, keys, deleted)
+
+    def _spread(self, totals: np.ndarray, keys: np.ndarray, deleted: bool) -> np.ndarray:
+        """Give each token the total of its key. Sorting also brings a document's uses together."""
+        ordered, positions = sort_keys(keys)
+        is_new = starts_run(ordered)
+        counts = totals.take(_run_numbers(is_new))
+        if deleted:
+            numbers = np.arange(len(self.lengths), dtype=np.min_scalar_type(len(self.lengths)))
+            is_new |= starts_run(np.repeat(numbers, self.lengths).take(positions))
+            uses = _run_numbers(is_new)
+            # A held-out document may use a key more often than the corpus does.
+            counts -= np.minimum(counts, np.bincount(uses).astype(counts.dtype).take(uses))
+        by_token = np.empty_like(counts)
+        by_token[positions] = counts
+        return by_token
+
+
+def _run_numbers(is_new: np.ndarray) -> np.ndarray:
+    numbers = is_new.astype(np.intp)
+    numbers[0] = 0
+    return np.cumsum(numbers, out=numbers)
 
 
 def _previous(values: np.ndarray, lengths: np.ndarray, at_start) -> np.ndarray:
@@ -202,24 +248,16 @@ def _previous(values: np.ndarray, lengths: np.ndarray, at_start) -> np.ndarray:
     return shifted
 
 
-def _ngrams(block: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct keys of one order, and the number of the one that ends at each token."""
-    vocabulary, tokens = unpack_keys(block["vocabulary"]), unpack(block["tokens"])
+def _training_counts(row: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's sorted distinct keys of one order, and their counts in its training documents."""
+    block = _Block(row)
+    trains = np.repeat(block.trains, block.lengths)
     if order == 1:
-        return vocabulary, tokens
-    keys = words = vocabulary[tokens]
-    for _ in range(order - 1):
-        keys = _previous(keys, unpack(block["lengths"]), _START)
-        keys *= np.uint64(0x9E3779B97F4A7C15)
-        keys ^= keys >> 29
-        keys += words
-    return number_keys(keys)
-
-
-def _training_counts(block: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
-    distinct, numbers = _ngrams(block, order)
-    trains = np.repeat(unpack(block["trains"]).astype(bool), unpack(block["lengths"]))
-    return distinct, np.bincount(numbers[trains], minlength=len(distinct))
+        return block.vocabulary, np.bincount(block.tokens[trains], minlength=len(block.vocabulary))
+    ordered, positions = sort_keys(next(islice(block.ngram_keys(), order - 2, None)))
+    is_new = starts_run(ordered)
+    distinct, numbers = ordered.compress(is_new), _run_numbers(is_new)
+    return distinct, np.bincount(numbers.compress(trains.take(positions)), minlength=len(distinct))
 
 
 def _mixed(weights: np.ndarray, counts: np.ndarray, contexts: np.ndarray, lower) -> np.ndarray:
@@ -230,24 +268,31 @@ def _mixed(weights: np.ndarray, counts: np.ndarray, contexts: np.ndarray, lower)
 def _tally(batches: Iterator[pa.RecordBatch], model: Interpolation) -> np.ndarray:
     """Held-out events by bucket and ratio, for the first order that has no weights yet."""
     events = np.zeros(N_BUCKETS * len(_RATIOS))
-    for run in (run for block in each_row(batches) for run in _runs(block, len(model.weights) + 1)):
-        trains = np.repeat(run.trains, run.lengths)
-        orders = ([side[trains] for side in both] for both in run.counts(model, deleted=True))
-        lower = 1 / (model.n_distinct + 1)
-        for weights in model.weights:
-            lower = _mixed(weights, *next(orders), lower)
-        counts, contexts = next(orders)
-        ratio = np.clip(counts / np.maximum(contexts, 1) / lower, _RATIOS[1], _RATIOS[-1])
-        step = np.rint(np.log2(ratio) * STEPS_PER_DOUBLING).astype(np.int64) + MAX_STEP + 1
-        np.add.at(events, context_bucket(contexts) * len(_RATIOS) + step * (counts > 0), 1.0)
+    order = len(model.weights) + 1
+    for block in map(_Block, each_row(batches)):
+        for run in block.runs(order, model, deleted=True):
+            np.add.at(events, _event_cells(run, model)[np.repeat(run.trains, run.lengths)], 1.0)
     return events
 
 
-def _scores(run: _Run, model: Interpolation) -> dict[str, np.ndarray]:
+def _event_cells(run: _Run, model: Interpolation) -> np.ndarray:
+    counts, contexts = run.orders[-1]
+    ratio = counts / np.maximum(contexts, 1) / _probabilities(run, model)
+    doublings = np.log2(np.clip(ratio, _RATIOS[1], _RATIOS[-1]))
+    step = np.rint(doublings * STEPS_PER_DOUBLING).astype(np.int64) + MAX_STEP + 1
+    return context_bucket(contexts) * len(_RATIOS) + step * (counts > 0)
+
+
+def _probabilities(run: _Run, model: Interpolation) -> np.ndarray | float:
+    """Each token's probability under the orders that have weights so far."""
     probability = 1 / (model.n_distinct + 1)
-    for weights, (counts, contexts) in zip(model.weights, run.counts(model, deleted=False)):
+    for weights, (counts, contexts) in zip(model.weights, run.orders):
         probability = _mixed(weights, counts, contexts, probability)
-    (_, unigrams), firsts = run.ngrams[0], np.cumsum(run.lengths) - run.lengths
+    return probability
+
+
+def _scores(run: _Run, model: Interpolation) -> dict[str, np.ndarray]:
+    (unigrams, _), firsts = run.orders[0], np.cumsum(run.lengths) - run.lengths
     base = (unigrams + 0.5) / (model.n_tokens + 0.5 * (model.n_distinct + 1))
     return {
         "held_out": ~run.trains,
@@ -255,5 +300,5 @@ def _scores(run: _Run, model: Interpolation) -> dict[str, np.ndarray]:
         "n_known": np.add.reduceat(unigrams > 0, firsts, dtype=np.int64),
         "train_tokens": np.full(len(run.lengths), model.n_tokens),
         "base_score": np.add.reduceat(np.log10(base), firsts),
-        "score": np.add.reduceat(np.log10(probability), firsts),
+        "score": np.add.reduceat(np.log10(_probabilities(run, model)), firsts),
     }

@@ -41,7 +41,8 @@ class Words(NamedTuple):
         split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
         is_word = pc.not_equal(pc.binary_length(split.values), 0)
         has_words = is_word.take(split.offsets[:-1]).to_numpy(zero_copy_only=False)
-        coded = split.values.filter(is_word).dictionary_encode()
+        words = split.values if has_words.all() else split.values.filter(is_word)
+        coded = words.dictionary_encode()
         distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
         hashes, renumbered = number_keys(hashed)
@@ -49,8 +50,8 @@ class Words(NamedTuple):
         return cls(lengths, renumbered[coded.indices.to_numpy()], hashes)
 
 
-def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct values among unsigned keys, and each key's place among those.
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned keys in order, and the position that each came from; equal ones keep their order.
 
     The keys' leading bits are sorted with their positions packed behind them, which is several
     times quicker than sorting positions by key. Keys whose leading bits tie are put right after.
@@ -61,32 +62,52 @@ def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     packed |= np.arange(len(keys), dtype=np.uint32)
     packed.sort()
     packed &= 2**n_bits - 1
-    order = packed.view(np.int64)
-    ordered = keys[order]
+    positions = packed.view(np.int64)
+    ordered = keys.take(positions)
     if (ordered[1:] < ordered[:-1]).any():
-        order = order[np.argsort(ordered, stable=True)]
-        ordered = keys[order]
-    is_new = np.ones(len(keys), bool)
-    is_new[1:] = ordered[1:] != ordered[:-1]
+        positions = positions[np.argsort(ordered, stable=True)]
+        ordered = keys.take(positions)
+    return ordered, positions
+
+
+def starts_run(values: np.ndarray) -> np.ndarray:
+    """Whether each value is the first, or differs from the one before it."""
+    is_new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_new[1:])
+    return is_new
+
+
+def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values among unsigned keys, and each key's place among those."""
+    ordered, positions = sort_keys(keys)
+    is_new = starts_run(ordered)
     places = np.empty(len(keys), np.int32)
-    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    places[positions] = np.cumsum(is_new, dtype=np.int32) - 1
     return ordered.compress(is_new), places.astype(np.int64)
 
 
 def pack(values: np.ndarray) -> bytes:
     """Integers from 0 up, compressed one byte plane after the other."""
     width = max(1, math.ceil(int(values.max(initial=0)).bit_length() / 8))
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    size = _integer_size(width)
+    planes = values.astype(f"<u{size}").view(np.uint8).reshape(-1, size)[:, :width].T
     return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The 64-bit integers that `pack` was given."""
+    values = unpack_narrow(packed)
+    return values.astype(np.uint64, copy=False).view(np.int64)
+
+
+def unpack_narrow(packed: bytes) -> np.ndarray:
+    """The integers that `pack` was given, in the smallest unsigned type that holds them all."""
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
+    size = _integer_size(len(planes))
+    values = np.zeros((planes.shape[1], size), np.uint8)
     for place, plane in enumerate(planes):
         values[:, place] = plane
-    return values.ravel().view("<i8")
+    return values.ravel().view(f"<u{size}")
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
@@ -156,6 +177,10 @@ def shuffles_freed_at_once(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+def _integer_size(n_bytes: int) -> int:
+    return 1 << (n_bytes - 1).bit_length()
+
+
 def _totals(senders: DataFrame, count: Callable, n_ranges: int, most_ranges: int) -> DataFrame:
     width = np.uint64(2**63 // min(n_ranges, most_ranges))
     schema = "range long, block long, totals binary, n_distinct long"
