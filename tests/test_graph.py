@@ -40,6 +40,14 @@ def crowd(n_patients: int = 150) -> dict[int, set]:
     return concepts | {-1: set(range(1000)), -2: set(range(500)), -3: set(), -4: {5000}}
 
 
+def strangers(n_patients: int) -> dict[int, set]:
+    """Patients who share a few concepts with nearly everyone, by chance."""
+    rng = random.Random(2)
+    return {
+        patient: set(rng.sample(range(60), rng.randrange(8, 20))) for patient in range(n_patients)
+    }
+
+
 def close_pairs_of(concepts: dict[int, set], threshold: float) -> list[tuple]:
     return [
         (a, b, len(concepts[a] & concepts[b]), jaccard(concepts[a], concepts[b]))
@@ -72,6 +80,13 @@ def test_zero_similarities_are_listed_only_on_request(spark):
     assert_rows(every_pair, close_pairs_of(FIVE_PATIENTS, 0))
 
 
+def test_all_pairs_come_in_long_runs_that_are_cheap_to_store(spark):
+    concepts = strangers(400)
+    pairs = similarity.all_pairs_jaccard(*population(spark, concepts)).toArrow()
+    assert rows_of(pairs) == close_pairs_of(concepts, 1e-9)
+    assert np.count_nonzero(np.diff(pairs["n_shared"])) < len(pairs) / 100
+
+
 def test_zeros_fill_the_list_of_similar_patients_in_id_order(spark):
     patient_ids, sets = population(spark, FIVE_PATIENTS)
     graph = patient_ids, sets.selectExpr("patient_id", "explode(concepts)")
