@@ -1,6 +1,7 @@
 """Similarity searches, random walks and power iteration, against brute force."""
 
 import random
+import tracemalloc
 from itertools import combinations, groupby
 
 import numpy as np
@@ -48,6 +49,13 @@ def strangers(n_patients: int) -> dict[int, set]:
     }
 
 
+def task_groups(concepts: dict[int, set], n_groups: int) -> list[pa.RecordBatch]:
+    """The patients as one task receives them."""
+    sets = pa.array(map(sorted, concepts.values()), pa.list_(pa.int32()))
+    members = pa.record_batch({"patient_id": list(concepts), "concepts": sets})
+    return [members.take(np.arange(side, len(members), n_groups)) for side in range(n_groups)]
+
+
 def close_pairs_of(concepts: dict[int, set], threshold: float) -> list[tuple]:
     return [
         (a, b, len(concepts[a] & concepts[b]), jaccard(concepts[a], concepts[b]))
@@ -72,6 +80,39 @@ def test_a_tile_counts_shared_concepts(left, right):
     assert tiles.overlap(*sides).tolist() == [[len(a & b) for b in right] for a in left]
 
 
+@pytest.mark.parametrize("n_groups", [1, 2])
+@pytest.mark.parametrize("tile_patients", [3, 50, 2048])
+def test_tiles_hold_every_pair_once_with_its_exact_similarity(monkeypatch, n_groups, tile_patients):
+    monkeypatch.setattr(tiles, "TILE_PATIENTS", tile_patients)
+    concepts = strangers(300) | crowd(100) | {-5: set()}
+    groups, found = task_groups(concepts, n_groups), []
+    ids = tiles.ids_of(groups)
+    for tile in tiles.tiles_of(groups):
+        shared, similar = tile.shared(), tile.similarity()
+        is_pair = np.broadcast_to(tile.is_pair, shared.shape)
+        assert not similar[~is_pair].any()
+        for row, column in np.argwhere(is_pair):
+            pair = ids[tile.left.places[row]], ids[tile.right.places[column]]
+            found.append((*sorted(pair), shared[row, column], similar[row, column]))
+    first = set(groups[0]["patient_id"].to_pylist())
+    assert sorted(found) == [
+        pair
+        for pair in close_pairs_of(concepts, 0)
+        if n_groups == 1 or (pair[0] in first) != (pair[1] in first)
+    ]
+
+
+def test_counting_shared_concepts_takes_under_a_byte_per_pair():
+    groups = task_groups(strangers(4096), 2)
+    next(tiles.tiles_of(groups))
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in tiles.tiles_of(groups)) > 0
+        assert tracemalloc.get_traced_memory()[1] < 2048**2
+    finally:
+        tracemalloc.stop()
+
+
 def test_zero_similarities_are_listed_only_on_request(spark):
     graph = population(spark, FIVE_PATIENTS)
     pairs = similarity.all_pairs_jaccard(*graph)
@@ -80,6 +121,12 @@ def test_zero_similarities_are_listed_only_on_request(spark):
     assert_rows(every_pair, close_pairs_of(FIVE_PATIENTS, 0))
 
 
+def test_patients_without_any_concept_are_paired_on_request(spark):
+    nobody = dict.fromkeys(range(9), set())
+    pairs = similarity.all_pairs_jaccard(*population(spark, nobody), include_zero=True)
+    assert_rows(pairs, close_pairs_of(nobody, 0))
+
+
 def test_all_pairs_come_in_long_runs_that_are_cheap_to_store(spark):
     concepts = strangers(400)
     pairs = similarity.all_pairs_jaccard(*population(spark, concepts)).toArrow()
