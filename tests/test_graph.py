@@ -268,6 +268,18 @@ def test_a_step_of_power_iteration_shuffles_no_concept_sets(spark, monkeypatch,
     assert "Exchange" not in below_join.partition("InMemoryTableScan")[0]
 
 
+def test_power_iteration_compares_all_pairs_once_to_start_and_once_per_step(spark, monkeypatch):
+    plans = []
+
+    def recording(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(power_iteration, "materialize", recording)
+    power_iteration.power_iteration(population(spark, FIVE_PATIENTS)[1], max_steps=2)
+    assert sum("Join [task" in plan for plan in plans) == 3
+
+
 def test_a_sparse_table_of_pairs_is_clustered_by_itself(spark, tmp_path, either_size):
     groups = range(3), range(3, 9), range(9, 21)
     pairs = [(a, b, 0.9) for group in groups for a, b in combinations(group, 2)]
