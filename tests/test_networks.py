@@ -1,6 +1,7 @@
 """The networks: their scores against plain loops, their gradients, and what training achieves."""
 
 import csv
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,23 @@ def report(folder) -> list[dict]:
     return list(csv.DictReader(text_lines(folder)))
 
 
+def training_bytes_per_window(name: str) -> float:
+    """The most memory that one step of training holds, for each window of its batch."""
+    network, rng = SIGNAL_NETWORKS[name], np.random.default_rng(0)
+    layers = {
+        layer: Layer(rng.standard_normal((n_units, n_inputs + 1), np.float32) / 8)
+        for layer, (n_units, n_inputs) in network.shapes.items()
+    }
+    signals = rng.standard_normal((48, 178), np.float32)
+    tracemalloc.start()
+    try:
+        outputs, backward = network.run(layers, signals, rng)
+        backward(outputs)
+        return tracemalloc.get_traced_memory()[1] / len(signals)
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("name", PLAIN_LOOPS)
 def test_signal_scores_match_plain_loops(spark, odd_tables, plain_outputs, name):
     expected = [
@@ -146,6 +164,10 @@ def test_gradients_match_finite_differences(network):
         assert change == pytest.approx((layer.gradient * nudge).sum(), rel=1e-3)
 
 
+def test_the_recurrent_network_remembers_under_seven_numbers_per_unit_and_step():
+    assert training_bytes_per_window("gru") < 178 * 32 * 7 * 4
+
+
 @pytest.mark.parametrize("name, least_accuracy", [("mlp", 0.5), ("cnn", 0.7), ("gru", 0.5)])
 def test_trained_classifiers_beat_chance_by_far(
     spark, sample_tables, tmp_path, name, least_accuracy
