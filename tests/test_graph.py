@@ -163,6 +163,26 @@ def test_nearest_patients_are_exact_over_many_tiles(spark, monkeypatch):
     assert_rows(similarity.nearest_patients(population(spark, concepts)[1], k=3), expected)
 
 
+@pytest.mark.parametrize("n_groups", [1, 2])
+@pytest.mark.parametrize("crowded_share", [0, 0.25, 1])
+def test_floors_spare_most_pairs_and_lose_no_neighbour_or_tie(monkeypatch, n_groups, crowded_share):
+    monkeypatch.setattr(tiles, "TILE_PATIENTS", 20)
+    monkeypatch.setattr(similarity, "_CROWDED_SHARE", crowded_share)
+    monkeypatch.setattr(similarity, "_CONTENDERS_AT_ONCE", 100)
+    concepts = strangers(500) | crowd()
+    groups, expected, floors = task_groups(concepts, n_groups), [], []
+    for group, partners in zip(groups, reversed(groups)):
+        for patient in group["patient_id"].to_pylist():
+            others = set(partners["patient_id"].to_pylist()) - {patient}
+            best = sorted((-jaccard(concepts[patient], concepts[other]), other) for other in others)
+            expected += [(patient, other, -negated) for negated, other in best[:3] if negated]
+            floors.append(-best[2][0])
+    for start in (np.zeros(len(floors)), np.array(floors)):
+        assert rows_of(similarity._search(groups, 3, start).to_table()) == sorted(expected)
+    marks = [tile.may_reach(np.array(floors)) for tile in tiles.tiles_of(groups)]
+    assert sum(np.bitwise_count(marked).sum() for marked in marks) < len(concepts) ** 2 / 20
+
+
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 0.6, 1.0])
 def test_no_close_pair_is_lost_when_crowded_keys_are_split(spark, monkeypatch, threshold):
     monkeypatch.setattr(pair_search, "GROUP_PATIENTS", 5)
