@@ -316,6 +316,22 @@ def test_a_sparse_table_of_pairs_is_clustered_by_itself(spark, tmp_path, either_
     assert [len(list(run)) for _, run in groupby(row[3] for row in rows_of(found))] == [3, 6, 12]
 
 
+def test_a_step_over_a_table_of_pairs_shuffles_no_links(spark, monkeypatch, as_if_large):
+    plans = []
+
+    def recording(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(power_iteration, "materialize", recording)
+    ring = spark.range(40).selectExpr("id AS src", "(id + 1) % 40 AS dst", "0.5D AS similarity")
+    values = power_iteration.power_iteration_on_pairs(ring, max_steps=1)
+    assert_rows(values, [(patient, 2, 1 / 40) for patient in range(40)])
+    (step,) = [plan for plan in plans if "CollectMetrics" in plan]
+    above_links, scan, _ = step.partition("InMemoryTableScan")
+    assert scan and "Exchange" not in above_links.rpartition("FlatMapCoGroupsInArrow")[2]
+
+
 def test_pairs_may_be_absent_but_not_negative(spark, tmp_path, empty_tables):
     assert graphs.cluster_similarity_pairs(spark, empty_tables).count() == 0
     source = write_tables(tmp_path, similarity_pairs=[(1, 2, -0.1)])
