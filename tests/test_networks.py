@@ -168,6 +168,10 @@ def test_the_recurrent_network_remembers_under_seven_numbers_per_unit_and_step()
     assert training_bytes_per_window("gru") < 178 * 32 * 7 * 4
 
 
+def test_convolutions_copy_the_inputs_of_a_pooled_pair_once():
+    assert training_bytes_per_window("cnn") < 52_000
+
+
 @pytest.mark.parametrize("name, least_accuracy", [("mlp", 0.5), ("cnn", 0.7), ("gru", 0.5)])
 def test_trained_classifiers_beat_chance_by_far(
     spark, sample_tables, tmp_path, name, least_accuracy
