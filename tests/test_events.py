@@ -5,7 +5,16 @@ import math
 import numpy as np
 import pytest
 
-from tests.helpers import assert_rows, day, frame, rows_of, run_sql, text_lines, write_tables
+from tests.helpers import (
+    assert_rows,
+    day,
+    frame,
+    rows_of,
+    run_sql,
+    settings,
+    text_lines,
+    write_tables,
+)
 from wardlight.operators import observation, sampling
 from wardlight.plans import mortality, profiles, profiles_sql
 
@@ -95,6 +104,25 @@ def test_every_stage_of_the_mortality_features_is_written(spark, source, tmp_pat
         assert sorted(text_lines(tmp_path / split)) == sorted(lines)
 
 
+def test_the_exported_stages_are_in_order_across_files(spark, tmp_path, either_size):
+    events = [
+        (row * 7 % 40, f"LAB{row % 9}", None, day(f"2010-01-{1 + row % 23:02}"), 1.0)
+        for row in range(900)
+    ]
+    deaths = [(patient, day("2010-02-15"), 1) for patient in range(0, 40, 3)]
+    source = write_tables(tmp_path / "tables", clinical_events=events, mortality=deaths)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mortality.mortality_features(spark, source, str(tmp_path))
+    keys = {
+        "alive_events dead_events window_events": lambda row: (int(row[0]), row[1], int(row[4])),
+        "counted_features encoded_features scaled_features": lambda row: (int(row[0]), row[1]),
+    }
+    for names, key in keys.items():
+        for folder in (tmp_path / name for name in names.split()):
+            written = [key(line.split(",")) for line in text_lines(folder)]
+            assert written == sorted(written) and len(list(folder.glob("part-*"))) > 2
+
+
 def test_only_notices_labelled_1_make_a_patient_dead(spark):
     events = [(patient, "DIAG1", None, day("2010-06-01"), 1.0) for patient in (1, 2, 3, 4, None)]
     notices = [

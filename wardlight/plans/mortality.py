@@ -11,11 +11,12 @@ from wardlight.operators.observation import OBSERVATION_DAYS, PREDICTION_DAYS
 from wardlight.operators.sampling import SAMPLING_SEED, TEST_FRACTION
 from wardlight.plans.inputs import events_and_deaths
 from wardlight.sources.artifacts import save_artifact
-from wardlight.sources.delimited import read_export, write_delimited, write_sorted
+from wardlight.sources.delimited import in_ranges, read_export, write_delimited, write_sorted
 from wardlight.sources.svmlight import SPLITS, svmlight_line, write_lines
 from wardlight.sources.tables import Source, read_table
 from wardlight.support.concurrency import run_together
 from wardlight.support.scratch import cached, materialize, output_folder, reusable
+from wardlight.support.sizing import fits_broadcast
 
 _EXPORTED = ["patient_id", "event_id", "value", "label", "days_before_index"]
 _WINDOW_ORDER = ["patient_id", "event_id", "days_before_index"]
@@ -41,6 +42,8 @@ def mortality_features(
     """
     output = output_folder(spark, output)
     indexed = index_events(spark, source, prediction_days=prediction_days).select(*_EXPORTED)
+    if export_stages:
+        indexed = in_ranges(indexed, _WINDOW_ORDER)
     windowed = observation.observation_window(indexed, window_days)
 
     def build_samples() -> DataFrame:
@@ -53,7 +56,7 @@ def mortality_features(
         "window_events": windowed,
     }
     exports = [
-        partial(write_sorted, rows, f"{output}/{name}", _WINDOW_ORDER)
+        partial(write_delimited, rows.sortWithinPartitions(*_WINDOW_ORDER), f"{output}/{name}")
         for name, rows in stages.items()
         if export_stages
     ]
@@ -158,9 +161,10 @@ def _write_samples(
     counts: DataFrame, output: str, test_fraction: float, seed: int, export_stages: bool
 ) -> DataFrame:
     vocabulary = materialize(fit_count_vocabulary(counts))
-    scaled = max_scale_features(counts, vocabulary)
+    numbering = vocabulary.select("idx", "event_id")
+    write_numbering = partial(write_sorted, numbering, f"{output}/vocabulary", ["idx"], " ")
 
-    def write_splits() -> DataFrame:
+    def write_splits(scaled: DataFrame) -> DataFrame:
         lines = assemble_vectors(scaled, ["label"]).select(
             "patient_id", "label", svmlight_line().alias("line")
         )
@@ -170,21 +174,32 @@ def _write_samples(
             write_lines(samples.where(F.col("split") == split), f"{output}/{split}")
         return samples
 
-    numbering = vocabulary.select("idx", "event_id")
-    writes = [write_splits, partial(write_sorted, numbering, f"{output}/vocabulary", ["idx"], " ")]
-    if export_stages:
-        writes.append(partial(_export_features, scaled, output))
-    return run_together(counts.sparkSession, writes)[0]
+    if not export_stages:
+        writes = [partial(write_splits, max_scale_features(counts, vocabulary)), write_numbering]
+        return run_together(counts.sparkSession, writes)[0]
+    with cached(_scaled_in_order(counts, vocabulary)) as ordered:
+        # Counting fills the cache, and Spark then knows that each patient's rows lie together.
+        ordered.count()
+        writes = [partial(write_splits, ordered), partial(_export_features, ordered, output)]
+        return run_together(counts.sparkSession, [*writes, write_numbering])[0]
 
 
-def _export_features(scaled: DataFrame, output: str) -> None:
+def _scaled_in_order(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The scaled features by patient and index, shuffled before they are widened if possible."""
+    if fits_broadcast(vocabulary):
+        scaled = max_scale_features(counts.repartitionByRange("patient_id"), vocabulary)
+    else:
+        scaled = max_scale_features(counts, vocabulary).repartitionByRange("patient_id")
+    features = scaled.select("patient_id", "label", "event_id", "idx", "n_events", "value")
+    return features.sortWithinPartitions("patient_id", "idx")
+
+
+def _export_features(ordered: DataFrame, output: str) -> None:
     # Indices follow the order of the codes, so one sort serves all three.
-    features = scaled.select("patient_id", "event_id", "idx", "n_events", "value")
-    with cached(features.orderBy("patient_id", "idx")) as ordered:
-        stages = {
-            "counted_features": ordered.select("patient_id", "event_id", "n_events"),
-            "encoded_features": ordered.select("patient_id", "idx", "n_events"),
-            "scaled_features": ordered.select("patient_id", "idx", "value"),
-        }
-        for name, rows in stages.items():
-            write_delimited(rows, f"{output}/{name}")
+    stages = {
+        "counted_features": ordered.select("patient_id", "event_id", "n_events"),
+        "encoded_features": ordered.select("patient_id", "idx", "n_events"),
+        "scaled_features": ordered.select("patient_id", "idx", "value"),
+    }
+    for name, rows in stages.items():
+        write_delimited(rows, f"{output}/{name}")

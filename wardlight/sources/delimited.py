@@ -114,6 +114,19 @@ def in_total_order(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return numbered.orderBy(*order_by, "_split").drop("_split")
 
 
+def in_ranges(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows into ascending ranges once, for any number of later actions.
+
+    Any selection of them is in total order once it is sorted within its partitions. As in
+    `in_total_order`, a huge run of equal keys spans several tasks.
+    """
+    numbered = df.withColumn("_split", F.spark_partition_id())
+    dealt = numbered.repartitionByRange(*order_by, "_split").drop("_split")._jdf
+    # Actions on one RDD share its shuffle files, where each action on a DataFrame writes its own.
+    shared = df.sparkSession._jsparkSession.createDataFrame(dealt.rdd(), dealt.schema())
+    return DataFrame(shared, df.sparkSession)
+
+
 def write_sorted(df: DataFrame, path: str, order_by: Sequence[str], sep: str = ",") -> None:
     """Write delimited text that is in ascending order when its files are read in name order."""
     write_delimited(in_total_order(df, order_by), path, sep)
