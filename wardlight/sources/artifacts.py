@@ -1,16 +1,21 @@
 """Fitted vocabularies, models and datasets, stored as plain Parquet tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.support.files import exists
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 4
+
 
 def save_artifact(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` with `df` and return it as read back."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    with _several_open_files(df.sparkSession) if partition_by else nullcontext():
+        writer.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
@@ -24,3 +29,19 @@ def load_artifact(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not is_complete(spark, path):
         raise FileNotFoundError(f"no completely written table at {path}")
     return spark.read.schema(schema).parquet(path)
+
+
+@contextmanager
+def _several_open_files(spark: SparkSession) -> Iterator[None]:
+    """Let a task write to a few folders at once, unless the session has a setting of its own.
+
+    With one open file, a task first sorts all its rows by folder, which spills on large input.
+    """
+    is_unset = spark.conf.get(OPEN_FILES_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(OPEN_FILES_SETTING)
