@@ -229,6 +229,27 @@ def test_the_model_is_the_same_however_shards_are_scheduled_and_merged(
     np.testing.assert_allclose(train(), directly, atol=1e-6)
 
 
+@pytest.mark.parametrize(
+    "n_windows, n_shards, expected", [(100, None, 8), (600, None, 12), (600, 2, 2)]
+)
+def test_more_windows_make_more_shards_unless_their_number_is_given(
+    spark, monkeypatch, n_windows, n_shards, expected
+):
+    tasks = []
+
+    def recording(shards):
+        tasks.extend(rows_of(shards.selectExpr("spark_partition_id() AS task")))
+        return batches.resident(shards)
+
+    monkeypatch.setattr("wardlight.operators.training.SHARD_EXAMPLES", 50)
+    monkeypatch.setattr("wardlight.operators.training.resident", recording)
+    signals = spark.range(n_windows).selectExpr(
+        "id AS window_id", "'train' AS split", "0 AS label", "array_repeat(1F, 178) AS samples"
+    )
+    train_signal_classifier(signals, "mlp", Schedule(max_passes=1, n_shards=n_shards))
+    assert (len(tasks), len(set(tasks))) == (n_windows, expected)
+
+
 def test_fine_tuning_takes_exact_adam_steps_and_saves_the_best_state(spark, odd_tables, tmp_path):
     windows = rows_of(run_sql(odd_tables, intake_sql.SIGNAL_LAYOUTS))
     model_weights = read_table(spark, odd_tables, "model_weights")

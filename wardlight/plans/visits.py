@@ -97,7 +97,7 @@ def train_visit_risk_model(
     batch_size: int = training.BATCH_SIZE,
     learning_rate: float = training.LEARNING_RATE,
     patience: int | None = None,
-    n_shards: int = training.N_SHARDS,
+    n_shards: int | None = None,
     seed: int = 1,
 ) -> DataFrame:
     """Train the recurrent mortality model, keep its best state and score the test patients with it.
@@ -108,7 +108,7 @@ def train_visit_risk_model(
     be trained on, the model and both reports say so in `is_trained`.
 
     Every pass is run and evaluated, unless `patience` passes in a row bring no better validation
-    accuracy. `n_shards` tasks train at once; on a cluster, take one per 50,000 patients or so.
+    accuracy. `n_shards` tasks train at once; by default one per 25,000 patients, and at least 8.
     """
     output = output_folder(spark, output)
     if datasets is None:
