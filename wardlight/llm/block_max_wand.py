@@ -12,11 +12,13 @@ Scores are whole multiples of a small unit. Their sums are then exact in any ord
 too low by rounding, and equal documents tie exactly, whichever shards hold them.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from wardlight.llm.texts import bounded_slices
 from wardlight.support.batches import ranges
 
 SCORE_UNIT = 2.0**-28
@@ -25,9 +27,14 @@ BLOCK_SIZE = 2
 # A list is long if it holds more than this share of the shard's documents.
 LONG_LIST_SHARE = 0.08
 QUERIES_AT_ONCE = 128
+POSTINGS_AT_ONCE = 2**16
+# The most documents times long lists, or times queries at once. Further lists are read as short.
+MAX_CELLS = 2**23
 
 # A posting is one integer: its score in units, above this many bits for its document.
 _DOCUMENT_BITS = 26
+# A short list is filled up with zeros to rows of this many postings, which are quicker to gather.
+_ROW_WIDTH = 4
 
 
 class Queries(NamedTuple):
@@ -58,6 +65,13 @@ class TopK:
             self.scores[query], self.ids[query] = scores[best], ids[best]
 
 
+def runs_of_lists(list_sizes: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Slices of the lists, each with the slice of its postings, that bound a step's memory."""
+    edges = np.append(0, np.cumsum(list_sizes))
+    for lists in bounded_slices(list_sizes, POSTINGS_AT_ONCE):
+        yield lists, slice(edges[lists.start], edges[lists.stop])
+
+
 class Shard:
     """The posting lists of some documents, with the maxima of their blocks.
 
@@ -66,58 +80,68 @@ class Shard:
     """
 
     def __init__(self, ids, hashes, list_sizes, documents, scores, block_size=BLOCK_SIZE):
-        units, n_blocks = np.ceil(scores / SCORE_UNIT).astype(np.int64), -(-len(ids) // block_size)
-        if n_blocks * block_size >> _DOCUMENT_BITS or units.max(initial=0) >> 63 - _DOCUMENT_BITS:
+        most, n_blocks = _in_units(scores.max(initial=0)), -(-len(ids) // block_size)
+        if n_blocks * block_size >> _DOCUMENT_BITS or most >> 63 - _DOCUMENT_BITS:
             raise ValueError("a shard has too many documents, or a term too high a score")
         # Documents are seated in a grid with one column per block.
         self.grid = block_size, n_blocks
         seats = np.arange(n_blocks * block_size).reshape(self.grid).T.ravel()
-        self.ids, self.hashes, documents = np.zeros(len(seats), np.int64), hashes, seats[documents]
+        self.ids, self.hashes = np.zeros(len(seats), np.int64), hashes
         self.ids[seats[: len(ids)]] = ids
-        self.postings = units << _DOCUMENT_BITS | documents
-        self.edges = np.append(0, np.cumsum(list_sizes))
 
+        self.max_columns = max(1, MAX_CELLS // max(1, len(seats)))
         long = np.flatnonzero(list_sizes > max(LONG_LIST_SHARE * len(ids), block_size))
-        self.long_number = np.full(len(hashes), -1)
+        long = long[np.argsort(-list_sizes[long])[: self.max_columns]]
+        self.long_number = np.full(len(hashes), -1, np.int32)
         self.long_number[long] = np.arange(len(long))
-        at = ranges(self.edges[long], list_sizes[long])
         self.long_units = np.zeros((len(seats), len(long)))
-        self.long_units[documents[at], np.arange(len(long)).repeat(list_sizes[long])] = units[at]
-        maxima = self.long_units.reshape(*self.grid, len(long)).max(axis=0)
+
+        short_sizes = list_sizes * (self.long_number < 0)
+        self.edges = np.append(0, np.cumsum(-(-short_sizes // _ROW_WIDTH)))
+        self.postings = np.zeros((self.edges[-1], _ROW_WIDTH), np.int64)
+        for lists, at in runs_of_lists(list_sizes):
+            units, seated = _in_units(scores[at]), seats[documents[at]]
+            numbers = self.long_number[lists].repeat(list_sizes[lists])
+            is_long = numbers >= 0
+            self.long_units[seated[is_long], numbers[is_long]] = units[is_long]
+            places = ranges(self.edges[lists] * _ROW_WIDTH, short_sizes[lists])
+            self.postings.put(places, (units << _DOCUMENT_BITS | seated)[~is_long])
+
+        self.block_maxima = np.zeros((len(long), n_blocks), np.float32)
+        for row in self.long_units.reshape(*self.grid, len(long)):
+            np.maximum(self.block_maxima, row.T, out=self.block_maxima)
         # The maxima are raised by more than summing them in single precision can lose.
-        self.block_maxima = (maxima.T * (1 + (len(long) + 2) * 2.0**-23)).astype(np.float32, "C")
+        self.block_maxima *= 1 + (len(long) + 2) * 2.0**-23
 
     def search(self, queries: Queries, best: TopK) -> int:
         """Improve every query's best documents, and return how many were scored in full."""
-        long_number, short_list = self._look_up(queries.hashes)
-        n_scored = 0
-        for first in range(0, len(queries.starts) - 1, QUERIES_AT_ONCE):
-            starts = queries.starts[first : first + QUERIES_AT_ONCE + 1]
+        found = self._look_up(queries.hashes)
+        n_scored, at_once = 0, min(QUERIES_AT_ONCE, self.max_columns)
+        for first in range(0, len(queries.starts) - 1, at_once):
+            starts = queries.starts[first : first + at_once + 1]
             terms = queries.terms[starts[0] : starts[-1]]
+            long_number, first_row, n_rows = found.take(terms, axis=0).T
             # A last, unused column takes the terms that have no long list.
             uses = np.zeros((len(starts) - 1, len(self.block_maxima) + 1))
-            uses[np.arange(len(uses)).repeat(np.diff(starts)), long_number[terms]] = 1
+            uses[np.arange(len(uses)).repeat(np.diff(starts)), long_number] = 1
             block_bounds = uses[:, :-1].astype(np.float32) @ self.block_maxima
-            for place, (start, stop) in enumerate(pairwise(starts.tolist())):
-                short_sums = self._sum_lists(short_list[queries.terms[start:stop]].tolist())
+            for place, (start, stop) in enumerate(pairwise((starts - starts[0]).tolist())):
+                short_sums = self._sum_lists(ranges(first_row[start:stop], n_rows[start:stop]))
                 parts = short_sums, block_bounds[place].astype(np.int64), uses[place, :-1]
                 n_scored += self._score_pivots(first + place, *parts, best)
         return n_scored
 
-    def _look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each term, the number of its long list or -1, and the bytes of its short list."""
+    def _look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """For each term, its long list's number or -1, and its short list's first row and rows."""
         lists = np.searchsorted(self.hashes, hashes)
         terms = np.flatnonzero(lists < np.searchsorted(self.hashes, hashes, "right"))
-        long_number, short_list = np.full(len(hashes), -1), np.full(len(hashes), b"", object)
-        long_number[terms] = self.long_number[lists[terms]]
-        short = terms[long_number[terms] < 0]
-        extents = self.edges[[lists[short], lists[short] + 1]] * self.postings.itemsize
-        cut = map(self.postings.tobytes().__getitem__, map(slice, *extents.tolist()))
-        short_list[short] = np.fromiter(cut, object)
-        return long_number, short_list
-
-    def _sum_lists(self, lists: list[bytes]) -> np.ndarray:
-        postings = np.frombuffer(b"".join(lists), np.int64)
+        lists, found = lists[terms], np.full((len(hashes), 3), (-1, 0, 0), np.int32)
+        found[terms, 0], found[terms, 1] = self.long_number[lists], self.edges[lists]
+        found[terms, 2] = self.edges[lists + 1] - self.edges[lists]
+        return found
+
+    def _sum_lists(self, rows: np.ndarray) -> np.ndarray:
+        postings = self.postings.take(rows, axis=0).ravel()
         sums = np.zeros(len(self.long_units), np.int64)
         np.add.at(sums, postings & 2**_DOCUMENT_BITS - 1, postings >> _DOCUMENT_BITS)
         return sums
@@ -137,3 +161,7 @@ class Shard:
                 waiting = waiting[bounds[waiting] >= best.threshold(query)]
             n_scored, wave = n_scored + len(pivots), 8 * wave
         return n_scored
+
+
+def _in_units(scores: np.ndarray) -> np.ndarray:
+    return np.ceil(scores / SCORE_UNIT).astype(np.int64)

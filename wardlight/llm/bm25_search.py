@@ -19,10 +19,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.llm import word_blocks
-from wardlight.llm.block_max_wand import BLOCK_SIZE, Queries, Shard, TopK
-from wardlight.llm.word_blocks import Words, each_row, pack, pack_keys, unpack, unpack_keys
+from wardlight.llm.block_max_wand import BLOCK_SIZE, Queries, Shard, TopK, runs_of_lists
+from wardlight.llm.word_blocks import (
+    Words,
+    each_row,
+    pack,
+    pack_keys,
+    starts_run,
+    unpack,
+    unpack_keys,
+    unpack_narrow,
+)
 from wardlight.support.batches import to_lists
 from wardlight.support.ordering import number_rows
+from wardlight.support.scratch import materialize
 from wardlight.support.sizing import input_bytes
 
 _BLOCK_SCHEMA = (
@@ -83,7 +93,8 @@ def search(
 
     A task holds one group of queries and streams one group of shards past it, carrying the
     thresholds from shard to shard. The two sizes, in stored bytes, bound its memory and its time;
-    all groups meet, so the work grows with queries times documents.
+    all groups meet, so the work grows with queries times documents. The search runs at once, and
+    its result is a scratch table.
     """
     if k < 1 or k1 < 0 or not 0 <= b <= 1:
         raise ValueError("k must be positive, k1 at least 0 and b between 0 and 1")
@@ -116,11 +127,13 @@ def search(
     )
     hits = found.select("block", "place", "query_id", F.inline(F.arrays_zip("doc_id", "score")))
     ranking = Window.partitionBy("block", "place").orderBy(F.desc("score"), "doc_id")
-    return (
+    best = (
         hits.where("score > 0")
         .select("query_id", F.row_number().over(ranking).alias("rank"), "doc_id", "score")
         .where(F.col("rank") <= k)
     )
+    with word_blocks.blocks_sent_singly(queries.sparkSession):
+        return materialize(best)
 
 
 @dataclass(frozen=True)
@@ -134,11 +147,13 @@ class _Bm25:
     def open(self, stored: dict) -> Shard:
         """A stored shard with the score of every posting."""
         df, list_sizes = unpack(stored["totals"]), unpack(stored["list_sizes"])
-        documents, tf = unpack(stored["documents"]), unpack(stored["frequencies"])
+        documents, tf = unpack_narrow(stored["documents"]), unpack_narrow(stored["frequencies"])
         idf = np.log1p((self.n_documents - df + 0.5) / (df + 0.5))
         relative_length = unpack(stored["lengths"]) / (self.mean_length or 1)
         saturation = self.k1 * (1 - self.b + self.b * relative_length)
-        scores = np.repeat(idf * (self.k1 + 1), list_sizes) * tf / (tf + saturation[documents])
+        scores = np.repeat(idf * (self.k1 + 1), list_sizes)
+        for _, at in runs_of_lists(list_sizes):
+            scores[at] = scores[at] * tf[at] / (tf[at] + saturation[documents[at]])
         ids, hashes = np.array(stored["ids"]), unpack_keys(stored["hashes"])
         return Shard(ids, hashes, list_sizes, documents, scores, self.block_size)
 
@@ -148,15 +163,18 @@ def _invert(rows: DataFrame, id_col: str, text_col: str, block_bytes: int) -> Da
 
     def encode(batch: pa.RecordBatch, words: Words) -> dict:
         by_length = np.argsort(-words.lengths)
-        numbers = np.repeat(np.argsort(by_length), words.lengths)
-        postings, frequencies = np.unique(words.places << 32 | numbers, return_counts=True)
+        postings = np.left_shift(words.places, 32, dtype=np.int64)
+        postings |= np.repeat(np.argsort(by_length).astype(np.int32), words.lengths)
+        postings.sort()
+        is_new = starts_run(postings)
+        postings = postings[is_new]
         return {
             "ids": batch["id"].to_numpy()[by_length],
             "lengths": pack(words.lengths[by_length]),
             "hashes": pack_keys(words.hashes),
             "list_sizes": pack(np.bincount(postings >> 32)),
             "documents": pack(postings & 0xFFFFFFFF),
-            "frequencies": pack(frequencies),
+            "frequencies": pack(np.diff(np.flatnonzero(np.append(is_new, True)))),
             "n_words": len(words.places),
             "n_terms": len(words.hashes),
         }
@@ -191,6 +209,7 @@ def _search_task(
         if not is_shard:
             asked = list(blocks)
             queries = _together([_as_queries(block) for block in asked])
+            asked = [{"block": block["block"], "ids": np.array(block["ids"])} for block in asked]
             best = TopK(len(queries.starts) - 1, k)
         elif asked:
             for stored in blocks:
