@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import xxhash
 from hypothesis import given, strategies
 
 from tests.helpers import assert_rows, frame, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_documents, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, physical_plan, prose, stored_documents, words_of
 from wardlight.llm import components, jobs, pigeonhole, simhash
 from wardlight.support.scratch import materialize
 
@@ -63,6 +64,19 @@ def test_components_match_brute_force_on_odd_rows(spark):
     assert_rows(kept.select("doc_id"), [(None,), *zip(set(least.values()))])
 
 
+def test_dropping_near_copies_takes_one_python_worker_per_task(spark, monkeypatch):
+    def noting_the_plan(df):
+        plans.append(physical_plan(df))
+        return materialize(df)
+
+    plans = []
+    monkeypatch.setattr(simhash, "materialize", noting_the_plan)
+    docs = documents(spark, [(1, prose(1, 50)), (2, prose(1, 50).upper()), (3, prose(3, 50))])
+    kept = noting_the_plan(simhash.drop_near_copies(docs))
+    assert_rows(kept.select("doc_id"), [(1,), (3,)])
+    assert max(len(re.findall("EvalPython|InArrow", plan)) for plan in plans) == 1
+
+
 def test_the_job_matches_brute_force(spark, sample_tables):
     docs = stored_documents(sample_tables)
     prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in docs}

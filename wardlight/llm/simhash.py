@@ -88,12 +88,12 @@ def drop_near_copies(
     in_company = materialize(members.where("group_size > 1").select("id"))
     suspect = possibly_present(in_company, F.col("id"))(F.col(id_col))
     release(in_company)
-    suspects = materialize(
-        docs.where(suspect).select(
-            fingerprint(text_col, settings).alias("fingerprint"), F.struct("*").alias("row")
-        )
-    )
+    # Filtering and fingerprinting in one task would take two Python workers per core. Executors
+    # keep their workers and use them in turn, so all later steps would pay for both.
+    picked = materialize(docs.where(suspect).select(F.struct("*").alias("row")))
     row = F.col("row")
+    suspects = materialize(picked.withColumn("fingerprint", fingerprint(row[text_col], settings)))
+    release(picked)
     firsts = first_of_each_group(_with_root(suspects, roots), "root", row[id_col], row[text_col])
     return docs.where(~suspect).union(firsts.select("row.*"))
 

@@ -1,5 +1,7 @@
 """Suffix automata, and the greedy parse of many texts into the phrases that one accepts."""
 
+from array import array
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +38,8 @@ class Windows(NamedTuple):
 class SuffixAutomaton(NamedTuple):
     """The transitions of the smallest automaton whose paths from state 0 are a text's substrings.
 
-    A text of n bytes gives at most 2n states and 3n transitions (Blumer et al., 1985).
+    A text of n bytes gives at most 2n states and 3n transitions (Blumer et al., 1985). They are
+    listed in order of source.
     """
 
     sources: np.ndarray
@@ -46,59 +49,75 @@ class SuffixAutomaton(NamedTuple):
     @classmethod
     def of(cls, text: bytes) -> "SuffixAutomaton":
         """Build the automaton of a non-empty text, one byte at a time."""
-        moves, link, depth, last = [{}], [-1], [0], 0
+        # Each state's bytes and where they lead; a dictionary apiece is several times as large.
+        labels, moves = [b""], [array("i")]
+        link, depth, last = array("i", [-1]), array("i", [0]), 0
         for byte in text:
             state, last = last, len(moves)
-            moves.append({})
+            labels.append(b"")
+            moves.append(array("i"))
             link.append(0)
             depth.append(depth[state] + 1)
-            while state >= 0 and byte not in moves[state]:
-                moves[state][byte] = last
+            while state >= 0 and byte not in labels[state]:
+                labels[state] += byte.to_bytes()
+                moves[state].append(last)
                 state = link[state]
             if state < 0:
                 continue
-            link[last] = reached = moves[state][byte]
+            link[last] = reached = moves[state][labels[state].index(byte)]
             if depth[reached] > depth[state] + 1:
                 clone = len(moves)
-                moves.append(dict(moves[reached]))
+                labels.append(labels[reached])
+                moves.append(moves[reached][:])
                 link.append(link[reached])
                 depth.append(depth[state] + 1)
                 link[reached] = link[last] = clone
-                while state >= 0 and moves[state][byte] == reached:
-                    moves[state][byte] = clone
+                while state >= 0 and moves[state][at := labels[state].index(byte)] == reached:
+                    moves[state][at] = clone
                     state = link[state]
-        edges = [(state, *move) for state, out in enumerate(moves) for move in out.items()]
-        return cls(*np.array(edges, np.int32).T)
+        sources = np.repeat(np.arange(len(moves), dtype=np.int32), list(map(len, moves)))
+        symbols, targets = (np.fromiter(chain(*part), np.int32) for part in (labels, moves))
+        return cls(sources, symbols, targets)
 
     def count_phrases(self, windows: Windows) -> np.ndarray:
         """How many phrases each text falls into, if each is the longest substring that matches.
 
         A byte that the automaton has never seen is a phrase by itself.
         """
-        table, column_of, first_inner_row = self._parsing_table()
-        columns = np.frombuffer(windows.data.tobytes().translate(column_of), np.uint8)
-        rows = np.zeros(len(windows.owners), np.int32)
+        column_of, ranks, reached = self._parsing_tables()
+        moves = np.zeros(len(windows.owners), np.int32)
         phrases = np.zeros(len(windows.owners), np.int32)
         done = 0
         for width in windows.widths:
-            rows = table.take(rows[:width] + columns[done : done + width])
-            phrases[:width] += rows < first_inner_row
+            step = windows.data[done : done + width].tobytes()
+            columns = np.frombuffer(step.translate(column_of), np.uint8)
+            rows, bases = reached.take(moves[:width], axis=0).T
+            rank = ranks.take(rows + columns)
+            moves = np.maximum(columns, (bases + rank) * (rank > 0))
+            phrases[:width] += rank == 0
             done += width
         return np.bincount(windows.owners, phrases, windows.n_texts)
 
-    def _parsing_table(self) -> tuple[np.ndarray, bytes, int]:
-        """A flat table that gives the next row's offset for every row and column.
+    def _parsing_tables(self) -> tuple[bytes, np.ndarray, np.ndarray]:
+        """Each byte's column, a flat table of ranks, and the row and base that each move leads to.
 
-        Each known byte has a column, and column 0 stands for all others. Before the states' rows
-        comes one row per column, meaning "a new phrase has just begun with this byte". Every
-        missing transition leads to one of those, so a phrase is counted whenever one is entered.
+        Each known byte has a column, and column 0 stands for all others. The first moves, one per
+        column, mean "a new phrase has just begun with this byte"; the transitions follow. A state's
+        row ranks its transitions from 1, or holds 0 for a missing one, and its base plus a rank is
+        the move. Only states that branch have a row of their own; the others share one per column.
         """
-        alphabet, columns = np.unique(self.symbols, return_inverse=True)
-        width = len(alphabet) + 1
+        degrees = np.bincount(self.sources, minlength=self.targets.max() + 1).astype(np.int32)
+        firsts = np.cumsum(degrees, dtype=np.int32) - degrees
+        # State 0 has a transition for every known byte.
+        width = int(degrees[0]) + 1
         column_of = np.zeros(256, np.uint8)
-        column_of[alphabet] = np.arange(1, width)
-        table = np.empty((width + self.targets.max() + 1, width), np.int32)
-        table[:] = np.arange(width) * width
-        table[width + self.sources, columns + 1] = (width + self.targets) * width
-        table[1:width] = table[table[width, 1:] // width]
-        return table.ravel(), column_of.tobytes(), width * width
+        column_of[self.symbols[: width - 1]] = np.arange(1, width)
+        columns = column_of.take(self.symbols)
+        own_rows = width - 1 + np.cumsum(degrees > 1, dtype=np.int32)
+        rows = width * np.where(degrees > 1, own_rows, degrees * columns.take(firsts, mode="clip"))
+        ranks = np.zeros(rows.max() + width, np.uint8)
+        places = np.arange(1, len(columns) + 1, dtype=np.int32) - firsts.take(self.sources)
+        ranks[rows.take(self.sources) + columns] = places
+        states = np.stack([rows, width - 1 + firsts], axis=1)
+        reached = states.take(np.append(self.targets[: width - 1], self.targets), axis=0)
+        return column_of.tobytes(), ranks, np.pad(reached, [(1, 0), (0, 0)])
